@@ -1,0 +1,81 @@
+"""Scripted events for demonstrations and load tests, as many as there are rows to start from."""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from watchtally.functions.events import name_of
+from watchtally.functions.identifiers import stable_uuid
+from watchtally.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, time_literal, to_epoch_ms
+from watchtally.schemas import DEVICE_TYPES, EVENT_FIELDS
+
+# A complete view: event type, minutes after the start, and progress in seconds.
+VIEW_SCRIPT = (
+    ("VIEW_STARTED", 0, 0),
+    ("VIEW_PAUSED", 10, 600),
+    ("VIEW_RESUMED", 15, 650),
+    ("VIEW_FINISHED", 55, 3000),
+    ("LIKED", 57, 0),
+)
+
+# Of every 15 demo users, 10 watch around now, 3 are back after a day and 2 after a week.
+VIEWERS, BACK_AFTER_A_DAY, BACK_AFTER_A_WEEK = 10, 3, 2
+# The titles that viewers and returning users watch.
+VIEWER_TITLE, RETURNER_TITLE = "movie_123", "movie_retention"
+
+
+def view_sequences(starts: DataFrame) -> DataFrame:
+    """The five events of ``VIEW_SCRIPT`` for each user, session, title and ``start_ms``."""
+    view = ["user_id", "session_id", "movie_id", "start_ms"]
+    script = F.array(*[F.struct(*map(F.lit, step)) for step in VIEW_SCRIPT])
+    steps = starts.select(*view, F.inline(script).alias("event_type", "minutes", "progress_seconds"))
+    return steps.withColumns(
+        {
+            "event_id": stable_uuid(*view, "event_type"),
+            "timestamp_ms": F.col("start_ms") + F.col("minutes") * MINUTE_MS,
+            "device_type": _any_device(*view),
+        }
+    ).select(*EVENT_FIELDS)
+
+
+def search_events(searches: DataFrame) -> DataFrame:
+    """A search, which has no title or session, for each ``user_id`` and ``timestamp_ms``."""
+    return searches.withColumns(
+        {
+            "event_id": stable_uuid("user_id", "timestamp_ms", F.lit("SEARCHED")),
+            "movie_id": F.lit(""),
+            "event_type": F.lit("SEARCHED"),
+            "device_type": _any_device("user_id", "timestamp_ms"),
+            "session_id": F.lit(""),
+            "progress_seconds": F.lit(0),
+        }
+    ).select(*EVENT_FIELDS)
+
+
+def demo_traffic(users: DataFrame, now: datetime) -> DataFrame:
+    """Events for each ``user_id`` that give every published metric something to show.
+
+    Viewers begin in steps of ten minutes from an hour before ``now``. Returning users watch one
+    or seven days before ``now`` and search at ``now``.
+    """
+    now_ms = to_epoch_ms(time_literal(now))
+    seat = F.crc32(F.col("user_id").cast("binary")) % (VIEWERS + BACK_AFTER_A_DAY + BACK_AFTER_A_WEEK)
+    is_viewer = seat < VIEWERS
+    start_ms = (
+        F.when(is_viewer, now_ms - HOUR_MS + seat * 10 * MINUTE_MS)
+        .when(seat < VIEWERS + BACK_AFTER_A_DAY, now_ms - DAY_MS)
+        .otherwise(now_ms - 7 * DAY_MS)
+    )
+    starts = users.select(
+        "user_id",
+        F.concat(F.lit("demo-"), "user_id").alias("session_id"),
+        F.when(is_viewer, VIEWER_TITLE).otherwise(RETURNER_TITLE).alias("movie_id"),
+        start_ms.alias("start_ms"),
+    )
+    searches = users.where(~is_viewer).select("user_id", now_ms.alias("timestamp_ms"))
+    return view_sequences(starts).unionByName(search_events(searches))
+
+
+def _any_device(*seed: str) -> Column:
+    return name_of(F.pmod(F.hash(*seed), F.lit(len(DEVICE_TYPES))), DEVICE_TYPES)

@@ -1,0 +1,21 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` that has at most one row per key.
+
+    Adaptive execution broadcasts the table if it measures small, and otherwise splits a hot
+    key's rows over many tasks. It only splits when both sides come straight from a shuffle,
+    which a table aggregated by the same keys does not. Joining on a hash of the keys as well
+    gives each side a shuffle of its own.
+    """
+    route = F.xxhash64(*keys)
+    joined = rows.withColumn("_route", route).join(
+        table.withColumn("_route", route), ["_route", *keys], how
+    )
+    return joined.drop("_route")

@@ -1,0 +1,31 @@
+"""Scripted traffic in the shape and volume of the real audience, for demos and load tests."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from watchtally.functions.events import PLAYBACK, has, is_start
+from watchtally.operators import demo_traffic
+from watchtally.operators.intake import is_publishable
+from watchtally.plans import defaults
+from watchtally.sources.inputs import read_events
+
+
+def expand_view_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored start played through to its finish and a like, as publishable events."""
+    starts = (
+        read_events(spark, data_dir)
+        .where(is_start() & has(*PLAYBACK))
+        .select(*PLAYBACK, F.col("timestamp_ms").alias("start_ms"))
+        .distinct()
+    )
+    return demo_traffic.view_sequences(starts).where(is_publishable())
+
+
+def synthetic_population(
+    spark: SparkSession, data_dir: str, now: datetime = defaults.RUN_TIME
+) -> DataFrame:
+    """A scripted view for every known user, a third of them with a return after 1 or 7 days."""
+    users = read_events(spark, data_dir).where(has("user_id")).select("user_id").distinct()
+    return demo_traffic.demo_traffic(users, now)
