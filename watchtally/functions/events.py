@@ -1,13 +1,13 @@
 """Predicates and derived columns over the event fields."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.functions.arithmetic import as_column
-from watchtally.functions.times import DAY_MS, day_literal, start_of_day_ms, utc_day
+from watchtally.functions.times import DAY_MS, day_literal, is_one_of, start_of_day_ms, utc_day
 from watchtally.schemas import GUEST, VIEW_EVENTS
 
 # The ids that make up one playback: a user watching a title in a player session.
@@ -78,3 +78,12 @@ def between_days(events: DataFrame, first: date, last: date) -> DataFrame:
         return events.where(F.col("month_key").between(*months) & in_days)
     start, end = start_of_day_ms(first), start_of_day_ms(last) + DAY_MS
     return events.where((F.col("timestamp_ms") >= start) & (F.col("timestamp_ms") < end))
+
+
+def on_days(events: DataFrame, days: Collection[date] | None) -> DataFrame:
+    """The events of the given days, or all of them for ``None``."""
+    if days is None:
+        return events
+    if not days:
+        return events.limit(0)
+    return between_days(events, min(days), max(days)).where(is_one_of("event_day", days))

@@ -10,8 +10,9 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.functions.times import date_range, utc_now
+from watchtally.functions.times import date_range
 from watchtally.jobs import recompute
+from watchtally.jobs.recompute import SCHEDULE_LAG
 from watchtally.operators import as_of, daily
 from watchtally.schemas import DATE, TIME, struct
 from watchtally.session import small_frame
@@ -19,8 +20,6 @@ from watchtally.sources.tables import DAY_METRICS, RETENTION, TOP_MOVIES
 from watchtally.sources.warehouse import Change, Snapshot, Warehouse
 
 DEFAULT_INTERVAL = timedelta(minutes=10)
-# A scheduled run recomputes the date of this long before it.
-SCHEDULE_LAG = timedelta(hours=24)
 
 
 def last_ticks(first_tick: datetime, until: datetime, interval: timedelta) -> dict[date, datetime]:
@@ -62,21 +61,21 @@ def answer_calls(
 def recompute_as_of(
     warehouse: Warehouse, cutoffs: Mapping[date, datetime], events: DataFrame | None = None
 ) -> recompute.RunReport:
-    """Recompute and publish each date from the rows stored at or before its cutoff."""
+    """Recompute and publish each date from the rows stored by its cutoff, stamped with it."""
     days = list(cutoffs)
-    table = small_frame(warehouse.spark, cutoffs.items(), struct(metric_date=DATE, cutoff=TIME))
+    moments = small_frame(warehouse.spark, cutoffs.items(), struct(metric_date=DATE, cutoff=TIME))
 
     def work(change: Change) -> list[recompute.DateReport]:
         source = recompute.events_of(change, events)
-        seen = as_of.stored_by(source, table)
+        seen = as_of.stored_by(source, moments)
         aggregates = {
             DAY_METRICS: daily.day_metrics(seen, days),
             TOP_MOVIES: daily.top_movies(seen, days),
-            RETENTION: as_of.retention_as_of(source, table),
+            RETENTION: as_of.retention_as_of(source, moments),
         }
-        run_time = utc_now()
-        recompute.replace_aggregates(change, aggregates, days, run_time)
-        return recompute.publish_aggregates(change, days, run_time)
+        fresh = {each: as_of.stamped(rows, each.day, moments) for each, rows in aggregates.items()}
+        recompute.replace_aggregates(change, fresh, days)
+        return recompute.publish_aggregates(change, days)
 
     return recompute.reported(warehouse, work)
 

@@ -1,6 +1,6 @@
 """Loading the event store, from the topic or from existing tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -38,10 +38,9 @@ def import_tables(warehouse: Warehouse, *sources: tuple[Table, DataFrame]) -> No
 
 def store_messages(change: Change, decoded: DataFrame, stored_at: datetime) -> None:
     """Append decoded messages to the event store or, if unreadable, to the dead letters."""
-    events = topic.with_store_columns(topic.readable(decoded))
     concurrently(
         change.spark,
-        lambda: change.append(EVENTS, events.withColumn("stored_at", time_literal(stored_at))),
+        lambda: _append_readable(change, decoded, stored_at),
         lambda: change.append(DEAD_LETTERS, topic.unreadable(decoded)),
     )
 
@@ -52,6 +51,32 @@ def collect_dead_letters(warehouse: Warehouse, messages: DataFrame) -> None:
     warehouse.transact(lambda change: change.replace(DEAD_LETTERS, letters))
 
 
+def replay_dead_letters(
+    warehouse: Warehouse,
+    repair: Callable[[Column], Column] = topic.repaired,
+    stored_at: datetime | None = None,
+) -> DataFrame:
+    """Move the dead letters that ``repair`` makes readable into the store, and return their events.
+
+    The others stay as they were, original text included. Both tables change in one commit, so
+    no letter is ever lost or replayed twice.
+    """
+
+    def replay(change: Change) -> DataFrame:
+        letters = change.read(DEAD_LETTERS)
+        mended = letters.select(
+            "partition_id",
+            "message_offset",
+            repair(F.col("message_value")).alias("message_value"),
+            F.struct(*letters.columns).alias("letter"),
+        )
+        with cached(topic.decode_messages(mended)) as decoded:
+            change.replace(DEAD_LETTERS, topic.unreadable(decoded).select("letter.*"))
+            return _append_readable(change, decoded, stored_at or utc_now())
+
+    return warehouse.transact(replay)
+
+
 def load_backlog(
     warehouse: Warehouse,
     messages: DataFrame,
@@ -121,6 +146,11 @@ def with_redeliveries(report: DataFrame, before: DataFrame, after: DataFrame) ->
     )
 
 
+def _append_readable(change: Change, decoded: DataFrame, stored_at: datetime) -> DataFrame:
+    events = topic.with_store_columns(topic.readable(decoded))
+    return change.append(EVENTS, events.withColumn("stored_at", time_literal(stored_at)))
+
+
 def _at_or_after(offsets: Mapping[int, int]) -> Column:
     """A filter for the given offsets onwards that reaches the scan, as a balanced tree of ORs."""
     tests = [

@@ -6,18 +6,17 @@ that overlap never mix: the later one to commit starts over, on events at least
 
 import logging
 import time
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from watchtally.functions.times import date_range, distinct_days, require_day, time_literal, utc_now
-from watchtally.operators import daily, publishing
-from watchtally.operators.retention import retention_cohorts
-from watchtally.schemas import DATE, LONG, STRING, struct
-from watchtally.session import cached, concurrently, small_frame
+from watchtally.functions.times import date_range, require_day, shift_day, time_literal, utc_now
+from watchtally.jobs import first_seen
+from watchtally.operators import daily, publishing, retention
+from watchtally.session import concurrently
 from watchtally.sources.tables import DAY_METRICS, EVENTS, METRIC_VALUES, RETENTION, TOP_MOVIES
 from watchtally.sources.warehouse import Change, Snapshot, Table, Warehouse
 
@@ -27,9 +26,12 @@ log = logging.getLogger(__name__)
 AGGREGATES = {
     DAY_METRICS: daily.day_metrics,
     TOP_MOVIES: daily.top_movies,
-    RETENTION: retention_cohorts,
+    RETENTION: retention.retention_cohorts,
 }
 
+# A scheduled run recomputes the date of this long before it.
+SCHEDULE_LAG = timedelta(hours=24)
+
 
 @dataclass(frozen=True)
 class DateReport:
@@ -64,11 +66,10 @@ def recompute(
     """Recompute and publish the given dates, or the whole history, in one commit."""
 
     def work(change: Change) -> list[DateReport]:
-        source = events_of(change, events)
         stamp = run_time or utc_now()
-        aggregates = {table: compute(source, days) for table, compute in AGGREGATES.items()}
-        replace_aggregates(change, aggregates, days, stamp)
-        return publish_aggregates(change, days, stamp)
+        fresh = {each: stamped(_computed(change, each, days, events), stamp) for each in AGGREGATES}
+        replace_aggregates(change, fresh, days)
+        return publish_aggregates(change, days)
 
     return reported(warehouse, work)
 
@@ -83,7 +84,21 @@ def recompute_date(
     return recompute(warehouse, [require_day(date_text)], run_time, events)
 
 
-def backfill(
+def recompute_yesterday(
+    warehouse: Warehouse, now: datetime | None = None, earlier_days: int = 0
+) -> RunReport:
+    """The run to schedule: recompute the date of 24 hours ago and ``earlier_days`` before it.
+
+    Its cost follows those days' events and the number of users, not the length of the history.
+    A cohort only gets its complete day 7 with at least seven ``earlier_days``.
+    """
+    now = now or utc_now()
+    yesterday = (now - SCHEDULE_LAG).date()
+    first_seen.refresh_first_seen(warehouse)
+    return recompute(warehouse, date_range(shift_day(yesterday, -earlier_days), yesterday), now)
+
+
+def replace_range(
     warehouse: Warehouse,
     table: Table,
     first: date,
@@ -91,12 +106,12 @@ def backfill(
     run_time: datetime | None = None,
     events: DataFrame | None = None,
 ) -> None:
-    """Replace a range of dates in one aggregate table, without publishing."""
+    """Recompute a range of dates in one aggregate table, without publishing."""
     days = date_range(first, last)
 
     def work(change: Change) -> None:
-        rows = AGGREGATES[table](events_of(change, events), days)
-        replace_aggregates(change, {table: rows}, days, run_time or utc_now())
+        rows = stamped(_computed(change, table, days, events), run_time or utc_now())
+        change.replace(table, rows, days)
 
     warehouse.transact(work)
 
@@ -109,124 +124,52 @@ def publish_stored(
     def work(change: Change) -> list[DateReport]:
         aggregates = [change.read(table) for table in AGGREGATES]
         metrics = publishing.stored_metrics(*aggregates, events_of(change, events))
-        return publish(change, metrics, run_time or utc_now())
+        return publish(change, stamped(metrics, run_time or utc_now()), None)
 
     return reported(warehouse, work)
 
 
-def resume_backfill(
-    warehouse: Warehouse,
-    first: date,
-    last: date,
-    began_at: datetime,
-    run_time: datetime | None = None,
-    events: DataFrame | None = None,
-    dates_per_commit: int = 31,
-) -> DataFrame:
-    """Recompute the dates of a range not yet published since ``began_at``, and report on each.
-
-    The published table itself records the progress, so the job can be stopped and run again
-    with the same arguments at any time.
-    """
-    days = date_range(first, last)
-    before = warehouse.read(METRIC_VALUES, days)
-    is_dau = F.col("metric_name") == "DAU"
-    done = distinct_days(
-        before.where(is_dau & (F.col("computed_at") >= time_literal(began_at))), "metric_date"
-    )
-    pending = [day for day in days if day not in done]
-
-    outcomes = [(day, "skipped", 0) for day in done]
-    for position in range(0, len(pending), dates_per_commit):
-        run = recompute(warehouse, pending[position : position + dates_per_commit], run_time, events)
-        outcomes += [
-            (each.metric_date, *(("failed", 0) if each.problem else ("published", each.metrics)))
-            for each in run.dates
-        ]
-
-    old = before.groupBy("metric_date").agg(F.count("*").alias("old_rows"))
-    new = (
-        warehouse.read(METRIC_VALUES, days)
-        .groupBy("metric_date")
-        .agg(F.count("*").alias("new_rows"), _value_of("DAU").alias("dau"))
-    )
-    inserted = F.col("new_rows") - F.col("old_rows")
-    updated = F.col("written") - inserted
-    return (
-        small_frame(warehouse.spark, outcomes, struct(metric_date=DATE, outcome=STRING, written=LONG))
-        .join(old, "metric_date", "left")
-        .join(new, "metric_date", "left")
-        .fillna(0, ["old_rows", "new_rows"])
-        .select(
-            "metric_date",
-            "outcome",
-            inserted.alias("inserted"),
-            updated.alias("updated"),
-            (F.col("old_rows") - updated).alias("untouched"),
-            "dau",
-        )
-    )
-
-
-def run_consistency(snapshot: Snapshot, days: Collection[date]) -> DataFrame:
-    """For each of ``days`` that has been recomputed: whether all four tables show the same run."""
-    aggregates = [snapshot.read(table, days) for table in AGGREGATES]
-    return publishing.run_consistency(*aggregates, snapshot.read(METRIC_VALUES, days))
-
-
 def events_of(snapshot: Snapshot, events: DataFrame | None) -> DataFrame:
     """The given events, or else the snapshot's event store."""
     return snapshot.read(EVENTS) if events is None else events
 
 
-def replace_aggregates(
-    change: Change,
-    aggregates: dict[Table, DataFrame],
-    days: Collection[date] | None,
-    run_time: datetime,
-) -> None:
-    """Stamp fresh aggregates and put them in place of ``days``, or of the whole tables."""
+def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """``rows`` with the time of their run as ``computed_at``."""
+    return rows.withColumn("computed_at", time_literal(run_time))
 
-    def replace(table: Table, rows: DataFrame):
-        stamped = rows.withColumn("computed_at", time_literal(run_time))
-        return lambda: change.replace(table, stamped, days)
 
-    concurrently(change.spark, *[replace(table, rows) for table, rows in aggregates.items()])
+def replace_aggregates(
+    change: Change, aggregates: dict[Table, DataFrame], days: Collection[date] | None
+) -> None:
+    """Put stamped aggregates in place of ``days``, or of the whole tables, side by side."""
+    writes = [partial(change.replace, table, rows, days) for table, rows in aggregates.items()]
+    concurrently(change.spark, *writes)
 
 
-def publish_aggregates(
-    change: Change, days: Collection[date] | None, run_time: datetime
-) -> list[DateReport]:
-    """Read freshly replaced aggregates back and publish them."""
+def publish_aggregates(change: Change, days: Collection[date] | None) -> list[DateReport]:
+    """Read freshly replaced aggregates back and publish them under their own stamps."""
     aggregates = [change.read(table, days) for table in AGGREGATES]
-    return publish(change, publishing.named_metrics(*aggregates), run_time)
+    return publish(change, publishing.named_metrics(*aggregates, "computed_at"), days)
 
 
-def publish(change: Change, metrics: DataFrame, run_time: datetime) -> list[DateReport]:
-    """Upsert named metrics, each date wholly or not at all, and report on each date."""
-    with cached(publishing.with_problems(metrics)) as checked:
-        per_date = checked.groupBy("metric_date").agg(
-            _value_of("processed_records").cast("long"),
-            _value_of("DAU").cast("long"),
-            F.count("*"),
-            F.max("problem"),
-        )
-        reports = [DateReport(*row) for row in sorted(per_date.collect(), key=lambda row: row[0])]
-        days = [report.metric_date for report in reports if not report.problem]
-        fresh = checked.where(F.col("problem").isNull()).withColumn(
-            "computed_at", time_literal(run_time)
-        )
-        change.replace(
-            METRIC_VALUES, publishing.upserted(change.read(METRIC_VALUES, days), fresh), days
-        )
+def publish(change: Change, metrics: DataFrame, days: Collection[date] | None) -> list[DateReport]:
+    """Upsert the stamped metrics of ``days``, each date wholly or not at all, and report."""
+    table = publishing.upserted(change.read(METRIC_VALUES, days), metrics)
+    summaries, _ = concurrently(
+        change.spark,
+        publishing.date_summaries(metrics).collect,
+        partial(change.replace, METRIC_VALUES, table, days),
+    )
+    reports = [DateReport(*row) for row in sorted(summaries, key=lambda row: row.metric_date)]
     for report in reports:
         if report.problem:
             log.warning("%s cannot be published: %s", report.metric_date, report.problem)
     return reports
 
 
-def reported(warehouse: Warehouse, work) -> RunReport:
-    """Commit ``work``, which returns date reports, and log them with the time that it took."""
+def reported(warehouse: Warehouse, work: Callable[[Change], list[DateReport]]) -> RunReport:
+    """Commit ``work`` and log its date reports with the time that it took."""
     started = time.monotonic()
     run = RunReport(warehouse.transact(work), time.monotonic() - started)
     for each in run.dates:
@@ -240,5 +183,11 @@ def reported(warehouse: Warehouse, work) -> RunReport:
     return run
 
 
-def _value_of(metric_name: str) -> Column:
-    return F.max(F.when(F.col("metric_name") == metric_name, F.col("metric_value")))
+def _computed(
+    snapshot: Snapshot, table: Table, days: Collection[date] | None, events: DataFrame | None
+) -> DataFrame:
+    if table is RETENTION and days is not None and events is None:
+        first_days = first_seen.first_days(snapshot)
+        if first_days is not None:
+            return retention.retention_of_members(snapshot.read(EVENTS), first_days, days)
+    return AGGREGATES[table](events_of(snapshot, events), days)

@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from watchtally.operators import daily, sketches
+from watchtally.functions.events import on_days
+from watchtally.operators import sketches
 from watchtally.sources.tables import OVERLAP_SKETCHES, REACH_SKETCHES
 from watchtally.sources.warehouse import Warehouse
 
@@ -14,7 +15,7 @@ def summarise_reach(
     warehouse: Warehouse, events: DataFrame, days: Collection[date] | None = None
 ) -> None:
     """Store the summaries that ``estimated_reach`` reads, for some days or for all."""
-    rows = sketches.reach_sketches(daily.on_days(events, days))
+    rows = sketches.reach_sketches(on_days(events, days))
     warehouse.transact(lambda change: change.replace(REACH_SKETCHES, rows, days))
 
 
@@ -22,5 +23,5 @@ def summarise_overlap(
     warehouse: Warehouse, events: DataFrame, days: Collection[date] | None = None
 ) -> None:
     """Store the summaries that ``estimated_returns`` reads, for some days or for all."""
-    rows = sketches.overlap_sketches(daily.on_days(events, days))
+    rows = sketches.overlap_sketches(on_days(events, days))
     warehouse.transact(lambda change: change.replace(OVERLAP_SKETCHES, rows, days))

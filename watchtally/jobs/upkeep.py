@@ -1,16 +1,23 @@
 """Looking after the event store and the tables derived from it."""
 
+from collections.abc import Collection
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.functions.events import with_event_day
-from watchtally.operators import quality, retention
-from watchtally.sources.tables import ALL_TABLES, EVENTS, EVENTS_BY_ID, FIRST_SEEN
-from watchtally.sources.warehouse import Change, Snapshot, Warehouse
+from watchtally.operators import publishing, quality
+from watchtally.sources.tables import ALL_TABLES, EVENTS, EVENTS_BY_ID, RESULT_TABLES
+from watchtally.sources.warehouse import Change, Snapshot, Table, Warehouse
 
 # What the ids of events posted by delivery tests begin with.
 TEST_EVENT_PREFIX = "test_event_"
 
+# Counts the purges that deleted something, for tables that assume events are only ever added.
+PURGE_COUNT = "events.purges"
+
 
 def purge_events(warehouse: Warehouse, id_prefix: str = TEST_EVENT_PREFIX) -> DataFrame:
     """Delete the events whose id begins with a prefix, and report the effect on each day.
@@ -23,7 +30,9 @@ def purge_events(warehouse: Warehouse, id_prefix: str = TEST_EVENT_PREFIX) -> Da
 
     def purge(change: Change) -> Change:
         folders = change.folders_with(EVENTS, doomed)
-        change.rewrite(EVENTS, folders, lambda events: events.where(~doomed))
+        if folders:
+            change.rewrite(EVENTS, folders, lambda events: events.where(~doomed))
+            change.progress[PURGE_COUNT] = change.progress.get(PURGE_COUNT, 0) + 1
         return change
 
     change = warehouse.transact(purge)
@@ -51,19 +60,18 @@ def deduplicate_by_id(warehouse: Warehouse, events: DataFrame) -> None:
     warehouse.transact(lambda change: change.replace(EVENTS_BY_ID, unique))
 
 
-def merge_first_seen(warehouse: Warehouse, new_events: DataFrame) -> DataFrame:
-    """Fold new events into the first-seen table, and report which users are new or have moved.
+def audit_snapshots(
+    warehouse: Warehouse, first_version: int, days: Collection[date] | None = None
+) -> DataFrame:
+    """For each recomputed date, how many snapshots from this one on showed readers a mixed run."""
+    versions = range(first_version, warehouse.snapshot().version + 1)
+    snapshots = [warehouse.snapshot(version) for version in versions]
 
-    Earlier events are not read again and only changed users are written. Merging the same
-    events twice changes nothing.
-    """
-
-    def merge(change: Change) -> Change:
-        change.upsert(FIRST_SEEN, retention.first_seen_changes(change.read(FIRST_SEEN), new_events))
-        return change
+    def history(table: Table) -> DataFrame:
+        states = [s.read(table, days).withColumn("snapshot", F.lit(s.version)) for s in snapshots]
+        return reduce(DataFrame.union, states)
 
-    change = warehouse.transact(merge)
-    return retention.cohort_moves(change.base.read(FIRST_SEEN), change.read(FIRST_SEEN))
+    return publishing.mixed_snapshots(*map(history, RESULT_TABLES))
 
 
 def compact(warehouse: Warehouse, max_folders: int = 1) -> None:
@@ -81,7 +89,6 @@ def unused_folders(warehouse: Warehouse, oldest_kept: Snapshot) -> list[str]:
     latest = warehouse.snapshot()
     snapshots = map(warehouse.snapshot, range(oldest_kept.version, latest.version + 1))
     used = {"/".join(folder.split("/")[:2]) for each in snapshots for folder in each.folders}
-    written = [
-        f"{table}/{name}" for table in ALL_TABLES for name in warehouse.root.names(f"{table}/write=*")
-    ]
-    return [warehouse.root.path(folder) for folder in written if folder not in used]
+    root = warehouse.root
+    written = [f"{table}/{name}" for table in ALL_TABLES for name in root.names(f"{table}/write=*")]
+    return [root.path(folder) for folder in written if folder not in used]

@@ -19,6 +19,12 @@ def stored_by(events: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return events.join(F.broadcast(cutoffs), in_time, "left_semi")
 
 
+def stamped(rows: DataFrame, day: str, cutoffs: DataFrame) -> DataFrame:
+    """``rows`` with the cutoff of the date in their ``day`` column as ``computed_at``."""
+    stamps = cutoffs.select(F.col("metric_date").alias(day), F.col("cutoff").alias("computed_at"))
+    return rows.join(F.broadcast(stamps), day)
+
+
 def retention_as_of(events: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Each date's cohort retention, judged on the rows stored by that date's cutoff.
 

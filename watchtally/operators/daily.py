@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.functions.arithmetic import ratio
-from watchtally.functions.events import between_days, is_finish, is_start, is_view
-from watchtally.functions.times import day_frame, is_one_of
+from watchtally.functions.events import is_finish, is_start, is_view, on_days
+from watchtally.functions.times import day_frame
 from watchtally.operators.ordered import first_places
 
 CHART_SIZE = 10
@@ -57,15 +57,6 @@ def with_rates(tallied: DataFrame) -> DataFrame:
     )
 
 
-def on_days(events: DataFrame, days: Collection[date] | None) -> DataFrame:
-    """The events of the given days, or all of them for ``None``."""
-    if days is None:
-        return events
-    if not days:
-        return events.limit(0)
-    return between_days(events, min(days), max(days)).where(is_one_of("event_day", days))
-
-
 def day_metrics(events: DataFrame, days: Collection[date] | None = None) -> DataFrame:
     """Active users, starts, finishes, watch time and conversion per day.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtally.operators.ordered import first_rows
-from watchtally.operators.publishing import TOP_MOVIE_PREFIX
+from watchtally.operators.publishing import TOP_MOVIE_PREFIX, value_of
 from watchtally.schemas import RAW_EVENT
 
 # The dashboard's columns and the published metrics that they show.
@@ -91,10 +91,7 @@ def dashboard(metrics: DataFrame) -> DataFrame:
     is_title = name.startswith(TOP_MOVIE_PREFIX) & value.isNotNull()
     title = F.substr(name, F.lit(len(TOP_MOVIE_PREFIX) + 1))
     wide = metrics.groupBy("metric_date").agg(
-        *[
-            F.max(F.when(name == metric, value)).alias(column)
-            for column, metric in DASHBOARD_METRICS.items()
-        ],
+        *[value_of(metric).alias(column) for column, metric in DASHBOARD_METRICS.items()],
         F.min_by(title, F.when(is_title, F.struct(-value, name))).alias("top_title"),
         F.max(F.when(is_title, value)).alias("top_views"),
     )

@@ -8,12 +8,22 @@ from watchtally.functions.arithmetic import floor_div, or_zero
 from watchtally.functions.events import code_of, with_event_day
 from watchtally.functions.json_fields import evaluated_once, with_json_fields
 from watchtally.functions.times import EARLIEST_MS, LATEST_MS, to_epoch_us, utc_second
+from watchtally.operators.joins import lookup
 from watchtally.operators.ordered import with_earlier_max
 from watchtally.schemas import DEVICE_TYPES, EVENT, EVENT_FIELDS, EVENT_TYPES, STRING
 
 # Offsets are unique within a partition, so this many messages at most are sorted together.
 OFFSETS_PER_SLOT = 1 << 16
 
+# Mistakes of known clients and how to mend their text: an object wrapped in an array, an integer
+# in quotes, a time in microseconds, and a progress with a fraction of a second.
+REPAIRS = (
+    (r"(?s)\A\s*\[(.*)\]\s*\z", "$1"),
+    (r'("(?:timestamp_ms|progress_seconds)"\s*:\s*)"(-?[0-9]+)"', "$1$2"),
+    (r'("timestamp_ms"\s*:\s*[0-9]{13})[0-9]{3}(\s*[,}])', "$1$2"),
+    (r'("progress_seconds"\s*:\s*[0-9]+)\.[0-9]+(\s*[,}])', "$1$2"),
+)
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Each message with its event fields, or with the ``cause`` that makes it unreadable.
@@ -46,6 +56,13 @@ def unreadable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("cause").isNotNull()).drop(*EVENT_FIELDS)
 
 
+def repaired(text: Column) -> Column:
+    """A message's text with the ``REPAIRS`` applied."""
+    for mistake, mended in REPAIRS:
+        text = F.regexp_replace(text, mistake, mended)
+    return text
+
+
 def with_store_columns(events: DataFrame) -> DataFrame:
     """Add what the store derives from the event time: ``event_date`` and ``event_day``."""
     return with_event_day(events).withColumn("event_date", utc_second("timestamp_ms"))
@@ -138,3 +155,29 @@ def order_audit(messages: DataFrame) -> DataFrame:
         F.count_if(lag_us > 0).alias("out_of_order"),
         or_zero(F.max(F.when(lag_us > 0, floor_div(lag_us, 1_000)))).alias("max_lag_ms"),
     )
+
+
+def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    """For each committed offset: the messages still unread, and the earliest time among them.
+
+    Offsets have gaps, so the backlog is counted rather than taken from their difference. A topic
+    has a handful of consumer groups, whose offsets are attached to each message as one array.
+    """
+    position = ["group_name", "partition_id", "next_offset"]
+    readers = offsets.groupBy("partition_id").agg(
+        F.collect_list(F.struct("group_name", "next_offset")).alias("readers")
+    )
+    unread = (
+        lookup(messages, readers, ["partition_id"])
+        .select("partition_id", "message_offset", "message_time", F.inline("readers"))
+        .where(F.col("message_offset") >= F.col("next_offset"))
+    )
+    return (
+        unread.unionByName(offsets.select(position), allowMissingColumns=True)
+        .groupBy(position)
+        .agg(
+            F.count("message_offset").alias("unread"),
+            F.max("message_offset").alias("last_unread_offset"),
+            F.min("message_time").alias("earliest_unread_time"),
+        )
+    )

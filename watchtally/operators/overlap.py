@@ -6,11 +6,13 @@ are never turned into rows: the title-by-title matrix is cut into tiles, a task
 to its tile in memory, and only each title's best partners in the tile leave the task.
 """
 
+import sys
 from collections.abc import Callable
 from math import ceil
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ MIN_BLOCKS = 4
 _PAIR = "title: long, audience: long, other: long, other_audience: long"
 _RATED_PAIR = "title long, other long, shared_users long, similarity double"
 
+# The tile function is sent along with its tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def jaccard(shared, audience, other_audience):
     """The users of both titles over the users of either, for columns as well as arrays."""

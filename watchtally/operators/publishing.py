@@ -3,7 +3,7 @@
 An aggregate has a handful of rows per date and run, so windows over a date are small here.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtally.operators import daily
@@ -51,14 +51,18 @@ def current_retention(stored: DataFrame) -> DataFrame:
     return _greatest(latest_version(stored, "cohort_date"), ["cohort_date", "days_since"], figures)
 
 
-def named_metrics(days: DataFrame, top: DataFrame, retention: DataFrame) -> DataFrame:
-    """The three aggregates as rows of date, name and value; null if the value does not fit."""
-    figures = [F.col(source).cast("double").alias(name) for name, source in DAY_METRIC_NAMES.items()]
-    day_rows = days.select("metric_date", *figures).unpivot(
-        "metric_date", list(DAY_METRIC_NAMES), "metric_name", "metric_value"
+def named_metrics(days: DataFrame, top: DataFrame, retention: DataFrame, *kept: str) -> DataFrame:
+    """The three aggregates as rows of date, name and value; null if the value does not fit.
+
+    ``kept`` names further columns that all three have and that their rows keep.
+    """
+    figures = [F.col(each).cast("double").alias(name) for name, each in DAY_METRIC_NAMES.items()]
+    day_rows = days.select("metric_date", *kept, *figures).unpivot(
+        ["metric_date", *kept], list(DAY_METRIC_NAMES), "metric_name", "metric_value"
     )
     top_rows = top.select(
         "metric_date",
+        *kept,
         F.concat(F.lit(TOP_MOVIE_PREFIX), "movie_id").alias("metric_name"),
         F.col("view_count").cast("double").alias("metric_value"),
     )
@@ -70,6 +74,7 @@ def named_metrics(days: DataFrame, top: DataFrame, retention: DataFrame) -> Data
     )
     retention_rows = retention.where(F.col("days_since").isin(*PUBLISHED_RETENTION_DAYS)).select(
         F.col("cohort_date").alias("metric_date"),
+        *kept,
         F.explode(share_and_count).alias("metric_name", "metric_value"),
     )
     metrics = day_rows.unionByName(top_rows).unionByName(retention_rows)
@@ -99,20 +104,43 @@ def stored_metrics(
     return metrics.join(days.select("metric_date"), "metric_date", "left_semi")
 
 
-def with_problems(metrics: DataFrame) -> DataFrame:
-    """Add ``problem``: why the row's date cannot be published, or null if all its rows fit."""
-    problem = F.when(
+def value_of(metric_name: str) -> Column:
+    """An aggregate over a date's metrics that picks the value of one, or null without it."""
+    return F.max(F.when(F.col("metric_name") == metric_name, F.col("metric_value")))
+
+
+def problem() -> Column:
+    """Why a metric does not fit the published table, or null if it does."""
+    return F.when(
         F.length("metric_name") > MAX_NAME_LENGTH,
         f"a metric name is longer than {MAX_NAME_LENGTH} characters",
     ).when(F.col("metric_value").isNull(), f"a value does not fit {METRIC_VALUE.simpleString()}")
-    return metrics.withColumn("problem", F.min(problem).over(Window.partitionBy("metric_date")))
+
+
+def date_summaries(metrics: DataFrame) -> DataFrame:
+    """Per date: its records, users and number of metrics, and why it cannot be published."""
+    return metrics.groupBy("metric_date").agg(
+        value_of("processed_records").cast("long").alias("records"),
+        value_of("DAU").cast("long").alias("dau"),
+        F.count("*").alias("metrics"),
+        F.min(problem()).alias("problem"),
+    )
 
 
 def upserted(current: DataFrame, fresh: DataFrame) -> DataFrame:
-    """``current`` with ``fresh`` rows added or replacing theirs. Nothing is ever deleted."""
+    """``current`` with ``fresh`` rows added or replacing theirs. Nothing is ever deleted.
+
+    One fresh row with a ``problem`` keeps all fresh rows of its date out.
+    """
     columns = [*METRIC_KEY, "metric_value", "computed_at"]
-    untouched = current.select(columns).join(fresh, METRIC_KEY, "left_anti")
-    return untouched.unionByName(fresh.select(columns))
+    is_fresh = F.col("is_fresh")
+    both = current.select(*columns, F.lit(False).alias("is_fresh")).union(
+        fresh.select(*columns, F.lit(True))
+    )
+    blocked = F.bool_or(is_fresh & problem().isNotNull()).over(Window.partitionBy("metric_date"))
+    has_fresh = F.bool_or(is_fresh).over(Window.partitionBy(*METRIC_KEY))
+    decided = both.withColumn("takes_fresh", has_fresh & ~blocked)
+    return decided.where(is_fresh == F.col("takes_fresh")).select(columns)
 
 
 def metric_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -138,37 +166,37 @@ def metric_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def run_consistency(
+def mixed_snapshots(
     days: DataFrame, top: DataFrame, retention: DataFrame, published: DataFrame
 ) -> DataFrame:
-    """Whether each recomputed date is shown by one and the same run in all four tables.
+    """For each recomputed date, in how many snapshots the four tables did not show one run.
 
-    That is so if its aggregates carry one stamp and, unless the date cannot be published, every
-    metric that follows from them is in the published table with that value and stamp.
+    The rows of each table carry the number of their ``snapshot``. A date shows one run if its
+    aggregates have one stamp and, unless the date cannot be published, every metric that follows
+    from them is in the published table with that value and stamp.
     """
-    recomputed = days.where(F.col("processed_records").isNotNull())
-    stamp = ["metric_date", "computed_at"]
-    stamps = (
-        days.select(stamp)
-        .union(top.select(stamp))
-        .union(retention.select("cohort_date", "computed_at"))
-        .groupBy("metric_date")
-        .agg((F.min("computed_at") == F.max("computed_at")).alias("one_stamp"))
+    run = ["snapshot", "computed_at"]
+    derived = named_metrics(days, top, retention, *run).withColumn("is_derived", F.lit(True))
+    # Most retention rows are never published, but their stamps count too.
+    stamps = retention.select(F.col("cohort_date").alias("metric_date"), *run).withColumns(
+        {"is_derived": F.lit(True), "is_shown": F.lit(True), "metric_value": F.lit(0)}
     )
-    shown = published.select(*METRIC_KEY, "metric_value", "computed_at", F.lit(True).alias("shown"))
     metrics = (
-        with_problems(named_metrics(recomputed, top, retention))
-        .join(recomputed.select(stamp), "metric_date")
-        .join(shown, [*METRIC_KEY, "metric_value", "computed_at"], "left")
-        .groupBy("metric_date")
-        .agg(
-            F.bool_and(F.col("problem").isNull()).alias("publishable"),
-            F.bool_and(F.col("shown").isNotNull()).alias("all_shown"),
-        )
+        derived.unionByName(stamps, allowMissingColumns=True)
+        .unionByName(published.withColumn("is_shown", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*METRIC_KEY, "metric_value", *run)
+        .agg(F.count("is_derived").alias("derived"), F.count("is_shown").alias("shown"))
+        .where(F.col("derived") > 0)
     )
-    one_run = F.col("one_stamp") & (F.col("all_shown") | ~F.col("publishable"))
-    return metrics.join(stamps, "metric_date").select(
-        "metric_date", "publishable", one_run.alias("one_run")
+    one_stamp = F.min("computed_at") == F.max("computed_at")
+    one_run = one_stamp & ((F.min("shown") > 0) | (F.count(problem()) > 0))
+    # Imported aggregates, which no run of these jobs has written, lack the record count.
+    return (
+        metrics.groupBy("metric_date", "snapshot")
+        .agg(one_run.alias("one_run"), value_of("processed_records").alias("records"))
+        .where(F.col("records").isNotNull())
+        .groupBy("metric_date")
+        .agg(F.count_if(~F.col("one_run")).alias("mixed_snapshots"))
     )
 
 

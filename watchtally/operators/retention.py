@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtally.functions.events import between_days, is_view
-from watchtally.functions.times import day_literal, is_one_of, shift_day, week_start
+from watchtally.functions.events import between_days, is_view, on_days
+from watchtally.functions.times import day_literal, days_around, is_one_of, shift_day, week_start
 from watchtally.operators.joins import lookup
 
 HORIZON_DAYS = 7
@@ -69,6 +69,19 @@ def retention_cohorts(events: DataFrame, cohorts: Collection[date] | None = None
     return count_returns(members.where(is_one_of("cohort_date", cohorts)))
 
 
+def retention_of_members(
+    events: DataFrame, first_days: DataFrame, cohorts: Collection[date]
+) -> DataFrame:
+    """The same from each user's known ``first_day``, reading only the cohorts' own weeks."""
+    members = first_days.where(is_one_of("first_day", cohorts))
+    active = user_days(on_days(events, days_around(cohorts, 0, HORIZON_DAYS)))
+    member_days = active.join(members, "user_id").select(
+        F.col("first_day").alias("cohort_date"),
+        F.datediff("event_day", "first_day").alias("days_since"),
+    )
+    return count_returns(member_days)
+
+
 def user_returns(day_sets: DataFrame) -> DataFrame:
     """Each user's ``cohort_date`` and ``return_days``, from the array of their active ``days``."""
     with_first = day_sets.withColumn("cohort_date", F.array_min("days"))

@@ -18,8 +18,8 @@ def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort every posted request into accepted or refused, and give the reply its sender gets."""
     warehouse = empty_warehouse(spark)
     record_requests(warehouse, read_input(spark, data_dir, "event_requests"))
-    stored = warehouse.snapshot()
-    return intake.replies(stored.read(tables.ACCEPTED_REQUESTS), stored.read(tables.REFUSED_REQUESTS))
+    read = warehouse.snapshot().read
+    return intake.replies(read(tables.ACCEPTED_REQUESTS), read(tables.REFUSED_REQUESTS))
 
 
 def publish_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def publish_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events on the topic, with '' and 0 for missing fields, without storing them."""
-    return messages.readable(messages.decode_messages(read_input(spark, data_dir, "topic_messages")))
+    topic = read_input(spark, data_dir, "topic_messages")
+    return messages.readable(messages.decode_messages(topic))
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,20 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.DEAD_LETTERS).drop("message_time")
 
 
+def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the dead letters that have a known client mistake, and store their events."""
+    warehouse = empty_warehouse(spark)
+    ingest.collect_dead_letters(warehouse, read_input(spark, data_dir, "topic_messages"))
+    recovered = ingest.replay_dead_letters(warehouse)
+    return recovered.select("partition_id", "message_offset", *EVENT_FIELDS, "event_day")
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many messages each consumer group has yet to read in each partition."""
+    offsets = read_input(spark, data_dir, "consumer_offsets")
+    return messages.consumer_lag(read_input(spark, data_dir, "topic_messages"), offsets)
+
+
 def resume_ingest_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic's backlog into the existing store, and report on each partition."""
     warehouse = warehouse_with(spark, data_dir, tables.EVENTS, tables.CONSUMER_OFFSETS)

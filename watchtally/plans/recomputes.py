@@ -1,19 +1,18 @@
 """Recomputing and publishing: the whole history, single dates, ranges, schedules and calls."""
 
 from datetime import date, datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from watchtally import schemas
 from watchtally.functions.times import distinct_days, shift_day
-from watchtally.jobs import catch_up, recompute
+from watchtally.jobs import catch_up, recompute, upkeep
+from watchtally.jobs.backfill import backfill
 from watchtally.jobs.ingest import import_tables
 from watchtally.operators import as_of
 from watchtally.operators.quality import stored_before
 from watchtally.plans import defaults
-from watchtally.plans.workspace import RESULT_TABLES, empty_warehouse, existing_rows, warehouse_with
+from watchtally.plans.workspace import empty_warehouse, existing_rows, warehouse_with
 from watchtally.session import concurrently
 from watchtally.sources import tables
 from watchtally.sources.inputs import read_events, read_input
@@ -31,7 +30,7 @@ def recompute_date(
     spark: SparkSession, data_dir: str, date_text: str = defaults.RECOMPUTE_DAY.isoformat()
 ) -> DataFrame:
     """Recompute one date on top of the stored tables, and return all published metrics."""
-    warehouse = warehouse_with(spark, data_dir, *RESULT_TABLES)
+    warehouse = warehouse_with(spark, data_dir, *tables.RESULT_TABLES)
     recompute.recompute_date(warehouse, date_text, defaults.RUN_TIME, read_events(spark, data_dir))
     return _published(warehouse)
 
@@ -69,7 +68,7 @@ def backfill_retention(
 
 def publish_stored_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored aggregates as they stand, and return all published metrics."""
-    warehouse = warehouse_with(spark, data_dir, *RESULT_TABLES)
+    warehouse = warehouse_with(spark, data_dir, *tables.RESULT_TABLES)
     recompute.publish_stored(warehouse, defaults.RUN_TIME, read_events(spark, data_dir))
     return _published(warehouse)
 
@@ -84,7 +83,7 @@ def resume_interrupted_backfill(
     """Finish a backfill that stopped halfway, and report what happened to each date."""
     warehouse = warehouse_with(spark, data_dir, tables.METRIC_VALUES)
     events = read_events(spark, data_dir)
-    return recompute.resume_backfill(warehouse, first, last, began_at, defaults.RUN_TIME, events)
+    return backfill(warehouse, first, last, began_at, defaults.RUN_TIME, events)
 
 
 def scheduled_recompute(
@@ -120,7 +119,7 @@ def concurrent_recomputes(
     days = distinct_days(as_of.latest_calls(calls), "metric_date") | {day}
 
     warehouse = empty_warehouse(spark)
-    stored = existing_rows(spark, data_dir, *RESULT_TABLES)
+    stored = existing_rows(spark, data_dir, *tables.RESULT_TABLES)
     import_tables(warehouse, (tables.EVENTS, events.where(is_early)), *stored)
     first_version = warehouse.snapshot().version + 1
 
@@ -132,17 +131,16 @@ def concurrent_recomputes(
         spark, lambda: recompute.recompute(warehouse, [day], defaults.RUN_TIME), arrivals_then_calls
     )
 
-    final = warehouse.snapshot()
-    seen = map(warehouse.snapshot, range(first_version, final.version + 1))
-    audits = reduce(DataFrame.union, (recompute.run_consistency(each, days) for each in seen))
-    mixed = audits.groupBy("metric_date").agg(F.count_if(~F.col("one_run")).alias("mixed_snapshots"))
-    return catch_up.daily_overview(final).join(mixed, "metric_date")
+    mixed = upkeep.audit_snapshots(warehouse, first_version, days)
+    return catch_up.daily_overview(warehouse.snapshot()).join(mixed, "metric_date")
 
 
-def _backfilled(spark: SparkSession, data_dir: str, table: Table, first: date, last: date) -> DataFrame:
+def _backfilled(
+    spark: SparkSession, data_dir: str, table: Table, first: date, last: date
+) -> DataFrame:
     warehouse = warehouse_with(spark, data_dir, table)
     events = read_events(spark, data_dir)
-    recompute.backfill(warehouse, table, first, last, defaults.RUN_TIME, events)
+    recompute.replace_range(warehouse, table, first, last, defaults.RUN_TIME, events)
     return warehouse.read(table).drop("month_key")
 
 

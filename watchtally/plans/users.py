@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchtally.jobs import upkeep
+from watchtally.jobs import first_seen
 from watchtally.operators import audience, retention, traffic
 from watchtally.operators.quality import stored_before
 from watchtally.plans import defaults
@@ -18,8 +18,8 @@ def merge_first_seen(
     """Build the first-seen table from what was stored before a day, then merge in the rest."""
     events = read_events(spark, data_dir)
     warehouse = empty_warehouse(spark)
-    upkeep.merge_first_seen(warehouse, events.where(stored_before(arrival_day)))
-    return upkeep.merge_first_seen(warehouse, events.where(~stored_before(arrival_day)))
+    first_seen.merge_first_seen(warehouse, events.where(stored_before(arrival_day)))
+    return first_seen.merge_first_seen(warehouse, events.where(~stored_before(arrival_day)))
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,6 @@ EXISTING_ROWS = {
     tables.METRIC_VALUES: "stored_metric_values",
 }
 
-RESULT_TABLES = (tables.DAY_METRICS, tables.TOP_MOVIES, tables.RETENTION, tables.METRIC_VALUES)
-
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse in a new folder."""
@@ -33,6 +31,8 @@ def warehouse_with(spark: SparkSession, data_dir: str, *copied: Table) -> Wareho
     return warehouse
 
 
-def existing_rows(spark: SparkSession, data_dir: str, *wanted: Table) -> list[tuple[Table, DataFrame]]:
+def existing_rows(
+    spark: SparkSession, data_dir: str, *wanted: Table
+) -> list[tuple[Table, DataFrame]]:
     """Each of some warehouse tables with its rows in the data folder."""
     return [(table, read_input(spark, data_dir, EXISTING_ROWS[table])) for table in wanted]

@@ -5,7 +5,7 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType
 from watchtally import schemas
 from watchtally.functions.events import PLAYBACK
 from watchtally.schemas import DATE, INT, LONG, STRING, TIME, struct
-from watchtally.sources.warehouse import Table
+from watchtally.sources.warehouse import Snapshot, Table
 
 BINARY = BinaryType()
 BOOLEAN = BooleanType()
@@ -90,6 +90,8 @@ METRIC_VALUES = Table(
     "metric_values", schemas.PUBLISHED_METRIC, day="metric_date", order=("metric_name",)
 )
 
+RESULT_TABLES = (DAY_METRICS, TOP_MOVIES, RETENTION, METRIC_VALUES)
+
 # What is known about each user and each day's audience.
 
 FIRST_SEEN = Table(
@@ -165,3 +167,9 @@ VISITS = Table(
 )
 
 ALL_TABLES = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}
+
+
+def create_views(snapshot: Snapshot) -> None:
+    """Make every table of a snapshot a temporary view under its own name, for Spark SQL."""
+    for name, table in ALL_TABLES.items():
+        snapshot.read(table).createOrReplaceTempView(name)

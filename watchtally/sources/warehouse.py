@@ -32,6 +32,9 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+# A partition that has received this many upserts is merged before it gets another.
+MAX_UPSERT_FOLDERS = 24
+
 
 class ConflictError(RuntimeError):
     """Another job changed the same rows first."""
@@ -95,6 +98,11 @@ class Snapshot:
         rows = self._read_folders(table, self.folders_of(table, days))
         return rows if days is None else rows.where(is_one_of(table.day, days))
 
+    def read_since(self, table: Table, earlier: "Snapshot") -> DataFrame:
+        """The rows appended after an earlier snapshot, along with those rewritten since then."""
+        known = set(earlier.folders)
+        return self._read_folders(table, [f for f in self.folders_of(table) if f not in known])
+
     def folders_with(self, table: Table, condition: Column) -> list[str]:
         """The folders of a partitioned table that hold a row which meets the condition."""
         folders = self.folders_of(table)
@@ -167,6 +175,7 @@ class Change(Snapshot):
 
         Only these rows are written; readers take the newest row of each key.
         """
+        self.compact(table, MAX_UPSERT_FOLDERS)
         self._claims.append((table, None))
         self.folders.extend(self._write(table, rows))
 

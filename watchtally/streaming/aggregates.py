@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchtally.functions.events import is_view, with_event_day
-from watchtally.functions.times import distinct_days, utc_day, utc_now
+from watchtally.functions.times import distinct_days, time_literal, utc_day, utc_now
 from watchtally.jobs import recompute
 from watchtally.operators import daily, retention
 from watchtally.operators.messages import decode_messages, readable, with_store_columns
@@ -23,7 +23,7 @@ from watchtally.sources.tables import (
     USER_RETURNS,
 )
 from watchtally.sources.warehouse import Change, Warehouse
-from watchtally.streaming.runner import is_new_group, start_job, upsert, with_batch_time
+from watchtally.streaming.runner import is_new_group, start_job, with_batch_time
 
 
 def start_day_metrics(
@@ -104,7 +104,7 @@ def start_user_returns(
     day_sets = events.groupBy("user_id").agg(F.collect_set(utc_day("timestamp_ms")).alias("days"))
 
     def apply(change: Change, updated: DataFrame) -> None:
-        upsert(change, USER_RETURNS, updated)
+        change.upsert(USER_RETURNS, updated)
 
     returns = retention.user_returns(day_sets)
     return start_job("user_returns", returns, warehouse, apply, interval, cache=False)
@@ -121,28 +121,33 @@ def start_recompute(
 
     def apply(change: Change, batch: DataFrame) -> None:
         run_time = utc_now()
+        if "stored_at" not in batch.columns:
+            batch = batch.withColumn("stored_at", time_literal(run_time))
 
         def refresh_days() -> set:
             days = distinct_days(batch, "event_day")
             change.append(EVENTS, with_store_columns(batch))
             stored = change.read(EVENTS, days)
-            fresh = {DAY_METRICS: daily.day_metrics(stored), TOP_MOVIES: daily.top_movies(stored)}
-            recompute.replace_aggregates(change, fresh, days, run_time)
+            fresh = {
+                DAY_METRICS: recompute.stamped(daily.day_metrics(stored), run_time),
+                TOP_MOVIES: recompute.stamped(daily.top_movies(stored), run_time),
+            }
+            recompute.replace_aggregates(change, fresh, days)
             return days
 
         def refresh_cohorts() -> set:
             members = change.read(COHORT_MEMBERS)
             with cached(retention.cohort_member_changes(members, batch)) as changes:
                 cohorts = distinct_days(changes, "cohort_date")
-                upsert(change, COHORT_MEMBERS, changes)
+                change.upsert(COHORT_MEMBERS, changes)
             member_days = change.read(COHORT_MEMBERS, cohorts).select(
                 "cohort_date", F.explode("return_days").alias("days_since")
             )
-            fresh = {RETENTION: retention.count_returns(member_days)}
-            recompute.replace_aggregates(change, fresh, cohorts, run_time)
+            fresh = recompute.stamped(retention.count_returns(member_days), run_time)
+            change.replace(RETENTION, fresh, cohorts)
             return cohorts
 
         days, cohorts = concurrently(change.spark, refresh_days, refresh_cohorts)
-        recompute.publish_aggregates(change, days | cohorts, run_time)
+        recompute.publish_aggregates(change, days | cohorts)
 
     return start_job("recompute", with_event_day(events), warehouse, apply, interval)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchtally.session import cached
-from watchtally.sources.warehouse import Change, Table, Warehouse
+from watchtally.sources.warehouse import Change, Warehouse
 
 # Without a watermark, state grows with history, so it belongs on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -18,9 +18,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A partition that has received this many upserts is merged before it gets another.
-MAX_UPSERT_FOLDERS = 24
-
 
 def start_job(
     name: str,
@@ -50,23 +47,18 @@ def start_job(
                 batch.write.format("noop").mode("append").save()
 
     spark = stream.sparkSession
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.foreachBatch(commit)
         .outputMode("update")
+        .trigger(**trigger)
         .option("checkpointLocation", warehouse.root.path(f"_checkpoints/{name}"))
     )
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
     with _settings(spark, unset):
         return writer.start()
 
 
-def upsert(change: Change, table: Table, rows: DataFrame) -> None:
-    """Upsert rows, merging earlier upserts now and then so that reads stay cheap."""
-    change.compact(table, MAX_UPSERT_FOLDERS)
-    change.upsert(table, rows)
-
-
 def with_batch_time(stream: DataFrame) -> DataFrame:
     """Add ``batch_time``, which is the same for a whole batch, also if that is repeated."""
     return stream.withColumn("batch_time", F.current_timestamp())

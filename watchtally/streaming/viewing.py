@@ -13,7 +13,7 @@ from watchtally.operators.joins import lookup
 from watchtally.operators.ordered import SLOT, with_lookahead
 from watchtally.sources.tables import PLAYBACK_MARKS, RESUME_POSITIONS, VIEW_PAIRS, VISITS
 from watchtally.sources.warehouse import Change, Warehouse
-from watchtally.streaming.runner import start_job, upsert
+from watchtally.streaming.runner import start_job
 
 # Visits are filed under their first day, so that a batch need only read the days around its
 # events. The few that last longer than a day are filed here, where every batch looks.
@@ -29,7 +29,7 @@ def start_resume_positions(
     """
 
     def apply(change: Change, latest: DataFrame) -> None:
-        upsert(change, RESUME_POSITIONS, latest.withColumn("_deleted", is_finish()))
+        change.upsert(RESUME_POSITIONS, latest.withColumn("_deleted", is_finish()))
 
     positions = playback.latest_positions(events)
     return start_job("resume_positions", positions, warehouse, apply, interval, cache=False)
@@ -53,7 +53,7 @@ def start_view_pairs(
         keys = [*PLAYBACK, SLOT]
         affected = lookup(slotted(nearby), slotted(new).select(keys).distinct(), keys, "left_semi")
         pairs = playback.view_pairs(affected.distinct())
-        upsert(change, VIEW_PAIRS, pairs.withColumn("start_day", utc_day("start_ms")))
+        change.upsert(VIEW_PAIRS, pairs.withColumn("start_day", utc_day("start_ms")))
 
     return start_job("view_pairs", events, warehouse, apply, interval, cache=False)
 
@@ -80,9 +80,8 @@ def start_visits(
         is_long = F.col("end_ms") - F.col("start_ms") > DAY_MS
         filed_day = F.when(is_long, day_literal(LONG_VISITS_DAY)).otherwise(utc_day("start_ms"))
         keys = F.array_append("replaced", _row_key(filed_day, False))
-        upsert(
-            change, VISITS, touched.select("user_id", "end_ms", *traffic.VISIT_COUNTS, F.inline(keys))
-        )
+        rows = touched.select("user_id", "end_ms", *traffic.VISIT_COUNTS, F.inline(keys))
+        change.upsert(VISITS, rows)
 
     return start_job("visits", events, warehouse, apply, interval)
 
