@@ -22,7 +22,8 @@ from watchtally.sources.files import Folder
 from watchtally.sources.warehouse import Warehouse
 from watchtally.streaming import aggregates, loading, viewing
 
-# The streaming jobs that read the topic: those that decode it themselves, and those given events.
+# The streaming jobs, by what they are fed with.
+REQUEST_STREAMS = {"intake": loading.start_intake}
 MESSAGE_STREAMS = {"ingest": loading.start_ingest, "day-metrics": aggregates.start_day_metrics}
 EVENT_STREAMS = {
     "recompute": aggregates.start_recompute,
@@ -33,6 +34,7 @@ EVENT_STREAMS = {
     "view-pairs": viewing.start_view_pairs,
     "visits": viewing.start_visits,
 }
+STREAMS = REQUEST_STREAMS | MESSAGE_STREAMS | EVENT_STREAMS
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -158,19 +160,16 @@ def _unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with an interval."""
     spark = warehouse.spark
-    if args.job == "intake":
-        if not args.folder:
-            raise SystemExit("requests are read from a --folder")
-        start, stream = loading.start_intake, topic.stream_files(spark, args.folder, schemas.REQUEST)
+    if args.folder:
+        schema = schemas.REQUEST if args.job in REQUEST_STREAMS else schemas.TOPIC_MESSAGE
+        stream = topic.stream_files(spark, args.folder, schema)
+    elif args.job in REQUEST_STREAMS:
+        raise SystemExit("requests are read from a --folder")
     else:
-        start = (MESSAGE_STREAMS | EVENT_STREAMS)[args.job]
-        if args.folder:
-            stream = topic.stream_files(spark, args.folder, schemas.TOPIC_MESSAGE)
-        else:
-            stream = topic.stream_kafka(spark, args.kafka, args.topic)
-        if args.job in EVENT_STREAMS:
-            stream = readable(decode_messages(stream))
-    start(stream, warehouse, args.interval).awaitTermination()
+        stream = topic.stream_kafka(spark, args.kafka, args.topic)
+    if args.job in EVENT_STREAMS:
+        stream = readable(decode_messages(stream))
+    STREAMS[args.job](stream, warehouse, args.interval).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -246,7 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--keep", type=int, default=100, help="how many snapshots stay readable")
 
     sub = command("stream", _stream)
-    sub.add_argument("job", choices=["intake", *MESSAGE_STREAMS, *EVENT_STREAMS])
+    sub.add_argument("job", choices=STREAMS)
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--folder", help="where Parquet files of requests or messages arrive")
     source.add_argument("--kafka", metavar="SERVERS")

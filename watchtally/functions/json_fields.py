@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StructType, VariantType
 
 from watchtally.schemas import STRING, struct
 
@@ -15,6 +15,9 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
+# Asked for a string, Spark's reader returns any other JSON value as text of this form.
+_OTHER_VALUE = r"""\A(?:[\[{"]|(?:true|false|-?[0-9][0-9.eE+-]*+)\z)"""
+
 
 def with_json_fields(
     rows: DataFrame,
@@ -28,33 +31,27 @@ def with_json_fields(
     ``bad_field``, the first field that is present but not of its type or outside its ``limits``.
     Missing, null and bad fields come out as null; unknown fields are skipped.
 
-    Fields are read as variants first because a typed read turns any value into a string on
-    request, and cannot say which field was at fault.
+    A typed read is fast, but cannot tell 5 from "5" or say which field was at fault. Only the
+    texts that it leaves in doubt are read a second time, as variants.
     """
     limits = limits or {}
-    variants = struct(**{field.name: VariantType() for field in schema}, _corrupt_record=STRING)
-    parsed = F.col("_parsed")
-
-    def typed(field: StructField) -> Column:
-        raw = parsed[field.name]
-        value = raw.try_cast(field.dataType)
-        json_type = "STRING" if isinstance(field.dataType, StringType) else "BIGINT"
-        fits = F.schema_of_variant(raw) == json_type
+    typed = F.col("_typed")
+    beyond_doubt = _is_object(typed)
+    for field in schema:
+        value = typed[field.name]
+        if field.dataType == STRING:
+            beyond_doubt &= value.isNull() | ~value.rlike(_OTHER_VALUE)
         if field.name in limits:
-            fits &= value.between(*limits[field.name])
-        return F.when(fits, value)
+            beyond_doubt &= value.isNull() | value.between(*limits[field.name])
 
-    def fault(name: str) -> Column:
-        given = parsed[name].isNotNull() & ~F.is_variant_null(parsed[name])
-        return F.when(F.col(name).isNull() & given, name)
-
-    is_object = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
-    bad_field = F.when(is_object, F.coalesce(*map(fault, schema.fieldNames())))
+    faultless = _reading({name: typed[name] for name in schema.names}, F.lit(True), F.lit(None))
+    variants = _parsed(text, struct(**dict.fromkeys(schema.names, VariantType())))
+    # The lambda lets all fields share one parse, inside the branch that needs it.
+    checked = F.transform(F.array(variants), lambda parsed: _checked(parsed, schema, limits))[0]
     return (
-        rows.withColumn("_parsed", F.from_json(text, variants, STRICT_JSON))
-        .withColumns({field.name: typed(field) for field in schema})
-        .withColumns({"is_object": is_object, "bad_field": bad_field})
-        .drop("_parsed")
+        rows.withColumn("_typed", _parsed(text, schema))
+        .withColumn("_reading", F.when(beyond_doubt, faultless).otherwise(checked))
+        .select(*rows.columns, "_reading.*")
     )
 
 
@@ -66,3 +63,33 @@ def evaluated_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     others = [name for name in rows.columns if name not in columns]
     return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+
+
+def _parsed(text: str, schema: StructType) -> Column:
+    return F.from_json(text, struct(schema, _corrupt_record=STRING), STRICT_JSON)
+
+
+def _is_object(parsed: Column) -> Column:
+    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+
+
+def _checked(variants: Column, schema: StructType, limits: Mapping[str, tuple[int, int]]) -> Column:
+    values, faults = {}, []
+    for field in schema:
+        raw = variants[field.name]
+        value, json_type = raw.try_cast(field.dataType), F.schema_of_variant(raw)
+        fits = json_type == ("STRING" if field.dataType == STRING else "BIGINT")
+        if field.name in limits:
+            fits &= value.between(*limits[field.name])
+        values[field.name] = F.when(fits, value)
+        faults.append(F.when((json_type != "VOID") & values[field.name].isNull(), field.name))
+    is_object = _is_object(variants)
+    return _reading(values, is_object, F.when(is_object, F.coalesce(*faults)))
+
+
+def _reading(values: Mapping[str, Column], is_object: Column, bad_field: Column) -> Column:
+    return F.struct(
+        *[value.alias(name) for name, value in values.items()],
+        is_object.alias("is_object"),
+        bad_field.cast(STRING).alias("bad_field"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchtally import schemas
 from watchtally.operators import inspection, messages
 from watchtally.schemas import DATE, EVENT_FIELDS, LONG, struct
-from watchtally.session import concurrently
+from watchtally.session import clustered, concurrently
 from watchtally.sources.json_lines import fingerprint, read_json_lines, write_json_lines
 from watchtally.sources.tables import BINARY_MESSAGES, UNENCODABLE_EVENTS
 from watchtally.sources.warehouse import Change, Warehouse
@@ -22,7 +22,7 @@ def archive_events(events: DataFrame, folder: str) -> DataFrame:
     """
     spark = events.sparkSession
     rows = events.select(*EVENT_FIELDS, "event_day")
-    write_json_lines(rows.hint("rebalance", "event_day"), folder, partition_by=["event_day"])
+    write_json_lines(clustered(rows, ["event_day"], ways=4), folder, partition_by=["event_day"])
     reloaded = read_archive(spark, folder)
     written, read = concurrently(spark, lambda: fingerprint(rows), lambda: fingerprint(reloaded))
     if written != read:

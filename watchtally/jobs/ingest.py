@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from watchtally.functions.events import has
 from watchtally.functions.times import time_literal, utc_now
 from watchtally.operators import messages as topic
-from watchtally.operators.joins import lookup
+from watchtally.operators.skew import narrowed
 from watchtally.schemas import CONSUMER_OFFSET, LONG, struct
 from watchtally.session import cached, concurrently, small_frame
 from watchtally.sources.tables import CONSUMER_OFFSETS, DEAD_LETTERS, EVENTS
-from watchtally.sources.warehouse import Change, Table, Warehouse
+from watchtally.sources.warehouse import Change, Snapshot, Table, Warehouse
 
 # The consumer group under which the event store's offsets are kept.
 STORE_GROUP = "store_loader"
@@ -120,22 +120,20 @@ def load_backlog(
     return small_frame(spark, warehouse.transact(load), BACKLOG_REPORT)
 
 
-def with_redeliveries(report: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+def with_redeliveries(report: DataFrame, before: Snapshot, after: Snapshot) -> DataFrame:
     """Add to a backlog report how many appended events had an id that the store already held.
 
-    ``before`` and ``after`` are the store on either side of the load. This reads every stored
-    id, which is why the load itself leaves it out.
+    ``before`` and ``after`` lie on either side of the load. This reads every stored id, which is
+    why the load itself leaves it out.
     """
-    starts = F.broadcast(report.select("partition_id", "start_offset"))
-    appended = (
-        after.join(starts, "partition_id")
-        .where((F.col("message_offset") >= F.col("start_offset")) & has("event_id"))
-        .select("partition_id", "event_id")
-    )
+    appended = after.read_since(EVENTS, before).where(has("event_id"))
+    known = narrowed(before.read(EVENTS), appended, ["event_id"]).select("event_id").distinct()
     redelivered = (
-        lookup(appended, before.select("event_id").distinct(), ["event_id"], "left_semi")
+        appended.groupBy("partition_id", "event_id")
+        .count()
+        .join(known, "event_id")
         .groupBy("partition_id")
-        .agg(F.count("*").alias("redelivered"))
+        .agg(F.sum("count").alias("redelivered"))
     )
     return (
         report.join(redelivered, "partition_id", "left")

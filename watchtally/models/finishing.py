@@ -9,8 +9,8 @@ from watchtally.functions.arithmetic import or_zero
 from watchtally.functions.events import PLAYBACK
 from watchtally.functions.times import start_of_day_ms
 from watchtally.models import common
-from watchtally.operators.joins import lookup
 from watchtally.operators.playback import playbacks
+from watchtally.operators.skew import lookup
 from watchtally.session import concurrently
 from watchtally.sources.scratch import materialised
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from watchtally.functions.times import start_of_day_ms
 from watchtally.models import common
-from watchtally.operators.joins import lookup
 from watchtally.operators.ordered import first_places, numbered
 from watchtally.operators.overlap import similar_titles, viewed_titles
+from watchtally.operators.skew import lookup
 from watchtally.session import concurrently
 from watchtally.sources.scratch import materialised
 

@@ -23,7 +23,7 @@ CENTRE = struct(struct(segment=INT, users=LONG), **dict.fromkeys(SHARES, DOUBLE)
 
 def segment_viewers(events: DataFrame, folder: str, segments: int = 5) -> DataFrame:
     """Each user's shares and k-means ``segment``; centres and sizes go to ``folder``/centres."""
-    shares = [(F.count_if(is_type(kind)) / F.count("*")).alias(name) for name, kind in SHARES.items()]
+    shares = [F.avg(is_type(kind).cast("int")).alias(name) for name, kind in SHARES.items()]
     users = materialised(events.where(has("user_id")).groupBy("user_id").agg(*shares), "shares")
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))

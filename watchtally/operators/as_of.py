@@ -11,6 +11,7 @@ from watchtally.functions.arithmetic import floor_div
 from watchtally.functions.times import MINUTE_MS, parse_day, to_epoch_us
 from watchtally.operators.ordered import with_running_sum
 from watchtally.operators.retention import HORIZON_DAYS, count_returns
+from watchtally.operators.skew import with_candidates
 
 
 def stored_by(events: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -82,37 +83,38 @@ def call_replies(checked_calls: DataFrame, events: DataFrame) -> DataFrame:
     seen = stored_by(events, latest_calls(checked_calls))
     valid = checked_calls.where(F.col("status") == "ok")
     first_arrivals = seen.groupBy("event_day", "user_id").agg(F.min("stored_at").alias("stored_at"))
+    minute_us = MINUTE_MS * 1_000
+    minute = floor_div("time_us", minute_us)
 
-    def timeline(rows: DataFrame, day: str, time: str, figure: str, amount: int) -> DataFrame:
+    def timeline(rows: DataFrame, day: str, time: str, figures: list[str], amount: int):
         return rows.select(
             F.col(day).alias("metric_date"),
-            F.lit(figure).alias("figure"),
+            F.explode(F.lit(figures)).alias("figure"),
             to_epoch_us(time).alias("time_us"),
             F.lit(amount).alias("amount"),
-            F.lit(amount == 0).alias("is_call"),
-        )
+        ).withColumn("minute", minute)
 
+    calls = timeline(valid, "metric_date", "called_at", ["records", "dau"], 0)
+    arrivals = timeline(seen, "event_day", "stored_at", ["records"], 1).union(
+        timeline(first_arrivals, "event_day", "stored_at", ["dau"], 1)
+    )
+    # Order plays no role in a minute without calls, so its arrivals shrink to one row.
+    time_us = F.when(F.col("is_candidate"), F.col("time_us")).otherwise(F.col("minute") * minute_us)
     moments = (
-        timeline(seen, "event_day", "stored_at", "records", 1)
-        .union(timeline(first_arrivals, "event_day", "stored_at", "dau", 1))
-        .union(timeline(valid, "metric_date", "called_at", "records", 0))
-        .union(timeline(valid, "metric_date", "called_at", "dau", 0))
+        with_candidates(arrivals, calls, ["metric_date", "minute"])
+        .withColumn("time_us", time_us)
+        .unionByName(calls, allowMissingColumns=True)
         .groupBy("metric_date", "figure", "time_us")
-        .agg(F.sum("amount").alias("amount"), F.bool_or("is_call").alias("is_call"))
+        .agg(F.sum("amount").alias("amount"))
     )
-    minute = floor_div("time_us", MINUTE_MS * 1_000)
     totals = with_running_sum(
         moments, ["metric_date", "figure"], "time_us", minute, "amount", "total"
     )
-    answers = (
-        totals.where("is_call")
-        .groupBy("metric_date", "time_us")
-        .agg(
-            *[
-                F.max(F.when(F.col("figure") == figure, F.col("total"))).alias(figure)
-                for figure in ("records", "dau")
-            ]
-        )
+    answers = totals.groupBy("metric_date", "time_us").agg(
+        *[
+            F.max(F.when(F.col("figure") == figure, F.col("total"))).alias(figure)
+            for figure in ("records", "dau")
+        ]
     )
     return (
         checked_calls.withColumn("time_us", to_epoch_us("called_at"))

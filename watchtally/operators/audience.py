@@ -7,9 +7,8 @@ from watchtally.functions.arithmetic import or_zero
 from watchtally.functions.events import has, is_person, is_type, is_view
 from watchtally.operators import daily
 from watchtally.operators.graphs import component_labels
-from watchtally.operators.joins import lookup
 from watchtally.operators.retention import first_seen, user_days
-from watchtally.sources.scratch import materialised
+from watchtally.operators.skew import lookup
 
 WEEK_DAYS = 7
 MONTH_DAYS = 30
@@ -166,13 +165,11 @@ def households(events: DataFrame) -> DataFrame:
     gives as many links, not their pairs.
     """
     events = events.where(is_person())
-    in_session = events.where(has("session_id")).select("session_id", "user_id")
-    shared_sessions = materialised(
+    in_session = events.where(has("session_id")).select("session_id", "user_id").distinct()
+    shared_sessions = (
         in_session.groupBy("session_id")
-        .agg(F.min("user_id").alias("anchor"), F.max("user_id").alias("last_user"))
-        .where(F.col("anchor") != F.col("last_user"))
-        .drop("last_user"),
-        "shared-sessions",
+        .agg(F.min("user_id").alias("anchor"), F.count("*").alias("users"))
+        .where(F.col("users") > 1)
     )
     links = lookup(in_session, shared_sessions, ["session_id"]).select("user_id", "anchor")
     labels = component_labels(links).toDF("user_id", "group_id")

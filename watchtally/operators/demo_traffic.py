@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.functions.events import name_of
-from watchtally.functions.identifiers import stable_uuid
+from watchtally.functions.identifiers import partition_of, stable_uuid
 from watchtally.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, time_literal, to_epoch_ms
 from watchtally.schemas import DEVICE_TYPES, EVENT_FIELDS
 
@@ -29,7 +29,8 @@ def view_sequences(starts: DataFrame) -> DataFrame:
     """The five events of ``VIEW_SCRIPT`` for each user, session, title and ``start_ms``."""
     view = ["user_id", "session_id", "movie_id", "start_ms"]
     script = F.array(*[F.struct(*map(F.lit, step)) for step in VIEW_SCRIPT])
-    steps = starts.select(*view, F.inline(script).alias("event_type", "minutes", "progress_seconds"))
+    step = F.inline(script).alias("event_type", "minutes", "progress_seconds")
+    steps = starts.select(*view, step)
     return steps.withColumns(
         {
             "event_id": stable_uuid(*view, "event_type"),
@@ -60,7 +61,7 @@ def demo_traffic(users: DataFrame, now: datetime) -> DataFrame:
     or seven days before ``now`` and search at ``now``.
     """
     now_ms = to_epoch_ms(time_literal(now))
-    seat = F.crc32(F.col("user_id").cast("binary")) % (VIEWERS + BACK_AFTER_A_DAY + BACK_AFTER_A_WEEK)
+    seat = partition_of("user_id", VIEWERS + BACK_AFTER_A_DAY + BACK_AFTER_A_WEEK)
     is_viewer = seat < VIEWERS
     start_ms = (
         F.when(is_viewer, now_ms - HOUR_MS + seat * 10 * MINUTE_MS)

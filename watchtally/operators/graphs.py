@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.operators.joins import lookup
+from watchtally.operators.skew import lookup
 from watchtally.sources.scratch import materialised
 
-STEPS_PER_PASS = 4
+STEPS_PER_PASS = 6
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -50,9 +50,11 @@ def page_rank(
         base = ((1 - damping) * total + damping * dangling) / count
         received = F.when(is_own, base).otherwise(damping * F.col("share") * F.col("score"))
         for _ in range(STEPS_PER_PASS):
+            # A source has at most one link per node, so none is hot, and the sums of one step are
+            # already partitioned for the join of the next.
             scores = ranks.select(F.col("node").alias("source"), "score")
             ranks = (
-                lookup(links, scores, ["source"])
+                links.join(scores.hint("shuffle_hash"), "source")
                 .groupBy(F.col("target").alias("node"))
                 .agg(
                     F.sum(received).alias("score"),

@@ -42,7 +42,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
 
     ``reason`` is the first rule broken, null for an accepted request, and ``status`` the HTTP
     status. An event without an id is given one (``id_given`` is false), and one without a time
-    is dated by its arrival. Likes never carry progress.
+    is dated by its arrival. Likes never carry progress. Only refused requests keep their body.
     """
     fields = with_json_fields(requests, "body", REQUEST_BODY).fillna("", _TEXT_FIELDS)
     sent_ms, progress = F.col("_sent_ms"), F.col("progress_seconds")
@@ -82,7 +82,11 @@ def judge_requests(requests: DataFrame) -> DataFrame:
 
     status = F.when(F.col("reason").isNull(), 200).when(F.col("reason") == UNPUBLISHABLE, 500)
     return judged.withColumns(
-        {"status": status.otherwise(400), "received_day": F.col("received_at").cast("date")}
+        {
+            "status": status.otherwise(400),
+            "received_day": F.col("received_at").cast("date"),
+            "body": F.when(F.col("reason").isNotNull(), F.col("body")),
+        }
     )
 
 

@@ -8,17 +8,16 @@ from watchtally.functions.arithmetic import floor_div, or_zero
 from watchtally.functions.events import code_of, with_event_day
 from watchtally.functions.json_fields import evaluated_once, with_json_fields
 from watchtally.functions.times import EARLIEST_MS, LATEST_MS, to_epoch_us, utc_second
-from watchtally.operators.joins import lookup
 from watchtally.operators.ordered import with_earlier_max
+from watchtally.operators.skew import lookup
 from watchtally.schemas import DEVICE_TYPES, EVENT, EVENT_FIELDS, EVENT_TYPES, STRING
 
 # Offsets are unique within a partition, so this many messages at most are sorted together.
 OFFSETS_PER_SLOT = 1 << 16
 
-# Mistakes of known clients and how to mend their text: an object wrapped in an array, an integer
-# in quotes, a time in microseconds, and a progress with a fraction of a second.
-REPAIRS = (
-    (r"(?s)\A\s*\[(.*)\]\s*\z", "$1"),
+# Mistakes that known clients make in numbers, and how to mend them: an integer in quotes, a time
+# in microseconds, and a progress with a fraction of a second.
+NUMBER_REPAIRS = (
     (r'("(?:timestamp_ms|progress_seconds)"\s*:\s*)"(-?[0-9]+)"', "$1$2"),
     (r'("timestamp_ms"\s*:\s*[0-9]{13})[0-9]{3}(\s*[,}])', "$1$2"),
     (r'("progress_seconds"\s*:\s*[0-9]+)\.[0-9]+(\s*[,}])', "$1$2"),
@@ -29,7 +28,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Each message with its event fields, or with the ``cause`` that makes it unreadable.
 
     Missing and null fields become '' or 0. Nothing else is validated: other clients write to
-    the topic too, and the store takes whatever fits its column types.
+    the topic too, and the store takes whatever fits its column types. Only unreadable messages
+    keep their text.
     """
     fields = with_json_fields(
         messages, "message_value", EVENT, limits={"timestamp_ms": (EARLIEST_MS, LATEST_MS)}
@@ -42,7 +42,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
     defaults = {field.name: "" if field.dataType == STRING else 0 for field in EVENT}
     decoded = fields.withColumn("cause", cause).fillna(defaults).drop("is_object")
-    return evaluated_once(decoded, [*EVENT_FIELDS, "cause", "bad_field"])
+    decoded = evaluated_once(decoded, [*EVENT_FIELDS, "cause", "bad_field"])
+    return decoded.withColumn("message_value", F.when(F.col("cause").isNotNull(), value))
 
 
 def readable(decoded: DataFrame) -> DataFrame:
@@ -57,8 +58,10 @@ def unreadable(decoded: DataFrame) -> DataFrame:
 
 
 def repaired(text: Column) -> Column:
-    """A message's text with the ``REPAIRS`` applied."""
-    for mistake, mended in REPAIRS:
+    """A message's text with its numbers mended, and out of the array if it came alone in one."""
+    unwrapped = F.regexp_extract(text, r"(?s)\[(.*)\]", 1)
+    text = F.when(F.json_array_length(text) == 1, unwrapped).otherwise(text)
+    for mistake, mended in NUMBER_REPAIRS:
         text = F.regexp_replace(text, mistake, mended)
     return text
 
@@ -137,8 +140,9 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 def order_audit(messages: DataFrame) -> DataFrame:
     """Per key: over how many partitions it is spread, and how far its times run backwards."""
+    time_us = to_epoch_us("message_time").alias("time_us")
     keyed = messages.where(F.col("message_key").isNotNull()).select(
-        "message_key", "partition_id", "message_offset", to_epoch_us("message_time").alias("time_us")
+        "message_key", "partition_id", "message_offset", time_us
     )
     compared = with_earlier_max(
         keyed,

@@ -5,13 +5,14 @@ key's rows into *slots*, consecutive ranges of the sort order such as hours, sor
 its own and pass only a row or two per slot on to the neighbouring slots.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtally.functions.arithmetic import floor_div, or_zero
 from watchtally.functions.times import HOUR_MS
+from watchtally.operators.skew import split_hot
 from watchtally.sources.scratch import materialised
 
 SLOT = "_slot"
@@ -42,48 +43,54 @@ def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     position = F.monotonically_increasing_id()
     spaced = materialised(rows.orderBy(*order).withColumn("_position", position), "numbered")
     slot = floor_div("_position", _POSITIONS_PER_SLOT)
-    counted = with_running_sum(spaced.withColumn("_one", F.lit(1)), [], "_position", slot, "_one", "place")
-    return counted.drop("_position", "_one")
+    ones = spaced.withColumn("_one", F.lit(1))
+    return with_running_sum(ones, [], "_position", slot, "_one", "place").drop("_position", "_one")
 
 
 def with_next(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slot: Column
 ) -> DataFrame:
-    """Add ``next``: the ``order`` columns of the key's following row, null for its last row.
+    """The distinct ``keys`` and ``order``, each with the ``order`` of the key's ``next`` row.
 
-    Rows must be distinct in keys and order, and ``slot`` must not fall along the order.
+    ``next`` is null for a key's last row. ``slot`` must not fall along the order.
     """
+    columns = [*keys, *order, "next"]
+    ordinary, hot = split_hot(rows.select(*keys, *order), keys)
     following = F.lead(F.struct(*order))
+    in_key = Window.partitionBy(*keys).orderBy(*order)
+    is_last_copy = ~F.col("next").eqNullSafe(F.struct(*order))
+    whole_keys = ordinary.withColumn("next", following.over(in_key)).where(is_last_copy)
+
     in_slot = Window.partitionBy(*keys, SLOT).orderBy(*order)
-    local = rows.withColumn(SLOT, slot).withColumns(
+    slotted = hot.distinct().withColumn(SLOT, slot)
+    slotted = slotted.withColumns(
         {"next": following.over(in_slot), "_opens_slot": F.row_number().over(in_slot) == 1}
     )
     closes_slot = F.col("next").isNull()
+    within_slots = slotted.where(~closes_slot)
     across_slots = (
-        local.where(F.col("_opens_slot") | closes_slot)
-        .withColumn("_beyond", following.over(Window.partitionBy(*keys).orderBy(*order)))
+        slotted.where(F.col("_opens_slot") | closes_slot)
+        .withColumn("_beyond", following.over(in_key))
         .where(closes_slot)
         .withColumn("next", F.col("_beyond"))
     )
-    columns = [*rows.columns, "next"]
-    return local.where(~closes_slot).select(columns).unionByName(across_slots.select(columns))
+    return whole_keys.union(within_slots.select(columns)).union(across_slots.select(columns))
 
 
 def with_running_sum(
     rows: DataFrame, keys: Sequence[str], order: str, slot: Column, value: str, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over the key's rows up to and including each row."""
-    parts = _with_earlier(rows, keys, order, slot, F.sum, value)
-    total = or_zero("_earlier_slots") + or_zero("_earlier_in_slot") + F.col(value)
-    return parts.select(*rows.columns, total.alias(name))
+    summed = _with_earlier(rows, keys, order, slot, F.sum, value)
+    return summed.select(*rows.columns, (or_zero("_earlier") + F.col(value)).alias(name))
 
 
 def with_earlier_max(
     rows: DataFrame, keys: Sequence[str], order: str, slot: Column, value: str, name: str
 ) -> DataFrame:
     """Add the greatest ``value`` among the key's rows before each row, null for its first."""
-    parts = _with_earlier(rows, keys, order, slot, F.max, value)
-    return parts.select(*rows.columns, F.greatest("_earlier_slots", "_earlier_in_slot").alias(name))
+    compared = _with_earlier(rows, keys, order, slot, F.max, value)
+    return compared.select(*rows.columns, F.col("_earlier").alias(name))
 
 
 def with_lookahead(rows: DataFrame, horizon_ms: int, looked_for: Column | None = None) -> DataFrame:
@@ -120,14 +127,24 @@ def with_first_match(
     )
 
 
-def _with_earlier(rows, keys, order, slot, aggregate, value) -> DataFrame:
-    def earlier(*partition: str, by: str):
-        return Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+def _with_earlier(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    slot: Column,
+    aggregate: Callable[[str], Column],
+    value: str,
+) -> DataFrame:
+    def earlier(*partition: str, by: str) -> Column:
+        in_order = Window.partitionBy(*partition).orderBy(by)
+        return aggregate(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
     rows = rows.withColumn(SLOT, slot)
     per_slot = rows.groupBy(*keys, SLOT).agg(aggregate(value).alias(value))
-    carried = per_slot.select(
-        *keys, SLOT, aggregate(value).over(earlier(*keys, by=SLOT)).alias("_earlier_slots")
-    ).where(F.col("_earlier_slots").isNotNull())
-    local = aggregate(value).over(earlier(*keys, SLOT, by=order))
-    return rows.withColumn("_earlier_in_slot", local).join(carried, [*keys, SLOT], "left")
+    # All earlier slots enter a slot as one more row, which has no order and so comes first.
+    carried = per_slot.withColumn(value, earlier(*keys, by=SLOT))
+    return (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumn("_earlier", earlier(*keys, SLOT, by=order))
+        .where(F.col(order).isNotNull())
+    )

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.functions.events import is_person, is_view
-from watchtally.operators.joins import lookup
 from watchtally.operators.ordered import first_places
+from watchtally.operators.skew import lookup
 from watchtally.sources.scratch import materialised
 
 # A user with more titles than this is heavy.

@@ -15,8 +15,8 @@ from watchtally.functions.events import (
     name_of,
 )
 from watchtally.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, utc_day
-from watchtally.operators.joins import lookup
 from watchtally.operators.ordered import with_first_match, with_next, with_running_sum
+from watchtally.operators.skew import lookup
 from watchtally.schemas import VIEW_EVENTS
 
 # A playback that is silent for longer than this is taken to have been abandoned.
@@ -31,6 +31,7 @@ def transitions(events: DataFrame) -> DataFrame:
 
     ``backward`` counts the transitions in which progress falls.
     """
+    progress_falls = F.col("next.progress_seconds") < F.col("progress_seconds")
     counts = (
         _steps(events, "progress_seconds")
         .groupBy(
@@ -39,7 +40,7 @@ def transitions(events: DataFrame) -> DataFrame:
         )
         .agg(
             F.count("*").alias("transitions"),
-            F.count_if(F.col("next.progress_seconds") < F.col("progress_seconds")).alias("backward"),
+            F.count_if(progress_falls).alias("backward"),
         )
     )
 
@@ -210,40 +211,6 @@ def latest_positions(events: DataFrame) -> DataFrame:
     )
 
 
-def session_summaries(events: DataFrame) -> DataFrame:
-    """One row per user and player session, with redelivered events counted once.
-
-    A session is condensed hour by hour, so that only the text of its path, which is part of the
-    result, ever comes together in one place.
-    """
-    session = ["user_id", "session_id"]
-    details = ["timestamp_ms", "event_id", "event_type", "movie_id", "device_type", "progress_seconds"]
-    in_hour = F.col("in_hour")
-    hours = (
-        events.where(has(*session))
-        .groupBy(*session, floor_div("timestamp_ms", HOUR_MS).alias("hour"))
-        .agg(F.sort_array(F.collect_set(F.struct(*details))).alias("in_hour"))
-    )
-
-    def values(field: str) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(F.array_distinct(in_hour[field]))))
-
-    types = in_hour["event_type"]
-    pieces = F.sort_array(F.collect_list(F.struct("hour", F.array_join(types, ">").alias("path"))))
-    return hours.groupBy(*session).agg(
-        F.sum(F.size(in_hour)).alias("event_count"),
-        F.min(F.array_min(in_hour["timestamp_ms"])).alias("start_ms"),
-        F.max(F.array_max(in_hour["timestamp_ms"])).alias("end_ms"),
-        F.size(F.array_remove(values("movie_id"), "")).cast("long").alias("titles"),
-        F.size(values("device_type")).cast("long").alias("devices"),
-        F.sum(F.size(types) - F.size(F.array_remove(types, "VIEW_PAUSED"))).alias("pauses"),
-        F.max(F.array_max(in_hour["progress_seconds"])).alias("max_progress"),
-        F.bool_or(F.array_contains(types, "VIEW_FINISHED")).alias("finished"),
-        F.bool_or(F.array_contains(types, "LIKED")).alias("liked"),
-        F.array_join(pieces["path"], ">").alias("event_path"),
-    )
-
-
 def watch_time_percentiles(events: DataFrame) -> DataFrame:
     """Exact nearest-rank percentiles of each day's watch time, and its mean capped at the 99th.
 
@@ -281,7 +248,6 @@ def watch_time_percentiles(events: DataFrame) -> DataFrame:
 
 def _steps(events: DataFrame, *details: str) -> DataFrame:
     """The distinct player events of each playback, each with the ``next`` one."""
-    stage = code_of("event_type", VIEW_EVENTS).alias("stage")
-    rows = events.where(in_playback()).select(*PLAYBACK, "timestamp_ms", stage, *details).distinct()
+    rows = events.where(in_playback()).withColumn("stage", code_of("event_type", VIEW_EVENTS))
     hour = floor_div("timestamp_ms", HOUR_MS)
     return with_next(rows, PLAYBACK, ["timestamp_ms", "stage", *details], hour)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from watchtally.functions.arithmetic import or_zero, ratio
 from watchtally.functions.events import has, is_finish, is_start, is_type, is_view
 from watchtally.functions.times import day_literal, shift_day
-from watchtally.operators.joins import lookup
 from watchtally.operators.retention import HORIZON_DAYS
+from watchtally.operators.skew import lookup, narrowed
 from watchtally.schemas import DEVICE_TYPES, EVENT_FIELDS, EVENT_TYPES, RAW_EVENT, VIEW_EVENTS
 
 # The fields by which a stored row is recognised as the event that was sent.
@@ -27,15 +27,15 @@ def delivery_verdicts(sent: DataFrame, events: DataFrame) -> DataFrame:
     The store is counted per id and per version of an event before it meets the requests, so an
     id that both sides repeat does not multiply.
     """
-    candidates = lookup(events, sent.select("event_id").distinct(), ["event_id"], "left_semi")
+    candidates = narrowed(events, sent, ["event_id"])
+    ids = candidates.groupBy("event_id").agg(F.count("*").alias("copies"))
     versions = (
-        candidates.withColumn("progress_seconds", F.col("progress_seconds").cast("long"))
+        candidates.where(F.col("timestamp_ms") != 0)
+        .withColumn("progress_seconds", F.col("progress_seconds").cast("long"))
         .groupBy(*DELIVERY_FIELDS)
-        .agg(F.count("*").alias("copies"), F.count_if(F.col("timestamp_ms") != 0).alias("matching"))
+        .agg(F.count("*").alias("matching"))
     )
-    ids = versions.groupBy("event_id").agg(F.sum("copies").alias("copies"))
-    counted = lookup(sent, ids, ["event_id"], "left")
-    counted = lookup(counted, versions.drop("copies"), DELIVERY_FIELDS, "left")
+    counted = lookup(lookup(sent, ids, ["event_id"], "left"), versions, DELIVERY_FIELDS, "left")
     verdict = (
         F.when(F.col("copies") == 0, "missing")
         .when(F.col("matching") == 0, "altered")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from watchtally.functions.events import between_days, is_view, on_days
 from watchtally.functions.times import day_literal, days_around, is_one_of, shift_day, week_start
-from watchtally.operators.joins import lookup
+from watchtally.operators.skew import lookup
 
 HORIZON_DAYS = 7
 

@@ -50,7 +50,8 @@ def estimated_reach(sketches: DataFrame) -> DataFrame:
     by_day = Window.orderBy(F.unix_date("metric_date"))
 
     def since(days_back: int) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg("users").over(by_day.rangeBetween(days_back, 0)))
+        united = F.hll_union_agg("users").over(by_day.rangeBetween(days_back, 0))
+        return F.hll_sketch_estimate(united)
 
     return sketches.select(
         "metric_date",
@@ -114,7 +115,7 @@ def heavy_titles(events: DataFrame) -> DataFrame:
         events.where(is_view())
         .groupBy(week_start("event_day").alias("week_start"))
         .agg(F.count("*").alias("week_views"), frequent.alias("frequent"))
-        .select("week_start", "week_views", F.inline("frequent").alias("movie_id", "views_estimate"))
+        .select("*", F.inline("frequent").alias("movie_id", "views_estimate"))
         .where(F.col("views_estimate") >= min_share * F.col("week_views"))
         .select("week_start", "movie_id", "week_views", "views_estimate")
     )

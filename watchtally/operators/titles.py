@@ -17,8 +17,8 @@ from watchtally.functions.events import (
 from watchtally.functions.times import HOUR_MS
 from watchtally.operators import daily
 from watchtally.operators.graphs import page_rank
-from watchtally.operators.joins import lookup
 from watchtally.operators.ordered import with_next
+from watchtally.operators.skew import lookup
 from watchtally.sources.scratch import materialised
 
 
@@ -96,9 +96,7 @@ def dropoff(events: DataFrame, step_seconds: int = 300) -> DataFrame:
 
 def flow_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """Rank titles by PageRank over the moves that viewers make from one title to the next."""
-    starts = (
-        events.where(is_view() & is_person()).select("user_id", "timestamp_ms", "movie_id").distinct()
-    )
+    starts = events.where(is_view() & is_person())
     hour = floor_div("timestamp_ms", HOUR_MS)
     steps = materialised(
         with_next(starts, ["user_id"], ["timestamp_ms", "movie_id"], hour)

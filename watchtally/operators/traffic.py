@@ -18,7 +18,9 @@ from watchtally.functions.times import (
     utc_day,
 )
 from watchtally.operators.ordered import SLOT, with_first_match, with_lookahead
+from watchtally.operators.skew import narrowed
 from watchtally.schemas import EVENT_FIELDS
+from watchtally.sources.scratch import materialised
 
 BASELINE_DAYS = 7
 # An hour is not judged if both it and its baseline have fewer events than this.
@@ -64,8 +66,13 @@ def hourly_anomalies(events: DataFrame, first: date, last: date) -> DataFrame:
 
 def bursts(events: DataFrame, min_events: int = 20, window_ms: int = MINUTE_MS) -> DataFrame:
     """Users who send ``min_events`` different events within ``window_ms``, with their peak."""
+    events = events.where(has("user_id"))
+    # A window overlaps two fixed periods of its length, one of which holds half its events. Few
+    # users have such a period, and only their events are worth deduplicating and sorting.
+    periods = events.groupBy("user_id", floor_div("timestamp_ms", window_ms))
+    suspects = periods.count().where(F.col("count") * 2 >= min_events).select("user_id").distinct()
     instants = (
-        events.where(has("user_id"))
+        narrowed(events, materialised(suspects, "suspects"), ["user_id"])
         .select(*EVENT_FIELDS)
         .distinct()
         .groupBy("user_id", "timestamp_ms")
@@ -78,6 +85,7 @@ def bursts(events: DataFrame, min_events: int = 20, window_ms: int = MINUTE_MS)
         return F.sum("events").over(in_slot.rangeBetween(Window.unboundedPreceding, offset_ms))
 
     load = total_until(window_ms - 1) - total_until(0) + F.col("events")
+    busiest_first = F.struct(-F.col("load"), "timestamp_ms")
     return (
         with_lookahead(instants, window_ms)
         .withColumn("load", load)
@@ -85,7 +93,7 @@ def bursts(events: DataFrame, min_events: int = 20, window_ms: int = MINUTE_MS)
         .groupBy("user_id")
         .agg(
             F.max("load").alias("peak_events"),
-            F.min_by("timestamp_ms", F.struct(-F.col("load"), "timestamp_ms")).alias("peak_start_ms"),
+            F.min_by("timestamp_ms", busiest_first).alias("peak_start_ms"),
             F.sum("events").alias("total_events"),
         )
         .where(F.col("peak_events") >= min_events)
@@ -96,7 +104,8 @@ def search_conversion(events: DataFrame, horizon_ms: int = 30 * MINUTE_MS) -> Da
     """Per day: searches, those followed by the user's start of a view, and the mean wait."""
     is_search = is_type("SEARCHED")
     # Searches are told apart by all their fields; of the views only the instants matter.
-    search = F.when(is_search, F.struct("event_id", "movie_id", "device_type", "session_id", "progress_seconds"))
+    details = F.struct("event_id", "movie_id", "device_type", "session_id", "progress_seconds")
+    search = F.when(is_search, details)
     instants = (
         events.where(has("user_id") & (is_search | is_view()))
         .groupBy("user_id", "timestamp_ms")

@@ -18,11 +18,12 @@ from watchtally.plans import (
     viewing,
 )
 
-_MODULES = (intake, store, metrics, recomputes, streams, users, viewing, estimates, predictions, demo)
+_JOBS = (intake, store, metrics, recomputes, streams)
+_REPORTS = (users, viewing, estimates, predictions, demo)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in _JOBS + _REPORTS
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
 }

@@ -69,9 +69,9 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_ingest_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic's backlog into the existing store, and report on each partition."""
     warehouse = warehouse_with(spark, data_dir, tables.EVENTS, tables.CONSUMER_OFFSETS)
-    before = warehouse.read(tables.EVENTS)
+    before = warehouse.snapshot()
     report = ingest.load_backlog(warehouse, read_input(spark, data_dir, "topic_messages"))
-    return ingest.with_redeliveries(report, before, warehouse.read(tables.EVENTS))
+    return ingest.with_redeliveries(report, before, warehouse.snapshot())
 
 
 def requests_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,9 @@ def viewer_segments(spark: SparkSession, data_dir: str, folder: str | None = Non
     return segments.segment_viewers(read_events(spark, data_dir), _model_folder(spark, folder))
 
 
-def forecast_title_views(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def forecast_title_views(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Forecast a week of every title's daily views, next to the actual and last week's."""
     return forecast.backtest(
         read_events(spark, data_dir), defaults.FORECAST_FROM, _model_folder(spark, folder)

@@ -1,7 +1,7 @@
 WITH mended AS (
     SELECT partition_id, message_offset,
-        message_value
-            .regexp_replace('(?s)^\s*\[(.*)\]\s*$', '\1')
+        (CASE WHEN try(json_array_length(message_value)) = 1
+            THEN regexp_extract(message_value, '(?s)\[(.*)\]', 1) ELSE message_value END)
             .regexp_replace('("(?:timestamp_ms|progress_seconds)"\s*:\s*)"(-?\d+)"', '\1\2', 'g')
             .regexp_replace('("timestamp_ms"\s*:\s*\d{13})\d{3}(\s*[,}])', '\1\2', 'g')
             .regexp_replace('("progress_seconds"\s*:\s*\d+)\.\d+(\s*[,}])', '\1\2', 'g')

@@ -115,5 +115,6 @@ def _replayed(spark: SparkSession, data_dir: str, table: str, start: Callable) -
         "raw_events": to_epoch_ms("stored_at"),
     }
     warehouse = empty_warehouse(spark)
-    replay(read_input(spark, data_dir, table), arrival[table], lambda stream: start(stream, warehouse))
+    rows = read_input(spark, data_dir, table)
+    replay(rows, arrival[table], lambda stream: start(stream, warehouse))
     return warehouse.snapshot()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchtally.operators import daily, overlap, playback, titles, traffic
+from watchtally.operators import daily, overlap, playback, sessions, titles, traffic
 from watchtally.sources.inputs import read_events
 from watchtally.sources.scratch import materialised
 
@@ -55,7 +55,7 @@ def concurrent_playback_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events condensed into one row per user and player session."""
-    return playback.session_summaries(read_events(spark, data_dir))
+    return sessions.session_summaries(read_events(spark, data_dir))
 
 
 def view_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

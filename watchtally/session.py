@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Adaptive execution sizes shuffles, picks broadcast joins from measured sizes and splits the
-# partitions of hot keys. The jobs count on all three.
 SETTINGS = {
+    # Adaptive execution sizes shuffles, picks broadcast joins from measured sizes and splits the
+    # partitions of hot keys. The jobs count on all three.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A job is many short queries, and a stream repeats them: let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -47,6 +51,18 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def clustered(rows: DataFrame, columns: Sequence[str], ways: int = 16) -> DataFrame:
+    """Shuffle rows into tasks of even size that each write few values of ``columns``.
+
+    A value, such as a day, is dealt out in several ``ways``. Adaptive execution then packs small
+    shares together and splits large ones further.
+    """
+    if not columns:
+        return rows.hint("rebalance")
+    way = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(ways))
+    return rows.withColumn("_way", way).hint("rebalance", *columns, "_way").drop("_way")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Lineage stays, so lost blocks are recomputed."""
@@ -57,6 +73,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change a session's SQL settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -25,7 +25,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from watchtally.functions.times import is_one_of, month_key
 from watchtally.schemas import INT, STRING, struct
-from watchtally.session import no_rows
+from watchtally.session import clustered, no_rows
 from watchtally.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -240,8 +240,7 @@ class Change(Snapshot):
             rows = _conformed(rows, table.schema)
         clusters = [column for column in (table.partition, table.day) if column]
         if not balanced:
-            # Adaptive execution splits a large day over many tasks and packs small days together.
-            rows = rows.hint("rebalance", *clusters)
+            rows = clustered(rows, clusters)
         if table.day:
             rows = rows.withColumn("month_key", month_key(table.day))
             clusters.insert(0, "month_key")

@@ -62,6 +62,8 @@ def _add_outcomes(change: Change, judged: DataFrame) -> None:
     totals = (
         fresh.unionByName(change.read(REQUEST_OUTCOMES, days).select(fresh.columns))
         .groupBy("received_day", "outcome")
-        .agg(F.sum("requests").alias("requests"), F.min("first_request_id").alias("first_request_id"))
+        .agg(
+            F.sum("requests").alias("requests"), F.min("first_request_id").alias("first_request_id")
+        )
     )
     change.replace(REQUEST_OUTCOMES, totals, days)

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from watchtally.session import configured
 from watchtally.sources.files import Folder
 from watchtally.sources.scratch import scratch_folder
 from watchtally.sources.topic import stream_files
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def replay(
     rows: DataFrame,
@@ -26,10 +29,17 @@ def replay(
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
     delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
 
+    # Adaptive execution cannot merge the partitions of a state store, so a small table gets few.
+    needed = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    partitions = {_PARTITIONS: str(min(needed, int(spark.conf.get(_PARTITIONS))))}
+
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    rows.withColumn("delivery", delivery).write.parquet(folder.path("waiting"), partitionBy="delivery")
+    parcels = rows.withColumn("delivery", delivery)
+    parcels.write.parquet(folder.path("waiting"), partitionBy="delivery")
     folder.make("inbox")
     stream = stream_files(spark, folder.path("inbox"), rows.schema)
     for name in sorted(folder.names("waiting/delivery=*"), key=lambda name: (len(name), name)):
         folder.move(f"waiting/{name}", f"inbox/{name}")
-        start(stream).awaitTermination()
+        with configured(spark, partitions):
+            query = start(stream)
+        query.awaitTermination()

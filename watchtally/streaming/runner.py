@@ -1,13 +1,13 @@
 """Applying each batch of a stream to the warehouse exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
+from contextlib import nullcontext
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchtally.session import cached
+from watchtally.session import cached, configured
 from watchtally.sources.warehouse import Change, Warehouse
 
 # Without a watermark, state grows with history, so it belongs on disk rather than on the heap.
@@ -16,6 +16,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -35,12 +36,15 @@ def start_job(
     The batch number is committed with the writes, so a batch that Spark repeats after a crash
     changes nothing. The checkpoint lies in the warehouse, as neither is of use without the other.
     """
+    checkpoint = f"_checkpoints/{name}"
+    if name in warehouse.snapshot().progress and not warehouse.root.exists(checkpoint):
+        raise RuntimeError(f"the checkpoint of {name} is gone, but its tables are not")
 
     def commit(batch: DataFrame, number: int) -> None:
         if warehouse.snapshot().progress.get(name, -1) > number:
             raise RuntimeError(f"the checkpoint of {name} is older than the tables it has written")
         # Spark turns adaptive execution off in streams, but the writes of a batch are plain jobs.
-        adaptive = _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        adaptive = configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
         with adaptive, cached(batch) if cache else nullcontext():
             if not warehouse.transact_once(name, number, lambda change: apply(change, batch)):
                 # Spark saves the state of a batch only while its output is being consumed.
@@ -52,10 +56,10 @@ def start_job(
         stream.writeStream.foreachBatch(commit)
         .outputMode("update")
         .trigger(**trigger)
-        .option("checkpointLocation", warehouse.root.path(f"_checkpoints/{name}"))
+        .option("checkpointLocation", warehouse.root.path(checkpoint))
     )
     unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    with _settings(spark, unset):
+    with configured(spark, unset):
         return writer.start()
 
 
@@ -71,18 +75,3 @@ def is_new_group() -> Column:
     combines copies before the shuffle, so that a flood of them does not fall on one task.
     """
     return F.min("batch_time") == F.max("batch_time")
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from watchtally.functions.events import PLAYBACK, is_finish, with_event_day
 from watchtally.functions.times import DAY_MS, day_literal, days_around, distinct_days, utc_day
 from watchtally.operators import playback, traffic
-from watchtally.operators.joins import lookup
 from watchtally.operators.ordered import SLOT, with_lookahead
+from watchtally.operators.skew import lookup
 from watchtally.sources.tables import PLAYBACK_MARKS, RESUME_POSITIONS, VIEW_PAIRS, VISITS
 from watchtally.sources.warehouse import Change, Warehouse
 from watchtally.streaming.runner import start_job
