@@ -16,19 +16,22 @@ from watchtally.schemas import DEVICE_TYPES, EVENT_FIELDS, EVENT_TYPES
 ODD_TEXTS = ["a", "A", "a ", "é", "é", 'q"\\', "x:y,z", "line\nbreak", "￮", "\U0001f600"]
 USERS = ["", "guest", "guest", "guest", *ODD_TEXTS]
 MOVIES = ["", "hit", "hit", "hit", "m1", "m2", "m3", "L" * 112, *ODD_TEXTS]
+SPECIAL_IDS = ["", "canary-0007", "test_event_1", "testXeventX"]
 SESSIONS = ["", "s1", "s1", "s2", "S" * 300]
 TYPES = [*EVENT_TYPES, *EVENT_TYPES[:4], "VIEW_STARTED", "VIEW_STARTED", "view_started", ""]
 DEVICES = [*DEVICE_TYPES, *DEVICE_TYPES, "tv", ""]
 PROGRESS = [0, 0, 1, 299, 300, 301, 600, 65_535, 65_536, 70_000, -1, -5, 2**31 - 1, -(2**31)]
 
 MINUTE, HOUR, DAY = 60_000, 3_600_000, 86_400_000
-DAYS = [date(2025, 2, 19) + timedelta(n) for n in (0, 1, 2, 8, 18, 20, 21, 22, 26, 28, 29, 33, 40, 46)]
+DAY_NUMBERS = (0, 1, 2, 8, 18, 20, 21, 22, 26, 28, 29, 33, 40, 46)
+DAYS = [date(2025, 2, 19) + timedelta(number) for number in DAY_NUMBERS]
 TIMES_OF_DAY = [0, HOUR, 6 * HOUR, 12 * HOUR, 18 * HOUR, 23 * HOUR + 30 * MINUTE]
 NUDGES = [0, 0, 0, 1, -1, MINUTE, MINUTE - 1, 30 * MINUTE, 30 * MINUTE + 1]
 ODD_TIMES = [0, -1, -DAY, 1_741_000_000, ms("2037-02-27T23:00"), ms("1500-03-01"), ms("9999-12-30")]
 DELAYS = [0, 0, 0, 1, HOUR, DAY, 2 * DAY - 10 * MINUTE, 5 * DAY, 12 * DAY, -HOUR]
 
-BROKEN_JSON = [None, "", " ", "{", '{"user_id":"u"', "[]", '[{"user_id":"u"}]', "7", '"x"', "a=1&b=2"]
+BROKEN_JSON = [None, "", " ", "{", '{"user_id":"u"', "[]", '[{"user_id":"u"}]']
+BROKEN_JSON += ["7", '"x"', "a=1&b=2"]
 WRONG_VALUES = [5, "5", 1.0, 1.5, True, [], {"a": 1}, None, "", 2**31, -(2**31) - 1, 2**63 - 1]
 TIME_TEXTS = [
     "0001-01-01T00:00:00Z",
@@ -72,7 +75,7 @@ def _events(rng: random.Random) -> list[dict]:
     def draw(**fixed) -> dict:
         at = ms(rng.choice(DAYS).isoformat()) + rng.choice(TIMES_OF_DAY) + rng.choice(NUDGES)
         row = {
-            "event_id": rng.choice(["", "canary-0007", "test_event_1", "testXeventX", *[None] * 12]),
+            "event_id": rng.choice([*SPECIAL_IDS, *[None] * 12]),
             "user_id": rng.choice(USERS),
             "movie_id": rng.choice(MOVIES),
             "event_type": rng.choice(TYPES),
@@ -90,9 +93,11 @@ def _events(rng: random.Random) -> list[dict]:
     events = [draw() for _ in range(900)]
     events += [draw(user_id=f"u{n % 90}", session_id=f"t{rng.randrange(400)}") for n in range(400)]
     events += [draw(user_id="guest", movie_id="hit", session_id="s1") for _ in range(400)]
-    events += [draw(timestamp_ms=at, user_id=rng.choice(["a", "u1", "old"])) for at in ODD_TIMES * 3]
+    for at in ODD_TIMES * 3:
+        events.append(draw(timestamp_ms=at, user_id=rng.choice(["a", "u1", "old"])))
     # A burst across the turn of an hour, and a visit that lasts for days.
-    events += [draw(user_id="bot", timestamp_ms=noon + rng.randrange(-45, 45) * 999) for _ in range(40)]
+    for _ in range(40):
+        events.append(draw(user_id="bot", timestamp_ms=noon + rng.randrange(-45, 45) * 999))
     events += [draw(user_id="owl", timestamp_ms=noon + step * 30 * MINUTE) for step in range(200)]
     # A title whose metric name is too long, and a month that holds only test events.
     events += [draw(movie_id="L" * 113, event_type="VIEW_STARTED", timestamp_ms=noon + DAY)] * 30

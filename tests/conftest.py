@@ -10,18 +10,29 @@ from tests.support import write_tables
 from watchtally.session import build_session
 from watchtally.sources.warehouse import Warehouse
 
-ROOT = Path(__file__).parent.parent
+
+@pytest.fixture(scope="session")
+def event_log_dir(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("event-log")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # Python workers have to find the package too.
-    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(ROOT), os.getenv("PYTHONPATH")]))
+def spark(event_log_dir):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         # A zone far from UTC, with a clock change in the test period: results must not care.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # The event log tells how many rows each task has read.
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": event_log_dir.as_uri(),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
+        "spark.eventLog.excludedPatterns": ",".join(
+            f"org.apache.spark.sql.execution.ui.SparkListenerSQL{plans}"
+            for plans in ("ExecutionStart", "AdaptiveExecutionUpdate")
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -45,8 +56,18 @@ def large_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_data.tables(seed=7))
+def awkward_tables() -> dict[str, list[dict]]:
+    return awkward_data.tables(seed=7)
+
+
+@pytest.fixture(scope="session")
+def awkward_events(awkward_tables) -> list[dict]:
+    return awkward_tables["raw_events"]
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward_tables) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables)
 
 
 @pytest.fixture(scope="session")

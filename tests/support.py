@@ -1,20 +1,27 @@
 """Building small inputs and comparing results."""
 
+import itertools
+import json
 import math
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from watchtally import schemas
 from watchtally.functions.events import with_event_day
+from watchtally.jobs.ingest import import_tables
 from watchtally.session import small_frame
 from watchtally.sources.inputs import INPUT_SCHEMAS
+from watchtally.sources.tables import EVENTS
+from watchtally.sources.warehouse import Warehouse
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -44,6 +51,35 @@ def event(user: str, kind: str, at: str | int, movie: str = "m", **fields) -> di
     } | fields
 
 
+def message(partition: int, offset: int, value: dict | str | None) -> dict:
+    """A topic message that carries an event, or any other text."""
+    if isinstance(value, dict):
+        value = json.dumps({name: value[name] for name in schemas.EVENT_FIELDS})
+    return {
+        "partition_id": partition,
+        "message_offset": offset,
+        "message_time": EPOCH,
+        "message_key": "key",
+        "message_value": value,
+    }
+
+
+def request(number: int, received_at: str = "2025-03-01T12:00", **fields) -> dict:
+    """A valid request for the start of a view, but for ``fields``; ``...`` leaves one out."""
+    body = {
+        "event_id": f"e{number}",
+        "user_id": "u",
+        "movie_id": "m",
+        "event_type": "VIEW_STARTED",
+        "timestamp": "2025-03-01T10:00:00Z",
+        "device_type": "TV",
+        "session_id": "s",
+        "progress_seconds": 0,
+    } | fields
+    text = json.dumps({name: value for name, value in body.items() if value is not ...})
+    return {"request_id": number, "received_at": datetime.fromisoformat(received_at), "body": text}
+
+
 def frame(spark: SparkSession, rows: list[dict], schema) -> DataFrame:
     return small_frame(spark, [[row.get(name) for name in schema.names] for row in rows], schema)
 
@@ -52,8 +88,13 @@ def events_frame(spark: SparkSession, events: list[dict]) -> DataFrame:
     return with_event_day(frame(spark, events, schemas.RAW_EVENT))
 
 
+def store(warehouse: Warehouse, events: list[dict]) -> None:
+    """Append events to a warehouse's event store."""
+    import_tables(warehouse, (EVENTS, frame(warehouse.spark, events, schemas.RAW_EVENT)))
+
+
 def write_parquet(path: Path, rows: list[dict], schema) -> None:
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path, row_group_size=1_000)
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -81,26 +122,36 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=_order)
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order of rows and up to rounding in doubles."""
-    actual = result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_same_rows(result: DataFrame, expected: DataFrame) -> None:
+    """Whether ``result`` has the rows of ``expected``, in the columns that those have."""
+    assert_same_table(result.select(expected.columns).toArrow(), expected.toArrow())
+
+
+class Crash(Exception):
+    """Stands for the death of a job."""
+
+
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Change SQL settings for a while."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def crash_at_commit(warehouse: Warehouse, number: int = 1):
+    """Expect a job to die just before its first, second, ... commit becomes visible."""
+    save, commits = warehouse.save, itertools.count(1)
+
+    def save_or_crash(snapshot) -> None:
+        if next(commits) == number:
+            raise Crash("the job has died")
+        save(snapshot)
+
+    with mock.patch.object(warehouse, "save", save_or_crash):
+        with pytest.raises(Exception, match="the job has died"):
+            yield
 
 
 def final_plan(result: DataFrame) -> str:

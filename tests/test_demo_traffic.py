@@ -1,0 +1,55 @@
+"""The scripted traffic for demonstrations and load tests."""
+
+from datetime import date, datetime
+
+from tests.support import rows
+from watchtally.functions.events import with_event_day
+from watchtally.operators.demo_traffic import demo_traffic
+from watchtally.operators.intake import is_publishable
+from watchtally.operators.publishing import fresh_metrics
+from watchtally.plans import demo
+from watchtally.schemas import DEVICE_TYPES
+
+MINUTE = 60_000
+
+
+def test_every_start_is_played_through_on_one_device(spark, awkward_dir, awkward_events):
+    ids = ["user_id", "session_id", "movie_id"]
+    starts = {
+        (*[row[name] for name in ids], row["timestamp_ms"])
+        for row in awkward_events
+        if row["event_type"] == "VIEW_STARTED" and all(row[name] for name in ids)
+    }
+    steps = {"VIEW_STARTED": (0, 0), "VIEW_PAUSED": (10, 600), "VIEW_RESUMED": (15, 650)}
+    steps |= {"VIEW_FINISHED": (55, 3000), "LIKED": (57, 0)}
+    expected = [
+        (*playback, kind, start + minutes * MINUTE, progress)
+        for *playback, start in starts
+        for kind, (minutes, progress) in steps.items()
+        if start + minutes * MINUTE > 0
+    ]
+    result = demo.expand_view_sequences(spark, awkward_dir)
+    assert rows(result, *ids, "event_type", "timestamp_ms", "progress_seconds") == sorted(expected)
+
+    events, devices = result.collect(), {}
+    assert len({row.event_id for row in events}) == len(events)
+    for row in events:
+        view = (*[row[name] for name in ids], row.timestamp_ms - steps[row.event_type][0] * MINUTE)
+        assert devices.setdefault(view, row.device_type) == row.device_type
+    assert set(devices.values()) == set(DEVICE_TYPES)
+
+
+def test_every_known_user_gets_one_view(spark, awkward_dir, awkward_events):
+    users = sorted({(row["user_id"],) for row in awkward_events if row["user_id"]})
+    events = demo.synthetic_population(spark, awkward_dir)
+    assert rows(events.where("event_type = 'VIEW_FINISHED'"), "user_id") == users
+    assert events.where(~is_publishable()).isEmpty()
+
+
+def test_demo_traffic_gives_both_retention_metrics_something_to_show(spark):
+    users = spark.range(300).selectExpr("concat('user_', id) AS user_id")
+    metrics = fresh_metrics(with_event_day(demo_traffic(users, datetime(2025, 3, 8, 12))))
+    values = {(day, name): value for day, name, value in metrics.collect()}
+    assert values[date(2025, 3, 8), "DAU"] == 300
+    assert values[date(2025, 3, 8), "avg_view_time"] == 3000
+    assert values[date(2025, 3, 7), "retention_D1"] == values[date(2025, 3, 1), "retention_D7"] == 1
