@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from tests.support import rows
 from watchtally.functions.events import with_event_day
-from watchtally.operators.demo_traffic import demo_traffic
+from watchtally.operators.demo_traffic import demo_traffic, demo_users
 from watchtally.operators.intake import is_publishable
 from watchtally.operators.publishing import fresh_metrics
 from watchtally.plans import demo
@@ -47,7 +47,7 @@ def test_every_known_user_gets_one_view(spark, awkward_dir, awkward_events):
 
 
 def test_demo_traffic_gives_both_retention_metrics_something_to_show(spark):
-    users = spark.range(300).selectExpr("concat('user_', id) AS user_id")
+    users = demo_users(spark, 300)
     metrics = fresh_metrics(with_event_day(demo_traffic(users, datetime(2025, 3, 8, 12))))
     values = {(day, name): value for day, name, value in metrics.collect()}
     assert values[date(2025, 3, 8), "DAU"] == 300

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from datetime import date
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from google.protobuf import descriptor_pb2, message_factory
@@ -47,6 +48,13 @@ def test_files_are_sorted_and_a_day_is_read_from_its_month(warehouse, awkward_ev
     assert files and all("/month_key=202502/" in file for file in files)
 
 
+def test_bloom_filters_rule_out_an_unknown_id(warehouse, tmp_path):
+    store(warehouse, [event(f"u{number}", "LIKED", "2025-03-01") for number in range(500)])
+    (path,) = tmp_path.glob("warehouse/events/*/*/*.parquet")
+    probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{path}', 'event_id', 'u3')"
+    assert duckdb.sql(probe).fetchall() == [(True,)]
+
+
 def test_a_purge_matches_literally_and_rewrites_only_what_it_must(warehouse):
     look_alikes = ["testXeventX1", "Test_event_1", " test_event_1", "x_test_event_1", "test_event"]
     events = [event("u", "LIKED", "2025-03-01", event_id=name) for name in look_alikes]

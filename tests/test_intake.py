@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 from tests.support import EPOCH, crash_at_commit, frame, ms, request, rows, run_sql
-from watchtally.jobs.intake import publish_requests, record_requests
+from watchtally.jobs.intake import forward_messages, publish_requests, record_requests
 from watchtally.operators import intake
 from watchtally.plans import sql
 from watchtally.plans.intake import publish_event_messages
@@ -111,3 +111,19 @@ def test_the_topic_keeps_each_user_in_order_of_receipt_across_batches(spark, war
     assert all(order == sorted(order) for order in received.values())
     folders = {folder.split("/")[-1] for folder in warehouse.snapshot().folders_of(TOPIC)}
     assert folders == {f"partition_id={each['partition_id']}" for each in messages}
+
+
+def test_forwarding_goes_on_where_it_stopped_and_repeats_a_failed_send(spark, warehouse):
+    sent = []
+
+    def send(messages) -> None:
+        sent.append(rows(messages, "request_id"))
+
+    publish_requests(warehouse, frame(spark, [request(1)], REQUEST), 0)
+    forward_messages(warehouse, send)
+    publish_requests(warehouse, frame(spark, [request(2)], REQUEST), 1)
+    with crash_at_commit(warehouse):
+        forward_messages(warehouse, send)
+    for _ in range(2):
+        forward_messages(warehouse, send)
+    assert sent == [[(1,)], [(2,)], [(2,)]]

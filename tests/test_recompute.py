@@ -153,6 +153,20 @@ def test_the_scheduled_run_reads_no_old_events_once_first_days_are_known(warehou
     assert cohorts == [(DAY_1, 0, 1), (DAY_1, 7, 1)]
 
 
+def test_recomputing_outdated_dates_equals_recomputing_all(warehouse):
+    first_visits = {"moves": "03-20", "returns": "03-01", "lapsed": "02-01", "bystander": "03-04"}
+    store(warehouse, [start(user, f"2025-{day}") for user, day in first_visits.items()])
+    assert len(recompute.recompute_outdated(warehouse, RUN).dates) == 4
+    store(warehouse, [start(user, "2025-03-08") for user in ("moves", "returns", "lapsed", "new")])
+
+    run = recompute.recompute_outdated(warehouse, RUN)
+    assert [report.metric_date for report in run.dates] == [date(2025, 3, n) for n in (1, 8, 20)]
+    assert recompute.recompute_outdated(warehouse, RUN).dates == []
+    incremental = contents(warehouse)
+    recompute.recompute(warehouse, None, RUN)
+    assert incremental == contents(warehouse)
+
+
 def test_first_days_stay_exact_through_late_events_merges_and_purges(warehouse):
     def check() -> None:
         expected = retention.first_seen(warehouse.read(EVENTS)).drop("last_day")

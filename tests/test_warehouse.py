@@ -60,6 +60,17 @@ def test_the_newest_upsert_of_a_key_wins_also_once_merged(warehouse, keyed, monk
     assert len(warehouse.snapshot().folders) == 2
 
 
+def test_large_appends_are_not_merged(warehouse, dated, monkeypatch):
+    monkeypatch.setattr(storage, "LARGE_FOLDER_BYTES", 10_000)
+    for size in (9_000, 1, 1):
+        appended = dated(*[(MAY_1, figure) for figure in range(size)])
+        warehouse.transact(lambda change, appended=appended: change.append(DATED, appended))
+    large = warehouse.snapshot().folders[0]
+    warehouse.transact(lambda change: change.compact(DATED))
+    assert warehouse.snapshot().folders[:-1] == [large]
+    assert warehouse.read(DATED).count() == 9_002
+
+
 def test_only_writers_of_the_same_rows_conflict(warehouse, dated):
     first, same_day, other_month, appender = [Change(warehouse.snapshot()) for _ in range(4)]
     first.replace(DATED, dated((MAY_1, 1)), [MAY_1])

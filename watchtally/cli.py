@@ -7,12 +7,14 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtally import schemas
 from watchtally.functions.times import require_day, utc_now
 from watchtally.jobs import backfill, end_to_end, exports, ingest, intake, recompute, upkeep
+from watchtally.operators import demo_traffic
 from watchtally.operators.messages import decode_messages, readable
 from watchtally.plans.catalog import QUERIES
 from watchtally.plans.workspace import EXISTING_ROWS, existing_rows
@@ -86,6 +88,18 @@ def _intake(warehouse: Warehouse, args: argparse.Namespace) -> None:
         print(f"batch {args.batch} has been taken in before")
 
 
+def _demo(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Put scripted views and returns of invented users on the topic."""
+    users = demo_traffic.demo_users(warehouse.spark, args.users)
+    intake.publish_events(warehouse, demo_traffic.demo_traffic(users, utc_now()))
+
+
+def _send(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Send the messages that are new on the warehouse's topic on to Kafka."""
+    send = partial(topic.write_kafka, servers=args.servers, topic=args.topic)
+    intake.forward_messages(warehouse, send)
+
+
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Store the topic's messages from the committed offsets on."""
     if args.messages:
@@ -102,7 +116,9 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> int:
 
 
 def _recompute(warehouse: Warehouse, args: argparse.Namespace) -> int:
-    """Recompute and publish some dates, or the whole history."""
+    """Recompute and publish some dates, the outdated ones, or the whole history."""
+    if args.outdated:
+        return _print_run(recompute.recompute_outdated(warehouse))
     return _print_run(recompute.recompute(warehouse, args.dates))
 
 
@@ -206,11 +222,18 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("requests", help="Parquet files of posted requests")
         sub.add_argument("--batch", type=int, required=True, help="rises with every new batch")
 
+    command("demo", _demo).add_argument("--users", type=int, default=demo_traffic.CAST_SIZE)
+
+    sub = command("send", _send)
+    sub.add_argument("servers")
+    sub.add_argument("--topic", default=topic.EVENT_TOPIC)
+
     sub = command("load", _load)
     sub.add_argument("--messages", help="Parquet files to read instead of the warehouse's topic")
 
     which = command("recompute", _recompute).add_mutually_exclusive_group(required=True)
     which.add_argument("--date", **dates)
+    which.add_argument("--outdated", action="store_true", help="those that new events bear on")
     which.add_argument("--all", action="store_true", help="every day with events")
 
     sub = command("yesterday", _yesterday)

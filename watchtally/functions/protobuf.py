@@ -9,35 +9,39 @@ _VARINT = 0
 _LENGTH_DELIMITED = 2
 
 
-def varint(value: Column | str, max_bytes: int = 10) -> Column:
+def varint(value: Column | str) -> Column:
     """An integer as a base-128 varint, low group first. Negative numbers take ten bytes."""
     value = as_column(value).cast("long")
-    every_byte = F.lit(bytes(range(256)))
-    encoded = F.lit(b"")
-    for group in reversed(range(max_bytes)):
-        rest = F.shiftrightunsigned(value, 7 * group)
-        low_bits = rest.bitwiseAND(0x7F).cast("int")
-        is_last = F.shiftrightunsigned(rest, 7) == 0
-        encoded = F.when(is_last, F.substring(every_byte, low_bits + 1, 1)).otherwise(
-            F.concat(F.substring(every_byte, low_bits + 0x80 + 1, 1), encoded)
-        )
-    return encoded
-
-
-def integer_field(number: int, value: Column | str, max_bytes: int = 10) -> Column:
+
+    def with_group(encoded: Column, shift: Column) -> Column:
+        rest = F.call_function("shiftrightunsigned", value, shift)
+        more_follows = F.when(rest.between(0, 0x7F), 0).otherwise(0x80)
+        return F.concat(encoded, _byte(rest.bitwiseAND(0x7F) + more_follows))
+
+    # Written out group by group, a message's code would grow too long for the JVM to compile.
+    shifts = F.sequence(F.lit(0), F.length(F.bin(value)) - 1, F.lit(7))
+    several_bytes = F.aggregate(shifts, F.lit(b""), with_group)
+    return F.when(value.between(0, 0x7F), _byte(value)).otherwise(several_bytes)
+
+
+def integer_field(number: int, value: Column | str) -> Column:
     """An int32, int64 or enum field; nothing for 0, which is the default."""
-    field = F.concat(_tag(number, _VARINT), varint(value, max_bytes))
+    field = F.concat(_tag(number, _VARINT), varint(value))
     return F.when(as_column(value) != 0, field).otherwise(F.lit(b""))
 
 
 def string_field(number: int, value: Column | str) -> Column:
     """A UTF-8 string field; nothing for the empty string, which is the default."""
     value = as_column(value)
-    length = varint(F.octet_length(value), max_bytes=5)
+    length = varint(F.octet_length(value))
     field = F.concat(_tag(number, _LENGTH_DELIMITED), length, value.cast("binary"))
     return F.when(value != "", field).otherwise(F.lit(b""))
 
 
+def _byte(value: Column) -> Column:
+    return F.substring(F.lit(bytes(range(256))), value.cast("int") + 1, 1)
+
+
 def _tag(number: int, wire_type: int) -> Column:
     if not 1 <= number <= 15:
         raise ValueError("only the field numbers 1 to 15 have a one-byte tag")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from watchtally.functions.times import utc_now
 from watchtally.jobs.ingest import load_backlog
 from watchtally.jobs.intake import publish_requests
-from watchtally.jobs.recompute import RunReport, recompute
+from watchtally.jobs.recompute import RunReport, recompute_outdated
 from watchtally.sources.tables import TOPIC
 from watchtally.sources.warehouse import Warehouse
 
@@ -23,4 +23,4 @@ def requests_to_metrics(
     run_time = run_time or utc_now()
     publish_requests(warehouse, requests, batch)
     load_backlog(warehouse, warehouse.read(TOPIC), stored_at=run_time)
-    return recompute(warehouse, run_time=run_time)
+    return recompute_outdated(warehouse, run_time)

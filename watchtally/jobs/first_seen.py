@@ -7,7 +7,7 @@ reads one row per user and the events stored since the table was last refreshed
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.jobs.upkeep import PURGE_COUNT
+from watchtally.jobs.upkeep import last_processed
 from watchtally.operators import retention
 from watchtally.sources.tables import EVENTS, FIRST_SEEN
 from watchtally.sources.warehouse import Change, Snapshot, Warehouse
@@ -35,7 +35,7 @@ def refresh_first_seen(warehouse: Warehouse) -> None:
     """Fold in what the event store has gained since the last refresh, or rebuild the table."""
 
     def refresh(change: Change) -> None:
-        covered = _covered(change)
+        covered = last_processed(change, _COVERED)
         if covered is None:
             change.replace(FIRST_SEEN, retention.first_seen(change.read(EVENTS)))
         elif covered.folders_of(EVENTS) != change.folders_of(EVENTS):
@@ -52,7 +52,7 @@ def first_days(snapshot: Snapshot) -> DataFrame | None:
 
     ``None`` if the table is of no help: it was never refreshed, or events were purged since.
     """
-    covered = _covered(snapshot)
+    covered = last_processed(snapshot, _COVERED)
     if covered is None:
         return None
     newer = snapshot.read_since(EVENTS, covered).select("user_id", "event_day")
@@ -62,11 +62,3 @@ def first_days(snapshot: Snapshot) -> DataFrame | None:
 
 def _merge(change: Change, events: DataFrame) -> None:
     change.upsert(FIRST_SEEN, retention.first_seen_changes(change.read(FIRST_SEEN), events))
-
-
-def _covered(snapshot: Snapshot) -> Snapshot | None:
-    if _COVERED not in snapshot.progress:
-        return None
-    covered = snapshot.warehouse.snapshot(snapshot.progress[_COVERED])
-    purged_since = covered.progress.get(PURGE_COUNT) != snapshot.progress.get(PURGE_COUNT)
-    return None if purged_since else covered

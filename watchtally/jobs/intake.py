@@ -1,5 +1,7 @@
 """Taking in batches of posted requests."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,9 @@ from watchtally.session import cached, concurrently
 from watchtally.sources.tables import ACCEPTED_REQUESTS, REFUSED_REQUESTS, TOPIC
 from watchtally.sources.warehouse import Change, Warehouse
 
+# The offset of the next message on the topic, and of the first one not yet sent on to a broker.
 _NEXT_OFFSET = "topic.next_offset"
+_FORWARDED = "topic.forwarded_offset"
 
 
 def record_requests(warehouse: Warehouse, requests: DataFrame, batch: int = 0) -> bool:
@@ -37,16 +41,33 @@ def publish_requests(warehouse: Warehouse, requests: DataFrame, batch: int = 0)
 
 def route_requests(change: Change, judged: DataFrame) -> None:
     """Append judged requests to the topic or, with body and reason, to the refused table."""
-
-    def append_messages() -> None:
-        messages = intake.as_messages(intake.accepted(judged), change.progress.get(_NEXT_OFFSET, 0))
-        written = change.append(TOPIC, messages, balanced=True)
-        last_offset = written.agg(F.max("message_offset")).first()[0]
-        if last_offset is not None:
-            change.progress[_NEXT_OFFSET] = last_offset + 1
-
     concurrently(
         change.spark,
-        append_messages,
+        lambda: _append_messages(change, intake.accepted(judged)),
         lambda: change.append(REFUSED_REQUESTS, intake.refused(judged)),
     )
+
+
+def publish_events(warehouse: Warehouse, events: DataFrame) -> None:
+    """Put events that were never posted, such as demo traffic, on the topic if they qualify."""
+    warehouse.transact(lambda change: _append_messages(change, intake.as_if_posted(events)))
+
+
+def forward_messages(warehouse: Warehouse, send: Callable[[DataFrame], None]) -> None:
+    """Hand the topic's messages to ``send`` from where the last run stopped, at least once each."""
+
+    def forward(change: Change) -> None:
+        start, end = change.progress.get(_FORWARDED, 0), change.progress.get(_NEXT_OFFSET, 0)
+        if start < end:
+            send(change.read(TOPIC).where(F.col("message_offset") >= start))
+            change.progress[_FORWARDED] = end
+
+    warehouse.transact(forward)
+
+
+def _append_messages(change: Change, accepted: DataFrame) -> None:
+    messages = intake.as_messages(accepted, change.progress.get(_NEXT_OFFSET, 0))
+    written = change.append(TOPIC, messages, balanced=True)
+    last_offset = written.agg(F.max("message_offset")).first()[0]
+    if last_offset is not None:
+        change.progress[_NEXT_OFFSET] = last_offset + 1

@@ -13,8 +13,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from watchtally.functions.times import date_range, require_day, shift_day, time_literal, utc_now
-from watchtally.jobs import first_seen
+from watchtally.functions.times import (
+    date_range,
+    distinct_days,
+    require_day,
+    shift_day,
+    time_literal,
+    utc_now,
+)
+from watchtally.jobs import first_seen, upkeep
 from watchtally.operators import daily, publishing, retention
 from watchtally.session import concurrently
 from watchtally.sources.tables import DAY_METRICS, EVENTS, METRIC_VALUES, RETENTION, TOP_MOVIES
@@ -32,6 +39,9 @@ AGGREGATES = {
 # A scheduled run recomputes the date of this long before it.
 SCHEDULE_LAG = timedelta(hours=24)
 
+# The number of the snapshot for whose events no date is outdated.
+_UP_TO_DATE = "recompute.covered_snapshot"
+
 
 @dataclass(frozen=True)
 class DateReport:
@@ -64,14 +74,7 @@ def recompute(
     events: DataFrame | None = None,
 ) -> RunReport:
     """Recompute and publish the given dates, or the whole history, in one commit."""
-
-    def work(change: Change) -> list[DateReport]:
-        stamp = run_time or utc_now()
-        fresh = {each: stamped(_computed(change, each, days, events), stamp) for each in AGGREGATES}
-        replace_aggregates(change, fresh, days)
-        return publish_aggregates(change, days)
-
-    return reported(warehouse, work)
+    return reported(warehouse, lambda change: _recompute(change, days, run_time, events))
 
 
 def recompute_date(
@@ -98,6 +101,24 @@ def recompute_yesterday(
     return recompute(warehouse, date_range(shift_day(yesterday, -earlier_days), yesterday), now)
 
 
+def recompute_outdated(warehouse: Warehouse, run_time: datetime | None = None) -> RunReport:
+    """Recompute the dates and cohorts that the events stored since this job last ran bear on.
+
+    That includes a cohort which loses a user to a late event. The first run, and the first after
+    a purge, cover the whole history.
+    """
+    if _UP_TO_DATE in warehouse.snapshot().progress:
+        first_seen.refresh_first_seen(warehouse)
+
+    def work(change: Change) -> list[DateReport]:
+        earlier = upkeep.last_processed(change, _UP_TO_DATE)
+        change.progress[_UP_TO_DATE] = change.version
+        days = _touched_days(earlier, change) if earlier else None
+        return _recompute(change, days, run_time)
+
+    return reported(warehouse, work)
+
+
 def replace_range(
     warehouse: Warehouse,
     table: Table,
@@ -183,6 +204,27 @@ def reported(warehouse: Warehouse, work: Callable[[Change], list[DateReport]]) -
     return run
 
 
+def _recompute(
+    change: Change,
+    days: Collection[date] | None,
+    run_time: datetime | None,
+    events: DataFrame | None = None,
+) -> list[DateReport]:
+    stamp = run_time or utc_now()
+    fresh = {table: stamped(_computed(change, table, days, events), stamp) for table in AGGREGATES}
+    replace_aggregates(change, fresh, days)
+    return publish_aggregates(change, days)
+
+
+def _touched_days(earlier: Snapshot, later: Snapshot) -> set[date]:
+    new_events = later.read_since(EVENTS, earlier)
+    first_days = first_seen.first_days(earlier)
+    if first_days is None:
+        first_days = retention.first_seen(earlier.read(EVENTS))
+    cohorts = retention.affected_cohorts(first_days, new_events)
+    return distinct_days(new_events.select("event_day").union(cohorts), "event_day")
+
+
 def _computed(
     snapshot: Snapshot, table: Table, days: Collection[date] | None, events: DataFrame | None
 ) -> DataFrame:

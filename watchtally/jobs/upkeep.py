@@ -16,7 +16,7 @@ from watchtally.sources.warehouse import Change, Snapshot, Table, Warehouse
 TEST_EVENT_PREFIX = "test_event_"
 
 # Counts the purges that deleted something, for tables that assume events are only ever added.
-PURGE_COUNT = "events.purges"
+_PURGE_COUNT = "events.purges"
 
 
 def purge_events(warehouse: Warehouse, id_prefix: str = TEST_EVENT_PREFIX) -> DataFrame:
@@ -29,10 +29,8 @@ def purge_events(warehouse: Warehouse, id_prefix: str = TEST_EVENT_PREFIX) -> Da
     doomed = F.col("event_id").startswith(id_prefix)
 
     def purge(change: Change) -> Change:
-        folders = change.folders_with(EVENTS, doomed)
-        if folders:
-            change.rewrite(EVENTS, folders, lambda events: events.where(~doomed))
-            change.progress[PURGE_COUNT] = change.progress.get(PURGE_COUNT, 0) + 1
+        if change.delete(EVENTS, doomed):
+            change.progress[_PURGE_COUNT] = change.progress.get(_PURGE_COUNT, 0) + 1
         return change
 
     change = warehouse.transact(purge)
@@ -54,6 +52,18 @@ def purge_events(warehouse: Warehouse, id_prefix: str = TEST_EVENT_PREFIX) -> Da
     )
 
 
+def last_processed(snapshot: Snapshot, marker: str) -> Snapshot | None:
+    """The earlier snapshot whose number an incremental job has noted in its progress ``marker``.
+
+    ``None`` if the job has to start from scratch: it has never run, or events were purged since.
+    """
+    if marker not in snapshot.progress:
+        return None
+    earlier = snapshot.warehouse.snapshot(snapshot.progress[marker])
+    purged_since = earlier.progress.get(_PURGE_COUNT) != snapshot.progress.get(_PURGE_COUNT)
+    return None if purged_since else earlier
+
+
 def deduplicate_by_id(warehouse: Warehouse, events: DataFrame) -> None:
     """Rebuild the copy of the store that has one row per event id."""
     unique = with_event_day(quality.one_row_per_id(events))

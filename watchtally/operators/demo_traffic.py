@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.functions.events import name_of
-from watchtally.functions.identifiers import partition_of, stable_uuid
+from watchtally.functions.identifiers import stable_uuid
 from watchtally.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, time_literal, to_epoch_ms
 from watchtally.schemas import DEVICE_TYPES, EVENT_FIELDS
 
@@ -21,6 +21,7 @@ VIEW_SCRIPT = (
 
 # Of every 15 demo users, 10 watch around now, 3 are back after a day and 2 after a week.
 VIEWERS, BACK_AFTER_A_DAY, BACK_AFTER_A_WEEK = 10, 3, 2
+CAST_SIZE = VIEWERS + BACK_AFTER_A_DAY + BACK_AFTER_A_WEEK
 # The titles that viewers and returning users watch.
 VIEWER_TITLE, RETURNER_TITLE = "movie_123", "movie_retention"
 
@@ -54,14 +55,21 @@ def search_events(searches: DataFrame) -> DataFrame:
     ).select(*EVENT_FIELDS)
 
 
+def demo_users(spark: SparkSession, count: int = CAST_SIZE) -> DataFrame:
+    """Invented users, for a demonstration that has no real ones to start from."""
+    return spark.range(count).select(
+        F.format_string("demo_user_%d", "id").alias("user_id"), F.col("id").alias("number")
+    )
+
+
 def demo_traffic(users: DataFrame, now: datetime) -> DataFrame:
     """Events for each ``user_id`` that give every published metric something to show.
 
-    Viewers begin in steps of ten minutes from an hour before ``now``. Returning users watch one
-    or seven days before ``now`` and search at ``now``.
+    A user's ``number`` decides their part. Viewers begin in steps of ten minutes from an hour
+    before ``now``. Returning users watch one or seven days before ``now`` and search at ``now``.
     """
     now_ms = to_epoch_ms(time_literal(now))
-    seat = partition_of("user_id", VIEWERS + BACK_AFTER_A_DAY + BACK_AFTER_A_WEEK)
+    seat = F.col("number") % CAST_SIZE
     is_viewer = seat < VIEWERS
     start_ms = (
         F.when(is_viewer, now_ms - HOUR_MS + seat * 10 * MINUTE_MS)

@@ -92,9 +92,9 @@ def binary_message() -> Column:
         protobuf.string_field(1, "event_id"),
         protobuf.string_field(2, "user_id"),
         protobuf.string_field(3, "movie_id"),
-        protobuf.integer_field(4, "type_code", max_bytes=1),
+        protobuf.integer_field(4, "type_code"),
         protobuf.integer_field(5, "timestamp_ms"),
-        protobuf.integer_field(6, "device_code", max_bytes=1),
+        protobuf.integer_field(6, "device_code"),
         protobuf.string_field(7, "session_id"),
         protobuf.integer_field(8, "progress_seconds"),
     )

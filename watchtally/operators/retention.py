@@ -82,6 +82,13 @@ def retention_of_members(
     return count_returns(member_days)
 
 
+def affected_cohorts(first_days: DataFrame, new_events: DataFrame) -> DataFrame:
+    """The ``first_day`` of each known user whose new events may be returns, or come before it."""
+    earliest = new_events.groupBy("user_id").agg(F.min("event_day").alias("event_day"))
+    known = earliest.join(first_days, "user_id")
+    return known.where(F.datediff("event_day", "first_day") <= HORIZON_DAYS).select("first_day")
+
+
 def user_returns(day_sets: DataFrame) -> DataFrame:
     """Each user's ``cohort_date`` and ``return_days``, from the array of their active ``days``."""
     with_first = day_sets.withColumn("cohort_date", F.array_min("days"))

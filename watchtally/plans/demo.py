@@ -28,4 +28,5 @@ def synthetic_population(
 ) -> DataFrame:
     """A scripted view for every known user, a third of them with a return after 1 or 7 days."""
     users = read_events(spark, data_dir).where(has("user_id")).select("user_id").distinct()
-    return demo_traffic.demo_traffic(users, now)
+    numbered = users.withColumn("number", F.crc32(F.col("user_id").cast("binary")))
+    return demo_traffic.demo_traffic(numbered, now)

@@ -30,6 +30,10 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self, relative: str) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._hadoop(relative)).getLength()
+
     def read_text(self, relative: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._fs.open(self._hadoop(relative))

@@ -54,6 +54,7 @@ EVENTS = Table(
     ),
     day="event_day",
     order=_EVENT_ORDER,
+    searched="event_id",
 )
 
 EVENTS_BY_ID = Table(

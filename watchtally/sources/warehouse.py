@@ -34,6 +34,8 @@ Result = TypeVar("Result")
 
 # A partition that has received this many upserts is merged before it gets another.
 MAX_UPSERT_FOLDERS = 24
+# Appended folders of this size are not worth merging with others.
+LARGE_FOLDER_BYTES = 1 << 30
 
 
 class ConflictError(RuntimeError):
@@ -46,8 +48,8 @@ class Table:
 
     A table with a ``day`` column is partitioned by that day's ``month_key``, and its files are
     clustered by day so that Parquet statistics skip the rest of a month. Other tables may name
-    a ``partition`` column. ``order`` sorts the rows within files. A table with a ``key`` takes
-    upserts; its day, if any, must follow from the key.
+    a ``partition`` column. ``order`` sorts the rows within files, and a ``searched`` column gets
+    Bloom filters. A table with a ``key`` takes upserts; its day, if any, must follow from the key.
     """
 
     name: str
@@ -55,6 +57,7 @@ class Table:
     day: str | None = None
     partition: str | None = None
     order: tuple[str, ...] = ()
+    searched: str | None = None
     key: tuple[str, ...] = ()
 
     @property
@@ -103,15 +106,6 @@ class Snapshot:
         known = set(earlier.folders)
         return self._read_folders(table, [f for f in self.folders_of(table) if f not in known])
 
-    def folders_with(self, table: Table, condition: Column) -> list[str]:
-        """The folders of a partitioned table that hold a row which meets the condition."""
-        folders = self.folders_of(table)
-        name = F.format_string(
-            f"{table.name}/write=%s/{table.partition_column}=%s", "write", table.partition_column
-        )
-        found = self._scan(table, folders).where(condition).select(name).distinct().collect()
-        return sorted((row[0] for row in found), key=folders.index)
-
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         stored = struct(table.read_schema, write=STRING, _deleted=BooleanType())
         if not folders:
@@ -179,25 +173,32 @@ class Change(Snapshot):
         self._claims.append((table, None))
         self.folders.extend(self._write(table, rows))
 
-    def rewrite(
-        self,
-        table: Table,
-        folders: list[str],
-        transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
-        """Pass the rows of some folders through ``transform``, while appends go on beside it."""
-        if table.key:
-            self._claims.append((table, None))
+    def delete(self, table: Table, condition: Column) -> bool:
+        """Delete rows from a partitioned table that is only appended to; tells if there were any.
+
+        Only the folders that hold such rows are written anew, and appends may go on beside it.
+        """
+        column = table.partition_column
+        folder = F.format_string(f"{table.name}/write=%s/{column}=%s", "write", column)
+        found = self._scan(table, self.folders_of(table)).where(condition).select(folder)
+        folders = [row[0] for row in found.distinct().collect()]
         if folders:
-            self._swap(folders, self._write(table, transform(self._read_folders(table, folders))))
+            kept = self._read_folders(table, folders).where(~condition.eqNullSafe(True))
+            self._swap(folders, self._write(table, kept, balanced=True))
+        return bool(folders)
 
     def compact(self, table: Table, max_folders: int = 1) -> None:
-        """Merge the folders of each partition that has more than ``max_folders`` of them."""
+        """Merge the upserts or small appends of each partition that has over ``max_folders``."""
         partitions: dict[str, list[str]] = {}
         for folder in self.folders_of(table):
-            partitions.setdefault("".join(folder.split("/")[2:]), []).append(folder)
-        crowded = [f for part in partitions.values() if len(part) > max_folders for f in part]
-        self.rewrite(table, sorted(crowded, key=self.folders.index))
+            if table.key or self.warehouse.root.size(folder) < LARGE_FOLDER_BYTES:
+                partitions.setdefault("".join(folder.split("/")[2:]), []).append(folder)
+        crowded = {f for part in partitions.values() if len(part) > max_folders for f in part}
+        if crowded:
+            folders = [folder for folder in self.folders_of(table) if folder in crowded]
+            if table.key:
+                self._claims.append((table, None))
+            self._swap(folders, self._write(table, self._read_folders(table, folders)))
 
     def commit(self) -> Snapshot:
         """Make all writes visible at once, or raise ``ConflictError`` and change nothing."""
@@ -250,6 +251,9 @@ class Change(Snapshot):
         root = self.warehouse.root
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        if table.searched:
+            writer.option(f"parquet.bloom.filter.enabled#{table.searched}", "true")
+            writer.option("parquet.bloom.filter.adaptive.enabled", "true")
         writer.parquet(root.path(folder), partitionBy=table.partition_column)
         if not table.partition_column:
             return [folder]
@@ -262,14 +266,19 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
+        self._last_seen = 0
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest snapshot, or the one with this number; number 0 has no rows."""
         if version is None:
-            version = int(self.root.last_name("_snapshots/[0-9]*") or 0)
+            # Listing takes longer with every commit, so a stream does it only once.
+            version = self._last_seen or int(self.root.last_name("_snapshots/[0-9]*") or 0)
+            while self.root.exists(_snapshot_folder(version + 1)):
+                version += 1
+            self._last_seen = version
         if version == 0:
             return Snapshot(self, 0, [], {})
-        stored = json.loads(self.root.read_text(f"_snapshots/{version:012d}/snapshot.json"))
+        stored = json.loads(self.root.read_text(f"{_snapshot_folder(version)}/snapshot.json"))
         return Snapshot(self, version, stored["folders"], stored["progress"])
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
@@ -311,7 +320,11 @@ class Warehouse:
         draft = f"_snapshots/draft-{uuid.uuid4().hex}"
         contents = {"folders": snapshot.folders, "progress": snapshot.progress}
         self.root.write_text(f"{draft}/snapshot.json", json.dumps(contents, indent=1))
-        self.root.move(draft, f"_snapshots/{snapshot.version:012d}")
+        self.root.move(draft, _snapshot_folder(snapshot.version))
+
+
+def _snapshot_folder(version: int) -> str:
+    return f"_snapshots/{version:012d}"
 
 
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
