@@ -3,14 +3,18 @@
 import itertools
 import shutil
 from datetime import date
+from functools import partial
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import crash_at_commit, event, message, ms, request, rows, write_parquet
 from watchtally import schemas
 from watchtally.sources import tables
 from watchtally.sources.topic import stream_files
 from watchtally.streaming import aggregates, loading, viewing
+from watchtally.streaming.replay import replay
 
 MARCH = {day: date(2025, 3, day) for day in range(1, 32)}
 FAR_AHEAD = event("clock", "SEARCHED", "2037-01-01")
@@ -166,3 +170,15 @@ def test_a_late_event_joins_two_visits_across_the_turn_of_a_month(warehouse, fee
     job.deliver_roughly(event("a", "LIKED", between))
     visits = rows(warehouse.read(tables.VISITS).drop("filed_day", "month_key"))
     assert visits == [("a", before, after, 3, 1, 1)]
+
+
+def test_a_table_of_many_files_is_replayed_in_batches_without_a_copy(spark, warehouse, tmp_path):
+    table = tmp_path / "topic"
+    table.mkdir()
+    for n in range(5):
+        write_parquet(table / f"{n}.parquet", [message(0, n, "{}")], schemas.TOPIC_MESSAGE)
+    job = partial(loading.start_ingest, warehouse=warehouse)
+    with mock.patch("watchtally.streaming.replay.scratch_folder", side_effect=AssertionError):
+        replay(spark, str(table), schemas.TOPIC_MESSAGE, F.col("message_offset"), job)
+    assert rows(warehouse.read(tables.EVENTS), "message_offset") == [(n,) for n in range(5)]
+    assert warehouse.snapshot().version == 3

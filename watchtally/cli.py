@@ -52,8 +52,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _list_queries() -> int:
     """List the ready-made queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+    lines = [f"{name:32}{inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items()]
+    print("\n".join(lines))
     return 0
 
 

@@ -69,25 +69,24 @@ def require_day(text: str | None) -> date:
 
 def day_literal(day: date) -> Column:
     """A date constant."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day}'")
 
 
 def time_literal(moment: datetime) -> Column:
     """A UTC time constant. A ``moment`` without a zone is taken to be UTC."""
     if moment.tzinfo:
         moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
 
 
-def is_one_of(day: Column | str, days: Collection[date]) -> Column:
+def is_one_of(column: str, days: Collection[date]) -> Column:
     """Whether a date is among ``days``, in a form that Parquet statistics can prune by."""
     if not days:
         return F.lit(False)
-    first, last = min(days), max(days)
-    in_range = as_column(day).between(day_literal(first), day_literal(last))
-    if len(set(days)) == (last - first).days + 1:
-        return in_range
-    return in_range & as_column(day).isin([day_literal(each) for each in sorted(days)])
+    listed = [f"DATE '{day}'" for day in sorted(set(days))]
+    in_range = f"{column} >= {listed[0]} AND {column} <= {listed[-1]}"
+    has_gaps = len(listed) <= (max(days) - min(days)).days
+    return F.expr(f"{in_range} AND {column} IN ({', '.join(listed)})" if has_gaps else in_range)
 
 
 def day_frame(spark: SparkSession, days: Collection[date]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Doing at once what a schedule, or a log of manual calls, would have done run by run.
 
 Each run replaces the one before it, so only a date's last run matters. All dates are computed in
-one pass, each from the rows that had been stored by the time of that last run.
+one pass, each from the rows that had been stored by the time of that last run. Only the stale
+rows that earlier runs would have left in the published table do not come about.
 """
 
 from collections.abc import Mapping

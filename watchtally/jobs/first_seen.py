@@ -7,13 +7,12 @@ reads one row per user and the events stored since the table was last refreshed
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.jobs.upkeep import last_processed
+from watchtally.jobs.upkeep import last_processed, mark_processed
 from watchtally.operators import retention
 from watchtally.sources.tables import EVENTS, FIRST_SEEN
 from watchtally.sources.warehouse import Change, Snapshot, Warehouse
 
-# The number of the snapshot whose events have all been folded into the table.
-_COVERED = "first_seen.covered_snapshot"
+_JOB = "first_seen"
 
 
 def merge_first_seen(warehouse: Warehouse, new_events: DataFrame) -> DataFrame:
@@ -35,14 +34,14 @@ def refresh_first_seen(warehouse: Warehouse) -> None:
     """Fold in what the event store has gained since the last refresh, or rebuild the table."""
 
     def refresh(change: Change) -> None:
-        covered = last_processed(change, _COVERED)
+        covered = last_processed(change, _JOB)
         if covered is None:
             change.replace(FIRST_SEEN, retention.first_seen(change.read(EVENTS)))
         elif covered.folders_of(EVENTS) != change.folders_of(EVENTS):
             _merge(change, change.read_since(EVENTS, covered))
         else:
             return
-        change.progress[_COVERED] = change.version
+        mark_processed(change, _JOB)
 
     warehouse.transact(refresh)
 
@@ -52,7 +51,7 @@ def first_days(snapshot: Snapshot) -> DataFrame | None:
 
     ``None`` if the table is of no help: it was never refreshed, or events were purged since.
     """
-    covered = last_processed(snapshot, _COVERED)
+    covered = last_processed(snapshot, _JOB)
     if covered is None:
         return None
     newer = snapshot.read_since(EVENTS, covered).select("user_id", "event_day")

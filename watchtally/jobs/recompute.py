@@ -39,9 +39,6 @@ AGGREGATES = {
 # A scheduled run recomputes the date of this long before it.
 SCHEDULE_LAG = timedelta(hours=24)
 
-# The number of the snapshot for whose events no date is outdated.
-_UP_TO_DATE = "recompute.covered_snapshot"
-
 
 @dataclass(frozen=True)
 class DateReport:
@@ -107,12 +104,13 @@ def recompute_outdated(warehouse: Warehouse, run_time: datetime | None = None) -
     That includes a cohort which loses a user to a late event. The first run, and the first after
     a purge, cover the whole history.
     """
-    if _UP_TO_DATE in warehouse.snapshot().progress:
+    job = "recompute_outdated"
+    if upkeep.last_processed(warehouse.snapshot(), job):
         first_seen.refresh_first_seen(warehouse)
 
     def work(change: Change) -> list[DateReport]:
-        earlier = upkeep.last_processed(change, _UP_TO_DATE)
-        change.progress[_UP_TO_DATE] = change.version
+        earlier = upkeep.last_processed(change, job)
+        upkeep.mark_processed(change, job)
         days = _touched_days(earlier, change) if earlier else None
         return _recompute(change, days, run_time)
 

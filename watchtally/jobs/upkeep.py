@@ -17,6 +17,7 @@ TEST_EVENT_PREFIX = "test_event_"
 
 # Counts the purges that deleted something, for tables that assume events are only ever added.
 _PURGE_COUNT = "events.purges"
+_PROCESSED = "events.processed_by."
 
 
 def purge_events(warehouse: Warehouse, id_prefix: str = TEST_EVENT_PREFIX) -> DataFrame:
@@ -52,14 +53,19 @@ def purge_events(warehouse: Warehouse, id_prefix: str = TEST_EVENT_PREFIX) -> Da
     )
 
 
-def last_processed(snapshot: Snapshot, marker: str) -> Snapshot | None:
-    """The earlier snapshot whose number an incremental job has noted in its progress ``marker``.
+def mark_processed(change: Change, job: str) -> None:
+    """Note that an incremental job has dealt with all events of the snapshot that it builds on."""
+    change.progress[_PROCESSED + job] = change.version
+
+
+def last_processed(snapshot: Snapshot, job: str) -> Snapshot | None:
+    """The earlier snapshot that a job has last marked as processed.
 
     ``None`` if the job has to start from scratch: it has never run, or events were purged since.
     """
-    if marker not in snapshot.progress:
+    if _PROCESSED + job not in snapshot.progress:
         return None
-    earlier = snapshot.warehouse.snapshot(snapshot.progress[marker])
+    earlier = snapshot.warehouse.snapshot(snapshot.progress[_PROCESSED + job])
     purged_since = earlier.progress.get(_PURGE_COUNT) != snapshot.progress.get(_PURGE_COUNT)
     return None if purged_since else earlier
 
@@ -91,13 +97,14 @@ def compact(warehouse: Warehouse, max_folders: int = 1) -> None:
 
 
 def unused_folders(warehouse: Warehouse, oldest_kept: Snapshot) -> list[str]:
-    """The write folders that no snapshot from ``oldest_kept`` on refers to, for removal.
+    """The write folders that no snapshot from ``oldest_kept`` on, and no incremental job, needs.
 
     They come from replaced rows and from runs that failed, but also from runs still under way,
     so only remove those that are older than the longest job.
     """
     latest = warehouse.snapshot()
-    snapshots = map(warehouse.snapshot, range(oldest_kept.version, latest.version + 1))
+    marked = [version for key, version in latest.progress.items() if key.startswith(_PROCESSED)]
+    snapshots = map(warehouse.snapshot, {*marked, *range(oldest_kept.version, latest.version + 1)})
     used = {"/".join(folder.split("/")[:2]) for each in snapshots for folder in each.folders}
     root = warehouse.root
     written = [f"{table}/{name}" for table in ALL_TABLES for name in root.names(f"{table}/write=*")]

@@ -114,9 +114,12 @@ def _by_tile(ordinary: DataFrame, heavy: DataFrame, blocks: int, rate: Callable)
         return F.pmod(F.xxhash64(title), F.lit(blocks))
 
     is_row, across = F.col("is_row"), F.col("across")
+    # A view only goes to the tiles in which its user has titles along the other side too.
+    user_blocks = heavy.groupBy("user_id").agg(F.collect_set(block("title")).alias("blocks"))
     views = (
-        heavy.withColumn("is_row", F.explode(F.lit([True, False])))
-        .withColumn("across", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        lookup(heavy, user_blocks, ["user_id"])
+        .withColumn("across", F.explode("blocks"))
+        .withColumn("is_row", F.explode(F.lit([True, False])))
         .select(
             F.when(is_row, block("title")).otherwise(across).alias("tile_row"),
             F.when(is_row, across).otherwise(block("title")).alias("tile_column"),

@@ -1,6 +1,7 @@
-"""The streaming jobs, fed with a stored table in order of arrival and restarted between batches."""
+"""The streaming jobs, fed with a stored table in several batches; see ``streaming.replay``."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from watchtally.operators import daily
 from watchtally.plans.workspace import empty_warehouse
 from watchtally.schemas import DAY_FIGURES, EVENT_FIELDS
 from watchtally.sources import tables
-from watchtally.sources.inputs import read_input
+from watchtally.sources.inputs import INPUT_SCHEMAS, input_path
 from watchtally.sources.warehouse import Snapshot
 from watchtally.streaming import aggregates, loading, viewing
 from watchtally.streaming.replay import replay
@@ -115,6 +116,6 @@ def _replayed(spark: SparkSession, data_dir: str, table: str, start: Callable) -
         "raw_events": to_epoch_ms("stored_at"),
     }
     warehouse = empty_warehouse(spark)
-    rows = read_input(spark, data_dir, table)
-    replay(rows, arrival[table], lambda stream: start(stream, warehouse))
+    job = partial(start, warehouse=warehouse)
+    replay(spark, input_path(data_dir, table), INPUT_SCHEMAS[table], arrival[table], job)
     return warehouse.snapshot()

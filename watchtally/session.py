@@ -37,10 +37,17 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` with exactly the columns and types of ``schema``; columns it lacks are null."""
+    values = dict.fromkeys(schema.names, "NULL") | {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
+        *[f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+    )
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
+    return conformed(spark.range(0), schema).limit(0)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

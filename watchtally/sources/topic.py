@@ -65,6 +65,11 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def stream_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The Parquet files that appear anywhere below a folder, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+def stream_files(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that appear anywhere below a folder, as a stream, oldest first."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)

@@ -25,7 +25,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from watchtally.functions.times import is_one_of, month_key
 from watchtally.schemas import INT, STRING, struct
-from watchtally.session import clustered, no_rows
+from watchtally.session import clustered, conformed, no_rows
 from watchtally.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -123,7 +123,7 @@ class Snapshot:
                 newest_first = Window.partitionBy(*table.key).orderBy(age.desc(), "_deleted")
                 rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
             rows = rows.where(~F.col("_deleted"))
-        return rows.select(*table.read_schema.fieldNames())
+        return rows.selectExpr(*table.read_schema.names)
 
 
 class Change(Snapshot):
@@ -159,8 +159,8 @@ class Change(Snapshot):
             if not days:
                 return
             old = self._read_folders(table, self.folders_of(table, days))
-            kept = old.where(~is_one_of(table.day, days)).select(*table.schema.fieldNames())
-            rows = kept.unionByName(_conformed(rows, table.schema))
+            kept = old.where(~is_one_of(table.day, days)).drop("month_key")
+            rows = kept.unionByName(conformed(rows, table.schema))
         self._claims.append((table, days))
         self._swap(self.folders_of(table, days), self._write(table, rows, balanced))
 
@@ -235,10 +235,10 @@ class Change(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame, balanced: bool = False) -> list[str]:
         if table.key:
-            rows = _conformed(rows, struct(table.schema, _deleted=BooleanType()))
+            rows = conformed(rows, struct(table.schema, _deleted=BooleanType()))
             rows = rows.fillna(False, ["_deleted"])
         else:
-            rows = _conformed(rows, table.schema)
+            rows = conformed(rows, table.schema)
         clusters = [column for column in (table.partition, table.day) if column]
         if not balanced:
             rows = clustered(rows, clusters)
@@ -325,10 +325,3 @@ class Warehouse:
 
 def _snapshot_folder(version: int) -> str:
     return f"_snapshots/{version:012d}"
-
-
-def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """``rows`` with exactly the columns of ``schema``; those it lacks are null."""
-    given = set(rows.columns)
-    values = {name: F.col(name) if name in given else F.lit(None) for name in schema.fieldNames()}
-    return rows.select([values[f.name].cast(f.dataType).alias(f.name) for f in schema])

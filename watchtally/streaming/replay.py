@@ -1,10 +1,12 @@
 """Feeding a stored table to a streaming job, to rebuild that job's tables from history."""
 
 from collections.abc import Callable
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from watchtally.session import configured
 from watchtally.sources.files import Folder
@@ -15,31 +17,44 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def replay(
-    rows: DataFrame,
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
     arrival: Column,
     start: Callable[[DataFrame], StreamingQuery],
-    deliveries: int = 3,
+    batches: int = 3,
 ) -> None:
-    """Deliver ``rows`` in order of the number ``arrival``, in parts of about equal size.
+    """Run the job that ``start`` starts over a Parquet table, in about this many batches.
 
-    After each delivery the job is started, resumes from its checkpoint, catches up and stops.
+    A table with enough files is streamed from where it lies. Any other is first cut into parts in
+    order of the number ``arrival``; after each part is delivered, the job resumes from its
+    checkpoint, catches up and stops.
     """
-    spark = rows.sparkSession
-    fractions = [part / deliveries for part in range(1, deliveries)]
-    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
-    delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-
+    rows = spark.read.schema(schema).parquet(path)
     # Adaptive execution cannot merge the partitions of a state store, so a small table gets few.
     needed = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    partitions = {_PARTITIONS: str(min(needed, int(spark.conf.get(_PARTITIONS))))}
+    partitions = min(needed, int(spark.conf.get(_PARTITIONS)))
 
-    folder = Folder(spark, scratch_folder(spark, "replay"))
-    parcels = rows.withColumn("delivery", delivery)
-    parcels.write.parquet(folder.path("waiting"), partitionBy="delivery")
-    folder.make("inbox")
-    stream = stream_files(spark, folder.path("inbox"), rows.schema)
-    for name in sorted(folder.names("waiting/delivery=*"), key=lambda name: (len(name), name)):
-        folder.move(f"waiting/{name}", f"inbox/{name}")
-        with configured(spark, partitions):
+    def catch_up(stream: DataFrame) -> None:
+        with configured(spark, {_PARTITIONS: str(partitions)}):
             query = start(stream)
         query.awaitTermination()
+
+    files = len(rows.inputFiles())
+    if files > batches:
+        catch_up(stream_files(spark, path, schema, files_per_batch=ceil(files / batches)))
+        return
+
+    folder = Folder(spark, scratch_folder(spark, "replay"))
+    _with_part(rows, arrival, batches).write.parquet(folder.path("waiting"), partitionBy="part")
+    folder.make("inbox")
+    for part in range(batches):
+        if folder.exists(f"waiting/part={part}"):
+            folder.move(f"waiting/part={part}", f"inbox/{part}")
+            catch_up(stream_files(spark, folder.path("inbox"), schema))
+
+
+def _with_part(rows: DataFrame, arrival: Column, parts: int) -> DataFrame:
+    fractions = [part / parts for part in range(1, parts)]
+    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
+    return rows.withColumn("part", sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0)))
