@@ -23,6 +23,8 @@ def spark(event_log_dir):
         # A zone far from UTC, with a clock change in the test period: results must not care.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        # Some tests lose executors far more often than Spark puts up with by default.
+        "spark.stage.maxConsecutiveAttempts": "100",
         # The event log tells how many rows each task has read.
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": event_log_dir.as_uri(),

@@ -122,6 +122,16 @@ def test_results_are_the_same_beyond_the_broadcast_limit(spark, awkward_dir, mon
     assert_same_table(QUERIES[query](spark, awkward_dir).toArrow(), expected)
 
 
+@pytest.mark.parametrize(
+    "query", ["playback_sequence_audit", "played_time_by_day", "session_summaries"]
+)
+def test_awkward_rows_give_the_same_results_as_hot_keys(spark, awkward_dir, monkeypatch, query):
+    for limit in ("HOT_KEY_ROWS", "MAX_HOT_KEYS", "MAX_ORDINARY_ROWS"):
+        monkeypatch.setattr(skew, limit, 1)
+    expected = run_sql(awkward_dir, sql.definition(query))
+    assert_same_table(QUERIES[query](spark, awkward_dir).toArrow(), expected)
+
+
 @pytest.mark.parametrize(
     "listed, ordinary_rows, hot_keys",
     [(5, 100_000, {0, 1}), (1, 100_000, {0}), (1, 5_000, {0, 1, 2, 3})],

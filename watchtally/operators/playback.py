@@ -145,7 +145,7 @@ def funnel(events: DataFrame) -> DataFrame:
     plain = started.where(~straddles).select(
         *kept, F.when(F.col("finished"), F.col("first_finish_ms")).alias("finish_ms")
     )
-    finishes = events.where(is_finish()).select(*PLAYBACK, "timestamp_ms")
+    finishes = events.where(is_finish()).select(*PLAYBACK, "timestamp_ms").distinct()
     resolved = (
         lookup(finishes, started.where(straddles), PLAYBACK)
         .where(F.col("timestamp_ms") >= F.col("start_ms"))

@@ -11,14 +11,23 @@ from watchtally.functions.times import to_epoch_ms, utc_time
 
 EVENT_TOPIC = "movie-events"
 
+_MESSAGES_PER_TASK = 2_000_000
+
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str = EVENT_TOPIC) -> DataFrame:
-    """The topic as a stream of messages, from its beginning unless a checkpoint says otherwise."""
+    """The topic as a stream of messages, from its beginning unless a checkpoint says otherwise.
+
+    All cores share the reading however few partitions the topic has, and a long backlog is
+    worked off in several batches.
+    """
+    cores = spark.sparkContext.defaultParallelism
     records = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
+        .option("maxOffsetsPerTrigger", cores * _MESSAGES_PER_TASK)
+        .option("minPartitions", cores)
         .load()
     )
     return from_kafka_records(records)
