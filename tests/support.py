@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from watchtally import schemas
+from watchtally.frames import small_frame
 from watchtally.functions.events import with_event_day
 from watchtally.jobs.ingest import import_tables
-from watchtally.session import small_frame
 from watchtally.sources.inputs import INPUT_SCHEMAS
 from watchtally.sources.tables import EVENTS
 from watchtally.sources.warehouse import Warehouse

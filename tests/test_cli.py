@@ -29,6 +29,13 @@ def test_queries_are_listed_and_can_be_saved(spark, awkward_dir, tmp_path, capsy
     assert pq.read_table(tmp_path / "out").num_rows == 10
 
 
+def test_a_query_takes_other_parameters(spark, awkward_dir, capsys):
+    main(["query", "daily_metrics_one_day", awkward_dir, "--set", "day", "2024-02-29"])
+    assert "2024-02-29" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="day"):
+        main(["query", "daily_metrics_one_day", awkward_dir, "--set", "spark", "1"])
+
+
 def test_requests_go_stage_by_stage_to_an_export(run, tmp_path):
     requests = tmp_path / "requests.parquet"
     write_parquet(requests, [request(1), request(2, event_id="test_event_1")], schemas.REQUEST)

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import EPOCH, day_of, ms
+from watchtally.frames import small_frame
 from watchtally.functions import times
 from watchtally.functions.arithmetic import floor_div, ratio
 from watchtally.functions.identifiers import partition_of, stable_uuid
 from watchtally.functions.json_fields import with_json_fields
 from watchtally.schemas import INT, LONG, STRING, struct
-from watchtally.session import small_frame
 
 BAD_DAYS = ["2025-3-7", "2025-02-29", "0000-01-01", " 2025-03-07", "2025-03-07\n", "20250307"]
 

@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 
 from tests.support import event, read_rows, rows, write_tables
+from watchtally.frames import small_frame
 from watchtally.operators import overlap
 from watchtally.operators.graphs import component_labels
 from watchtally.plans.viewing import title_flow_rank
 from watchtally.schemas import LONG, STRING, struct
-from watchtally.session import small_frame
 
 
 def exact_flow(events: list[dict]) -> dict:

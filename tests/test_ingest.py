@@ -6,10 +6,10 @@ from datetime import datetime
 import pytest
 
 from tests.support import crash_at_commit, event, frame, message, ms, request, rows, store
+from watchtally.frames import small_frame
 from watchtally.jobs import ingest
 from watchtally.jobs.end_to_end import requests_to_metrics
 from watchtally.schemas import CONSUMER_OFFSET, REQUEST, TOPIC_MESSAGE
-from watchtally.session import small_frame
 from watchtally.sources import tables
 
 

@@ -114,7 +114,14 @@ def test_query_is_right_and_balanced(results, largest_tasks, skewed_dir, name):
 
 @pytest.mark.parametrize(
     "query",
-    ["verify_delivery", "resume_ingest_from_offsets", "manual_recompute_replies", "event_bursts"],
+    [
+        "verify_delivery",
+        "resume_ingest_from_offsets",
+        "manual_recompute_replies",
+        "event_bursts",
+        "stream_user_visits",
+        "stream_recompute_touched_dates",
+    ],
 )
 def test_results_are_the_same_beyond_the_broadcast_limit(spark, awkward_dir, monkeypatch, query):
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)

@@ -2,6 +2,7 @@
 
 import itertools
 import shutil
+import time
 from datetime import date
 from functools import partial
 from unittest import mock
@@ -76,6 +77,23 @@ def test_ingest_stores_each_message_once(warehouse, feed):
     assert rows(warehouse.read(tables.DEAD_LETTERS), "cause") == [("empty",)]
 
 
+def test_with_an_interval_a_job_keeps_running(spark, warehouse, feed):
+    inbox = feed(loading.start_ingest).inbox
+    stream = stream_files(spark, str(inbox), schemas.TOPIC_MESSAGE)
+    query = loading.start_ingest(stream, warehouse, interval="50 milliseconds")
+    try:
+        for count in (1, 2):
+            # Spark overlooks the file under this name, and so never finds it half written.
+            write_parquet(inbox / "_draft", [message(0, count, "{}")], schemas.TOPIC_MESSAGE)
+            (inbox / "_draft").rename(inbox / f"{count}.parquet")
+            deadline = time.monotonic() + 120
+            while warehouse.snapshot().version < count and time.monotonic() < deadline:
+                query.processAllAvailable()
+            assert warehouse.read(tables.EVENTS).count() == count
+    finally:
+        query.stop()
+
+
 def test_a_job_that_has_lost_its_checkpoint_refuses_to_run(feed):
     job = feed(loading.start_ingest, schemas.TOPIC_MESSAGE)
     job.deliver(message(0, 0, "{}"))

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
+from watchtally.frames import small_frame
 from watchtally.schemas import DATE, LONG, STRING, struct
-from watchtally.session import concurrently, small_frame
+from watchtally.session import concurrently
 from watchtally.sources import warehouse as storage
 from watchtally.sources.warehouse import Change, ConflictError, Table, Warehouse
 

@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +38,12 @@ EVENT_STREAMS = {
 }
 STREAMS = REQUEST_STREAMS | MESSAGE_STREAMS | EVENT_STREAMS
 
+_PARAMETER_TYPES = {
+    date: require_day,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda minutes: timedelta(minutes=float(minutes)),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it left a date unpublished, else 0."""
@@ -45,6 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.run is _list_queries:
         return _list_queries()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("watchtally").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
     target = Warehouse(spark, args.warehouse) if "warehouse" in args else spark
     return args.run(target, args) or 0
@@ -59,7 +66,14 @@ def _list_queries() -> int:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    _output(QUERIES[args.name](spark, args.data_dir), args)
+    query = QUERIES[args.name]
+    parameters = dict(list(inspect.signature(query).parameters.items())[2:])
+    values = {}
+    for name, text in args.set:
+        if name not in parameters:
+            raise SystemExit(f"{args.name} has only these parameters: {list(parameters)}")
+        values[name] = _PARAMETER_TYPES.get(parameters[name].annotation, str)(text)
+    _output(query(spark, args.data_dir, **values), args)
 
 
 def _show(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -182,7 +196,7 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     elif args.job in REQUEST_STREAMS:
         raise SystemExit("requests are read from a --folder")
     else:
-        stream = topic.stream_kafka(spark, args.kafka, args.topic)
+        stream = topic.stream_kafka(spark, args.kafka, args.topic, args.offsets)
     if args.job in EVENT_STREAMS:
         stream = readable(decode_messages(stream))
     STREAMS[args.job](stream, warehouse, args.interval).awaitTermination()
@@ -210,6 +224,14 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("query", _query, warehouse=False, rows=True)
     sub.add_argument("name", choices=QUERIES, metavar="name")
     sub.add_argument("data_dir", help="the folder that holds the input tables")
+    sub.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("PARAMETER", "VALUE"),
+        help="an id, a date, a UTC time or a number of minutes in place of the query's default",
+    )
 
     sub = command("show", _show, rows=True)
     sub.add_argument("table", choices=tables.ALL_TABLES)
@@ -273,6 +295,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--folder", help="where Parquet files of requests or messages arrive")
     source.add_argument("--kafka", metavar="SERVERS")
     sub.add_argument("--topic", default=topic.EVENT_TOPIC)
+    sub.add_argument("--offsets", default="earliest", help="startingOffsets for the first run")
     sub.add_argument("--interval", help="time between batches, such as '1 minute'")
     return parser
 

@@ -7,9 +7,9 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchtally.frames import small_frame
 from watchtally.functions.arithmetic import as_column, floor_div
 from watchtally.schemas import DATE, struct
-from watchtally.session import small_frame
 
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS

@@ -5,11 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchtally.frames import small_frame
 from watchtally.functions.times import date_range, distinct_days, time_literal
 from watchtally.jobs.recompute import recompute
 from watchtally.operators.publishing import value_of
 from watchtally.schemas import DATE, LONG, STRING, struct
-from watchtally.session import small_frame
 from watchtally.sources.tables import METRIC_VALUES
 from watchtally.sources.warehouse import Warehouse
 

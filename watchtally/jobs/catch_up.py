@@ -11,12 +11,12 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchtally.frames import small_frame
 from watchtally.functions.times import date_range
 from watchtally.jobs import recompute
 from watchtally.jobs.recompute import SCHEDULE_LAG
 from watchtally.operators import as_of, daily
 from watchtally.schemas import DATE, TIME, struct
-from watchtally.session import small_frame
 from watchtally.sources.tables import DAY_METRICS, RETENTION, TOP_MOVIES
 from watchtally.sources.warehouse import Change, Snapshot, Warehouse
 

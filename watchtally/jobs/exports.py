@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally import schemas
+from watchtally.frames import clustered
 from watchtally.operators import inspection, messages
 from watchtally.schemas import DATE, EVENT_FIELDS, LONG, struct
-from watchtally.session import clustered, concurrently
+from watchtally.session import concurrently
 from watchtally.sources.json_lines import fingerprint, read_json_lines, write_json_lines
 from watchtally.sources.tables import BINARY_MESSAGES, UNENCODABLE_EVENTS
 from watchtally.sources.warehouse import Change, Warehouse

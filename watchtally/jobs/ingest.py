@@ -6,12 +6,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchtally.frames import cached, small_frame
 from watchtally.functions.events import has
 from watchtally.functions.times import time_literal, utc_now
 from watchtally.operators import messages as topic
 from watchtally.operators.skew import narrowed
 from watchtally.schemas import CONSUMER_OFFSET, LONG, struct
-from watchtally.session import cached, concurrently, small_frame
+from watchtally.session import concurrently
 from watchtally.sources.tables import CONSUMER_OFFSETS, DEAD_LETTERS, EVENTS
 from watchtally.sources.warehouse import Change, Snapshot, Table, Warehouse
 

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchtally.frames import cached
 from watchtally.operators import intake
-from watchtally.session import cached, concurrently
+from watchtally.session import concurrently
 from watchtally.sources.tables import ACCEPTED_REQUESTS, REFUSED_REQUESTS, TOPIC
 from watchtally.sources.warehouse import Change, Warehouse
 
@@ -20,9 +21,10 @@ def record_requests(warehouse: Warehouse, requests: DataFrame, batch: int = 0) -
 
     def record(change: Change) -> None:
         with cached(intake.judge_requests(requests)) as judged:
+            # Most requests are accepted, and a log is in order of receipt: they need no shuffle.
             concurrently(
                 change.spark,
-                lambda: change.append(ACCEPTED_REQUESTS, intake.accepted(judged)),
+                lambda: change.append(ACCEPTED_REQUESTS, intake.accepted(judged), balanced=True),
                 lambda: change.append(REFUSED_REQUESTS, intake.refused(judged)),
             )
 

@@ -226,8 +226,12 @@ def _touched_days(earlier: Snapshot, later: Snapshot) -> set[date]:
 def _computed(
     snapshot: Snapshot, table: Table, days: Collection[date] | None, events: DataFrame | None
 ) -> DataFrame:
-    if table is RETENTION and days is not None and events is None:
+    """Some or all dates of an aggregate, from as little of the store as they depend on."""
+    if days is not None and events is None:
+        if table is not RETENTION:
+            return AGGREGATES[table](snapshot.read(EVENTS, days), days)
         first_days = first_seen.first_days(snapshot)
         if first_days is not None:
-            return retention.retention_of_members(snapshot.read(EVENTS), first_days, days)
+            weeks = snapshot.read(EVENTS, retention.observed_days(days))
+            return retention.retention_of_members(weeks, first_days, days)
     return AGGREGATES[table](events_of(snapshot, events), days)

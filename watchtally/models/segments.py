@@ -5,9 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchtally.frames import small_frame
 from watchtally.functions.events import has, is_type
 from watchtally.schemas import DOUBLE, INT, LONG, struct
-from watchtally.session import small_frame
 from watchtally.sources.scratch import materialised
 
 # The coordinates of a user: the share of their rows that each of these event types has.

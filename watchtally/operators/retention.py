@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from watchtally.functions.events import between_days, is_view, on_days
 from watchtally.functions.times import day_literal, days_around, is_one_of, shift_day, week_start
-from watchtally.operators.skew import lookup
 
 HORIZON_DAYS = 7
 
@@ -69,12 +68,17 @@ def retention_cohorts(events: DataFrame, cohorts: Collection[date] | None = None
     return count_returns(members.where(is_one_of("cohort_date", cohorts)))
 
 
+def observed_days(cohorts: Collection[date]) -> set[date]:
+    """The days on which the returns of some cohorts count."""
+    return days_around(cohorts, 0, HORIZON_DAYS)
+
+
 def retention_of_members(
     events: DataFrame, first_days: DataFrame, cohorts: Collection[date]
 ) -> DataFrame:
-    """The same from each user's known ``first_day``, reading only the cohorts' own weeks."""
+    """The retention of some cohorts from each user's ``first_day`` and the observed days alone."""
     members = first_days.where(is_one_of("first_day", cohorts))
-    active = user_days(on_days(events, days_around(cohorts, 0, HORIZON_DAYS)))
+    active = user_days(on_days(events, observed_days(cohorts)))
     member_days = active.join(members, "user_id").select(
         F.col("first_day").alias("cohort_date"),
         F.datediff("event_day", "first_day").alias("days_since"),
@@ -205,8 +209,7 @@ def cohort_member_changes(members: DataFrame, events: DataFrame) -> DataFrame:
     and need not be kept. A user who moves gets a ``_deleted`` row for the cohort they leave.
     """
     fresh = user_days(events)
-    known = lookup(members, fresh.select("user_id").distinct(), ["user_id"], "left_semi")
-    known_days = known.select(
+    known_days = members.select(
         "user_id", "cohort_date", F.explode("return_days").alias("days_since")
     ).select("user_id", F.date_add("cohort_date", "days_since").alias("event_day"))
     day_sets = (

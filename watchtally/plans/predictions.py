@@ -3,6 +3,8 @@
 Give ``folder`` to keep a model and its evaluation; it must not exist yet.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtally.models import finishing, forecast, recommendations, returning, segments
@@ -11,29 +13,39 @@ from watchtally.sources.inputs import read_events
 from watchtally.sources.scratch import scratch_folder
 
 
-def recommend_titles(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def recommend_titles(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    first_day: date = defaults.HELD_OUT_FROM,
+) -> DataFrame:
     """Recommend ten unseen titles to each user, from what similar viewers watch."""
-    return recommendations.recommend_titles(
-        read_events(spark, data_dir), defaults.HELD_OUT_FROM, _model_folder(spark, folder)
-    )
+    events = read_events(spark, data_dir)
+    return recommendations.recommend_titles(events, first_day, _model_folder(spark, folder))
 
 
-def predict_return(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def predict_return(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    learn_until: date = defaults.LAST_LEARNED_COHORT,
+    first: date = defaults.FIRST_SCORED_COHORT,
+    last: date = defaults.LAST_SCORED_COHORT,
+) -> DataFrame:
     """Predict from a new user's first day whether they will be back within a week."""
-    return returning.predict_returns(
-        read_events(spark, data_dir),
-        defaults.LAST_LEARNED_COHORT,
-        defaults.FIRST_SCORED_COHORT,
-        defaults.LAST_SCORED_COHORT,
-        _model_folder(spark, folder),
-    )
+    events = read_events(spark, data_dir)
+    return returning.predict_returns(events, learn_until, first, last, _model_folder(spark, folder))
 
 
-def predict_finish(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def predict_finish(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    first_day: date = defaults.HELD_OUT_FROM,
+) -> DataFrame:
     """Predict at the start of a playback whether it will be finished."""
-    return finishing.predict_finishes(
-        read_events(spark, data_dir), defaults.HELD_OUT_FROM, _model_folder(spark, folder)
-    )
+    events = read_events(spark, data_dir)
+    return finishing.predict_finishes(events, first_day, _model_folder(spark, folder))
 
 
 def viewer_segments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -42,12 +54,13 @@ def viewer_segments(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 
 def forecast_title_views(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    first_day: date = defaults.FORECAST_FROM,
 ) -> DataFrame:
     """Forecast a week of every title's daily views, next to the actual and last week's."""
-    return forecast.backtest(
-        read_events(spark, data_dir), defaults.FORECAST_FROM, _model_folder(spark, folder)
-    )
+    return forecast.backtest(read_events(spark, data_dir), first_day, _model_folder(spark, folder))
 
 
 def _model_folder(spark: SparkSession, folder: str | None) -> str:

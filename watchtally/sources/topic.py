@@ -14,8 +14,10 @@ EVENT_TOPIC = "movie-events"
 _MESSAGES_PER_TASK = 2_000_000
 
 
-def stream_kafka(spark: SparkSession, servers: str, topic: str = EVENT_TOPIC) -> DataFrame:
-    """The topic as a stream of messages, from its beginning unless a checkpoint says otherwise.
+def stream_kafka(
+    spark: SparkSession, servers: str, topic: str = EVENT_TOPIC, offsets: str = "earliest"
+) -> DataFrame:
+    """The topic as a stream of messages, from ``offsets`` unless a checkpoint says otherwise.
 
     All cores share the reading however few partitions the topic has, and a long backlog is
     worked off in several batches.
@@ -25,7 +27,7 @@ def stream_kafka(spark: SparkSession, servers: str, topic: str = EVENT_TOPIC) ->
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
+        .option("startingOffsets", offsets)
         .option("maxOffsetsPerTrigger", cores * _MESSAGES_PER_TASK)
         .option("minPartitions", cores)
         .load()

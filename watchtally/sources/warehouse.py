@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from watchtally.frames import clustered, conformed, no_rows
 from watchtally.functions.times import is_one_of, month_key
 from watchtally.schemas import INT, STRING, struct
-from watchtally.session import clustered, conformed, no_rows
 from watchtally.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -96,9 +96,17 @@ class Snapshot:
         """The folders of a table, or of the months of ``days``, oldest first."""
         return [folder for folder in list(self.folders) if table.holds(folder, days)]
 
-    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its days. A table never written is empty."""
-        rows = self._read_folders(table, self.folders_of(table, days))
+    def read(
+        self,
+        table: Table,
+        days: Collection[date] | None = None,
+        pick_keys: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """The rows of a table, or of some of its days. A table never written is empty.
+
+        ``pick_keys`` may filter by key columns before upserts are merged, which takes a shuffle.
+        """
+        rows = self._read_folders(table, self.folders_of(table, days), pick_keys)
         return rows if days is None else rows.where(is_one_of(table.day, days))
 
     def read_since(self, table: Table, earlier: "Snapshot") -> DataFrame:
@@ -114,8 +122,12 @@ class Snapshot:
         reader = self.spark.read.schema(stored).option("basePath", root.path(table.name))
         return reader.parquet(*map(root.path, folders))
 
-    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+    def _read_folders(
+        self, table: Table, folders: list[str], pick_keys: Callable | None = None
+    ) -> DataFrame:
         rows = self._scan(table, folders)
+        if pick_keys and folders:
+            rows = pick_keys(rows)
         if table.key:
             writes = list(dict.fromkeys(f.split("/")[1].removeprefix("write=") for f in folders))
             if len(writes) > 1:

@@ -1,17 +1,20 @@
 """Streams that keep daily figures, charts and cohorts current."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from watchtally.frames import cached
 from watchtally.functions.events import is_view, with_event_day
 from watchtally.functions.times import distinct_days, time_literal, utc_day, utc_now
 from watchtally.jobs import recompute
 from watchtally.operators import daily, retention
 from watchtally.operators.messages import decode_messages, readable, with_store_columns
-from watchtally.session import cached, concurrently
+from watchtally.operators.skew import narrowed
+from watchtally.session import concurrently
 from watchtally.sources.tables import (
     COHORT_MEMBERS,
     DAY_METRICS,
@@ -136,7 +139,8 @@ def start_recompute(
             return days
 
         def refresh_cohorts() -> set:
-            members = change.read(COHORT_MEMBERS)
+            of_batch = partial(narrowed, wanted=batch, keys=["user_id"])
+            members = change.read(COHORT_MEMBERS, pick_keys=of_batch)
             with cached(retention.cohort_member_changes(members, batch)) as changes:
                 cohorts = distinct_days(changes, "cohort_date")
                 change.upsert(COHORT_MEMBERS, changes)

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchtally.session import cached, configured
+from watchtally.frames import cached
+from watchtally.session import configured
 from watchtally.sources.warehouse import Change, Warehouse
 
 # Without a watermark, state grows with history, so it belongs on disk rather than on the heap.

@@ -10,7 +10,7 @@ from watchtally.functions.events import PLAYBACK, is_finish, with_event_day
 from watchtally.functions.times import DAY_MS, day_literal, days_around, distinct_days, utc_day
 from watchtally.operators import playback, traffic
 from watchtally.operators.ordered import SLOT, with_lookahead
-from watchtally.operators.skew import lookup
+from watchtally.operators.skew import lookup, narrowed
 from watchtally.sources.tables import PLAYBACK_MARKS, RESUME_POSITIONS, VIEW_PAIRS, VISITS
 from watchtally.sources.warehouse import Change, Warehouse
 from watchtally.streaming.runner import start_job
@@ -67,8 +67,7 @@ def start_visits(
         pieces = traffic.visit_pieces(batch)
         # A visit of up to a day that is within the gap of an event began on one of these days.
         days = days_around(distinct_days(batch, utc_day("timestamp_ms")), 2, 1) | {LONG_VISITS_DAY}
-        users = batch.select("user_id").distinct()
-        known = lookup(change.read(VISITS, days), users, ["user_id"], "left_semi")
+        known = change.read(VISITS, days, lambda visits: narrowed(visits, batch, ["user_id"]))
 
         is_new = F.col("filed_day").isNull()
         touched = traffic.join_visits(
