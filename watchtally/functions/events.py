@@ -48,7 +48,7 @@ def in_playback() -> Column:
 
 def is_person() -> Column:
     """Whether the user id stands for one viewer, unlike the empty id and the guest id."""
-    return ~F.col("user_id").isin("", GUEST)
+    return has("user_id") & (F.col("user_id") != GUEST)
 
 
 def code_of(name: Column | str, names: Sequence[str]) -> Column:

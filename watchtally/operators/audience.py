@@ -9,6 +9,7 @@ from watchtally.operators import daily
 from watchtally.operators.graphs import component_labels
 from watchtally.operators.retention import first_seen, user_days
 from watchtally.operators.skew import lookup
+from watchtally.sources.scratch import materialised
 
 WEEK_DAYS = 7
 MONTH_DAYS = 30
@@ -179,6 +180,7 @@ def households(events: DataFrame) -> DataFrame:
         .join(labels, "user_id", "left")
         .select("user_id", F.coalesce("group_id", "user_id").alias("group_id"), "first_day")
     )
+    members = materialised(members, "household-members")
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.min("first_day").alias("group_first_day")
     )

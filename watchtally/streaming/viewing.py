@@ -52,7 +52,8 @@ def start_view_pairs(
         nearby = change.read(PLAYBACK_MARKS, days_around(distinct_days(new, "event_day"), 1, 1))
         keys = [*PLAYBACK, SLOT]
         affected = lookup(slotted(nearby), slotted(new).select(keys).distinct(), keys, "left_semi")
-        pairs = playback.view_pairs(affected.distinct())
+        # A mark has at most one copy per batch, so copies can wait for the shuffle of the pairing.
+        pairs = playback.view_pairs(affected.repartition(*keys).distinct())
         change.upsert(VIEW_PAIRS, pairs.withColumn("start_day", utc_day("start_ms")))
 
     return start_job("view_pairs", events, warehouse, apply, interval, cache=False)
