@@ -44,9 +44,13 @@ class Folder:
 
     def write_text(self, relative: str, text: str) -> None:
         """Create a small UTF-8 file; it is an error if it exists."""
+        self.write_bytes(relative, text.encode())
+
+    def write_bytes(self, relative: str, data: bytes) -> None:
+        """Create a small file; it is an error if it exists."""
         stream = self._fs.create(self._hadoop(relative), False)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
 
