@@ -57,14 +57,6 @@ def test_requests_go_stage_by_stage_to_an_export(run, tmp_path):
     assert "top_movie_views:m" in next(tmp_path.glob("listing/*.json")).read_text()
 
 
-def test_the_demo_has_eighty_events_with_returns_after_a_day_and_a_week(run):
-    run("demo")
-    assert sum(json.loads(line)["appended"] for line in run("load")) == 80
-    assert sum(json.loads(line)["records"] for line in run("recompute", "--outdated")) == 80
-    statement = "SELECT metric_value FROM metric_values WHERE metric_name = 'retention_D7_users'"
-    assert "|    2.000000|" in run("sql", statement)
-
-
 def test_an_unpublished_date_fails_the_command(run, tmp_path):
     events = [event("u", "VIEW_STARTED", "2025-03-02", "x" * 113)]
     write_parquet(tmp_path / "raw_events.parquet", events, schemas.RAW_EVENT)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from watchtally import schemas
 from watchtally.functions.times import require_day, utc_now
 from watchtally.jobs import backfill, end_to_end, exports, ingest, intake, recompute, upkeep
-from watchtally.operators import demo_traffic
 from watchtally.operators.messages import decode_messages, readable
 from watchtally.plans.catalog import QUERIES
 from watchtally.plans.workspace import EXISTING_ROWS, existing_rows
@@ -102,12 +101,6 @@ def _intake(warehouse: Warehouse, args: argparse.Namespace) -> None:
         print(f"batch {args.batch} has been taken in before")
 
 
-def _demo(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Put scripted views and returns of invented users on the topic."""
-    users = demo_traffic.demo_users(warehouse.spark, args.users)
-    intake.publish_events(warehouse, demo_traffic.demo_traffic(users, utc_now()))
-
-
 def _send(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Send the messages that are new on the warehouse's topic on to Kafka."""
     send = partial(topic.write_kafka, servers=args.servers, topic=args.topic)
@@ -244,8 +237,6 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("requests", help="Parquet files of posted requests")
         sub.add_argument("--batch", type=int, required=True, help="rises with every new batch")
 
-    command("demo", _demo).add_argument("--users", type=int, default=demo_traffic.CAST_SIZE)
-
     sub = command("send", _send)
     sub.add_argument("servers")
     sub.add_argument("--topic", default=topic.EVENT_TOPIC)

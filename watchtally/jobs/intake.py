@@ -50,11 +50,6 @@ def route_requests(change: Change, judged: DataFrame) -> None:
     )
 
 
-def publish_events(warehouse: Warehouse, events: DataFrame) -> None:
-    """Put events that were never posted, such as demo traffic, on the topic if they qualify."""
-    warehouse.transact(lambda change: _append_messages(change, intake.as_if_posted(events)))
-
-
 def forward_messages(warehouse: Warehouse, send: Callable[[DataFrame], None]) -> None:
     """Hand the topic's messages to ``send`` from where the last run stopped, at least once each."""
 

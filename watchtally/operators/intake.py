@@ -100,17 +100,6 @@ def refused(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def as_if_posted(events: DataFrame) -> DataFrame:
-    """The publishable ones of ready-made events, as accepted requests received at event time."""
-    return events.where(is_publishable()).withColumns(
-        {
-            "request_id": F.lit(None).cast("long"),
-            "received_at": utc_time("timestamp_ms"),
-            "id_given": F.lit(True),
-        }
-    )
-
-
 def replies(accepted_requests: DataFrame, refused_requests: DataFrame) -> DataFrame:
     """The reply to every request: a status with either the event's id or the reason."""
     no_text = F.lit(None).cast("string")

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from watchtally.plans import (
-    demo,
     estimates,
     intake,
     metrics,
@@ -19,7 +18,7 @@ from watchtally.plans import (
 )
 
 _JOBS = (intake, store, metrics, recomputes, streams)
-_REPORTS = (users, viewing, estimates, predictions, demo)
+_REPORTS = (users, viewing, estimates, predictions)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
