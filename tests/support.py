@@ -3,6 +3,8 @@
 import itertools
 import json
 import math
+import re
+from collections import defaultdict
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -154,6 +156,21 @@ def crash_at_commit(warehouse: Warehouse, number: int = 1):
             yield
 
 
+def task_metrics(spark: SparkSession, log_dir: Path, tag: str) -> dict[str, list[dict]]:
+    """The metrics of all tasks so far, by the value of a local property of their jobs."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    value_of_stage, metrics = {}, defaultdict(list)
+    with next(log_dir.glob("local-*")).open() as log:
+        for line in (line for line in log if line.endswith("\n")):
+            if line.startswith('{"Event":"SparkListenerJobStart"') and tag in line:
+                entry = json.loads(line)
+                value_of_stage |= dict.fromkeys(entry["Stage IDs"], entry["Properties"].get(tag))
+            elif task := re.match(r'{"Event":"SparkListenerTaskEnd","Stage ID":(\d+)', line):
+                if int(task[1]) in value_of_stage and '"Task Metrics"' in line:
+                    metrics[value_of_stage[int(task[1])]].append(json.loads(line)["Task Metrics"])
+    return dict(metrics)
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan that a query ended up running with."""
     result.collect()

@@ -1,8 +1,6 @@
 """With one key or one repeated row at a third of all rows, results hold and no task gets it all."""
 
-import json
 import random
-from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -18,9 +16,10 @@ from tests.support import (
     request,
     rows,
     run_sql,
+    task_metrics,
     write_tables,
 )
-from watchtally.operators import skew
+from watchtally.operators import playback, sessions, skew
 from watchtally.plans import sql
 from watchtally.plans.catalog import QUERIES
 from watchtally.schemas import DEVICE_TYPES, EVENT_FIELDS, EVENT_TYPES
@@ -40,6 +39,13 @@ AS_IF_LARGE = {
 }
 
 
+def as_if_large(spark):
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return session
+
+
 def skewed_events() -> list[dict]:
     """A third each of ordinary traffic, one player that reuses one id, and copies of one start."""
     rng = random.Random(11)
@@ -75,11 +81,8 @@ def skewed_dir(tmp_path_factory, awkward_tables) -> str:
 @pytest.fixture(scope="module")
 def results(request, spark, skewed_dir) -> dict:
     def run(name: str):
-        session = spark.newSession()
-        for key, value in AS_IF_LARGE.items():
-            session.conf.set(key, value)
         spark.sparkContext.setLocalProperty("skewed.query", name)
-        return QUERIES[name](session, skewed_dir).toArrow()
+        return QUERIES[name](as_if_large(spark), skewed_dir).toArrow()
 
     tests = [item for item in request.session.items if item.module is request.module]
     names = [item.callspec.params["name"] for item in tests if "name" in item.fixturenames]
@@ -90,18 +93,10 @@ def results(request, spark, skewed_dir) -> dict:
 @pytest.fixture(scope="module")
 def largest_tasks(results, spark, event_log_dir: Path) -> dict[str, int]:
     """For each query, the most rows that one of its tasks has read from a shuffle."""
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    query_of_stage, largest = {}, defaultdict(int)
-    with next(event_log_dir.glob("local-*")).open() as log:
-        for entry in (json.loads(line) for line in log if line.endswith("\n")):
-            if entry["Event"] == "SparkListenerJobStart":
-                query = entry["Properties"].get("skewed.query")
-                query_of_stage |= dict.fromkeys(entry["Stage IDs"], query)
-            elif "Task Metrics" in entry:
-                query = query_of_stage[entry["Stage ID"]]
-                read = entry["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-                largest[query] = max(largest[query], read)
-    return dict(largest)
+    return {
+        query: max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+        for query, tasks in task_metrics(spark, event_log_dir, "skewed.query").items()
+    }
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -112,6 +107,31 @@ def test_query_is_right_and_balanced(results, largest_tasks, skewed_dir, name):
     assert largest_tasks[name] < THIRD * 2 / 3
 
 
+@pytest.mark.parametrize("operator", [playback.transitions, sessions.session_summaries])
+def test_a_player_whose_clock_is_stuck_is_spread_over_tasks(spark, event_log_dir, operator):
+    events = as_if_large(spark).range(60_000, numPartitions=6).selectExpr(
+        "md5(string(id)) AS event_id",
+        "IF(id % 3 = 0, 'stuck', string(id)) AS user_id",
+        "'m' AS movie_id",
+        "'VIEW_PAUSED' AS event_type",
+        "0L AS timestamp_ms",
+        "'TV' AS device_type",
+        "'s' AS session_id",
+        "int(id) AS progress_seconds",
+    )
+    spark.sparkContext.setLocalProperty("stuck.clock", operator.__name__)
+    result = operator(events).collect()
+    spark.sparkContext.setLocalProperty("stuck.clock", None)
+
+    expected = [("stuck", "s", 20_000), ("VIEW_PAUSED", "VIEW_PAUSED", 19_999)]
+    assert sum(row[:3] in expected for row in result) == 1
+    tasks = task_metrics(spark, event_log_dir, "stuck.clock")[operator.__name__]
+    reads = [task["Shuffle Read Metrics"] for task in tasks]
+    sizes = [read["Local Bytes Read"] for read in reads]
+    assert max(read["Total Records Read"] for read in reads) < 10_000
+    assert max(sizes) < sum(sizes) / 10
+
+
 @pytest.mark.parametrize(
     "query",
     [

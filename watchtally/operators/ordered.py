@@ -1,8 +1,8 @@
 """Order-dependent operations per key that never sort a whole key in one task.
 
 A window partitioned by user sends all of a hot user's rows to one task. These operators cut each
-key's rows into *slots*, consecutive ranges of the sort order such as hours, sort every slot on
-its own and pass only a row or two per slot on to the neighbouring slots.
+key's rows into *slots*, consecutive ranges of the sort order, sort every slot on its own and pass
+only a row or two per slot on to the neighbouring slots.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,7 +17,7 @@ from watchtally.sources.scratch import materialised
 
 SLOT = "_slot"
 
-_POSITIONS_PER_SLOT = 1 << 16
+ROWS_PER_SLOT = 1 << 14
 
 
 def first_places(
@@ -38,21 +38,30 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> Da
     return few.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """All rows, numbered from 1 in ``place`` by a distributed sort."""
+def with_slots(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add a rising ``_position``, and a ``SLOT`` that at most ``ROWS_PER_SLOT`` neighbours share.
+
+    Both come from range partitions over the whole ``order``, so they divide rows evenly whatever
+    their values. The rows are stored, as another run could draw other ranges.
+    """
     position = F.monotonically_increasing_id()
-    spaced = materialised(rows.orderBy(*order).withColumn("_position", position), "numbered")
-    slot = floor_div("_position", _POSITIONS_PER_SLOT)
-    ones = spaced.withColumn("_one", F.lit(1))
-    return with_running_sum(ones, [], "_position", slot, "_one", "place").drop("_position", "_one")
+    spaced = materialised(rows.orderBy(*order).withColumn("_position", position), "ordered")
+    return spaced.withColumn(SLOT, floor_div("_position", ROWS_PER_SLOT))
 
 
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slot: Column
+def numbered(
+    rows: DataFrame, order: Sequence[Column | str], keys: Sequence[str] = ()
 ) -> DataFrame:
+    """All rows, numbered from 1 in ``place`` by a distributed sort, anew for each key."""
+    ones = with_slots(rows, [*keys, *order]).withColumn("_one", F.lit(1))
+    counted = with_running_sum(ones, keys, "_position", F.col(SLOT), "_one", "place")
+    return counted.select(*rows.columns, "place")
+
+
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The distinct ``keys`` and ``order``, each with the ``order`` of the key's ``next`` row.
 
-    ``next`` is null for a key's last row. ``slot`` must not fall along the order.
+    ``next`` is null for a key's last row.
     """
     columns = [*keys, *order, "next"]
     ordinary, hot = split_hot(rows.select(*keys, *order), keys)
@@ -60,10 +69,11 @@ def with_next(
     in_key = Window.partitionBy(*keys).orderBy(*order)
     is_last_copy = ~F.col("next").eqNullSafe(F.struct(*order))
     whole_keys = ordinary.withColumn("next", following.over(in_key)).where(is_last_copy)
+    if hot is None:
+        return whole_keys
 
     in_slot = Window.partitionBy(*keys, SLOT).orderBy(*order)
-    slotted = hot.distinct().withColumn(SLOT, slot)
-    slotted = slotted.withColumns(
+    slotted = with_slots(hot.distinct(), [*keys, *order]).withColumns(
         {"next": following.over(in_slot), "_opens_slot": F.row_number().over(in_slot) == 1}
     )
     closes_slot = F.col("next").isNull()

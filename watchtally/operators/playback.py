@@ -249,5 +249,4 @@ def watch_time_percentiles(events: DataFrame) -> DataFrame:
 def _steps(events: DataFrame, *details: str) -> DataFrame:
     """The distinct player events of each playback, each with the ``next`` one."""
     rows = events.where(in_playback()).withColumn("stage", code_of("event_type", VIEW_EVENTS))
-    hour = floor_div("timestamp_ms", HOUR_MS)
-    return with_next(rows, PLAYBACK, ["timestamp_ms", "stage", *details], hour)
+    return with_next(rows, PLAYBACK, ["timestamp_ms", "stage", *details])

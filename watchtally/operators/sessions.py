@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.functions.arithmetic import floor_div
 from watchtally.functions.events import has, is_finish, is_type
-from watchtally.functions.times import MINUTE_MS
+from watchtally.operators.ordered import SLOT, with_slots
 from watchtally.operators.skew import split_hot
 from watchtally.schemas import EVENT_FIELDS
 
@@ -17,7 +16,8 @@ _PATH_ORDER = ("timestamp_ms", "event_id", "event_type")
 def session_summaries(events: DataFrame) -> DataFrame:
     """One row per user and player session, with redelivered events counted once."""
     ordinary, hot = split_hot(events.where(has(*SESSION)).select(*EVENT_FIELDS), SESSION)
-    return _from_arrays(ordinary).unionByName(_in_parts(hot.distinct()))
+    summaries = _from_arrays(ordinary)
+    return summaries if hot is None else summaries.unionByName(_in_parts(hot.distinct()))
 
 
 def _from_arrays(events: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ def _from_arrays(events: DataFrame) -> DataFrame:
 def _in_parts(events: DataFrame) -> DataFrame:
     """Summarise the distinct events of huge sessions without bringing them together.
 
-    The figures are plain aggregates. The path is spelled out minute by minute, so that only its
-    text, which is part of the result, ever meets in one task.
+    The figures are plain aggregates. The path is spelled out in slots of a bounded number of rows,
+    so that only its text, which is part of the result, ever meets in one task.
     """
     figures = events.groupBy(*SESSION).agg(
         F.count("*").alias("event_count"),
@@ -68,9 +68,10 @@ def _in_parts(events: DataFrame) -> DataFrame:
         return F.array_join(in_order[order[-1]], ">").alias("event_path")
 
     paths = (
-        events.groupBy(*SESSION, floor_div("timestamp_ms", MINUTE_MS).alias("minute"))
-        .agg(path(*_PATH_ORDER))
+        with_slots(events.select(*SESSION, *_PATH_ORDER), [*SESSION, *_PATH_ORDER])
+        .groupBy(*SESSION, SLOT)
+        .agg(path("_position", "event_type"))
         .groupBy(*SESSION)
-        .agg(path("minute", "event_path"))
+        .agg(path(SLOT, "event_path"))
     )
     return figures.join(paths, list(SESSION))

@@ -17,8 +17,8 @@ MAX_BROADCAST_KEYS = 2_000_000
 _PROBED_SHARE = 0.01
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, each of which one task can sort, and the rows of hot keys.
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, each of which one task can sort, and of hot keys, if any.
 
     Spreading a key over many tasks takes further shuffles, which only hot keys need to pay for.
     A job that counts a sample finds them. It decides no more than the way that a key takes:
@@ -29,8 +29,8 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     sizes = sizes.agg((F.count("*") / _PROBED_SHARE).alias("rows"))
     hot = sizes.where(F.col("rows") >= HOT_KEY_ROWS).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
     if not hot:
-        is_hot = F.lit(False)
-    elif len(hot) == MAX_HOT_KEYS and hot[-1].rows > MAX_ORDINARY_ROWS:
+        return rows, None
+    if len(hot) == MAX_HOT_KEYS and hot[-1].rows > MAX_ORDINARY_ROWS:
         is_hot = F.lit(True)
     else:
         is_hot = F.expr(f"{key} IN ({', '.join(str(row.hash) for row in hot)})")

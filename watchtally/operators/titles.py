@@ -14,7 +14,6 @@ from watchtally.functions.events import (
     is_type,
     is_view,
 )
-from watchtally.functions.times import HOUR_MS
 from watchtally.operators import daily
 from watchtally.operators.graphs import page_rank
 from watchtally.operators.ordered import with_next
@@ -97,9 +96,8 @@ def dropoff(events: DataFrame, step_seconds: int = 300) -> DataFrame:
 def flow_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """Rank titles by PageRank over the moves that viewers make from one title to the next."""
     starts = events.where(is_view() & is_person())
-    hour = floor_div("timestamp_ms", HOUR_MS)
     steps = materialised(
-        with_next(starts, ["user_id"], ["timestamp_ms", "movie_id"], hour)
+        with_next(starts, ["user_id"], ["timestamp_ms", "movie_id"])
         .groupBy(
             F.col("movie_id").alias("source"), F.nullif("next.movie_id", "movie_id").alias("target")
         )
