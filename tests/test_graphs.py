@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -67,12 +68,18 @@ def test_components_of_long_chains_stars_and_loops(spark):
     assert rows(labels) == sorted(expected)
 
 
-@pytest.mark.parametrize("ordinary_titles", [0, 6, 100])
-def test_overlap_is_the_same_whoever_counts_as_a_heavy_user(spark, ordinary_titles):
+@pytest.mark.parametrize(
+    "ordinary_titles, crawled, tile_titles", [(0, 40, 9), (6, 40, 100), (9, 20, 7), (100, 40, 9)]
+)
+def test_overlap_is_the_same_whoever_counts_as_a_heavy_user(
+    spark, monkeypatch, ordinary_titles, crawled, tile_titles
+):
+    monkeypatch.setattr(overlap, "TILE_TITLES", tile_titles)
+    monkeypatch.setattr(overlap, "_ADDED_AT_ONCE", 50)
     rng = random.Random(5)
     titles = [f"m{number}" for number in range(38)] + ["￮", "\U0001f600"]
     baskets = {f"u{user}": rng.sample(titles, rng.randint(1, 9)) for user in range(70)}
-    baskets["crawler"] = titles
+    baskets["crawler"] = titles[-crawled:]
     viewed = [(user, movie) for user, basket in baskets.items() for movie in basket]
     audiences = defaultdict(set)
     for user, movie in viewed:
@@ -90,3 +97,12 @@ def test_overlap_is_the_same_whoever_counts_as_a_heavy_user(spark, ordinary_titl
 
     views = small_frame(spark, viewed, struct(user_id=STRING, movie_id=STRING))
     assert rows(overlap.similar_titles(views, ordinary_titles=ordinary_titles)) == sorted(expected)
+
+
+def test_a_heavy_user_reroutes_only_the_pairs_of_their_own_titles(spark):
+    baskets = {"heavy": "abcd", "u1": "abx", "u2": "xyz", "u3": "xyz"}
+    viewed = [(user, movie) for user, basket in baskets.items() for movie in basket]
+    views = small_frame(spark, viewed, struct(user_id=STRING, movie_id=STRING))
+    with mock.patch.object(overlap, "_by_tile", wraps=overlap._by_tile) as by_tile:
+        overlap.similar_titles(views, ordinary_titles=3)
+    assert by_tile.call_args.args[0].count() == 1

@@ -1,17 +1,19 @@
 """Titles whose audiences overlap, computed exactly however many titles a user has started.
 
-An ordinary user adds to a bounded number of title pairs, which are summed in the task before
-any shuffle. The pairs of a heavy user, such as a crawler that has started the whole catalogue,
-are never turned into rows: the title-by-title matrix is cut into tiles, a task adds heavy users
-to its tile in memory, and only each title's best partners in the tile leave the task.
+An ordinary user adds to a bounded number of title pairs, which Spark sums before any shuffle. The
+pairs of a heavy user, such as a crawler that has started the whole catalogue, are never turned
+into rows. The matrix of just the titles that heavy users have started is cut into tiles, a task
+adds these users to its tile in memory, and only each title's best partners leave the task. Pairs
+outside that matrix never go near it.
 """
 
 import sys
 from collections.abc import Callable
+from functools import partial
 from math import ceil
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +28,9 @@ ORDINARY_TITLES = 64
 # Roughly the most titles along a side of a tile, and the most heavy views that a tile gets.
 TILE_TITLES = 2_000
 TILE_VIEWS = 4_000_000
-MIN_BLOCKS = 4
 
-_PAIR = "title: long, audience: long, other: long, other_audience: long"
+_ADDED_AT_ONCE = 1 << 21
+_PAIR = ["title", "audience", "other", "other_audience"]
 _RATED_PAIR = "title long, other long, shared_users long, similarity double"
 
 # The tile function is sent along with its tasks, so executors need not have this package.
@@ -57,32 +59,30 @@ def similar_titles(
     Two titles need ``min_shared`` users in common. ``viewed`` is read several times, so it
     should be materialised.
     """
+    sizes = viewed.groupBy("user_id").count().where(F.col("count") > ordinary_titles)
+    heavy_users = sizes.select("user_id", F.lit(True).alias("is_heavy"))
+    viewed = lookup(viewed, heavy_users, ["user_id"], "left")
     # Titles are numbered in id order, so that numbers can stand in for ids even in tie-breaks.
+    # The number is odd if a heavy user has started the title.
     titles = materialised(
         viewed.groupBy("movie_id")
-        .agg(F.count("*").alias("audience"))
+        .agg(F.count("*").alias("audience"), F.count("is_heavy").alias("heavy_views"))
         .where(F.col("audience") >= min_shared)
         .orderBy("movie_id")
-        .withColumn("title", F.monotonically_increasing_id()),
+        .withColumn("title", F.expr("2 * monotonically_increasing_id() + least(heavy_views, 1)")),
         "titles",
     )
-    views = lookup(viewed, titles, ["movie_id"]).drop("movie_id")
-    heavy_users = viewed.groupBy("user_id").count().where(F.col("count") > ordinary_titles)
-    heavy_views = heavy_users.agg(F.sum("count")).first()[0]
-
-    if heavy_views:
-        blocks = max(
-            MIN_BLOCKS, ceil(titles.count() / TILE_TITLES), ceil(2 * heavy_views / TILE_VIEWS)
-        )
-        ordinary = _shared_users(lookup(views, heavy_users, ["user_id"], "left_anti"))
-        heavy = lookup(views, heavy_users, ["user_id"], "left_semi")
-        pairs = _by_tile(
-            ordinary, heavy, blocks, lambda *tile: _best_in_tile(*tile, limit, min_shared, measure)
-        )
-    else:
-        similarity = measure(F.col("shared_users"), F.col("audience"), F.col("other_audience"))
-        pairs = _shared_users(views).where(F.col("shared_users") >= min_shared)
-        pairs = pairs.withColumn("similarity", similarity)
+    views = lookup(viewed, titles, ["movie_id"])
+    ordinary = _shared_users(views.where(F.col("is_heavy").isNull()))
+    is_open = (F.col("title") % 2 == 1) & (F.col("other") % 2 == 1)
+    pairs = _rated(ordinary.where(~is_open & (F.col("shared_users") >= min_shared)), measure)
+
+    touched, heavy_views = titles.agg(F.sum(F.col("title") % 2), F.sum("heavy_views")).first()
+    if touched:
+        blocks = max(ceil(touched / TILE_TITLES), ceil(2 * heavy_views / TILE_VIEWS))
+        rate = partial(_best_in_tile, limit=limit, min_shared=min_shared, measure=measure)
+        tiled = _by_tile(ordinary.where(is_open), views.where("is_heavy"), blocks, rate)
+        pairs = pairs.union(tiled)
 
     best = first_places(pairs, ["title"], [F.desc("similarity"), "other"], limit)
     ids = titles.select("title", "movie_id")
@@ -91,79 +91,106 @@ def similar_titles(
 
 
 def _shared_users(views: DataFrame) -> DataFrame:
-    """The number of ordinary users that two titles share, in both directions."""
+    """The number of ordinary users that two titles share, once per pair."""
     basket = F.collect_list(F.struct("title", "audience")).alias("basket")
-    one_way = (
+    return (
         views.groupBy("user_id")
         .agg(basket)
         .select("basket", F.inline("basket"))
         .select("title", "audience", F.inline("basket").alias("other", "other_audience"))
         .where(F.col("title") < F.col("other"))
-        .groupBy("title", "audience", "other", "other_audience")
+        .groupBy(_PAIR)
         .agg(F.count("*").alias("shared_users"))
     )
-    forwards = F.struct("title", "audience", "other", "other_audience")
-    backwards = F.struct("other", "other_audience", "title", "audience").cast(f"struct<{_PAIR}>")
-    return one_way.select(F.inline(F.array(forwards, backwards)), "shared_users")
+
+
+def _pair(swapped: bool) -> Column:
+    names = _PAIR[2:] + _PAIR[:2] if swapped else _PAIR
+    return F.struct(*(F.col(name).alias(role) for name, role in zip(names, _PAIR, strict=True)))
+
+
+def _rated(pairs: DataFrame, measure: Callable) -> DataFrame:
+    """Both directions of each pair, with their similarity."""
+    both = pairs.select(F.inline(F.array(_pair(False), _pair(True))), "shared_users")
+    similarity = measure(F.col("shared_users"), F.col("audience"), F.col("other_audience"))
+    return both.select("title", "other", "shared_users", similarity.alias("similarity"))
 
 
 def _by_tile(ordinary: DataFrame, heavy: DataFrame, blocks: int, rate: Callable) -> DataFrame:
-    """Call ``rate`` with each tile's ordinary pairs and the heavy views of its rows and columns."""
+    """Call ``rate`` with the pairs and heavy views of each tile on and above the diagonal."""
 
     def block(title: str) -> Column:
         return F.pmod(F.xxhash64(title), F.lit(blocks))
 
-    is_row, across = F.col("is_row"), F.col("across")
+    def tile(one: Column, another: Column) -> list[Column]:
+        return [F.least(one, another).alias("row"), F.greatest(one, another).alias("column")]
+
+    own, across = block("title"), F.col("across")
     # A view only goes to the tiles in which its user has titles along the other side too.
-    user_blocks = heavy.groupBy("user_id").agg(F.collect_set(block("title")).alias("blocks"))
+    user_blocks = heavy.groupBy("user_id").agg(F.collect_set(own).alias("blocks"))
+    sides = (own <= across).alias("is_row"), (own >= across).alias("is_column")
     views = (
         lookup(heavy, user_blocks, ["user_id"])
         .withColumn("across", F.explode("blocks"))
-        .withColumn("is_row", F.explode(F.lit([True, False])))
-        .select(
-            F.when(is_row, block("title")).otherwise(across).alias("tile_row"),
-            F.when(is_row, across).otherwise(block("title")).alias("tile_column"),
-            "is_row",
-            "title",
-            "audience",
-            F.col("user_id").cast("binary"),
-        )
+        .select(*tile(own, across), *sides, "title", "audience", "user_id")
     )
-    pairs = ordinary.withColumns({"tile_row": block("title"), "tile_column": block("other")})
-    tile = ["tile_row", "tile_column"]
-    tiles = pairs.groupBy(tile).cogroup(views.groupBy(tile))
-    return tiles.applyInPandas(lambda left, right: rate(left, right), _RATED_PAIR)
+    upright = F.when(own <= block("other"), _pair(False)).otherwise(_pair(True))
+    pairs = ordinary.select(*tile(own, block("other")), F.inline(F.array(upright)), "shared_users")
+    tiles = pairs.groupBy("row", "column").cogroup(views.groupBy("row", "column"))
+    return tiles.applyInArrow(lambda left, right: rate(left, right), _RATED_PAIR)
 
 
 def _best_in_tile(
-    pairs: pd.DataFrame, views: pd.DataFrame, limit: int, min_shared: int, measure: Callable
-) -> pd.DataFrame:
-    def axis(titles: pd.Series, audiences: pd.Series, heavy: pd.DataFrame):
-        numbers, first = np.unique(np.concatenate([titles, heavy.title]), return_index=True)
-        return numbers, np.concatenate([audiences, heavy.audience])[first]
-
-    row_views, column_views = views[views.is_row], views[~views.is_row]
-    rows, row_audience = axis(pairs.title, pairs.audience, row_views)
-    columns, column_audience = axis(pairs.other, pairs.other_audience, column_views)
-
-    shared = np.zeros((len(rows), len(columns)), dtype=np.int64)
-    shared[rows.searchsorted(pairs.title), columns.searchsorted(pairs.other)] = pairs.shared_users
-    row_of, column_of = rows.searchsorted(row_views.title), columns.searchsorted(column_views.title)
-    columns_by_user = column_views.groupby("user_id").indices
-    for user, positions in row_views.groupby("user_id").indices.items():
-        if user in columns_by_user:
-            shared[np.ix_(row_of[positions], column_of[columns_by_user[user]])] += 1
-
-    eligible = (shared >= min_shared) & (rows[:, None] != columns)
-    similarity = eligible * measure(shared, row_audience[:, None], column_audience)
-    best = np.argsort(-similarity, axis=1, kind="stable")[:, :limit]
-    row, place = np.nonzero(np.take_along_axis(eligible, best, axis=1))
-    column = best[row, place]
-    return pd.DataFrame(
-        {
-            "title": rows[row],
-            "other": columns[column],
-            "shared_users": shared[row, column],
-            "similarity": similarity[row, column],
-        }
-    )
+    pair_table: pa.Table, views: pa.Table, limit: int, min_shared: int, measure: Callable
+) -> pa.Table:
+    """Add the heavy users to a tile's pairs, and keep the best of each row and each column."""
+    pairs = {name: pair_table[name].to_numpy() for name in [*_PAIR, "shared_users"]}
+    users = views["user_id"].combine_chunks().dictionary_encode().indices
+    views = views.append_column("user", users).sort_by("user")
+
+    def axis(title: str, audience: str, side: str) -> tuple[np.ndarray, ...]:
+        """A side's titles and audiences, the pairs' places, and the views' places and users."""
+        heavy, count = views.filter(views[side]), len(pairs[title])
+        titles = np.concatenate([pairs[title], heavy["title"]])
+        titles, first, places = np.unique(titles, return_index=True, return_inverse=True)
+        audiences = np.concatenate([pairs[audience], heavy["audience"]])[first]
+        return titles, audiences, places[:count], places[count:], heavy["user"].to_numpy()
+
+    rows, row_audience, pair_rows, *row_views = axis("title", "audience", "is_row")
+    columns, column_audience, pair_columns, *column_views = axis(*_PAIR[2:], "is_column")
+    shared = np.zeros((len(rows), len(columns)), np.int64)
+    shared[pair_rows, pair_columns] = pairs["shared_users"]
+    _add_users(shared, *row_views, *column_views)
+
+    row, column = np.nonzero(shared >= max(min_shared, 1))
+    cells = [rows[row], row_audience[row], columns[column], column_audience[column]]
+    # A tile on the diagonal holds both directions of its pairs already.
+    either = views if len(views) else pair_table
+    is_diagonal = either["row"][0] == either["column"][0]
+    directions = [cells] if is_diagonal else [cells, cells[2:] + cells[:2]]
+    return pa.concat_tables(_best(*way, shared[row, column], limit, measure) for way in directions)
+
+
+def _add_users(shared: np.ndarray, rows, row_users, columns, column_users) -> None:
+    """Count each user in the cells where their rows meet their columns, which are in user order."""
+    firsts = column_users.searchsorted(row_users)
+    counts = column_users.searchsorted(row_users, "right") - firsts
+    ends = np.cumsum(counts)
+    for start in range(0, counts.sum(), _ADDED_AT_ONCE):
+        meetings = np.arange(start, min(start + _ADDED_AT_ONCE, ends[-1]))
+        view = ends.searchsorted(meetings, "right")
+        partner = firsts[view] + ends[view] - meetings - 1
+        np.add.at(shared.ravel(), rows[view] * shared.shape[1] + columns[partner], 1)
+
+
+def _best(
+    title, audience, other, other_audience, shared, limit: int, measure: Callable
+) -> pa.Table:
+    """Each title's most similar others among some cells."""
+    similarity = measure(shared, audience, other_audience)
+    order = np.lexsort((other, -similarity, title))
+    order = order[title[order] != other[order]]
+    ranked = title[order]
+    best = order[np.arange(len(order)) - ranked.searchsorted(ranked) < limit]
+    columns = [title[best], other[best], shared[best], similarity[best]]
+    return pa.table(columns, names=["title", "other", "shared_users", "similarity"])
