@@ -29,14 +29,17 @@ SURGE_MARGIN = 5.0
 SURGE_KEPT = 0.8
 
 
-def forecast_week(history: DataFrame, first_day: date) -> DataFrame:
-    """The ``forecast`` for the week from ``first_day``, from ``daily_views`` of earlier days."""
+def forecast_week(history: DataFrame, first_day: date, share_weeks: int = SHARE_WEEKS) -> DataFrame:
+    """The ``forecast`` for the week from ``first_day``, from ``daily_views`` of earlier days.
+
+    Shares are learned from the last ``share_weeks``; more are steadier but follow trends later.
+    """
     history = history.withColumn("days_ago", F.datediff(day_literal(first_day), "metric_date"))
     days_ago, views = F.col("days_ago"), F.col("view_count")
-    recent = history.where(days_ago <= SHARE_WEEKS * WEEK)
+    recent = history.where(days_ago <= share_weeks * WEEK)
     totals = dict(recent.groupBy("days_ago").agg(F.sum(views)).collect())
 
-    weeks = [range(week * WEEK + 1, (week + 1) * WEEK + 1) for week in range(SHARE_WEEKS)]
+    weeks = [range(week * WEEK + 1, (week + 1) * WEEK + 1) for week in range(share_weeks)]
     shares = [
         or_zero(F.sum(F.when(days_ago.between(week[0], week[-1]), views))) / total
         for week in weeks
@@ -63,7 +66,9 @@ def forecast_week(history: DataFrame, first_day: date) -> DataFrame:
     )
 
 
-def backtest(events: DataFrame, first_day: date, folder: str) -> DataFrame:
+def backtest(
+    events: DataFrame, first_day: date, folder: str, share_weeks: int = SHARE_WEEKS
+) -> DataFrame:
     """Forecast a week, next to what happened and to the same days of the week before."""
     known = between_days(events, date.min, shift_day(first_day, WEEK - 1))
     views = materialised(daily_views(known), "daily-views")
@@ -73,8 +78,9 @@ def backtest(events: DataFrame, first_day: date, folder: str) -> DataFrame:
         moved = F.date_add("metric_date", days_later).alias("metric_date")
         return views.select("movie_id", moved, F.col("view_count").alias(name))
 
+    history = views.where(F.col("metric_date") < day_literal(first_day))
     compared = (
-        forecast_week(views.where(F.col("metric_date") < day_literal(first_day)), first_day)
+        forecast_week(history, first_day, share_weeks)
         .join(views_as("actual_views", 0), key, "left")
         .join(views_as("naive_views", WEEK), key, "left")
         .fillna(0)

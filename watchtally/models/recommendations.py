@@ -25,12 +25,15 @@ AUDIENCE_PRIOR = 20
 POPULARITY_WEIGHT = 1e-6
 
 
-def fit(viewed: DataFrame, folder: str) -> None:
-    """Save each title's neighbours and the titles in order of popularity."""
+def fit(viewed: DataFrame, folder: str, neighbours: int = NEIGHBOURS) -> None:
+    """Save each title's closest ``neighbours`` and the titles in order of popularity.
+
+    Scoring handles that many rows per viewed title; more reach further into the long tail.
+    """
 
     def save_neighbours() -> None:
         also_watched = similar_titles(
-            viewed, NEIGHBOURS, measure=lambda shared, own, _: shared / (own + AUDIENCE_PRIOR)
+            viewed, neighbours, measure=lambda shared, own, _: shared / (own + AUDIENCE_PRIOR)
         )
         neighbour = F.struct("other_movie_id", "similarity")
         lists = also_watched.groupBy("movie_id").agg(F.collect_list(neighbour).alias("neighbours"))
@@ -65,7 +68,9 @@ def recommend(viewed: DataFrame, folder: str, personal: bool = True) -> DataFram
     return best.select("user_id", "place", "movie_id", "score")
 
 
-def recommend_titles(events: DataFrame, first_day: date, folder: str) -> DataFrame:
+def recommend_titles(
+    events: DataFrame, first_day: date, folder: str, neighbours: int = NEIGHBOURS
+) -> DataFrame:
     """Learn from the events before ``first_day`` and recommend titles to everyone seen by then.
 
     The evaluation counts the users who later start a known title that is new to them, and the
@@ -74,7 +79,7 @@ def recommend_titles(events: DataFrame, first_day: date, folder: str) -> DataFra
     spark = events.sparkSession
     is_earlier = F.col("timestamp_ms") < start_of_day_ms(first_day)
     viewed = materialised(viewed_titles(events.where(is_earlier)), "viewed")
-    fit(viewed, folder)
+    fit(viewed, folder, neighbours)
     lists = materialised(recommend(viewed, folder), "recommendations")
 
     pair = ["user_id", "movie_id"]

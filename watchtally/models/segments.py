@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.frames import small_frame
@@ -22,23 +22,57 @@ CENTRE = struct(struct(segment=INT, users=LONG), **dict.fromkeys(SHARES, DOUBLE)
 
 
 def segment_viewers(events: DataFrame, folder: str, segments: int = 5) -> DataFrame:
-    """Each user's shares and k-means ``segment``; centres and sizes go to ``folder``/centres."""
+    """Each user's shares and k-means ``segment``; centres and sizes go to ``folder``/centres.
+
+    All segments are used, unless there are fewer distinct points.
+    """
     shares = [F.avg(is_type(kind).cast("int")).alias(name) for name, kind in SHARES.items()]
     users = materialised(events.where(has("user_id")).groupBy("user_id").agg(*shares), "shares")
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
 
-    features = array_to_vector(F.array(*SHARES))
     # Most users share their point with many others, so the distinct points are fitted, weighted.
-    points = users.groupBy(*SHARES).count().withColumn("features", features)
-    k_means = KMeans(k=segments, seed=1, tol=5e-3, weightCol="count", predictionCol="segment")
-    model = k_means.fit(points)
-    segmented = model.transform(users.withColumn("features", features)).drop("features")
-
-    sizes = dict(segmented.groupBy("segment").count().collect())
-    centres = [
-        (segment, sizes.get(segment, 0), *centre.tolist())
-        for segment, centre in enumerate(model.clusterCenters())
+    points = materialised(users.groupBy(*SHARES).count(), "points")
+    k_means = KMeans(k=segments, seed=1, tol=5e-3, weightCol="count")
+    model = k_means.fit(points.withColumn("features", array_to_vector(F.array(*SHARES))))
+    centres = _filled_up(points, [centre.tolist() for centre in model.clusterCenters()], segments)
+
+    rows = [(segment, size, *centre) for segment, (centre, size) in enumerate(centres)]
+    small_frame(events.sparkSession, rows, CENTRE).coalesce(1).write.parquet(f"{folder}/centres")
+    return users.withColumn("segment", _nearest([centre for centre, _ in centres])["segment"])
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """A point's squared ``distance`` to the nearest centre, and that centre's ``segment``."""
+
+    def distance(centre: list[float]) -> Column:
+        return sum((F.col(name) - value) ** 2 for name, value in zip(SHARES, centre, strict=True))
+
+    options = [
+        F.struct(distance(centre).alias("distance"), F.lit(segment).alias("segment"))
+        for segment, centre in enumerate(centres)
     ]
-    small_frame(events.sparkSession, centres, CENTRE).coalesce(1).write.parquet(f"{folder}/centres")
-    return segmented
+    return F.array_min(F.array(*options))
+
+
+def _filled_up(
+    points: DataFrame, centres: list[list[float]], segments: int
+) -> list[tuple[list[float], int]]:
+    """The centres with their numbers of users, none of which is 0.
+
+    K-means may come back with too few centres. The point that is farthest from its centre then
+    founds a segment of its own, until there are enough or every point is a centre.
+    """
+    while True:
+        assigned = points.withColumn("nearest", _nearest(centres))
+        used = assigned.groupBy("nearest.segment").agg(
+            F.sum("count").alias("users"),
+            F.count("*").alias("points"),
+            F.max(F.struct("nearest.distance", *SHARES)).alias("farthest"),
+        )
+        used = sorted(used.collect())
+        centres = [centres[row.segment] for row in used]
+        founders = [row.farthest for row in used if row.points > 1]
+        if len(centres) == segments or not founders:
+            return [(centre, row.users) for centre, row in zip(centres, used, strict=True)]
+        centres.append(list(max(founders)[1:]))

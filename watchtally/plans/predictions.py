@@ -18,10 +18,11 @@ def recommend_titles(
     data_dir: str,
     folder: str | None = None,
     first_day: date = defaults.HELD_OUT_FROM,
+    neighbours: int = recommendations.NEIGHBOURS,
 ) -> DataFrame:
     """Recommend ten unseen titles to each user, from what similar viewers watch."""
-    events = read_events(spark, data_dir)
-    return recommendations.recommend_titles(events, first_day, _model_folder(spark, folder))
+    events, folder = read_events(spark, data_dir), _model_folder(spark, folder)
+    return recommendations.recommend_titles(events, first_day, folder, neighbours)
 
 
 def predict_return(
@@ -58,9 +59,11 @@ def forecast_title_views(
     data_dir: str,
     folder: str | None = None,
     first_day: date = defaults.FORECAST_FROM,
+    share_weeks: int = forecast.SHARE_WEEKS,
 ) -> DataFrame:
     """Forecast a week of every title's daily views, next to the actual and last week's."""
-    return forecast.backtest(read_events(spark, data_dir), first_day, _model_folder(spark, folder))
+    events = read_events(spark, data_dir)
+    return forecast.backtest(events, first_day, _model_folder(spark, folder), share_weeks)
 
 
 def _model_folder(spark: SparkSession, folder: str | None) -> str:
