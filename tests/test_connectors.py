@@ -1,5 +1,8 @@
 """What is handed to Kafka and PostgreSQL, checked without a broker or a database server."""
 
+from contextlib import nullcontext
+from unittest import mock
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from watchtally.schemas import REQUEST
 from watchtally.sources import database, topic
 
 
-def test_kafka_records_keep_key_value_time_and_order(spark):
+def test_kafka_records_keep_key_value_time_and_the_order_of_each_key(spark):
     requests = [
         request(number, user_id=f"ü{number % 5}", timestamp=f"2025-03-09T02:{59 - number}:00.123Z")
         for number in range(30)
@@ -28,7 +31,7 @@ def test_kafka_records_keep_key_value_time_and_order(spark):
     assert_same_rows(messages, received.drop("message_offset"))
 
     def in_order(rows):
-        return rows.orderBy("partition_id", "message_offset").select("message_value").collect()
+        return rows.orderBy("message_key", "message_offset").select("message_value").collect()
 
     assert in_order(received) == in_order(messages)
 
@@ -39,7 +42,7 @@ def test_the_upsert_replaces_by_key_keeps_the_rest_and_bears_retried_tasks():
     with duckdb.connect() as connection:
         for staged in (first_run, second_run):
             connection.sql(
-                "CREATE TABLE staged AS SELECT DATE '2025-03-01' AS date, * "
+                "CREATE OR REPLACE TABLE staged AS SELECT DATE '2025-03-01' AS date, * "
                 f"FROM (VALUES {staged}) AS run(metric_name, metric_value, computed_at)"
             )
             for statement in database.upsert_statements("staged", "main.metrics"):
@@ -51,3 +54,11 @@ def test_the_upsert_replaces_by_key_keeps_the_rest_and_bears_retried_tasks():
 def test_a_table_name_cannot_smuggle_in_sql():
     with pytest.raises(ValueError):
         database.upsert_statements("staged", "metrics; SELECT 1")
+
+
+@pytest.mark.parametrize("failure", [None, RuntimeError])
+def test_the_staging_table_is_dropped_whatever_happens(failure):
+    with mock.patch.object(database, "_run_transaction", side_effect=[failure, None]) as run:
+        with pytest.raises(failure) if failure else nullcontext():
+            database.push_metrics(mock.Mock(), "jdbc:none")
+    assert run.call_args.args[-1][0].startswith("DROP TABLE IF EXISTS watchtally_staging_")

@@ -31,14 +31,17 @@ def push_metrics(
     """Upsert metrics by date and name, creating the table if need be. Nothing is deleted.
 
     Spark's JDBC writer only appends, and a retried task appends again. So the tasks fill a new
-    staging table, and one transaction moves its rows over and drops it.
+    staging table, and one transaction moves its rows over. It is dropped whatever happens.
     """
     staging = f"watchtally_staging_{uuid.uuid4().hex}"
     statements = upsert_statements(staging, table)
     properties = dict(properties or {})
     rows = metrics.select(PUBLISHED_METRIC.fieldNames()).toDF(*METRIC_COLUMNS)
-    rows.hint("rebalance").write.jdbc(url, staging, properties=properties)
-    _run_transaction(metrics.sparkSession, url, properties, statements)
+    try:
+        rows.hint("rebalance").write.jdbc(url, staging, properties=properties)
+        _run_transaction(metrics.sparkSession, url, properties, statements)
+    finally:
+        _run_transaction(metrics.sparkSession, url, properties, [f"DROP TABLE IF EXISTS {staging}"])
 
 
 def upsert_statements(staging: str, table: str) -> list[str]:
@@ -53,7 +56,6 @@ def upsert_statements(staging: str, table: str) -> list[str]:
         f"CREATE TABLE IF NOT EXISTS {table} ({typed}, UNIQUE ({key}))",
         f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}"
         f" ON CONFLICT ({key}) DO UPDATE SET {updates}",
-        f"DROP TABLE {staging}",
     ]
 
 

@@ -11,25 +11,32 @@ from watchtally.functions.times import to_epoch_ms, utc_time
 
 EVENT_TOPIC = "movie-events"
 
-_MESSAGES_PER_TASK = 2_000_000
+# Unless told otherwise, a batch has this many bytes for each core of the cluster.
+BATCH_BYTES_PER_CORE = 64 << 20
+
+# Kafka limits batches by their number of messages, which are about this large.
+_MESSAGE_BYTES = 256
 
 
 def stream_kafka(
-    spark: SparkSession, servers: str, topic: str = EVENT_TOPIC, offsets: str = "earliest"
+    spark: SparkSession,
+    servers: str,
+    topic: str = EVENT_TOPIC,
+    offsets: str = "earliest",
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """The topic as a stream of messages, from ``offsets`` unless a checkpoint says otherwise.
 
     All cores share the reading however few partitions the topic has, and a long backlog is
-    worked off in several batches.
+    worked off in batches of about ``batch_bytes``.
     """
-    cores = spark.sparkContext.defaultParallelism
     records = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", offsets)
-        .option("maxOffsetsPerTrigger", cores * _MESSAGES_PER_TASK)
-        .option("minPartitions", cores)
+        .option("maxOffsetsPerTrigger", max(_batch_limit(spark, batch_bytes) // _MESSAGE_BYTES, 1))
+        .option("minPartitions", spark.sparkContext.defaultParallelism)
         .load()
     )
     return from_kafka_records(records)
@@ -61,11 +68,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Topic messages as rows for Spark's Kafka sink.
 
-    The broker orders a partition by arrival, so each partition is sent by one task, in offset
-    order. Size the topic's partition count to the traffic.
+    The broker orders a partition by arrival. Only the order within a key matters, so the keys are
+    spread over all tasks, and each key is sent in offset order.
     """
     return (
-        messages.repartition("partition_id")
+        messages.repartition("message_key")
         .sortWithinPartitions("partition_id", "message_offset")
         .select(
             F.col("partition_id").cast("int").alias("partition"),
@@ -77,10 +84,19 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear anywhere below a folder, as a stream, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that appear anywhere below a folder, as a stream, oldest first.
+
+    A batch has files of at most ``batch_bytes`` in all, or a single larger one.
+    """
+    return (
+        spark.readStream.schema(schema)
+        .option("recursiveFileLookup", "true")
+        .option("maxBytesPerTrigger", _batch_limit(spark, batch_bytes))
+        .parquet(folder)
+    )
+
+
+def _batch_limit(spark: SparkSession, batch_bytes: int | None) -> int:
+    return batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

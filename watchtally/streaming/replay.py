@@ -1,7 +1,6 @@
 """Feeding a stored table to a streaming job, to rebuild that job's tables from history."""
 
 from collections.abc import Callable
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,39 +21,34 @@ def replay(
     schema: StructType,
     arrival: Column,
     start: Callable[[DataFrame], StreamingQuery],
-    batches: int = 3,
+    parts: int = 3,
+    batch_bytes: int | None = None,
 ) -> None:
-    """Run the job that ``start`` starts over a Parquet table, in about this many batches.
+    """Run the job that ``start`` starts over a Parquet table, stopping and restarting it.
 
-    A table with enough files is streamed from where it lies. Any other is first cut into parts in
-    order of the number ``arrival``; after each part is delivered, the job resumes from its
-    checkpoint, catches up and stops.
+    The table is cut into ``parts`` in order of the number ``arrival``. After each part is
+    delivered, the job resumes from its checkpoint, works the part off in batches of at most
+    ``batch_bytes``, and stops.
     """
     rows = spark.read.schema(schema).parquet(path)
     # Adaptive execution cannot merge the partitions of a state store, so a small table gets few.
     needed = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     partitions = min(needed, int(spark.conf.get(_PARTITIONS)))
 
-    def catch_up(stream: DataFrame) -> None:
-        with configured(spark, {_PARTITIONS: str(partitions)}):
-            query = start(stream)
-        query.awaitTermination()
-
-    files = len(rows.inputFiles())
-    if files > batches:
-        catch_up(stream_files(spark, path, schema, files_per_batch=ceil(files / batches)))
-        return
-
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    _with_part(rows, arrival, batches).write.parquet(folder.path("waiting"), partitionBy="part")
+    _with_part(rows, arrival, parts).write.parquet(folder.path("waiting"), partitionBy="part")
     folder.make("inbox")
-    for part in range(batches):
+    for part in range(parts):
         if folder.exists(f"waiting/part={part}"):
             folder.move(f"waiting/part={part}", f"inbox/{part}")
-            catch_up(stream_files(spark, folder.path("inbox"), schema))
+            with configured(spark, {_PARTITIONS: str(partitions)}):
+                query = start(stream_files(spark, folder.path("inbox"), schema, batch_bytes))
+            query.awaitTermination()
 
 
 def _with_part(rows: DataFrame, arrival: Column, parts: int) -> DataFrame:
+    # A fraction taken from each row's hash divides the rows that arrived together.
+    moment = arrival + F.pmod(F.xxhash64("*"), F.lit(1024)) / 1024
     fractions = [part / parts for part in range(1, parts)]
-    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
-    return rows.withColumn("part", sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0)))
+    cuts = rows.select(moment.alias("moment")).approxQuantile("moment", fractions, 0.01)
+    return rows.withColumn("part", sum(((moment > cut).cast("int") for cut in cuts), F.lit(0)))
