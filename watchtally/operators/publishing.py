@@ -25,6 +25,10 @@ MAX_NAME_LENGTH = 128
 
 METRIC_KEY = ["metric_date", "metric_name"]
 
+_DAY_FIGURES = ["dau", "avg_view_time", "view_started", "view_finished", "conversion"]
+_RETENTION_KEY = ["cohort_date", "days_since"]
+_RETENTION_FIGURES = ["cohort_size", "returning_users", "retention"]
+
 
 def latest_version(rows: DataFrame, day: str) -> DataFrame:
     """Each date's rows with its latest ``computed_at``; overlapping runs leave older ones."""
@@ -33,9 +37,8 @@ def latest_version(rows: DataFrame, day: str) -> DataFrame:
 
 
 def current_day_metrics(stored: DataFrame) -> DataFrame:
-    """One row per date of a stored day table; where its newest rows disagree, the greatest."""
-    figures = ["dau", "avg_view_time", "view_started", "view_finished", "conversion"]
-    return _greatest(latest_version(stored, "metric_date"), ["metric_date"], figures)
+    """One whole row per date of a stored day table: of its newest, the last in column order."""
+    return _last_row(latest_version(stored, "metric_date"), ["metric_date"], _DAY_FIGURES)
 
 
 def current_top_movies(stored: DataFrame) -> DataFrame:
@@ -46,9 +49,8 @@ def current_top_movies(stored: DataFrame) -> DataFrame:
 
 
 def current_retention(stored: DataFrame) -> DataFrame:
-    """One row per cohort and day of a stored retention table, from each cohort's newest rows."""
-    figures = ["cohort_size", "returning_users", "retention"]
-    return _greatest(latest_version(stored, "cohort_date"), ["cohort_date", "days_since"], figures)
+    """One whole row per cohort and day of a stored retention table, chosen in the same way."""
+    return _last_row(latest_version(stored, "cohort_date"), _RETENTION_KEY, _RETENTION_FIGURES)
 
 
 def named_metrics(days: DataFrame, top: DataFrame, retention: DataFrame, *kept: str) -> DataFrame:
@@ -91,16 +93,21 @@ def fresh_metrics(events: DataFrame) -> DataFrame:
 def stored_metrics(
     days: DataFrame, top: DataFrame, retention: DataFrame, events: DataFrame
 ) -> DataFrame:
-    """The named metrics of each date in a stored day table, which lacks the record counts."""
+    """The named metrics of each date in a stored day table, which lacks the record counts.
+
+    Where the newest rows of a date disagree, each metric takes its greatest value.
+    """
     records = events.groupBy(F.col("event_day").alias("metric_date")).agg(
         F.count("*").alias("processed_records")
     )
     figures = (
-        current_day_metrics(days)
+        _greatest(latest_version(days, "metric_date"), ["metric_date"], _DAY_FIGURES)
         .join(records, "metric_date", "left")
         .fillna(0, ["processed_records"])
     )
-    metrics = named_metrics(figures, current_top_movies(top), current_retention(retention))
+    cohorts = latest_version(retention, "cohort_date")
+    returns = _greatest(cohorts, _RETENTION_KEY, _RETENTION_FIGURES)
+    metrics = named_metrics(figures, current_top_movies(top), returns)
     return metrics.join(days.select("metric_date"), "metric_date", "left_semi")
 
 
@@ -143,6 +150,23 @@ def upserted(current: DataFrame, fresh: DataFrame) -> DataFrame:
     return decided.where(is_fresh == F.col("takes_fresh")).select(columns)
 
 
+def last_writes(metrics: DataFrame) -> DataFrame:
+    """What is left of the metrics of several runs, told by ``computed_at``, once all have run.
+
+    A run with a ``problem`` writes nothing, and a metric that later runs lack keeps its value.
+    """
+    run = Window.partitionBy("metric_date", "computed_at")
+    return (
+        metrics.withColumn("_problems", F.count(problem()).over(run))
+        .where("_problems = 0")
+        .groupBy(METRIC_KEY)
+        .agg(
+            F.max_by("metric_value", "computed_at").alias("metric_value"),
+            F.max("computed_at").alias("computed_at"),
+        )
+    )
+
+
 def metric_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Published values next to fresh ones, each 'same', 'changed', 'missing' or 'stale'."""
 
@@ -202,3 +226,7 @@ def mixed_snapshots(
 
 def _greatest(rows: DataFrame, keys: list[str], figures: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in figures])
+
+
+def _last_row(rows: DataFrame, keys: list[str], figures: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.max(F.struct(*figures)).alias("row")).select(*keys, "row.*")

@@ -1,8 +1,6 @@
-SELECT metric_date, max(dau) AS dau, max(avg_view_time) AS avg_view_time,
-    max(view_started) AS view_started, max(view_finished) AS view_finished,
-    max(conversion) AS conversion
-FROM (
-    SELECT * FROM stored_day_metrics
-    QUALIFY computed_at = max(computed_at) OVER (PARTITION BY metric_date)
-)
-GROUP BY metric_date
+SELECT metric_date, dau, avg_view_time, view_started, view_finished, conversion
+FROM stored_day_metrics
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY metric_date
+    ORDER BY computed_at DESC, dau DESC, avg_view_time DESC, view_started DESC, view_finished DESC,
+        conversion DESC)
