@@ -3,7 +3,7 @@
 Best fit treats all pieces of one length alike, and all sequences with the same room left. The
 whole corpus is therefore packed as one problem from its histogram of lengths, whose size depends
 on the sequence length alone. Spark then numbers the pieces of each length, and a piece's number
-gives its place. No room is lost at partition boundaries, and partitioning changes nothing.
+gives its place. No room is lost at partition boundaries.
 """
 
 from collections import defaultdict
@@ -24,9 +24,6 @@ from watchtally.sources.scratch import materialised
 
 SEQUENCE_TOKENS = 2048
 
-# The pieces of one length are numbered in this many independent shares.
-_SHARES = 4096
-
 
 class RoomTree:
     """A segment tree over amounts of free room, in which each node knows the largest in use."""
@@ -163,9 +160,9 @@ def assemble(placed: DataFrame) -> DataFrame:
 
 def _ranked_within_length(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, without gathering a common length in one task."""
-    dealt = pieces.select(
-        "length", F.pmod(F.xxhash64("*"), F.lit(_SHARES)).alias("share"), F.struct("*").alias("whole")
-    )
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64("*"), F.lit(tasks))
+    dealt = pieces.select("length", share.alias("share"), F.struct("*").alias("whole"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count")
     shares = dealt.groupBy("length", "share").count().withColumn("earlier", earlier)
     within = F.row_number().over(Window.partitionBy("length", "share").orderBy("whole")) - 1

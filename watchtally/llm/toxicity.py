@@ -68,18 +68,21 @@ class Model:
         for hit in hits:
             if hit > end:
                 start, end = text.rfind("\n", 0, hit) + 1, text.find("\n", hit)
-                if weight := GRAMMAR.best_match(map(self._classify, _TOKEN.findall(text, start, end))):
+                words = map(self._classify, _TOKEN.findall(text, start, end))
+                if weight := GRAMMAR.best_match(words):
                     yield text[start:end].strip(), weight
 
     @cached_property
     def _lexicon(self) -> dict[str, tuple[Symbol, float]]:
         learned = {word: (Symbol.INSULT, weight) for word, weight in self.insults.items()}
-        return learned | {w: (kind, 1.0) for kind, words in SEED_WORDS.items() for w in words.split()}
+        seeds = {word: (kind, 1.0) for kind, words in SEED_WORDS.items() for word in words.split()}
+        return learned | seeds
 
     @cached_property
     def _triggers(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for entry in (*self.stems, *(w for w, (kind, _) in self._lexicon.items() if kind in ABUSIVE)):
+        abusive = (word for word, (kind, _) in self._lexicon.items() if kind in ABUSIVE)
+        for entry in (*self.stems, *abusive):
             automaton.add_word(entry)
         automaton.make_automaton()
         return automaton
@@ -91,7 +94,7 @@ class Model:
         return (Symbol.INSULT, weight) if weight else _PLAIN
 
 
-def fit_model(docs: DataFrame, labels: DataFrame, max_examples: int = 40_000) -> Model:
+def fit_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Model:
     """Learn insults and the logistic curve from at most ``max_examples`` of ``labels.toxic``.
 
     Unless there are both toxic and clean examples, the result is the default model.
@@ -100,17 +103,17 @@ def fit_model(docs: DataFrame, labels: DataFrame, max_examples: int = 40_000) ->
     normalised = F.replace(F.lower("text"), F.lit("’"), F.lit("'"))
     words = F.array_distinct(F.regexp_extract_all(normalised, F.lit(_SPARK_WORD), 0))
     toxic_id = F.when(F.col("label"), F.col("doc_id")).alias("toxic_id")
-    uses = sample.select(toxic_id, F.explode(words).alias("word")).groupBy("word", "toxic_id").count()
-    uses = materialised(uses, "word-uses")
+    uses = sample.select(toxic_id, F.explode(words).alias("word"))
+    uses = materialised(uses.groupBy("word", "toxic_id").count(), "word-uses")
     toxic, total = uses.agg(F.count("toxic_id"), F.sum("count")).first()
     if not toxic or toxic == total:
         return Model()
 
-    insults = _telling(uses.withColumn("entry", F.col("word")), toxic / total, min_words=1)
+    insults = _telling(uses.withColumn("entry", F.col("word")), toxic / total)
     # Stems gather the words that are each too rare to tell anything.
     stems = F.array_distinct(F.array(*(F.substring("word", 1, length) for length in STEM_LENGTHS)))
     others = uses.where(~F.col("word").isin(*insults)).withColumn("entry", F.explode(stems))
-    model = Model(insults, _telling(others, toxic / total, min_words=3))
+    model = Model(insults, _telling(others, toxic / total, varied=True))
 
     examples = _with_clauses(sample, model).select("doc_id", "label", *_features()).collect()
     examples = np.array([row[1:] for row in sorted(examples)], float)
@@ -147,15 +150,22 @@ def _features() -> list[Column]:
     return [F.lit(1.0), F.log1p(total), F.log1p(100 * total / (F.col("n_words") + 20))]
 
 
-def _telling(uses: DataFrame, toxic_share: float, min_words: int) -> dict[str, float]:
+def _telling(uses: DataFrame, toxic_share: float, varied: bool = False) -> dict[str, float]:
     """The entries that toxic documents use far more than chance explains, with their precision.
 
-    Their odds must be ten times the usual, at a log-likelihood ratio of eight or more.
+    Their odds must be ten times the usual, at a log-likelihood ratio of eight or more. A
+    ``varied`` entry must also stand for more than one word in those documents.
     """
-    counts = uses.groupBy("entry").agg(
-        F.count_distinct("toxic_id").alias("toxic"),
-        F.sum(F.when(F.col("toxic_id").isNull(), F.col("count")).otherwise(0)).alias("clean"),
-        F.count_distinct(F.when(F.col("toxic_id").isNotNull(), F.col("word"))).alias("words"),
+    word, is_toxic = F.xxhash64("word"), F.col("toxic_id").isNotNull()
+    counts = (
+        uses.groupBy("entry", "toxic_id")
+        .agg(F.sum("count").alias("count"), F.min(F.when(is_toxic, word)).alias("word"))
+        .groupBy("entry")
+        .agg(
+            F.count("toxic_id").alias("toxic"),
+            F.sum(F.when(is_toxic, 0).otherwise(F.col("count"))).alias("clean"),
+            (F.min("word") != F.max("word")).alias("varied"),
+        )
     )
     toxic, clean = F.col("toxic"), F.col("clean")
     evidence = sum(
@@ -163,7 +173,7 @@ def _telling(uses: DataFrame, toxic_share: float, min_words: int) -> dict[str, f
         for count, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
     )
     odds_ratio = toxic / (clean + 0.25) * (1 - toxic_share) / toxic_share
-    telling = counts.where((F.col("words") >= min_words) & (odds_ratio >= 10) & (evidence >= 8))
+    telling = counts.where((F.col("varied") == varied) & (odds_ratio >= 10) & (evidence >= 8))
     strongest = telling.orderBy(evidence.desc(), "entry").limit(MAX_LEARNED)
     return dict(strongest.select("entry", toxic / (toxic + clean + 1)).collect())
 
