@@ -29,6 +29,8 @@ ARTICLE_WORDS = {"article", "body", "content", "entry", "main", "post", "story",
 # Classes such as "has-sidebar" describe a state of the element, not what it is.
 STATE_WORDS = {"category", "has", "is", "no", "tag", "with"}
 
+# The furniture inside which not even a declared article is the page's own.
+_NEVER_WRAPPERS = FOREIGN_WORDS | {"aside", "footer", "hidden"}
 # A container must hold clearly more text than its child to be preferred to it.
 _PARENT_SHARE = 0.85
 
@@ -121,7 +123,8 @@ class Page:
             depth = depths.get(container.parent, len(steps))
             if depth < len(steps) and container.step == steps[depth]:
                 depths[number] = depth + 1
-        return [n for n, depth in depths.items() if depth == len(steps) and self.containers[n].bonus]
+        found = (number for number, depth in depths.items() if depth == len(steps))
+        return [number for number in found if self.containers[number].bonus]
 
     def text(self, numbers: Sequence[int]) -> str:
         """The blocks of some containers, one per line, without the furniture inside them."""
@@ -163,9 +166,10 @@ class Page:
                 pass
 
     def _pop(self) -> str:
-        if len(self._open) > 1 and self._open[-1].furniture_depth > self._open[-2].furniture_depth:
+        *outer, element = self._open[-2:]
+        if element.tag in BLOCKS or outer and element.furniture_depth > outer[0].furniture_depth:
             self._end_block()
-        element = self._open.pop()
+        self._open.pop()
         self._open_tags[element.tag] -= 1
         if element.tag in CONTAINERS or not self._open:
             container = self.containers[element.container]
@@ -189,9 +193,6 @@ class Page:
         self._pending, self._pending_linked = [], 0
 
 
-_NEVER_WRAPPERS = FOREIGN_WORDS | {"aside", "footer", "hidden"}
-
-
 def _tokens(source: str) -> Iterator[tuple[str, str, str, str]]:
     """Each text with the tag after it: its slash if it closes, its name and its attributes."""
     position = 0

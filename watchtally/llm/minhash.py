@@ -46,8 +46,8 @@ class Scheme:
         """
         exact = _as_fraction(similarity)
         chances = (
-            math.comb(coordinates, matches) * exact**matches * (1 - exact) ** (coordinates - matches)
-            for matches in range(coordinates)
+            math.comb(coordinates, k) * exact**k * (1 - exact) ** (coordinates - k)
+            for k in range(coordinates)
         )
         min_matches = sum(missed <= miss_rate for missed in accumulate(chances))
         if not min_matches:

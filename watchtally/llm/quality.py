@@ -66,7 +66,7 @@ def _with_statistics(docs: DataFrame) -> DataFrame:
     # Behind a generator the counts are made once; a filter on plain columns would repeat them.
     counts = F.inline(F.array(_counts(F.coalesce("text", F.lit("")))))
     ratios = {
-        name: F.col(count) / F.greatest(total, F.lit(1)) for name, (count, total) in FEATURES.items()
+        name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in FEATURES.items()
     }
     too_short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")

@@ -92,7 +92,7 @@ def boilerplate_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     extracted = articles.extract_articles(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.drop("path").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,7 +160,7 @@ def tokens_at(positions: DataFrame, path: str) -> DataFrame:
 
     stretches = f"sequence(start div {SHARD_TOKENS}, (start + n_tokens - 1) div {SHARD_TOKENS})"
     return (
-        positions.selectExpr("long(position) AS position", f"position div {SHARD_TOKENS} AS stretch")
+        positions.selectExpr("bigint(position) position", f"position div {SHARD_TOKENS} AS stretch")
         .join(manifest.selectExpr("*", f"explode({stretches}) AS stretch"), "stretch")
         .where("position >= start AND position < start + n_tokens")
         .selectExpr("file", "position", "position - start AS place")

@@ -26,7 +26,7 @@ _BYTE_KINDS = bytes(
     for char in map(chr, range(256))
 )
 # Whether a byte surely begins a character other than white space in UTF-8.
-_OPENS_VISIBLE = bytes(0x20 < byte < 0x7F or 0xC2 < byte < 0xE1 or byte > 0xE3 for byte in range(256))
+_OPENS_VISIBLE = bytes(0x20 < b < 0x7F or 0xC2 < b < 0xE1 or b > 0xE3 for b in range(256))
 
 # Byte-level vocabularies spell the bytes without a printable form as code points from 256 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]

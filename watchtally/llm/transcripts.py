@@ -38,7 +38,7 @@ _TURNS = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
 
 
 class Line(NamedTuple):
-    """A line that is not blank: its number, the length of what looks like a marker, its features."""
+    """A line that is not blank: its number, the length of its seeming marker, and its features."""
 
     number: int
     marker_length: int
@@ -55,7 +55,8 @@ class Model:
 
     def likelihoods(self, line: Line) -> np.ndarray:
         """The log probability of the line's features in each state."""
-        terms = (table.get(line.features[name], table[None]) for name, table in self.emissions.items())
+        tables = self.emissions.items()
+        terms = (table.get(line.features[name], table[None]) for name, table in tables)
         return sum(terms, np.zeros(len(STATES)))
 
     def viterbi(self, lines: Sequence[Line]) -> list[int]:
@@ -126,7 +127,8 @@ def fit_model(examples: DataFrame, min_count: int = 3, smoothing: float = 0.1) -
 
     def events(_: pa.Array, transcripts: pa.Array) -> list[pa.Array]:
         event = pa.struct([("feature", pa.string()), ("value", pa.string()), ("state", pa.int32())])
-        return [pa.array([list(_events(t or [])) for t in transcripts.to_pylist()], pa.list_(event))]
+        found = [list(_events(turns or [])) for turns in transcripts.to_pylist()]
+        return [pa.array(found, pa.list_(event))]
 
     rows = examples.select(F.concat_ws("\n", "turns.text").alias("text"), "turns")
     schema = "events array<struct<feature string, value string, state int>>"
