@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from google.protobuf import descriptor_pb2, message_factory
 
-from tests.support import event, rows, store
+from tests.support import day_of, event, rows, store
 from watchtally.jobs import exports, upkeep
 from watchtally.plans.store import encode_binary_messages
 from watchtally.schemas import DEVICE_TYPES, EVENT_FIELDS, EVENT_TYPES
@@ -34,23 +34,24 @@ def is_encodable(row: dict) -> bool:
     return row["event_type"] in EVENT_TYPES and row["device_type"] in DEVICE_TYPES
 
 
-def test_files_are_sorted_and_a_day_is_read_from_its_month(warehouse, awkward_events, tmp_path):
+def test_files_are_sorted_and_a_day_is_read_from_its_folder(warehouse, awkward_events, tmp_path):
     store(warehouse, awkward_events)
-    order = ["event_day", "user_id", "session_id", "timestamp_ms", "event_id"]
+    order = ["user_id", "session_id", "timestamp_ms", "event_id"]
     stored = 0
-    for path in tmp_path.glob("warehouse/events/*/*/*.parquet"):
+    for path in tmp_path.glob("warehouse/events/*/*/*/*.parquet"):
         keys = [[row[name] for name in order] for row in pq.ParquetFile(path).read().to_pylist()]
+        (day,) = {day_of(timestamp_ms) for _, _, timestamp_ms, _ in keys}
         assert keys == sorted(keys)
-        assert {f"month_key={day.year * 100 + day.month}" for day, *_ in keys} == {path.parent.name}
+        assert path.parts[-3:-1] == (f"month_key={day.year * 100 + day.month}", f"event_day={day}")
         stored += len(keys)
     assert stored == len(awkward_events)
     files = warehouse.read(EVENTS, [date(2025, 2, 20)]).inputFiles()
-    assert files and all("/month_key=202502/" in file for file in files)
+    assert files and all("/month_key=202502/event_day=2025-02-20/" in file for file in files)
 
 
 def test_bloom_filters_rule_out_an_unknown_id(warehouse, tmp_path):
     store(warehouse, [event(f"u{number}", "LIKED", "2025-03-01") for number in range(500)])
-    (path,) = tmp_path.glob("warehouse/events/*/*/*.parquet")
+    (path,) = tmp_path.glob("warehouse/events/*/*/*/*.parquet")
     probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{path}', 'event_id', 'u3')"
     assert duckdb.sql(probe).fetchall() == [(True,)]
 
@@ -60,14 +61,14 @@ def test_a_purge_matches_literally_and_rewrites_only_what_it_must(warehouse):
     events = [event("u", "LIKED", "2025-03-01", event_id=name) for name in look_alikes]
     for day in ("2025-01-15", "2025-03-01"):
         events.append(event("t", "LIKED", day, event_id="test_event_"))
-    store(warehouse, [*events, event("u", "LIKED", "2025-02-01", event_id="kept")])
+    store(warehouse, [*events, event("u", "LIKED", "2025-03-02", event_id="kept")])
     before = warehouse.snapshot()
-    january, february, march = date(2025, 1, 15), date(2025, 2, 1), date(2025, 3, 1)
+    january, march, next_day = date(2025, 1, 15), date(2025, 3, 1), date(2025, 3, 2)
 
     report = upkeep.purge_events(warehouse)
-    assert rows(report) == [(january, 1, 0, 0), (february, 0, 1, 1), (march, 1, 5, 1)]
+    assert rows(report) == [(january, 1, 0, 0), (march, 1, 5, 1), (next_day, 0, 1, 1)]
     after = warehouse.snapshot()
-    assert after.folders_of(EVENTS, [february]) == before.folders_of(EVENTS, [february])
+    assert after.folders_of(EVENTS, [next_day]) == before.folders_of(EVENTS, [next_day])
     assert after.folders_of(EVENTS, [january]) == []
 
     assert rows(upkeep.purge_events(warehouse), "deleted") == [(0,), (0,)]

@@ -1,14 +1,17 @@
 """Loading the event store from the topic. The broken messages are made up for the tests."""
 
 import json
+import zlib
 from datetime import datetime
 
 import pytest
 
 from tests.support import crash_at_commit, event, frame, message, ms, request, rows, store
 from watchtally.frames import small_frame
+from watchtally.functions.identifiers import Partitioner
 from watchtally.jobs import ingest
 from watchtally.jobs.end_to_end import requests_to_metrics
+from watchtally.jobs.intake import ReusedBatchError, repartition_topic
 from watchtally.schemas import CONSUMER_OFFSET, REQUEST, TOPIC_MESSAGE
 from watchtally.sources import tables
 
@@ -83,8 +86,8 @@ def test_a_posted_event_reaches_the_metrics_whichever_stage_is_stopped(spark, wa
     ]
     requests, run_time = frame(spark, posted, REQUEST), datetime(2025, 3, 2)
     with crash_at_commit(warehouse, stage):
-        requests_to_metrics(warehouse, requests, run_time=run_time)
-    requests_to_metrics(warehouse, requests, run_time=run_time)
+        requests_to_metrics(warehouse, requests, 0, run_time)
+    requests_to_metrics(warehouse, requests, 0, run_time)
 
     stored = warehouse.read(tables.EVENTS)
     assert rows(stored, "event_id", "event_type", "session_id", "progress_seconds") == [
@@ -102,3 +105,41 @@ def test_a_posted_event_reaches_the_metrics_whichever_stage_is_stopped(spark, wa
         "view_finished": 1,
         "view_started": 1,
     }
+
+
+def test_a_late_batch_is_stored_and_a_reused_number_is_refused(spark, warehouse):
+    for batch in (5, 2):
+        requests_to_metrics(warehouse, frame(spark, [request(batch)], REQUEST), batch)
+    with pytest.raises(ReusedBatchError):
+        requests_to_metrics(warehouse, frame(spark, [request(6)], REQUEST), 5)
+    assert rows(warehouse.read(tables.EVENTS), "event_id") == [("e2",), ("e5",)]
+
+
+def fnv1a(data: bytes) -> int:
+    state = 0x811C9DC5
+    for byte in data:
+        state = (state ^ byte) * 0x01000193 % 2**32
+    return abs(int.from_bytes(state.to_bytes(4), signed=True))
+
+
+@pytest.mark.parametrize("partitions, key_hash", [(3, fnv1a), (5, zlib.crc32)])
+def test_a_repartitioned_topic_has_each_user_in_one_place_and_in_order(
+    spark, warehouse, awkward_tables, partitions, key_hash
+):
+    old = {(m["partition_id"], m["message_offset"]): m for m in awkward_tables["topic_messages"]}
+    old_topic = frame(spark, list(old.values()), TOPIC_MESSAGE)
+    repartition_topic(warehouse, old_topic, Partitioner(partitions, key_hash.__name__))
+
+    moved = warehouse.read(tables.TOPIC).orderBy("old_offset").toArrow().to_pylist()
+    next_offsets = [0] * partitions
+    for new in moved:
+        source = old.pop((new["old_partition"], new["old_offset"]))
+        user = json.loads(source["message_value"]).get("user_id") or ""
+        partition = key_hash(user.encode()) % partitions
+        place = {"partition_id": partition, "message_offset": next_offsets[partition]}
+        assert (source | place | {"message_key": user}).items() <= new.items()
+        next_offsets[partition] += 1
+    letters = warehouse.read(tables.DEAD_LETTERS)
+    assert rows(letters, "partition_id", "message_offset") == sorted(old)
+    with pytest.raises(ValueError, match="already has messages"):
+        repartition_topic(warehouse, old_topic)

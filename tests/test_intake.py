@@ -4,6 +4,7 @@ import json
 import uuid
 from collections import Counter, defaultdict
 from datetime import timedelta
+from unittest import mock
 
 from tests.support import EPOCH, crash_at_commit, frame, ms, request, rows, run_sql
 from watchtally.jobs.intake import forward_messages, publish_requests, record_requests
@@ -64,8 +65,10 @@ def test_defaults_are_filled_in_and_only_likes_lose_their_progress(spark):
 def test_each_request_lands_in_one_table_once(spark, warehouse, awkward_dir):
     requests = read_input(spark, awkward_dir, "event_requests")
     with crash_at_commit(warehouse):
-        record_requests(warehouse, requests)
-    assert record_requests(warehouse, requests) and not record_requests(warehouse, requests)
+        record_requests(warehouse, requests, 0)
+    with mock.patch.object(type(requests), "persist", side_effect=AssertionError):
+        assert record_requests(warehouse, requests, 0)
+    assert not record_requests(warehouse, requests.repartition(3), 0)
 
     refused = rows(warehouse.read(REFUSED_REQUESTS), "request_id", "body")
     landed = rows(warehouse.read(ACCEPTED_REQUESTS), "request_id") + [row[:1] for row in refused]

@@ -2,14 +2,16 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.support import final_plan, store
 from watchtally.operators import daily, intake, messages
 from watchtally.plans.catalog import QUERIES
+from watchtally.session import configured
 from watchtally.sources.inputs import read_input
-from watchtally.sources.scratch import materialised
+from watchtally.sources.scratch import materialised, staged
 from watchtally.sources.tables import EVENTS
 
 # The JVM never compiles a longer method, which makes it several times slower.
@@ -53,9 +55,10 @@ def test_filters_reach_the_files(spark, awkward_dir, name, pushed):
 
 def test_a_date_prunes_the_store_by_month_and_by_day(warehouse, awkward_events):
     store(warehouse, awkward_events)
-    plan = final_plan(daily.day_metrics(warehouse.read(EVENTS), [date(2025, 3, 12)]))
+    with configured(warehouse.spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(daily.day_metrics(warehouse.read(EVENTS), [date(2025, 3, 12)]))
     assert re.search(r"PartitionFilters: [^]]*202503", plan)
-    assert "GreaterThanOrEqual(event_day,2025-03-12)" in plan
+    assert re.search(r"PartitionFilters: [^]]*event_day#\d+ >= 2025-03-12", plan)
 
 
 @pytest.mark.parametrize(
@@ -78,3 +81,11 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialised(spark.range(3), "numbers").inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.split(":")[-1].strip("/") in file for file in files)
+
+
+def test_staged_rows_are_removed_afterwards_and_nothing_else_is(spark):
+    lasting = materialised(spark.range(3), "numbers")
+    with staged(spark.range(3)) as numbers:
+        folder = Path(numbers.inputFiles()[0].removeprefix("file:")).parent
+        assert folder.exists() and numbers.count() == 3
+    assert not folder.exists() and lasting.count() == 3

@@ -7,10 +7,19 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, crash_at_commit, event, events_frame, rows, store
+from tests.support import (
+    assert_same_rows,
+    crash_at_commit,
+    event,
+    events_frame,
+    rows,
+    store,
+    task_metrics,
+)
 from watchtally.functions.times import time_literal
 from watchtally.jobs import catch_up, first_seen, recompute, upkeep
 from watchtally.jobs.backfill import backfill
+from watchtally.jobs.running_totals import refresh_aggregates
 from watchtally.operators import retention
 from watchtally.sources.tables import (
     DAY_METRICS,
@@ -116,24 +125,33 @@ def test_the_audit_notices_a_table_from_another_run(spark, warehouse, table):
 
 
 @pytest.mark.parametrize("minutes", [1, 10, 7 * 60, 24 * 60, 61 * 60])
-def test_the_last_tick_of_each_date_is_found_without_walking_the_clock(minutes):
+def test_the_ticks_of_each_date_are_found_without_walking_the_clock(minutes):
     first, until = datetime(2025, 3, 2, 5, 3), datetime(2025, 3, 12, 1)
     interval = timedelta(minutes=minutes)
     ticks = [first + step * interval for step in range((until - first) // interval + 1)]
-    expected = {(tick - timedelta(hours=24)).date(): tick for tick in ticks}
-    assert catch_up.last_ticks(first, until, interval) == expected
+    expected = [((tick - timedelta(hours=24)).date(), number) for number, tick in enumerate(ticks)]
+    spans = catch_up.tick_numbers(first, until, interval)
+    assert [(day, number) for day, span in spans.items() for number in span] == expected
 
 
 def test_catching_up_equals_running_every_tick(spark, warehouse, tmp_path):
-    late = {"stored_at": datetime(2025, 3, 3, 1)}
-    history = [start("a", "2025-03-01"), start("a", "2025-03-02T09:00"), start("b", "2025-03-01")]
+    noon, late = {"stored_at": datetime(2025, 3, 2, 14)}, {"stored_at": datetime(2025, 3, 3, 3)}
+    history = [start("a", "2025-03-01"), start("a", "2025-03-02T01:00"), start("b", "2025-03-01")]
     history += [start("b", "2025-02-20", **late), start("c", "2025-03-01", "n", **late)]
-    events = events_frame(spark, history + [start(user, "2025-03-02") for user in "bcd"])
+    # Between two ticks a title leaves the chart and the only returning user leaves the cohort.
+    history += [start("b", "2025-03-01", movie) for movie in "rstuvwxyz"]
+    history += [start("b", "2025-03-01", "climber", **noon), start("a", "2025-02-01", **noon)]
+    # The second date's last tick cannot be published.
+    history += [start("e", "2025-03-02", "x" * 113, **late)]
+    events = events_frame(spark, history + [start(user, "2025-03-02") for user in "cd"])
     first, interval = datetime(2025, 3, 2, 2), timedelta(hours=12)
-    catch_up.run_schedule(warehouse, first, first + 2 * interval, interval, events)
+    run = catch_up.run_schedule(warehouse, first, first + 3 * interval, interval, events)
+    assert [report.metric_date for report in run.failed] == [DAY_2]
+    left_behind = published(warehouse, DAY_1)
+    assert left_behind["top_movie_views:z"] == left_behind["retention_D1_users"] == (1, first)
 
     stepwise = Warehouse(spark, str(tmp_path / "stepwise"))
-    for tick in (first, first + interval, first + 2 * interval):
+    for tick in (first + number * interval for number in range(4)):
         seen = events.where(F.col("stored_at") <= time_literal(tick))
         recompute.recompute(stepwise, [(tick - timedelta(hours=24)).date()], tick, seen)
     assert contents(warehouse) == contents(stepwise)
@@ -142,8 +160,8 @@ def test_catching_up_equals_running_every_tick(spark, warehouse, tmp_path):
 def test_the_scheduled_run_reads_no_old_events_once_first_days_are_known(warehouse, tmp_path):
     store(warehouse, [start("veteran", "2025-01-10")])
     first_seen.refresh_first_seen(warehouse)
-    for path in tmp_path.glob("warehouse/events/*/month_key=202501/*.parquet"):
-        path.write_text("made unreadable for the test")
+    (path,) = tmp_path.glob("warehouse/events/*/month_key=202501/*/*.parquet")
+    path.write_text("made unreadable for the test")
 
     store(warehouse, [start(user, "2025-03-01") for user in ("veteran", "new", "latecomer")])
     store(warehouse, [start("new", "2025-03-08"), start("latecomer", "2025-02-27")])
@@ -167,6 +185,62 @@ def test_recomputing_outdated_dates_equals_recomputing_all(warehouse):
     assert incremental == contents(warehouse)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        recompute.recompute_purged,
+        recompute.recompute_outdated,
+        recompute.recompute,
+        refresh_aggregates,
+    ],
+)
+def test_a_purged_day_is_published_with_zeros_and_its_user_moves_on(warehouse, job):
+    test_day, bystander_day = date(2025, 1, 15), date(2025, 2, 1)
+    history = [start("a", "2025-01-15", event_id="test_event_1"), start("b", "2025-02-01")]
+    store(warehouse, [*history, start("a", "2025-03-01"), start("a", "2025-03-02")])
+    recompute.recompute_outdated(warehouse, RUN)
+    job(warehouse, run_time=RUN)
+    upkeep.purge_events(warehouse)
+    with crash_at_commit(warehouse):
+        job(warehouse, run_time=LATER_RUN)
+    job(warehouse, run_time=LATER_RUN)
+
+    emptied = published(warehouse, test_day)
+    assert emptied.pop("top_movie_views:m") == (1, RUN)
+    assert list(emptied.values()) == [(0, LATER_RUN)] * 6
+    assert rows(warehouse.read(RETENTION, [test_day, DAY_1]), "cohort_date") == [(DAY_1,)] * 2
+    assert published(warehouse, DAY_1)["retention_D1"] == (1, LATER_RUN)
+    if job is not recompute.recompute:
+        assert rows(warehouse.read(DAY_METRICS, [bystander_day]), "computed_at") == [(RUN,)]
+        assert job(warehouse).dates == []
+
+
+def test_running_totals_equal_a_full_recompute_after_any_kind_of_write(warehouse, awkward_events):
+    for part in range(3):
+        store(warehouse, awkward_events[part::3])
+        if part == 1:
+            upkeep.purge_events(warehouse)
+            warehouse.transact(lambda change: change.compact(EVENTS))
+        refresh_aggregates(warehouse, RUN)
+    incremental = contents(warehouse)[:3]
+    recompute.recompute(warehouse, None, RUN)
+    full = contents(warehouse)[:3]
+    assert [row for row in incremental[0] if row[1]] == [row for row in full[0] if row[1]]
+    assert incremental[1:] == full[1:]
+
+
+def test_a_late_event_does_not_make_its_day_be_read_again(spark, warehouse, event_log_dir):
+    store(warehouse, [start(user, "2025-03-01") for user in "ab" * 5_000])
+    refresh_aggregates(warehouse)
+    store(warehouse, [start("late", "2025-03-01")])
+    spark.sparkContext.setLocalProperty("late.event", "refresh")
+    (report,) = refresh_aggregates(warehouse).dates
+    spark.sparkContext.setLocalProperty("late.event", None)
+    tasks = task_metrics(spark, event_log_dir, "late.event")["refresh"]
+    assert (report.records, report.dau) == (10_001, 3)
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 200
+
+
 def test_first_days_stay_exact_through_late_events_merges_and_purges(warehouse):
     def check() -> None:
         expected = retention.first_seen(warehouse.read(EVENTS)).drop("last_day")

@@ -4,14 +4,23 @@ import itertools
 import shutil
 import time
 from datetime import date
-from functools import partial
-from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import crash_at_commit, event, message, ms, request, rows, write_parquet
+from tests.support import (
+    crash_at_commit,
+    event,
+    frame,
+    message,
+    ms,
+    request,
+    rows,
+    store,
+    write_parquet,
+)
 from watchtally import schemas
+from watchtally.jobs.end_to_end import prepare_take_over
 from watchtally.sources import tables
 from watchtally.sources.topic import stream_files
 from watchtally.streaming import aggregates, loading, viewing
@@ -143,6 +152,35 @@ def test_only_touched_dates_are_recomputed_and_an_emptied_cohort_goes(warehouse,
     assert {("DAU", 1), ("processed_records", 1), ("retention_D1", 1)} <= set(metrics)
 
 
+def test_a_stream_counts_the_events_that_were_stored_before_it(warehouse, feed):
+    store(warehouse, [event(user, "LIKED", "2025-03-01") for user in "abc"])
+    job = feed(aggregates.start_recompute)
+    job.deliver(event("a", "LIKED", "2025-03-02"))
+    cohorts = rows(warehouse.read(tables.RETENTION), "cohort_date", "days_since", "returning_users")
+    assert cohorts == [(MARCH[1], 0, 3), (MARCH[1], 1, 1)]
+
+
+def test_a_take_over_imports_once_and_goes_on_from_the_offsets(spark, warehouse, feed):
+    events = frame(spark, [event(user, "LIKED", "2025-03-02") for user in "ab"], schemas.RAW_EVENT)
+    offset = {"group_name": "store_loader", "partition_id": 0, "next_offset": 5}
+    offsets = frame(spark, [offset], schemas.CONSUMER_OFFSET)
+    history = (tables.EVENTS, events), (tables.CONSUMER_OFFSETS, offsets)
+    with crash_at_commit(warehouse, 2):
+        prepare_take_over(warehouse, *history)
+    assert not prepare_take_over(warehouse, *history)
+
+    late = event("a", "LIKED", "2025-03-01")
+    job = feed(aggregates.start_take_over, schemas.TOPIC_MESSAGE)
+    with crash_at_commit(warehouse, 2):
+        job.deliver(message(0, 4, FAR_AHEAD), message(0, 5, late), message(1, 0, "{"))
+    job.run()
+    figures = rows(warehouse.read(tables.DAY_METRICS), "metric_date", "processed_records")
+    assert figures == [(MARCH[1], 1), (MARCH[2], 2)]
+    cohorts = rows(warehouse.read(tables.RETENTION), "cohort_date", "days_since", "cohort_size")
+    assert cohorts == [(MARCH[1], 0, 1), (MARCH[1], 1, 1), (MARCH[2], 0, 1)]
+    assert rows(warehouse.read(tables.DEAD_LETTERS), "message_value") == [("{",)]
+
+
 def test_a_title_below_the_chart_climbs_with_all_its_views(warehouse, feed):
     def views(titles: str) -> list[dict]:
         return [event("u", "VIEW_STARTED", "2025-03-01T05:00", movie) for movie in titles]
@@ -190,13 +228,22 @@ def test_a_late_event_joins_two_visits_across_the_turn_of_a_month(warehouse, fee
     assert visits == [("a", before, after, 3, 1, 1)]
 
 
-def test_a_table_of_many_files_is_replayed_in_batches_without_a_copy(spark, warehouse, tmp_path):
-    table = tmp_path / "topic"
+@pytest.mark.parametrize("files, batch_bytes", [(1, None), (8, None), (8, 1)])
+def test_a_replay_always_restarts_and_bounds_its_batches(
+    spark, warehouse, tmp_path, files, batch_bytes
+):
+    table, starts = tmp_path / "topic", []
     table.mkdir()
-    for n in range(5):
-        write_parquet(table / f"{n}.parquet", [message(0, n, "{}")], schemas.TOPIC_MESSAGE)
-    job = partial(loading.start_ingest, warehouse=warehouse)
-    with mock.patch("watchtally.streaming.replay.scratch_folder", side_effect=AssertionError):
-        replay(spark, str(table), schemas.TOPIC_MESSAGE, F.col("message_offset"), job)
-    assert rows(warehouse.read(tables.EVENTS), "message_offset") == [(n,) for n in range(5)]
-    assert warehouse.snapshot().version == 3
+    for n in range(files):
+        messages = [message(0, offset, "{}") for offset in range(n, 8, files)]
+        write_parquet(table / f"{n}.parquet", messages, schemas.TOPIC_MESSAGE)
+
+    def job(stream):
+        starts.append(warehouse.snapshot().version)
+        return loading.start_ingest(stream, warehouse)
+
+    arrival = F.col("message_offset")
+    replay(spark, str(table), schemas.TOPIC_MESSAGE, arrival, job, batch_bytes=batch_bytes)
+    assert rows(warehouse.read(tables.EVENTS), "message_offset") == [(n,) for n in range(8)]
+    assert len(set(starts)) == 3
+    assert (warehouse.snapshot().version > 3) == (batch_bytes == 1)

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows
+from tests.support import final_plan, rows
 from watchtally.frames import small_frame
 from watchtally.schemas import DATE, LONG, STRING, struct
 from watchtally.session import concurrently
@@ -14,7 +14,7 @@ from watchtally.sources import warehouse as storage
 from watchtally.sources.warehouse import Change, ConflictError, Table, Warehouse
 
 DATED = Table("dated", struct(day=DATE, figure=LONG), day="day")
-KEYED = Table("keyed", struct(name=STRING, figure=LONG), key=("name",))
+KEYED = Table("keyed", struct(name=STRING, figure=LONG), buckets=4, key=("name",))
 
 MAY_1, MAY_2, JUNE_1 = date(2025, 5, 1), date(2025, 5, 2), date(2025, 6, 1)
 
@@ -51,14 +51,19 @@ def test_replacing_a_day_with_nothing_clears_it_and_leaves_other_months_alone(wa
     assert warehouse.snapshot().folders_of(DATED, [JUNE_1]) == june
 
 
-def test_the_newest_upsert_of_a_key_wins_also_once_merged(warehouse, keyed, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_UPSERT_FOLDERS", 2)
-    deletions = keyed(b=0, c=0).withColumn("_deleted", F.lit(True))
-    for upserts in (keyed(a=1, b=1, c=1), keyed(a=2), deletions, keyed(c=4)):
-        warehouse.transact(lambda change, upserts=upserts: change.upsert(KEYED, upserts))
+def test_an_upsert_rewrites_only_its_buckets_and_reading_needs_no_shuffle(warehouse, keyed):
+    def upsert(**figures: int) -> set[str]:
+        deleting = F.col("figure") == 0
+        warehouse.transact(lambda change: change.upsert(KEYED, keyed(**figures), deleting))
+        return set(warehouse.snapshot().folders)
+
+    first, second = upsert(**dict.fromkeys("abcdefgh", 1)), upsert(a=2)
+    assert len(first) == len(second) > 1 and len(second - first) == 1
+    upsert(**dict.fromkeys("bcdefgh", 0))
+    upsert(c=4)
     assert rows(warehouse.snapshot(3).read(KEYED)) == [("a", 2)]
     assert rows(warehouse.read(KEYED)) == [("a", 2), ("c", 4)]
-    assert len(warehouse.snapshot().folders) == 2
+    assert "Exchange" not in final_plan(warehouse.read(KEYED))
 
 
 def test_large_appends_are_not_merged(warehouse, dated, monkeypatch):
@@ -98,8 +103,10 @@ def test_a_batch_is_applied_once(warehouse, dated):
     def append(change: Change) -> None:
         change.append(DATED, dated((MAY_1, 1)))
 
-    ran = [warehouse.transact_once("job", batch, append) for batch in (0, 0, 1, 0)]
-    assert ran == [True, False, True, False]
+    ran = [warehouse.transact_once("job", batch, append) for batch in (0, 0, 2)]
+    assert ran == [True, False, True]
+    with pytest.raises(ValueError, match="batch 1 of job comes after"):
+        warehouse.transact_once("job", 1, append)
     assert warehouse.read(DATED).count() == 2
 
 

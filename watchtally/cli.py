@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtally import schemas
+from watchtally.functions.identifiers import KEY_HASHES, Partitioner
 from watchtally.functions.times import require_day, utc_now
 from watchtally.jobs import backfill, end_to_end, exports, ingest, intake, recompute, upkeep
 from watchtally.operators.messages import decode_messages, readable
@@ -25,7 +26,11 @@ from watchtally.streaming import aggregates, loading, viewing
 
 # The streaming jobs, by what they are fed with.
 REQUEST_STREAMS = {"intake": loading.start_intake}
-MESSAGE_STREAMS = {"ingest": loading.start_ingest, "day-metrics": aggregates.start_day_metrics}
+MESSAGE_STREAMS = {
+    "ingest": loading.start_ingest,
+    "day-metrics": aggregates.start_day_metrics,
+    "take-over": aggregates.start_take_over,
+}
 EVENT_STREAMS = {
     "recompute": aggregates.start_recompute,
     "trending-titles": aggregates.start_trending_titles,
@@ -38,6 +43,7 @@ EVENT_STREAMS = {
 STREAMS = REQUEST_STREAMS | MESSAGE_STREAMS | EVENT_STREAMS
 
 _PARAMETER_TYPES = {
+    int: int,
     date: require_day,
     datetime: datetime.fromisoformat,
     timedelta: lambda minutes: timedelta(minutes=float(minutes)),
@@ -97,10 +103,17 @@ def _import(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _intake(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Judge a batch of posted requests and put the accepted ones on the topic."""
-    if not intake.publish_requests(warehouse, _requests(warehouse, args), args.batch):
+    requests = _requests(warehouse, args)
+    if not intake.publish_requests(warehouse, requests, args.batch, _partitioner(args)):
         print(f"batch {args.batch} has been taken in before")
 
 
+def _repartition(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Fill the warehouse's empty topic from another one, with each user in one partition."""
+    old_topic = warehouse.spark.read.schema(schemas.TOPIC_MESSAGE).parquet(args.messages)
+    intake.repartition_topic(warehouse, old_topic, _partitioner(args))
+
+
 def _send(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Send the messages that are new on the warehouse's topic on to Kafka."""
     send = partial(topic.write_kafka, servers=args.servers, topic=args.topic)
@@ -118,8 +131,10 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Take a batch of requests all the way to the published metrics."""
-    requests = _requests(warehouse, args)
-    return _print_run(end_to_end.requests_to_metrics(warehouse, requests, args.batch))
+    run = end_to_end.requests_to_metrics(
+        warehouse, _requests(warehouse, args), args.batch, partitioner=_partitioner(args)
+    )
+    return _print_run(run)
 
 
 def _recompute(warehouse: Warehouse, args: argparse.Namespace) -> int:
@@ -163,9 +178,10 @@ def _replay(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print(json.dumps({"recovered": ingest.replay_dead_letters(warehouse).count()}))
 
 
-def _purge(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _purge(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Delete the events that delivery tests have left in the store."""
     _print_report(upkeep.purge_events(warehouse, args.prefix).where("deleted > 0"))
+    return _print_run(recompute.recompute_purged(warehouse)) if args.republish else 0
 
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -185,14 +201,15 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     spark = warehouse.spark
     if args.folder:
         schema = schemas.REQUEST if args.job in REQUEST_STREAMS else schemas.TOPIC_MESSAGE
-        stream = topic.stream_files(spark, args.folder, schema)
+        stream = topic.stream_files(spark, args.folder, schema, args.batch_bytes)
     elif args.job in REQUEST_STREAMS:
         raise SystemExit("requests are read from a --folder")
     else:
-        stream = topic.stream_kafka(spark, args.kafka, args.topic, args.offsets)
+        stream = topic.stream_kafka(spark, args.kafka, args.topic, args.offsets, args.batch_bytes)
     if args.job in EVENT_STREAMS:
         stream = readable(decode_messages(stream))
-    STREAMS[args.job](stream, warehouse, args.interval).awaitTermination()
+    options = {"partitioner": _partitioner(args)} if args.job in REQUEST_STREAMS else {}
+    STREAMS[args.job](stream, warehouse, args.interval, **options).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -210,6 +227,11 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--out", help="write all rows as Parquet to this new folder instead")
         return sub
 
+    def partitioned(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub.add_argument("--partitions", type=int, default=Partitioner.partitions)
+        sub.add_argument("--key-hash", choices=KEY_HASHES, default=Partitioner.key_hash)
+        return sub
+
     dates = {"dest": "dates", "type": require_day, "action": "append", "metavar": "YYYY-MM-DD"}
 
     command("queries", _list_queries, warehouse=False)
@@ -223,7 +245,7 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar=("PARAMETER", "VALUE"),
-        help="an id, a date, a UTC time or a number of minutes in place of the query's default",
+        help="a text, a number, a date, a UTC time or minutes in place of the query's default",
     )
 
     sub = command("show", _show, rows=True)
@@ -234,8 +256,11 @@ def _parser() -> argparse.ArgumentParser:
     command("import", _import).add_argument("data_dir")
 
     for sub in (command("intake", _intake), command("run", _run)):
-        sub.add_argument("requests", help="Parquet files of posted requests")
-        sub.add_argument("--batch", type=int, required=True, help="rises with every new batch")
+        partitioned(sub).add_argument("requests", help="Parquet files of posted requests")
+        sub.add_argument("--batch", type=int, required=True, help="a new number for each batch")
+
+    sub = partitioned(command("repartition", _repartition))
+    sub.add_argument("messages", help="Parquet files with the messages of the old topic")
 
     sub = command("send", _send)
     sub.add_argument("servers")
@@ -272,7 +297,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--date", **dates)
 
     command("replay-dead-letters", _replay)
-    command("purge", _purge).add_argument("--prefix", default=upkeep.TEST_EVENT_PREFIX)
+
+    sub = command("purge", _purge)
+    sub.add_argument("--prefix", default=upkeep.TEST_EVENT_PREFIX)
+    sub.add_argument("--republish", action="store_true", help="recompute the changed dates at once")
 
     sub = command("compact", _compact)
     sub.add_argument("--max-folders", type=int, default=100, help="per partition, left as they are")
@@ -280,7 +308,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("unused", _unused)
     sub.add_argument("--keep", type=int, default=100, help="how many snapshots stay readable")
 
-    sub = command("stream", _stream)
+    sub = partitioned(command("stream", _stream))
     sub.add_argument("job", choices=STREAMS)
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--folder", help="where Parquet files of requests or messages arrive")
@@ -288,6 +316,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--topic", default=topic.EVENT_TOPIC)
     sub.add_argument("--offsets", default="earliest", help="startingOffsets for the first run")
     sub.add_argument("--interval", help="time between batches, such as '1 minute'")
+    sub.add_argument("--batch-bytes", type=int, help="the most that a batch reads; 64 MB per core")
     return parser
 
 

@@ -37,15 +37,15 @@ def clustered(rows: DataFrame, columns: Sequence[str], ways: int = 16) -> DataFr
     A value, such as a day, is dealt out in several ``ways``. Adaptive execution then packs small
     shares together and splits large ones further.
     """
-    if not columns:
-        return rows.hint("rebalance")
+    if not columns or ways == 1:
+        return rows.hint("rebalance", *columns)
     way = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(ways))
     return rows.withColumn("_way", way).hint("rebalance", *columns, "_way").drop("_way")
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions. Lineage stays, so lost blocks are recomputed."""
+    """Keep a bounded batch for several actions. Lineage stays, so lost blocks are recomputed."""
     rows.persist()
     try:
         yield rows

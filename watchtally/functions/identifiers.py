@@ -1,10 +1,15 @@
 """Identifiers that come out the same however often a task is retried."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from watchtally.functions.arithmetic import as_column
 
+# The published constants of the 32-bit Fowler-Noll-Vo hash.
+_FNV_OFFSET, _FNV_PRIME = 2_166_136_261, 16_777_619
+
 
 def stable_uuid(*parts: Column | str) -> Column:
     """A UUID in version 4 format whose bits are a SHA-256 digest of ``parts``.
@@ -16,6 +21,33 @@ def stable_uuid(*parts: Column | str) -> Column:
     return F.regexp_replace(digest, r"(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "$1-$2-4$3-8$4-$5")
 
 
-def partition_of(key: Column | str, partitions: int) -> Column:
-    """The topic partition of a message key: the CRC-32 of its UTF-8 bytes modulo the count."""
-    return F.crc32(as_column(key).cast("binary")) % partitions
+def fnv1a(data: Column) -> Column:
+    """The magnitude of the 32-bit FNV-1a hash of some bytes, read as a signed number."""
+    # Decoded as Latin-1, every byte is the character with its number.
+    characters = F.array_remove(F.split(F.decode(data, "ISO-8859-1"), ""), "")
+    return F.aggregate(
+        characters,
+        F.lit(_FNV_OFFSET),
+        lambda state, byte: state.bitwiseXOR(F.ascii(byte)) * _FNV_PRIME % 2**32,
+        lambda state: F.least(state, 2**32 - state),
+    )
+
+
+# The hashes by which common Kafka clients choose a key's partition.
+KEY_HASHES = {"fnv1a": fnv1a, "crc32": F.crc32}
+
+
+@dataclass(frozen=True)
+class Partitioner:
+    """How message keys are spread over a topic. All its producers must agree on this."""
+
+    partitions: int = 3
+    key_hash: str = "fnv1a"
+
+    def __post_init__(self):
+        if self.partitions < 1 or self.key_hash not in KEY_HASHES:
+            raise ValueError(f"a topic needs a partition or more, and a hash of {list(KEY_HASHES)}")
+
+    def partition_of(self, key: Column | str) -> Column:
+        """The hash of a key's UTF-8 bytes modulo the number of partitions."""
+        return KEY_HASHES[self.key_hash](as_column(key).cast("binary")) % self.partitions

@@ -55,6 +55,39 @@ def with_json_fields(
     )
 
 
+def json_types(text: str) -> Column:
+    """A map from each top-level name of a JSON object to the JSON type of its value.
+
+    It is null for any text that ``with_json_fields`` does not take for an object.
+    """
+
+    def type_of(_: Column, spelling: Column) -> Column:
+        return (
+            F.when(spelling.isNull(), "null")
+            .when(spelling.startswith("s"), "string")
+            .when(spelling.startswith("{"), "object")
+            .when(spelling.startswith("["), "array")
+            .when(spelling.isin("true", "false"), "boolean")
+            .when(spelling.rlike(r"\A-?[0-9]+\z"), "integer")
+            .otherwise("number")
+        )
+
+    # Values come back as their text. A letter put before every string tells "5" from 5.
+    marked = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
+    types = F.transform_values(F.from_json(marked, "map<string,string>", STRICT_JSON), type_of)
+    # Of a repeated name the last value counts, as it does for the typed read.
+    entries = F.reverse(F.map_entries(types))
+
+    def by_name(entries: Column) -> Column:
+        names = entries["key"]
+        last = F.filter(entries, lambda entry, at: F.array_position(names, entry["key"]) == at + 1)
+        unmarked = F.transform(last, lambda e: F.struct(F.substr(e["key"], F.lit(2)), e["value"]))
+        return F.map_from_entries(unmarked)
+
+    is_object = _is_object(_parsed(text, struct(_unused=STRING)))
+    return F.when(is_object, F.transform(F.array(entries), by_name)[0])
+
+
 def evaluated_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep later filters on ``columns`` from being pushed into the expressions behind them.
 

@@ -1,12 +1,11 @@
 """Doing at once what a schedule, or a log of manual calls, would have done run by run.
 
-Each run replaces the one before it, so only a date's last run matters. All dates are computed in
-one pass, each from the rows that had been stored by the time of that last run. Only the stale
-rows that earlier runs would have left in the published table do not come about.
+All runs are computed in one pass, each from the rows that had been stored by its time.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,25 +14,33 @@ from watchtally.frames import small_frame
 from watchtally.functions.times import date_range
 from watchtally.jobs import recompute
 from watchtally.jobs.recompute import SCHEDULE_LAG
-from watchtally.operators import as_of, daily
-from watchtally.schemas import DATE, TIME, struct
+from watchtally.operators import as_of, daily, publishing, ticks
+from watchtally.schemas import DATE, LONG, TIME, struct
+from watchtally.session import concurrently
+from watchtally.sources.scratch import materialised
 from watchtally.sources.tables import DAY_METRICS, RETENTION, TOP_MOVIES
-from watchtally.sources.warehouse import Change, Snapshot, Warehouse
+from watchtally.sources.warehouse import Change, Snapshot, Table, Warehouse
 
 DEFAULT_INTERVAL = timedelta(minutes=10)
 
+_AT_EVERY_TICK = {
+    DAY_METRICS: ticks.day_metrics,
+    TOP_MOVIES: ticks.top_movies,
+    RETENTION: ticks.retention,
+}
+_SPAN = struct(metric_date=DATE, first_tick=LONG, last_tick=LONG)
 
-def last_ticks(first_tick: datetime, until: datetime, interval: timedelta) -> dict[date, datetime]:
-    """For each date that a schedule recomputes, the time of the last tick that does."""
+
+def tick_numbers(first_tick: datetime, until: datetime, interval: timedelta) -> dict[date, range]:
+    """For each date that a schedule recomputes, the ticks that do, counted from 0."""
     if interval <= timedelta(0):
         raise ValueError("the interval must be positive")
-    ticks = {}
+    spans, start = {}, 0
     for day in date_range((first_tick - SCHEDULE_LAG).date(), (until - SCHEDULE_LAG).date()):
         latest = min(datetime.combine(day, time.max) + SCHEDULE_LAG, until)
-        tick = latest - (latest - first_tick) % interval
-        if (tick - SCHEDULE_LAG).date() == day:
-            ticks[day] = tick
-    return ticks
+        if span := range(start, (latest - first_tick) // interval + 1):
+            spans[day], start = span, span.stop
+    return spans
 
 
 def run_schedule(
@@ -43,8 +50,29 @@ def run_schedule(
     interval: timedelta = DEFAULT_INTERVAL,
     events: DataFrame | None = None,
 ) -> recompute.RunReport:
-    """Leave the tables as recomputing yesterday at every tick of a clock would have."""
-    return recompute_as_of(warehouse, last_ticks(first_tick, until, interval), events)
+    """Leave the tables as recomputing yesterday at every tick of a clock would have.
+
+    The aggregates are those of each date's last tick. Publishing never deletes, so each metric
+    has the value of the last tick that wrote it, also a title that left the chart afterwards.
+    """
+    numbers, clock = tick_numbers(first_tick, until, interval), ticks.Clock(first_tick, interval)
+    spans = small_frame(warehouse.spark, [(day, n[0], n[-1]) for day, n in numbers.items()], _SPAN)
+    is_last = F.col("tick") == F.col("last_tick")
+
+    def work(change: Change) -> list[recompute.DateReport]:
+        def history(table: Table, compute: Callable) -> DataFrame:
+            rows = compute(recompute.events_of(change, events), spans, clock)
+            rows = materialised(rows.withColumn("computed_at", clock.time_of("tick")), "ticks")
+            change.replace(table, rows.where(is_last), numbers)
+            return rows
+
+        tasks = [partial(history, *aggregate) for aggregate in _AT_EVERY_TICK.items()]
+        histories = concurrently(change.spark, *tasks)
+        metrics = publishing.named_metrics(*histories, "computed_at", "tick", "last_tick")
+        writes = publishing.last_writes(metrics)
+        return recompute.publish(change, metrics.where(is_last), numbers, writes)
+
+    return recompute.reported(warehouse, work)
 
 
 def answer_calls(
@@ -52,7 +80,8 @@ def answer_calls(
 ) -> DataFrame:
     """Serve a log of manual recompute calls and return the reply to each.
 
-    A call with a missing or malformed date is refused without holding up the others.
+    A call with a missing or malformed date is refused without holding up the others. Every call
+    gets the figures of its own time, but only a date's latest call is written to the tables.
     """
     checked = as_of.check_calls(calls)
     recompute_as_of(warehouse, dict(as_of.latest_calls(checked).collect()), events)

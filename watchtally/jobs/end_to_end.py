@@ -4,16 +4,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from watchtally.functions.identifiers import Partitioner
 from watchtally.functions.times import utc_now
-from watchtally.jobs.ingest import load_backlog
+from watchtally.jobs.ingest import append_existing, load_backlog
 from watchtally.jobs.intake import publish_requests
 from watchtally.jobs.recompute import RunReport, recompute_outdated
+from watchtally.jobs.running_totals import refresh_aggregates
 from watchtally.sources.tables import TOPIC
-from watchtally.sources.warehouse import Warehouse
+from watchtally.sources.warehouse import Table, Warehouse
 
 
 def requests_to_metrics(
-    warehouse: Warehouse, requests: DataFrame, batch: int = 0, run_time: datetime | None = None
+    warehouse: Warehouse,
+    requests: DataFrame,
+    batch: int,
+    run_time: datetime | None = None,
+    partitioner: Partitioner = Partitioner(),
 ) -> RunReport:
     """Take a batch of requests through the topic and the event store to the published metrics.
 
@@ -21,6 +27,19 @@ def requests_to_metrics(
     same call finishes the work without repeating any row.
     """
     run_time = run_time or utc_now()
-    publish_requests(warehouse, requests, batch)
+    publish_requests(warehouse, requests, batch, partitioner)
     load_backlog(warehouse, warehouse.read(TOPIC), stored_at=run_time)
     return recompute_outdated(warehouse, run_time)
+
+
+def prepare_take_over(warehouse: Warehouse, *history: tuple[Table, DataFrame]) -> bool:
+    """Import a running installation's events and offsets, and build and publish its aggregates.
+
+    ``streaming.aggregates.start_take_over`` goes on from there. A warehouse takes one history
+    only: after a stop, this finishes the aggregates, imports nothing and returns false.
+    """
+    imported = warehouse.transact_once(
+        "history", 0, lambda change: append_existing(change, *history)
+    )
+    refresh_aggregates(warehouse)
+    return imported

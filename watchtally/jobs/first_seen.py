@@ -7,7 +7,7 @@ reads one row per user and the events stored since the table was last refreshed
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.jobs.upkeep import last_processed, mark_processed
+from watchtally.jobs.upkeep import last_processed, mark_processed, was_purged
 from watchtally.operators import retention
 from watchtally.sources.tables import EVENTS, FIRST_SEEN
 from watchtally.sources.warehouse import Change, Snapshot, Warehouse
@@ -18,8 +18,8 @@ _JOB = "first_seen"
 def merge_first_seen(warehouse: Warehouse, new_events: DataFrame) -> DataFrame:
     """Fold new events into the table, and report which users are new or have moved.
 
-    Earlier events are not read again and only changed users are written. Merging the same
-    events twice changes nothing.
+    Earlier events are not read again and only the parts with changed users are written. Merging
+    the same events twice changes nothing.
     """
 
     def merge(change: Change) -> Change:
@@ -35,7 +35,7 @@ def refresh_first_seen(warehouse: Warehouse) -> None:
 
     def refresh(change: Change) -> None:
         covered = last_processed(change, _JOB)
-        if covered is None:
+        if covered is None or was_purged(change, covered):
             change.replace(FIRST_SEEN, retention.first_seen(change.read(EVENTS)))
         elif covered.folders_of(EVENTS) != change.folders_of(EVENTS):
             _merge(change, change.read_since(EVENTS, covered))
@@ -52,7 +52,7 @@ def first_days(snapshot: Snapshot) -> DataFrame | None:
     ``None`` if the table is of no help: it was never refreshed, or events were purged since.
     """
     covered = last_processed(snapshot, _JOB)
-    if covered is None:
+    if covered is None or was_purged(snapshot, covered):
         return None
     newer = snapshot.read_since(EVENTS, covered).select("user_id", "event_day")
     days = snapshot.read(FIRST_SEEN).select("user_id", "first_day").union(newer)

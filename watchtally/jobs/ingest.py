@@ -6,13 +6,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.frames import cached, small_frame
+from watchtally.frames import small_frame
 from watchtally.functions.events import has
 from watchtally.functions.times import time_literal, utc_now
 from watchtally.operators import messages as topic
 from watchtally.operators.skew import narrowed
 from watchtally.schemas import CONSUMER_OFFSET, LONG, struct
 from watchtally.session import concurrently
+from watchtally.sources.scratch import staged
 from watchtally.sources.tables import CONSUMER_OFFSETS, DEAD_LETTERS, EVENTS
 from watchtally.sources.warehouse import Change, Snapshot, Table, Warehouse
 
@@ -26,15 +27,17 @@ BACKLOG_REPORT = struct(
 
 def import_tables(warehouse: Warehouse, *sources: tuple[Table, DataFrame]) -> None:
     """Append existing rows to tables as they are; events get the store's derived columns."""
+    warehouse.transact(lambda change: append_existing(change, *sources))
 
-    def copy(change: Change) -> None:
-        def append(table: Table, rows: DataFrame):
-            rows = topic.with_store_columns(rows) if table is EVENTS else rows
-            return lambda: change.append(table, rows)
 
-        concurrently(change.spark, *[append(table, rows) for table, rows in sources])
+def append_existing(change: Change, *sources: tuple[Table, DataFrame]) -> None:
+    """The writes of ``import_tables``."""
 
-    warehouse.transact(copy)
+    def append(table: Table, rows: DataFrame):
+        rows = topic.with_store_columns(rows) if table is EVENTS else rows
+        return lambda: change.append(table, rows)
+
+    concurrently(change.spark, *[append(table, rows) for table, rows in sources])
 
 
 def store_messages(change: Change, decoded: DataFrame, stored_at: datetime) -> None:
@@ -71,13 +74,33 @@ def replay_dead_letters(
             repair(F.col("message_value")).alias("message_value"),
             F.struct(*letters.columns).alias("letter"),
         )
-        with cached(topic.decode_messages(mended)) as decoded:
+        with staged(topic.decode_messages(mended), "cause") as decoded:
             change.replace(DEAD_LETTERS, topic.unreadable(decoded).select("letter.*"))
             return _append_readable(change, decoded, stored_at or utc_now())
 
     return warehouse.transact(replay)
 
 
+def committed_offsets(snapshot: Snapshot, group: str = STORE_GROUP) -> dict[int, int]:
+    """The next offset of a consumer group in each partition in which it has one."""
+    own = snapshot.read(CONSUMER_OFFSETS).where(F.col("group_name") == group)
+    return dict(own.select("partition_id", "next_offset").collect())
+
+
+def is_unread(offsets: Mapping[int, int]) -> Column:
+    """A filter for the given offsets onwards, and for all of any other partition.
+
+    It reaches the scan, and is a balanced tree so that many partitions do not make it deep.
+    """
+    tests = [
+        (F.col("partition_id") != partition) | (F.col("message_offset") >= offset)
+        for partition, offset in offsets.items()
+    ]
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] & tests[1]]
+    return tests[0] if tests else F.lit(True)
+
+
 def load_backlog(
     warehouse: Warehouse,
     messages: DataFrame,
@@ -87,22 +110,16 @@ def load_backlog(
     """Store the messages that ``group`` has not read yet, and report on each partition.
 
     The new offsets are committed together with the rows, so a crash loses nothing and a second
-    run finds nothing to do. Events that were redelivered at a new offset are stored again.
+    run finds nothing to do. Events that were redelivered at a new offset are stored again. Only
+    the backlog is read, so the report has the partitions with a backlog or a committed offset.
     """
     stored_at = stored_at or utc_now()
     spark = warehouse.spark
 
     def load(change: Change) -> list[tuple]:
         # Offsets and counts have one row per topic partition.
-        offsets = change.read(CONSUMER_OFFSETS)
-        is_own = F.col("group_name") == group
-        start = dict(offsets.where(is_own).select("partition_id", "next_offset").collect())
-        start = {
-            partition: start.get(partition, 0)
-            for (partition,) in messages.select("partition_id").distinct().collect()
-        }
-        backlog = messages.where(_at_or_after(start))
-        with cached(topic.decode_messages(backlog)) as decoded:
+        start = committed_offsets(change, group)
+        with staged(topic.decode_messages(messages.where(is_unread(start))), "cause") as decoded:
             counts = decoded.groupBy("partition_id").agg(
                 F.count_if(F.col("cause").isNull()),
                 F.count("cause"),
@@ -112,10 +129,12 @@ def load_backlog(
             if read:
                 store_messages(change, decoded, stored_at)
                 moved = [(group, partition, figures[-1]) for partition, figures in read.items()]
-                others = offsets.where(~(is_own & F.col("partition_id").isin(list(read))))
+                is_moved = (F.col("group_name") == group) & F.col("partition_id").isin(list(read))
+                others = change.read(CONSUMER_OFFSETS).where(~is_moved)
                 change.replace(
                     CONSUMER_OFFSETS, others.unionByName(small_frame(spark, moved, CONSUMER_OFFSET))
                 )
+        start = dict.fromkeys(read, 0) | start
         return [(p, offset, *read.get(p, (0, 0, offset))) for p, offset in start.items()]
 
     return small_frame(spark, warehouse.transact(load), BACKLOG_REPORT)
@@ -148,14 +167,3 @@ def with_redeliveries(report: DataFrame, before: Snapshot, after: Snapshot) -> D
 def _append_readable(change: Change, decoded: DataFrame, stored_at: datetime) -> DataFrame:
     events = topic.with_store_columns(topic.readable(decoded))
     return change.append(EVENTS, events.withColumn("stored_at", time_literal(stored_at)))
-
-
-def _at_or_after(offsets: Mapping[int, int]) -> Column:
-    """A filter for the given offsets onwards that reaches the scan, as a balanced tree of ORs."""
-    tests = [
-        (F.col("partition_id") == partition) & (F.col("message_offset") >= offset)
-        for partition, offset in offsets.items()
-    ]
-    while len(tests) > 1:
-        tests = [*tests[2:], tests[0] | tests[1]]
-    return tests[0] if tests else F.lit(False)

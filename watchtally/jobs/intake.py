@@ -1,14 +1,19 @@
-"""Taking in batches of posted requests."""
+"""Taking in batches of posted requests, and looking after the topic that they go to.
+
+The caller numbers the batches, in any order. A batch is committed together with a digest of its
+requests. Giving it again changes nothing, and giving other requests under its number is an error.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.frames import cached
-from watchtally.operators import intake
+from watchtally.functions.identifiers import Partitioner
+from watchtally.operators import intake, messages
 from watchtally.session import concurrently
-from watchtally.sources.tables import ACCEPTED_REQUESTS, REFUSED_REQUESTS, TOPIC
+from watchtally.sources.scratch import staged
+from watchtally.sources.tables import ACCEPTED_REQUESTS, DEAD_LETTERS, REFUSED_REQUESTS, TOPIC
 from watchtally.sources.warehouse import Change, Warehouse
 
 # The offset of the next message on the topic, and of the first one not yet sent on to a broker.
@@ -16,40 +21,72 @@ _NEXT_OFFSET = "topic.next_offset"
 _FORWARDED = "topic.forwarded_offset"
 
 
-def record_requests(warehouse: Warehouse, requests: DataFrame, batch: int = 0) -> bool:
-    """Put every request into either the accepted or the refused table, once per batch number."""
+class ReusedBatchError(ValueError):
+    """A batch number has come back with other requests."""
 
-    def record(change: Change) -> None:
-        with cached(intake.judge_requests(requests)) as judged:
-            # Most requests are accepted, and a log is in order of receipt: they need no shuffle.
-            concurrently(
-                change.spark,
-                lambda: change.append(ACCEPTED_REQUESTS, intake.accepted(judged), balanced=True),
-                lambda: change.append(REFUSED_REQUESTS, intake.refused(judged)),
-            )
 
-    return warehouse.transact_once("record_requests", batch, record)
+def record_requests(warehouse: Warehouse, requests: DataFrame, batch: int) -> bool:
+    """Put every request into the accepted or the refused table; tells if the batch is new."""
+
+    def record(change: Change, judged: DataFrame) -> None:
+        # Most requests are accepted, and a log is in order of receipt: they need no shuffle.
+        accepted = intake.with_receipt(intake.accepted(judged))
+        concurrently(
+            change.spark,
+            lambda: change.append(ACCEPTED_REQUESTS, accepted, balanced=True),
+            lambda: change.append(REFUSED_REQUESTS, intake.refused(judged)),
+        )
 
+    return _take_in(warehouse, "record_requests", batch, requests, record)
 
-def publish_requests(warehouse: Warehouse, requests: DataFrame, batch: int = 0) -> bool:
-    """Put accepted requests on the topic and set the others aside, once per batch number."""
 
-    def publish(change: Change) -> None:
-        with cached(intake.judge_requests(requests)) as judged:
-            route_requests(change, judged)
+def publish_requests(
+    warehouse: Warehouse, requests: DataFrame, batch: int, partitioner: Partitioner = Partitioner()
+) -> bool:
+    """Put accepted requests on the topic and set the others aside; tells if the batch is new."""
 
-    return warehouse.transact_once("publish_requests", batch, publish)
+    def publish(change: Change, judged: DataFrame) -> None:
+        route_requests(change, judged, partitioner)
 
+    return _take_in(warehouse, "publish_requests", batch, requests, publish)
 
-def route_requests(change: Change, judged: DataFrame) -> None:
+
+def route_requests(change: Change, judged: DataFrame, partitioner: Partitioner) -> None:
     """Append judged requests to the topic or, with body and reason, to the refused table."""
+    first_offset = change.progress.get(_NEXT_OFFSET, 0)
+    accepted = intake.as_messages(intake.accepted(judged), first_offset, partitioner)
     concurrently(
         change.spark,
-        lambda: _append_messages(change, intake.accepted(judged)),
+        lambda: _append_messages(change, accepted),
         lambda: change.append(REFUSED_REQUESTS, intake.refused(judged)),
     )
 
 
+def repartition_topic(
+    warehouse: Warehouse, old_topic: DataFrame, partitioner: Partitioner = Partitioner()
+) -> None:
+    """Fill the warehouse's empty topic with the messages of another, keyed and placed by user.
+
+    Unreadable messages become dead letters. Nothing is committed unless the two add up.
+    """
+
+    def rewrite(change: Change) -> None:
+        if change.folders_of(TOPIC):
+            raise ValueError("the warehouse's topic already has messages")
+        with_text = old_topic.withColumn("original_value", F.col("message_value"))
+        with staged(messages.decode_messages(with_text), "cause") as decoded:
+            moved, letters, total = concurrently(
+                change.spark,
+                lambda: _append_messages(change, messages.keyed_by_user(decoded, partitioner)),
+                lambda: change.append(DEAD_LETTERS, messages.unreadable(decoded)).count(),
+                old_topic.count,
+            )
+        if moved + letters != total:
+            raise RuntimeError(f"{moved} messages and {letters} dead letters came of {total}")
+
+    warehouse.transact(rewrite)
+
+
 def forward_messages(warehouse: Warehouse, send: Callable[[DataFrame], None]) -> None:
     """Hand the topic's messages to ``send`` from where the last run stopped, at least once each."""
 
@@ -62,9 +99,38 @@ def forward_messages(warehouse: Warehouse, send: Callable[[DataFrame], None]) ->
     warehouse.transact(forward)
 
 
-def _append_messages(change: Change, accepted: DataFrame) -> None:
-    messages = intake.as_messages(accepted, change.progress.get(_NEXT_OFFSET, 0))
-    written = change.append(TOPIC, messages, balanced=True)
-    last_offset = written.agg(F.max("message_offset")).first()[0]
-    if last_offset is not None:
+def _take_in(
+    warehouse: Warehouse,
+    job: str,
+    batch: int,
+    requests: DataFrame,
+    route: Callable[[Change, DataFrame], None],
+) -> bool:
+    """Parse a new batch once, into shared storage split by outcome, and ``route`` it from there."""
+    key = f"{job}.batch.{batch}"
+    hashed = requests.withColumn("row_hash", F.xxhash64("request_id", "received_at", "body"))
+
+    def digest(rows: DataFrame) -> int:
+        return int(rows.agg(F.sum(F.col("row_hash").cast("decimal(28,0)"))).first()[0] or 0)
+
+    def work(change: Change) -> bool:
+        if key in change.progress:
+            if digest(hashed) != change.progress[key]:
+                raise ReusedBatchError(f"batch {batch} was taken in before, with other requests")
+            return False
+        with staged(intake.judge_requests(hashed), "status") as judged:
+            change.progress[key], _ = concurrently(
+                change.spark, lambda: digest(judged), lambda: route(change, judged)
+            )
+        return True
+
+    return warehouse.transact(work)
+
+
+def _append_messages(change: Change, new_messages: DataFrame) -> int:
+    """Append to the topic, and tell how many messages that were."""
+    written = change.append(TOPIC, new_messages, balanced=True)
+    count, last_offset = written.agg(F.count("*"), F.max("message_offset")).first()
+    if count:
         change.progress[_NEXT_OFFSET] = last_offset + 1
+    return count

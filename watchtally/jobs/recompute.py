@@ -25,7 +25,7 @@ from watchtally.jobs import first_seen, upkeep
 from watchtally.operators import daily, publishing, retention
 from watchtally.session import concurrently
 from watchtally.sources.tables import DAY_METRICS, EVENTS, METRIC_VALUES, RETENTION, TOP_MOVIES
-from watchtally.sources.warehouse import Change, Snapshot, Table, Warehouse
+from watchtally.sources.warehouse import Change, Snapshot, Table, Warehouse, days_of
 
 log = logging.getLogger(__name__)
 
@@ -85,15 +85,18 @@ def recompute_date(
 
 
 def recompute_yesterday(
-    warehouse: Warehouse, now: datetime | None = None, earlier_days: int = 0
+    warehouse: Warehouse,
+    now: datetime | None = None,
+    earlier_days: int = 0,
+    day: date | None = None,
 ) -> RunReport:
-    """The run to schedule: recompute the date of 24 hours ago and ``earlier_days`` before it.
+    """The run to schedule: recompute ``day``, by default that of 24 hours ago, and earlier days.
 
     Its cost follows those days' events and the number of users, not the length of the history.
     A cohort only gets its complete day 7 with at least seven ``earlier_days``.
     """
     now = now or utc_now()
-    yesterday = (now - SCHEDULE_LAG).date()
+    yesterday = day or (now - SCHEDULE_LAG).date()
     first_seen.refresh_first_seen(warehouse)
     return recompute(warehouse, date_range(shift_day(yesterday, -earlier_days), yesterday), now)
 
@@ -101,8 +104,8 @@ def recompute_yesterday(
 def recompute_outdated(warehouse: Warehouse, run_time: datetime | None = None) -> RunReport:
     """Recompute the dates and cohorts that the events stored since this job last ran bear on.
 
-    That includes a cohort which loses a user to a late event. The first run, and the first after
-    a purge, cover the whole history.
+    That includes a cohort which loses a user to a late event, and the dates that a purge has
+    changed. The first run covers the whole history.
     """
     job = "recompute_outdated"
     if upkeep.last_processed(warehouse.snapshot(), job):
@@ -117,6 +120,23 @@ def recompute_outdated(warehouse: Warehouse, run_time: datetime | None = None) -
     return reported(warehouse, work)
 
 
+def recompute_purged(warehouse: Warehouse, run_time: datetime | None = None) -> RunReport:
+    """Recompute the dates and cohorts that purges have changed since this job last ran.
+
+    A day that has lost all its events is published with zeros.
+    """
+    job = "recompute_purged"
+
+    def work(change: Change) -> list[DateReport]:
+        days = upkeep.purged_dates(change, upkeep.last_processed(change, job))
+        if not days:
+            return []
+        upkeep.mark_processed(change, job)
+        return _recompute(change, days, run_time)
+
+    return reported(warehouse, work)
+
+
 def replace_range(
     warehouse: Warehouse,
     table: Table,
@@ -172,9 +192,18 @@ def publish_aggregates(change: Change, days: Collection[date] | None) -> list[Da
     return publish(change, publishing.named_metrics(*aggregates, "computed_at"), days)
 
 
-def publish(change: Change, metrics: DataFrame, days: Collection[date] | None) -> list[DateReport]:
-    """Upsert the stamped metrics of ``days``, each date wholly or not at all, and report."""
-    table = publishing.upserted(change.read(METRIC_VALUES, days), metrics)
+def publish(
+    change: Change,
+    metrics: DataFrame,
+    days: Collection[date] | None,
+    writes: DataFrame | None = None,
+) -> list[DateReport]:
+    """Upsert the stamped metrics of ``days``, each date wholly or not at all, and report.
+
+    Where ``metrics`` are those of the last of several runs, ``writes`` are what all runs leave.
+    """
+    current = change.read(METRIC_VALUES, days)
+    table = publishing.upserted(current, metrics if writes is None else writes)
     summaries, _ = concurrently(
         change.spark,
         publishing.date_summaries(metrics).collect,
@@ -211,7 +240,12 @@ def _recompute(
     stamp = run_time or utc_now()
     fresh = {table: stamped(_computed(change, table, days, events), stamp) for table in AGGREGATES}
     replace_aggregates(change, fresh, days)
-    return publish_aggregates(change, days)
+    reports = publish_aggregates(change, days)
+    if days is None and events is None:
+        # The history no longer shows the days that purges have emptied, but their metrics remain.
+        if emptied := upkeep.purged_dates(change) - days_of(change.folders_of(EVENTS)):
+            reports += _recompute(change, emptied, stamp)
+    return sorted(reports, key=lambda report: report.metric_date)
 
 
 def _touched_days(earlier: Snapshot, later: Snapshot) -> set[date]:
@@ -220,7 +254,8 @@ def _touched_days(earlier: Snapshot, later: Snapshot) -> set[date]:
     if first_days is None:
         first_days = retention.first_seen(earlier.read(EVENTS))
     cohorts = retention.affected_cohorts(first_days, new_events)
-    return distinct_days(new_events.select("event_day").union(cohorts), "event_day")
+    days = distinct_days(new_events.select("event_day").union(cohorts), "event_day")
+    return days | upkeep.purged_dates(later, earlier)
 
 
 def _computed(

@@ -8,30 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.functions.events import with_event_day
-from watchtally.operators import publishing, quality
-from watchtally.sources.tables import ALL_TABLES, EVENTS, EVENTS_BY_ID, RESULT_TABLES
+from watchtally.functions.times import distinct_days
+from watchtally.operators import publishing, quality, retention
+from watchtally.operators.skew import narrowed
+from watchtally.sources.tables import ALL_TABLES, EVENTS, EVENTS_BY_ID, PURGED_DATES, RESULT_TABLES
 from watchtally.sources.warehouse import Change, Snapshot, Table, Warehouse
 
 # What the ids of events posted by delivery tests begin with.
 TEST_EVENT_PREFIX = "test_event_"
 
-# Counts the purges that deleted something, for tables that assume events are only ever added.
-_PURGE_COUNT = "events.purges"
 _PROCESSED = "events.processed_by."
 
 
 def purge_events(warehouse: Warehouse, id_prefix: str = TEST_EVENT_PREFIX) -> DataFrame:
     """Delete the events whose id begins with a prefix, and report the effect on each day.
 
-    Only folders that hold such an event are rewritten, and loads may go on meanwhile.
+    Only the days that hold such an event are rewritten, and loads may go on meanwhile. The same
+    commit records the dates and cohorts that need a recompute now.
     """
     if not id_prefix:
         raise ValueError("an empty prefix would delete every event")
     doomed = F.col("event_id").startswith(id_prefix)
 
     def purge(change: Change) -> Change:
-        if change.delete(EVENTS, doomed):
-            change.progress[_PURGE_COUNT] = change.progress.get(_PURGE_COUNT, 0) + 1
+        deleted = change.delete(EVENTS, doomed)
+        if deleted is not None:
+            change.append(PURGED_DATES, _dates_changed_by(deleted, change), balanced=True)
         return change
 
     change = warehouse.transact(purge)
@@ -59,15 +61,22 @@ def mark_processed(change: Change, job: str) -> None:
 
 
 def last_processed(snapshot: Snapshot, job: str) -> Snapshot | None:
-    """The earlier snapshot that a job has last marked as processed.
+    """The earlier snapshot that a job has last marked as processed, if it has ever run."""
+    version = snapshot.progress.get(_PROCESSED + job)
+    return None if version is None else snapshot.warehouse.snapshot(version)
 
-    ``None`` if the job has to start from scratch: it has never run, or events were purged since.
-    """
-    if _PROCESSED + job not in snapshot.progress:
-        return None
-    earlier = snapshot.warehouse.snapshot(snapshot.progress[_PROCESSED + job])
-    purged_since = earlier.progress.get(_PURGE_COUNT) != snapshot.progress.get(_PURGE_COUNT)
-    return None if purged_since else earlier
+
+def was_purged(snapshot: Snapshot, since: Snapshot) -> bool:
+    """Whether events were deleted after an earlier snapshot."""
+    return snapshot.folders_of(PURGED_DATES) != since.folders_of(PURGED_DATES)
+
+
+def purged_dates(snapshot: Snapshot, since: Snapshot | None = None) -> set[date]:
+    """The dates whose figures or cohorts purges have changed, ever or after an earlier snapshot."""
+    since = since or snapshot.warehouse.snapshot(0)
+    if not was_purged(snapshot, since):
+        return set()
+    return distinct_days(snapshot.read_since(PURGED_DATES, since), "metric_date")
 
 
 def deduplicate_by_id(warehouse: Warehouse, events: DataFrame) -> None:
@@ -107,5 +116,19 @@ def unused_folders(warehouse: Warehouse, oldest_kept: Snapshot) -> list[str]:
     snapshots = map(warehouse.snapshot, {*marked, *range(oldest_kept.version, latest.version + 1)})
     used = {"/".join(folder.split("/")[:2]) for each in snapshots for folder in each.folders}
     root = warehouse.root
-    written = [f"{table}/{name}" for table in ALL_TABLES for name in root.names(f"{table}/write=*")]
+    written = [folder for table in ALL_TABLES for folder in root.matching(f"{table}/write=*")]
     return [root.path(folder) for folder in written if folder not in used]
+
+
+def _dates_changed_by(deleted: DataFrame, after: Snapshot) -> DataFrame:
+    """The days of deleted events, and the old and new cohorts of users who lose an early one."""
+    remaining = narrowed(after.read(EVENTS).select("user_id", "event_day"), deleted, ["user_id"])
+    lost = deleted.select("user_id", F.col("event_day").alias("lost_day"))
+    users = (
+        remaining.unionByName(lost, allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(F.min("event_day").alias("first_day"), F.min("lost_day").alias("lost_day"))
+    )
+    # A cohort that a user has left is the day of a deleted event.
+    cohorts = users.where(F.datediff("lost_day", "first_day") <= retention.HORIZON_DAYS)
+    return lost.select("lost_day").union(cohorts.select("first_day")).distinct().toDF("metric_date")

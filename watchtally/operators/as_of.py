@@ -26,15 +26,15 @@ def stamped(rows: DataFrame, day: str, cutoffs: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(stamps), day)
 
 
-def retention_as_of(events: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Each date's cohort retention, judged on the rows stored by that date's cutoff.
+def possible_first_days(events: DataFrame) -> DataFrame:
+    """Each active day of each user as a ``metric_date``, with the times that decide its cohort.
 
-    A user can be in several of these cohorts: an older event that arrives late takes them out
-    of a cohort only for those who look after it has arrived.
+    These are since when the day is known, since when an older one is, and the same for the active
+    days of the ``week`` that follows.
     """
     days = events.groupBy("user_id", "event_day").agg(F.min("stored_at").alias("known_since"))
     by_day = Window.partitionBy("user_id").orderBy(F.unix_date("event_day"))
-    candidates = days.select(
+    return days.select(
         F.col("event_day").alias("metric_date"),
         "known_since",
         F.min("known_since")
@@ -44,10 +44,19 @@ def retention_as_of(events: DataFrame, cutoffs: DataFrame) -> DataFrame:
         .over(by_day.rangeBetween(0, HORIZON_DAYS))
         .alias("week"),
     )
+
+
+def retention_as_of(events: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Each date's cohort retention, judged on the rows stored by that date's cutoff.
+
+    A user can be in several of these cohorts: an older event that arrives late takes them out
+    of a cohort only for those who look after it has arrived.
+    """
     cutoff = F.col("cutoff")
     older_unknown = F.col("older_known_since").isNull() | (F.col("older_known_since") > cutoff)
     member_days = (
-        candidates.join(F.broadcast(cutoffs), "metric_date")
+        possible_first_days(events)
+        .join(F.broadcast(cutoffs), "metric_date")
         .where((F.col("known_since") <= cutoff) & older_unknown)
         .select(F.col("metric_date").alias("cohort_date"), cutoff, F.inline("week"))
         .where(F.col("known_since") <= cutoff)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.functions.events import has, is_type
-from watchtally.functions.identifiers import partition_of, stable_uuid
+from watchtally.functions.identifiers import Partitioner, stable_uuid
 from watchtally.functions.json_fields import evaluated_once, with_json_fields
 from watchtally.functions.times import parse_rfc3339_ms, start_of_day_ms, to_epoch_ms, utc_time
 from watchtally.schemas import DEVICE_TYPES, EVENT_FIELDS, EVENT_TYPES, REQUEST_BODY, VIEW_EVENTS
@@ -23,8 +23,6 @@ UNPUBLISHABLE = "kafka produce failed"
 
 ACCEPTED = "accepted"
 
-TOPIC_PARTITIONS = 3
-
 _TEXT_FIELDS = ["event_id", "user_id", "movie_id", "event_type", "device_type", "session_id"]
 
 
@@ -42,7 +40,8 @@ def judge_requests(requests: DataFrame) -> DataFrame:
 
     ``reason`` is the first rule broken, null for an accepted request, and ``status`` the HTTP
     status. An event without an id is given one (``id_given`` is false), and one without a time
-    is dated by its arrival. Likes never carry progress. Only refused requests keep their body.
+    is dated by its arrival (``sent_time`` is null). Likes never carry progress. Only refused
+    requests keep their body.
     """
     fields = with_json_fields(requests, "body", REQUEST_BODY).fillna("", _TEXT_FIELDS)
     sent_ms, progress = F.col("_sent_ms"), F.col("progress_seconds")
@@ -57,6 +56,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
             "timestamp_ms": F.when(has_time & ~is_zero_time, sent_ms).otherwise(
                 to_epoch_ms("received_at")
             ),
+            "sent_time": F.when(~is_zero_time, F.col("timestamp")),
             "event_id": F.when(F.col("id_given"), F.col("event_id")).otherwise(
                 stable_uuid("request_id", "received_at", "body")
             ),
@@ -76,7 +76,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
         .when(~is_publishable(), UNPUBLISHABLE)
     )
     kept_progress = F.when(is_type("LIKED") | progress.isNull(), 0).otherwise(progress)
-    derived = [*EVENT_FIELDS, "id_given", "reason"]
+    derived = [*EVENT_FIELDS, "id_given", "sent_time", "reason"]
     judged = events.withColumns({"reason": reason, "progress_seconds": kept_progress})
     judged = evaluated_once(judged.select(*requests.columns, *derived), derived)
 
@@ -92,12 +92,25 @@ def judge_requests(requests: DataFrame) -> DataFrame:
 
 def accepted(judged: DataFrame) -> DataFrame:
     """The requests that broke no rule."""
-    return judged.where(F.col("reason").isNull())
+    return judged.where(F.col("status") == 200)
 
 
 def refused(judged: DataFrame) -> DataFrame:
     """All the other requests."""
-    return judged.where(F.col("reason").isNotNull())
+    return judged.where(F.col("status") != 200)
+
+
+def with_receipt(accepted_requests: DataFrame) -> DataFrame:
+    """Add the JSON ``receipt`` that the sender gets, and the ``timestamp_utc`` in it.
+
+    That is the event time in whole seconds. Despite its name it keeps the sender's offset.
+    """
+    arrival = F.concat(F.translate(F.col("received_at").cast("string"), " ", "T"), F.lit("Z"))
+    whole_seconds = F.regexp_replace(F.coalesce("sent_time", arrival), r"\.[0-9]+", "")
+    receipt = F.struct("event_id", F.lit(ACCEPTED).alias("status"), "timestamp_utc")
+    return accepted_requests.withColumn(
+        "timestamp_utc", F.regexp_replace(whole_seconds, "[+-]00:00$", "Z")
+    ).withColumn("receipt", F.to_json(receipt))
 
 
 def replies(accepted_requests: DataFrame, refused_requests: DataFrame) -> DataFrame:
@@ -120,7 +133,7 @@ def outcome_counts(judged: DataFrame) -> DataFrame:
 
 
 def as_messages(
-    accepted_requests: DataFrame, first_offset: int = 0, partitions: int = TOPIC_PARTITIONS
+    accepted_requests: DataFrame, first_offset: int = 0, partitioner: Partitioner = Partitioner()
 ) -> DataFrame:
     """Topic messages for accepted requests, keyed and partitioned by user.
 
@@ -131,7 +144,7 @@ def as_messages(
     receipt_order = ["partition_id", "received_at", "request_id", "event_id"]
     in_order = (
         accepted_requests.select(*EVENT_FIELDS, "id_given", "received_at", "request_id")
-        .withColumn("partition_id", partition_of("user_id", partitions))
+        .withColumn("partition_id", partitioner.partition_of("user_id"))
         .repartitionByRange(*receipt_order)
         .sortWithinPartitions(*receipt_order)
     )

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from watchtally.functions import protobuf
 from watchtally.functions.arithmetic import floor_div, or_zero
 from watchtally.functions.events import code_of, with_event_day
-from watchtally.functions.json_fields import evaluated_once, with_json_fields
+from watchtally.functions.identifiers import Partitioner
+from watchtally.functions.json_fields import evaluated_once, json_types, with_json_fields
 from watchtally.functions.times import EARLIEST_MS, LATEST_MS, to_epoch_us, utc_second
-from watchtally.operators.ordered import with_earlier_max
+from watchtally.operators.ordered import numbered, with_earlier_max
 from watchtally.operators.skew import lookup
 from watchtally.schemas import DEVICE_TYPES, EVENT, EVENT_FIELDS, EVENT_TYPES, STRING
 
@@ -57,6 +58,24 @@ def unreadable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("cause").isNotNull()).drop(*EVENT_FIELDS)
 
 
+def keyed_by_user(decoded: DataFrame, partitioner: Partitioner) -> DataFrame:
+    """The readable messages, with their ``original_value``, in the partitions of their users.
+
+    New offsets run from 0 without gaps and keep the order of each old partition. They come from a
+    range sort, so a partition is not confined to one task.
+    """
+    moved = decoded.where(F.col("cause").isNull()).select(
+        partitioner.partition_of("user_id").alias("partition_id"),
+        "message_time",
+        F.col("user_id").alias("message_key"),
+        F.col("original_value").alias("message_value"),
+        decoded.partition_id.alias("old_partition"),
+        F.col("message_offset").alias("old_offset"),
+    )
+    in_order = numbered(moved, ["old_offset", "old_partition"], keys=["partition_id"])
+    return in_order.withColumn("message_offset", F.col("place") - 1).drop("place")
+
+
 def repaired(text: Column) -> Column:
     """A message's text with its numbers mended, and out of the array if it came alone in one."""
     unwrapped = F.regexp_extract(text, r"(?s)\[(.*)\]", 1)
@@ -103,27 +122,13 @@ def binary_message() -> Column:
 def schema_drift(messages: DataFrame) -> DataFrame:
     """The top-level fields and JSON types seen on the topic, and the registered fields missing."""
     registered = F.create_map(*[F.lit(part) for name in EVENT_FIELDS for part in (name, True)])
-    sent = F.try_parse_json("message_value").try_cast("map<string,variant>")
-    sent_or_registered = F.map_zip_with(sent, registered, lambda name, value, known: value)
-    fields = messages.select(
-        "message_time", "message_value", F.explode(sent_or_registered).alias("field_name", "value")
-    ).withColumn("kind", F.schema_of_variant("value"))
-
-    # Variants hold 1.0 and integers beyond 64 bits alike as decimals; the text tells them apart.
-    spelling = F.from_json("message_value", "map<string,string>")[F.col("field_name")]
-    kind = F.col("kind")
-    json_type = (
-        F.when(kind.isNull(), "missing")
-        .when(kind == "STRING", "string")
-        .when(kind == "BIGINT", "integer")
-        .when(kind == "VOID", "null")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(spelling.rlike(r"\A-?[0-9]+\z"), "integer")
-        .otherwise("number")
+    types = F.map_zip_with(
+        json_types("message_value"),
+        registered,
+        lambda name, sent_type, known: F.coalesce(sent_type, F.lit("missing")),
     )
-    seen = fields.groupBy("field_name", json_type.alias("json_type")).agg(
+    fields = messages.select("message_time", F.explode(types).alias("field_name", "json_type"))
+    seen = fields.groupBy("field_name", "json_type").agg(
         F.count("*").alias("messages"),
         F.min("message_time").alias("first_seen"),
         F.max("message_time").alias("last_seen"),
@@ -162,26 +167,29 @@ def order_audit(messages: DataFrame) -> DataFrame:
 
 
 def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
-    """For each committed offset: the messages still unread, and the earliest time among them.
+    """For each group and partition: the messages still unread, and the earliest time among them.
 
-    Offsets have gaps, so the backlog is counted rather than taken from their difference. A topic
-    has a handful of consumer groups, whose offsets are attached to each message as one array.
+    A group that has committed no offset in a partition has all of it before it. Offsets have gaps,
+    so the backlog is counted rather than taken from their difference. A topic has a handful of
+    consumer groups, whose offsets are attached to each message as one map.
     """
-    position = ["group_name", "partition_id", "next_offset"]
-    readers = offsets.groupBy("partition_id").agg(
-        F.collect_list(F.struct("group_name", "next_offset")).alias("readers")
+    groups = [name for (name,) in offsets.select("group_name").distinct().collect()]
+    committed = offsets.groupBy("partition_id").agg(
+        F.map_from_entries(F.collect_set(F.struct("group_name", "next_offset"))).alias("committed")
     )
-    unread = (
-        lookup(messages, readers, ["partition_id"])
-        .select("partition_id", "message_offset", "message_time", F.inline("readers"))
-        .where(F.col("message_offset") >= F.col("next_offset"))
+    # The offsets stand in for their partitions, which may have no message left.
+    places = messages.select("partition_id", "message_offset", "message_time").unionByName(
+        offsets.select("partition_id"), allowMissingColumns=True
     )
+    is_unread = F.col("message_offset") >= F.col("next_offset")
     return (
-        unread.unionByName(offsets.select(position), allowMissingColumns=True)
-        .groupBy(position)
+        lookup(places, committed, ["partition_id"], "left")
+        .withColumn("group_name", F.explode(F.lit(groups).cast("array<string>")))
+        .withColumn("next_offset", or_zero(F.try_element_at("committed", "group_name")))
+        .groupBy("group_name", "partition_id", "next_offset")
         .agg(
-            F.count("message_offset").alias("unread"),
-            F.max("message_offset").alias("last_unread_offset"),
-            F.min("message_time").alias("earliest_unread_time"),
+            F.count_if(is_unread).alias("unread"),
+            F.max(F.when(is_unread, F.col("message_offset"))).alias("last_unread_offset"),
+            F.min(F.when(is_unread, F.col("message_time"))).alias("earliest_unread_time"),
         )
     )

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtally.functions.arithmetic import or_zero, ratio
+from watchtally.functions.arithmetic import floor_div, or_zero, ratio
 from watchtally.functions.events import has, is_finish, is_start, is_type, is_view
-from watchtally.functions.times import day_literal, shift_day
+from watchtally.functions.times import day_literal, shift_day, to_epoch_ms
+from watchtally.operators.ordered import with_running_sum
 from watchtally.operators.retention import HORIZON_DAYS
 from watchtally.operators.skew import lookup, narrowed
 from watchtally.schemas import DEVICE_TYPES, EVENT_FIELDS, EVENT_TYPES, RAW_EVENT, VIEW_EVENTS
@@ -15,6 +16,11 @@ from watchtally.schemas import DEVICE_TYPES, EVENT_FIELDS, EVENT_TYPES, RAW_EVEN
 # The fields by which a stored row is recognised as the event that was sent.
 DELIVERY_FIELDS = ["event_id", "event_type", "session_id", "progress_seconds"]
 
+# Within how long an event should be in the store, and the percentiles of the delay to report.
+DELIVERY_TARGET_MS = 5_000
+LATENCY_PERCENTILES = (50, 95, 99)
+_DELAYS_PER_SLOT = 1 << 20
+
 
 def stored_before(day: date) -> Column:
     """Whether a row reached the store before a day began."""
@@ -176,6 +182,39 @@ def late_arrivals(events: DataFrame) -> DataFrame:
     )
 
 
+def delivery_latency(events: DataFrame, target_ms: int = DELIVERY_TARGET_MS) -> DataFrame:
+    """Per day of arrival: how many events took at most ``target_ms``, and exact percentiles.
+
+    An event arrives with its first copy. One without a time, or dated after its arrival, has a
+    ``bad_clock`` and is not measured. The percentiles are read off a histogram of the delays.
+    """
+    arrivals = events.groupBy(*EVENT_FIELDS).agg(F.min("stored_at").alias("stored_at"))
+    elapsed = F.when(F.col("timestamp_ms") > 0, to_epoch_ms("stored_at") - F.col("timestamp_ms"))
+    stored_day = F.col("stored_at").cast("date").alias("stored_day")
+    delay, measured = F.col("delay"), F.col("measured")
+    histogram = (
+        arrivals.groupBy(stored_day, F.greatest(elapsed, F.lit(-1)).alias("delay"))
+        .count()
+        .withColumn("timed", F.when(delay >= 0, F.col("count")).otherwise(0))
+    )
+    totals = histogram.groupBy("stored_day").agg(
+        F.sum(F.col("count") - F.col("timed")).alias("bad_clock"),
+        F.sum("timed").alias("measured"),
+        F.sum(F.when(delay <= target_ms, F.col("timed")).otherwise(0)).alias("on_time"),
+    )
+    slot = floor_div(delay, _DELAYS_PER_SLOT)
+    ranked = with_running_sum(histogram, ["stored_day"], "delay", slot, "timed", "rank")
+
+    def percentile(percent: int) -> Column:
+        reached = (delay >= 0) & (F.col("rank") * 100 >= measured * percent)
+        return F.min(F.when(reached, delay)).alias(f"p{percent}_ms")
+
+    # One row per day: the calendar bounds what is broadcast.
+    days = ranked.join(F.broadcast(totals), "stored_day").groupBy(totals.columns)
+    share = F.try_divide("on_time", measured).alias("on_time_share")
+    return days.agg(share, *map(percentile, LATENCY_PERCENTILES))
+
+
 def outdated_dates(events: DataFrame, arrival_day: date) -> DataFrame:
     """The dates of each aggregate that the rows stored on ``arrival_day`` put out of date.
 

@@ -93,6 +93,19 @@ def affected_cohorts(first_days: DataFrame, new_events: DataFrame) -> DataFrame:
     return known.where(F.datediff("event_day", "first_day") <= HORIZON_DAYS).select("first_day")
 
 
+def cohort_exchange(before: DataFrame, after: DataFrame, cohort: date) -> DataFrame:
+    """One row: how many users a cohort gained and lost between two states of a first-seen table."""
+
+    def members(first_days: DataFrame, sign: int) -> DataFrame:
+        return first_days.where(is_one_of("first_day", [cohort])).withColumn("sign", F.lit(sign))
+
+    users = members(before, -1).union(members(after, 1)).groupBy("user_id")
+    return users.agg(F.sum("sign").alias("change")).agg(
+        F.count_if(F.col("change") > 0).alias("cohort_gained"),
+        F.count_if(F.col("change") < 0).alias("cohort_lost"),
+    )
+
+
 def user_returns(day_sets: DataFrame) -> DataFrame:
     """Each user's ``cohort_date`` and ``return_days``, from the array of their active ``days``."""
     with_first = day_sets.withColumn("cohort_date", F.array_min("days"))
@@ -206,7 +219,7 @@ def cohort_member_changes(members: DataFrame, events: DataFrame) -> DataFrame:
     """The upserts that bring a table of ``user_returns`` up to date with new ``events``.
 
     A late event can only move a cohort date back, so days beyond the horizon never matter again
-    and need not be kept. A user who moves gets a ``_deleted`` row for the cohort they leave.
+    and need not be kept. A user who moves gets a second row, for the cohort that they ``leave``.
     """
     fresh = user_days(events)
     known_days = members.select(
@@ -225,8 +238,8 @@ def cohort_member_changes(members: DataFrame, events: DataFrame) -> DataFrame:
     moved = F.col("cohort_date") < F.col("old_cohort")
     changed = user_returns(day_sets).where(moved | (F.size("return_days") > F.col("old_days")))
 
-    def row(cohort_date: str, deleted: bool) -> Column:
-        return F.struct(F.col(cohort_date).alias("cohort_date"), F.lit(deleted).alias("_deleted"))
+    def row(cohort_date: str, leave: bool) -> Column:
+        return F.struct(F.col(cohort_date).alias("cohort_date"), F.lit(leave).alias("leave"))
 
     joins, leaves = row("cohort_date", False), row("old_cohort", True)
     rows = F.when(moved, F.array(joins, leaves)).otherwise(F.array(joins))

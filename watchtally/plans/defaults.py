@@ -9,6 +9,8 @@ FIRST_DAY = date(2025, 2, 10)
 LAST_DAY = date(2025, 4, 6)
 
 RECOMPUTE_DAY = date(2025, 3, 12)
+# The first-seen table knows the events that were stored before this day.
+FIRST_SEEN_CUT = date(2025, 3, 14)
 BACKFILL_FIRST = date(2025, 2, 20)
 BACKFILL_LAST = date(2025, 3, 20)
 INTERRUPTED_RUN_BEGAN = datetime(2025, 3, 20)

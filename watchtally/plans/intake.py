@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchtally.functions.identifiers import Partitioner
 from watchtally.jobs import end_to_end, ingest
-from watchtally.jobs.intake import publish_requests, record_requests
+from watchtally.jobs import intake as intake_jobs
 from watchtally.operators import intake, messages, quality
 from watchtally.plans import defaults
 from watchtally.plans.workspace import empty_warehouse, warehouse_with
@@ -17,15 +18,30 @@ from watchtally.sources.scratch import materialised
 def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort every posted request into accepted or refused, and give the reply its sender gets."""
     warehouse = empty_warehouse(spark)
-    record_requests(warehouse, read_input(spark, data_dir, "event_requests"))
+    intake_jobs.record_requests(warehouse, read_input(spark, data_dir, "event_requests"), batch=0)
     read = warehouse.snapshot().read
     return intake.replies(read(tables.ACCEPTED_REQUESTS), read(tables.REFUSED_REQUESTS))
 
 
-def publish_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def acceptance_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the accepted events, and give the JSON receipt that each sender gets back."""
+    warehouse = empty_warehouse(spark)
+    intake_jobs.record_requests(warehouse, read_input(spark, data_dir, "event_requests"), batch=0)
+    given_id = F.when(F.col("id_given"), F.col("event_id")).alias("given_id")
+    accepted = warehouse.read(tables.ACCEPTED_REQUESTS)
+    return accepted.select("request_id", given_id, "timestamp_utc", "receipt")
+
+
+def publish_event_messages(
+    spark: SparkSession,
+    data_dir: str,
+    partitions: int = Partitioner.partitions,
+    key_hash: str = Partitioner.key_hash,
+) -> DataFrame:
     """Put accepted requests on the topic, and show each message with the fields that it carries."""
     warehouse = empty_warehouse(spark)
-    publish_requests(warehouse, read_input(spark, data_dir, "event_requests"))
+    requests = read_input(spark, data_dir, "event_requests")
+    intake_jobs.publish_requests(warehouse, requests, 0, Partitioner(partitions, key_hash))
     parsed = warehouse.read(tables.TOPIC).withColumn(
         "event", F.from_json("message_value", ACCEPTED_EVENT)
     )
@@ -39,6 +55,27 @@ def publish_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repartition_topic(
+    spark: SparkSession,
+    data_dir: str,
+    partitions: int = Partitioner.partitions,
+    key_hash: str = Partitioner.key_hash,
+) -> DataFrame:
+    """Rewrite the topic with each user in one partition, and show where every message went."""
+    warehouse = empty_warehouse(spark)
+    old_topic = read_input(spark, data_dir, "topic_messages")
+    intake_jobs.repartition_topic(warehouse, old_topic, Partitioner(partitions, key_hash))
+    return warehouse.read(tables.TOPIC).selectExpr(
+        "old_partition AS partition_id",
+        "old_offset AS message_offset",
+        "message_key AS new_key",
+        "partition_id AS new_partition",
+        "message_offset AS new_offset",
+        "message_time",
+        "message_value",
+    )
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events on the topic, with '' and 0 for missing fields, without storing them."""
     topic = read_input(spark, data_dir, "topic_messages")
@@ -69,8 +106,9 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_ingest_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic's backlog into the existing store, and report on each partition."""
     warehouse = warehouse_with(spark, data_dir, tables.EVENTS, tables.CONSUMER_OFFSETS)
-    before = warehouse.snapshot()
-    report = ingest.load_backlog(warehouse, read_input(spark, data_dir, "topic_messages"))
+    before, topic = warehouse.snapshot(), read_input(spark, data_dir, "topic_messages")
+    report = ingest.load_backlog(warehouse, topic)
+    report = report.join(topic.select("partition_id").distinct(), "partition_id")
     return ingest.with_redeliveries(report, before, warehouse.snapshot())
 
 
@@ -78,7 +116,7 @@ def requests_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages on empty tables, from posted requests to the published metrics."""
     warehouse = empty_warehouse(spark)
     requests = read_input(spark, data_dir, "event_requests")
-    end_to_end.requests_to_metrics(warehouse, requests, run_time=defaults.RUN_TIME)
+    end_to_end.requests_to_metrics(warehouse, requests, batch=0, run_time=defaults.RUN_TIME)
     return warehouse.read(tables.METRIC_VALUES).select("metric_date", "metric_name", "metric_value")
 
 

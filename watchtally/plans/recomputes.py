@@ -3,13 +3,15 @@
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchtally import schemas
-from watchtally.functions.times import distinct_days, shift_day
-from watchtally.jobs import catch_up, recompute, upkeep
+from watchtally.functions.times import distinct_days, is_one_of, shift_day, time_literal
+from watchtally.jobs import catch_up, first_seen, recompute, upkeep
 from watchtally.jobs.backfill import backfill
 from watchtally.jobs.ingest import import_tables
-from watchtally.operators import as_of
+from watchtally.operators import as_of, retention
+from watchtally.operators.publishing import METRIC_KEY
 from watchtally.operators.quality import stored_before
 from watchtally.plans import defaults
 from watchtally.plans.workspace import empty_warehouse, existing_rows, warehouse_with
@@ -35,6 +37,49 @@ def recompute_date(
     return _published(warehouse)
 
 
+def recompute_with_first_seen(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = defaults.RECOMPUTE_DAY,
+    cut: date = defaults.FIRST_SEEN_CUT,
+) -> DataFrame:
+    """Run the everyday recompute from a stale first-seen table, and show the date's retention.
+
+    The table is built from the events stored before ``cut``; the others are stored after it.
+    """
+    events, is_early = read_events(spark, data_dir), stored_before(cut)
+    warehouse = warehouse_with(spark, data_dir, *tables.RESULT_TABLES)
+    import_tables(warehouse, (tables.EVENTS, events.where(is_early)))
+    first_seen.refresh_first_seen(warehouse)
+    stale = warehouse.read(tables.FIRST_SEEN)
+    import_tables(warehouse, (tables.EVENTS, events.where(~is_early)))
+
+    recompute.recompute_yesterday(warehouse, defaults.RUN_TIME, day=day)
+
+    exchange = retention.cohort_exchange(stale, warehouse.read(tables.FIRST_SEEN), day).first()
+    figures = warehouse.read(tables.RETENTION, [day]).drop("computed_at", "month_key")
+    counts = {name: F.lit(count).cast("long") for name, count in exchange.asDict().items()}
+    return figures.withColumns(counts)
+
+
+def purge_and_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the whole history, purge the test events, and show what that does to the metrics.
+
+    A row is ``stale`` if the recompute of its date did not write it again.
+    """
+    warehouse = warehouse_with(spark, data_dir, tables.EVENTS)
+    recompute.recompute(warehouse, run_time=defaults.RUN_TIME)
+    before = _published(warehouse).select(*METRIC_KEY, F.col("metric_value").alias("old_value"))
+
+    upkeep.purge_events(warehouse)
+    run = recompute.recompute_purged(warehouse, defaults.RUN_TIME + timedelta(seconds=1))
+
+    was_recomputed = is_one_of("metric_date", [report.metric_date for report in run.dates])
+    stale = was_recomputed & (F.col("computed_at") == time_literal(defaults.RUN_TIME))
+    after = _published(warehouse).join(before, METRIC_KEY, "left")
+    return after.select(*METRIC_KEY, "old_value", "metric_value", stale.alias("stale"))
+
+
 def backfill_day_metrics(
     spark: SparkSession,
     data_dir: str,

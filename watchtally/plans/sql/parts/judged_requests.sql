@@ -36,7 +36,7 @@ WITH bodies AS (
     FROM fields
 )
 SELECT request_id, received_at, given_id, user_id, movie_id, event_type, timestamp_ms, device_type,
-    session_id,
+    session_id, time_text,
     CASE WHEN event_type = 'LIKED' THEN 0 ELSE coalesce(progress, 0) END AS progress_seconds,
     coalesce(given_id, concat(digest[1:8], '-', digest[9:12], '-4', digest[14:16], '-8',
         digest[18:20], '-', digest[21:32])) AS event_id,

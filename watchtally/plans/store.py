@@ -73,6 +73,13 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals(read_events(spark, data_dir))
 
 
+def delivery_latency(
+    spark: SparkSession, data_dir: str, target_ms: int = quality.DELIVERY_TARGET_MS
+) -> DataFrame:
+    """Show each day how long events took to reach the store, and how many were in time."""
+    return quality.delivery_latency(read_events(spark, data_dir), target_ms)
+
+
 def dates_to_recompute(
     spark: SparkSession, data_dir: str, arrival_day: date = defaults.ARRIVAL_DAY
 ) -> DataFrame:

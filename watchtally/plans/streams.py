@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchtally.functions.times import to_epoch_ms
+from watchtally.jobs.end_to_end import prepare_take_over
 from watchtally.operators import daily
-from watchtally.plans.workspace import empty_warehouse
+from watchtally.plans.workspace import empty_warehouse, existing_rows
 from watchtally.schemas import DAY_FIGURES, EVENT_FIELDS
 from watchtally.sources import tables
 from watchtally.sources.inputs import INPUT_SCHEMAS, input_path
-from watchtally.sources.warehouse import Snapshot
+from watchtally.sources.warehouse import Snapshot, Warehouse
 from watchtally.streaming import aggregates, loading, viewing
 from watchtally.streaming.replay import replay
 
@@ -67,6 +68,35 @@ def stream_recompute_touched_dates(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def stream_take_over_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the history, go live where the old loader stopped, and show each day's figures."""
+    warehouse = empty_warehouse(spark)
+    history = existing_rows(spark, data_dir, tables.EVENTS, tables.CONSUMER_OFFSETS)
+    prepare_take_over(warehouse, *history)
+    final = _replayed(spark, data_dir, "topic_messages", aggregates.start_take_over, warehouse)
+
+    origins = final.read(tables.EVENTS).groupBy(F.col("event_day").alias("metric_date"))
+    origins = origins.agg(
+        F.count_if(F.col("message_offset").isNull()).alias("imported"),
+        F.count("message_offset").alias("streamed"),
+    )
+    figures = final.read(tables.DAY_METRICS).select(
+        "metric_date", "dau", "avg_view_time", "conversion"
+    )
+    leaders = daily.chart(final.read(tables.TOP_MOVIES), ["metric_date"], 1).selectExpr(
+        "metric_date", "movie_id AS top_title", "view_count AS top_views"
+    )
+    returns = {0: "cohort_size", 1: "d1_users", 7: "d7_users"}
+    cohorts = final.read(tables.RETENTION).groupBy("cohort_date").pivot("days_since", list(returns))
+    cohorts = cohorts.max("returning_users").toDF("metric_date", *returns.values())
+    return (
+        origins.join(figures, "metric_date")
+        .join(leaders, "metric_date", "left")
+        .join(cohorts, "metric_date", "left")
+        .fillna(0, list(returns.values()))
+    )
+
+
 def stream_trending_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a top ten for every six hours that begin on the hour."""
     final = _replayed(spark, data_dir, "raw_events", aggregates.start_trending_titles)
@@ -109,13 +139,19 @@ def stream_resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return final.read(tables.RESUME_POSITIONS)
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str, start: Callable) -> Snapshot:
+def _replayed(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    start: Callable,
+    warehouse: Warehouse | None = None,
+) -> Snapshot:
     arrival = {
         "event_requests": to_epoch_ms("received_at"),
         "topic_messages": F.col("message_offset"),
         "raw_events": to_epoch_ms("stored_at"),
     }
-    warehouse = empty_warehouse(spark)
+    warehouse = warehouse or empty_warehouse(spark)
     job = partial(start, warehouse=warehouse)
     replay(spark, input_path(data_dir, table), INPUT_SCHEMAS[table], arrival[table], job)
     return warehouse.snapshot()

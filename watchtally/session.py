@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The store has a folder per day; a few hundred are listed faster without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1,5 +1,9 @@
 """The few file operations that Spark has no API for, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -21,12 +25,14 @@ class Folder:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._hadoop(relative))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last name of every path that matches a glob pattern, sorted."""
-        return [match.getPath().getName() for match in self._matches(pattern)]
+    def matching(self, pattern: str) -> list[str]:
+        """Every path that matches a glob pattern, sorted."""
+        depth = pattern.count("/") + 1
+        found = (match.getPath().toString() for match in self._matches(pattern))
+        return ["/".join(uri.split("/")[-depth:]) for uri in found]
 
     def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others from the JVM."""
+        """The name of the last match, without fetching the others from the JVM."""
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
@@ -58,6 +64,16 @@ class Folder:
         """Create a subfolder unless it exists."""
         self._fs.mkdirs(self._hadoop(relative))
 
+    @contextmanager
+    def temporary(self, purpose: str) -> Iterator[str]:
+        """The URI of a new subfolder with a random name, which is removed again afterwards."""
+        own = f"{purpose}-{uuid.uuid4().hex}"
+        self.make(own)
+        try:
+            yield self.path(own)
+        finally:
+            self._fs.delete(self._hadoop(own), True)
+
     def move(self, source: str, target: str) -> None:
         """Give a subfolder a new name in one step, so that it appears whole or not at all.
 

@@ -2,23 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchtally.sources.files import Folder
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="watchtally-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/watchtally/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialised(rows: DataFrame, purpose: str) -> DataFrame:
@@ -31,3 +28,27 @@ def materialised(rows: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def staged(rows: DataFrame, split_by: str | None = None) -> Iterator[DataFrame]:
+    """Like ``materialised``, for the length of a ``with`` block.
+
+    Unlike a cache, this takes neither memory nor disk from the executors. A filter on the column
+    ``split_by`` reads only its own files.
+    """
+    spark = rows.sparkSession
+    with Folder(spark, _scratch_root(spark)).temporary("staged") as folder:
+        rows.write.mode("append").parquet(folder, partitionBy=split_by)
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="watchtally-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/watchtally"

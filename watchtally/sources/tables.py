@@ -4,12 +4,15 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType
 
 from watchtally import schemas
 from watchtally.functions.events import PLAYBACK
-from watchtally.schemas import DATE, INT, LONG, STRING, TIME, struct
+from watchtally.schemas import DATE, DOUBLE, INT, LONG, STRING, TIME, struct
 from watchtally.sources.warehouse import Snapshot, Table
 
 BINARY = BinaryType()
 BOOLEAN = BooleanType()
 
+# Into how many parts the tables with a row per user are cut; an upsert rewrites those it touches.
+KEY_BUCKETS = 32
+
 _EVENT_ORDER = ("user_id", "session_id", "timestamp_ms", "event_id")
 _PLAYBACK_IDS = struct(user_id=STRING, session_id=STRING, movie_id=STRING)
 
@@ -17,7 +20,15 @@ _PLAYBACK_IDS = struct(user_id=STRING, session_id=STRING, movie_id=STRING)
 
 ACCEPTED_REQUESTS = Table(
     "accepted_requests",
-    struct(schemas.ACCEPTED_EVENT, request_id=LONG, received_at=TIME, received_day=DATE),
+    struct(
+        schemas.ACCEPTED_EVENT,
+        request_id=LONG,
+        received_at=TIME,
+        id_given=BOOLEAN,
+        timestamp_utc=STRING,
+        receipt=STRING,
+        received_day=DATE,
+    ),
     day="received_day",
 )
 
@@ -33,10 +44,17 @@ REQUEST_OUTCOMES = Table(
     day="received_day",
 )
 
-# The event topic where there is no broker. The last two columns play the part of headers.
+# The event topic where there is no broker. The added columns play the part of headers: they tell
+# which request a message came from, or where it was before the topic was repartitioned.
 TOPIC = Table(
     "topic",
-    struct(schemas.TOPIC_MESSAGE, request_id=LONG, id_given=BOOLEAN),
+    struct(
+        schemas.TOPIC_MESSAGE,
+        request_id=LONG,
+        id_given=BOOLEAN,
+        old_partition=LONG,
+        old_offset=LONG,
+    ),
     partition="partition_id",
     order=("message_offset",),
 )
@@ -53,10 +71,14 @@ EVENTS = Table(
         schemas.RAW_EVENT, partition_id=LONG, message_offset=LONG, event_date=TIME, event_day=DATE
     ),
     day="event_day",
+    daily=True,
     order=_EVENT_ORDER,
     searched="event_id",
 )
 
+# The dates whose figures or cohorts a purge has changed. Each purge appends its own.
+PURGED_DATES = Table("purged_dates", struct(metric_date=DATE))
+
 EVENTS_BY_ID = Table(
     "events_by_id",
     struct(schemas.RAW_EVENT, copies=LONG, conflicting=BOOLEAN, event_day=DATE),
@@ -96,21 +118,50 @@ RESULT_TABLES = (DAY_METRICS, TOP_MOVIES, RETENTION, METRIC_VALUES)
 # What is known about each user and each day's audience.
 
 FIRST_SEEN = Table(
-    "first_seen", struct(user_id=STRING, first_day=DATE, last_day=DATE), key=("user_id",)
+    "first_seen",
+    struct(user_id=STRING, first_day=DATE, last_day=DATE),
+    buckets=KEY_BUCKETS,
+    key=("user_id",),
 )
 
 _USER_RETURNS = struct(user_id=STRING, cohort_date=DATE, return_days=ArrayType(INT))
 
-USER_RETURNS = Table("user_returns", _USER_RETURNS, key=("user_id",))
-
-COHORT_MEMBERS = Table(
-    "cohort_members", _USER_RETURNS, day="cohort_date", key=("user_id", "cohort_date")
-)
+USER_RETURNS = Table("user_returns", _USER_RETURNS, buckets=KEY_BUCKETS, key=("user_id",))
 
 REACH_SKETCHES = Table("reach_sketches", struct(metric_date=DATE, users=BINARY), day="metric_date")
 
 OVERLAP_SKETCHES = Table("overlap_sketches", REACH_SKETCHES.schema, day="metric_date")
 
+# Running totals, from which the three aggregates follow without reading a day's events again.
+
+DAY_TALLIES = Table(
+    "day_tallies",
+    struct(
+        metric_date=DATE,
+        dau=LONG,
+        processed_records=LONG,
+        view_started=LONG,
+        view_finished=LONG,
+        watched_seconds=DOUBLE,
+    ),
+    day="metric_date",
+)
+
+DAY_USERS = Table(
+    "day_users", struct(user_id=STRING, event_day=DATE), day="event_day", order=("user_id",)
+)
+
+TITLE_TALLIES = Table(
+    "title_tallies",
+    struct(metric_date=DATE, movie_id=STRING, view_count=LONG),
+    day="metric_date",
+    daily=True,
+)
+
+COHORT_MEMBERS = Table(
+    "cohort_members", _USER_RETURNS, day="cohort_date", daily=True, key=("user_id", "cohort_date")
+)
+
 # Tables that streams keep current.
 
 LIVE_DAY_METRICS = Table(
@@ -136,6 +187,7 @@ RESUME_POSITIONS = Table(
         progress_seconds=INT,
         device_type=STRING,
     ),
+    buckets=KEY_BUCKETS,
     key=("user_id", "movie_id"),
 )
 
@@ -149,6 +201,7 @@ VIEW_PAIRS = Table(
     "view_pairs",
     struct(_PLAYBACK_IDS, start_ms=LONG, finish_ms=LONG, elapsed_ms=LONG, start_day=DATE),
     day="start_day",
+    daily=True,
     key=(*PLAYBACK, "start_ms"),
 )
 
@@ -164,6 +217,7 @@ VISITS = Table(
         filed_day=DATE,
     ),
     day="filed_day",
+    daily=True,
     key=("user_id", "start_ms", "filed_day"),
 )
 

@@ -4,7 +4,7 @@ Overwriting Parquet partitions in place shows readers half-written dates, keeps
 result is empty, and cannot cover several tables. So jobs write every result to a new folder and
 then add a numbered snapshot file that lists the folders now in force::
 
-    <root>/events/write=3f9c.../month_key=202503/part-*.parquet
+    <root>/events/write=3f9c.../month_key=202503/event_day=2025-03-12/part-*.parquet
     <root>/_snapshots/000000000042/snapshot.json
 
 A job that dies before that last step has changed nothing. The root needs a file system with
@@ -14,26 +14,25 @@ atomic folder renames if several jobs write at the same time.
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from watchtally.frames import clustered, conformed, no_rows
 from watchtally.functions.times import is_one_of, month_key
 from watchtally.schemas import INT, STRING, struct
 from watchtally.sources.files import Folder
+from watchtally.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
-# A partition that has received this many upserts is merged before it gets another.
-MAX_UPSERT_FOLDERS = 24
 # Appended folders of this size are not worth merging with others.
 LARGE_FOLDER_BYTES = 1 << 30
 
@@ -46,38 +45,53 @@ class ConflictError(RuntimeError):
 class Table:
     """The name, schema and layout of a table.
 
-    A table with a ``day`` column is partitioned by that day's ``month_key``, and its files are
-    clustered by day so that Parquet statistics skip the rest of a month. Other tables may name
-    a ``partition`` column. ``order`` sorts the rows within files, and a ``searched`` column gets
-    Bloom filters. A table with a ``key`` takes upserts; its day, if any, must follow from the key.
+    A table with a ``day`` column is partitioned by that day's ``month_key``. If it is large, it
+    should be ``daily`` and so have a folder for each day within that. Other tables may name a
+    ``partition`` column, or be cut into ``buckets`` by a hash of their key. ``order`` sorts the
+    rows within files, and a ``searched`` column gets Bloom filters. A table with a ``key`` takes
+    upserts; its day, if any, must follow from the key.
     """
 
     name: str
     schema: StructType
     day: str | None = None
+    daily: bool = False
     partition: str | None = None
+    buckets: int = 0
     order: tuple[str, ...] = ()
     searched: str | None = None
     key: tuple[str, ...] = ()
 
-    @property
-    def partition_column(self) -> str | None:
-        """The column that names the table's subfolders."""
-        return "month_key" if self.day else self.partition
-
     @property
     def read_schema(self) -> StructType:
         """The columns that a reader gets."""
         return struct(self.schema, month_key=INT) if self.day else self.schema
 
-    def holds(self, folder: str, days: Collection[date] | None = None) -> bool:
-        """Whether a folder belongs to this table and to the month of one of ``days``."""
-        if not folder.startswith(f"{self.name}/"):
-            return False
+    def partitioning(self) -> dict[str, Column]:
+        """The names and values of the columns that name a row's subfolders."""
+        if self.day:
+            month = {"month_key": month_key(self.day)}
+            return month | {self.day: F.col(self.day)} if self.daily else month
+        if self.buckets:
+            return {"bucket": F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))}
+        return {self.partition: F.col(self.partition)} if self.partition else {}
+
+    def partition_path(self) -> Column:
+        """The subfolder of a write that a row is in."""
+        levels = self.partitioning().items()
+        return F.concat_ws("/", *(F.concat(F.lit(f"{n}="), v.cast("string")) for n, v in levels))
+
+    def partitions_of(self, days: Collection[date] | None) -> set[str] | None:
+        """The subfolders that hold some days; ``None`` stands for all."""
         if days is None:
-            return True
-        month = int(folder.rsplit("=", 1)[1])
-        return any(day.year * 100 + day.month == month for day in days)
+            return None
+        months = {day: f"month_key={day.year * 100 + day.month}" for day in days}
+        return {f"{months[day]}/{self.day}={day}" if self.daily else months[day] for day in days}
+
+
+def days_of(folders: Iterable[str]) -> set[date]:
+    """The days that some folders of a daily table hold."""
+    return {date.fromisoformat(folder.rsplit("=", 1)[1]) for folder in folders}
 
 
 class Snapshot:
@@ -93,20 +107,12 @@ class Snapshot:
         self.progress = dict(progress)
 
     def folders_of(self, table: Table, days: Collection[date] | None = None) -> list[str]:
-        """The folders of a table, or of the months of ``days``, oldest first."""
-        return [folder for folder in list(self.folders) if table.holds(folder, days)]
-
-    def read(
-        self,
-        table: Table,
-        days: Collection[date] | None = None,
-        pick_keys: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> DataFrame:
-        """The rows of a table, or of some of its days. A table never written is empty.
+        """The folders of a table, or those that may hold ``days``, oldest first."""
+        return self._folders_in(table, table.partitions_of(days))
 
-        ``pick_keys`` may filter by key columns before upserts are merged, which takes a shuffle.
-        """
-        rows = self._read_folders(table, self.folders_of(table, days), pick_keys)
+    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its days. A table never written is empty."""
+        rows = self._read_folders(table, self.folders_of(table, days))
         return rows if days is None else rows.where(is_one_of(table.day, days))
 
     def read_since(self, table: Table, earlier: "Snapshot") -> DataFrame:
@@ -114,28 +120,20 @@ class Snapshot:
         known = set(earlier.folders)
         return self._read_folders(table, [f for f in self.folders_of(table) if f not in known])
 
+    def _folders_in(self, table: Table, partitions: Collection[str] | None) -> list[str]:
+        own = [folder for folder in list(self.folders) if folder.startswith(f"{table.name}/")]
+        return own if partitions is None else [f for f in own if _partition(f) in partitions]
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        stored = struct(table.read_schema, write=STRING, _deleted=BooleanType())
+        stored = struct(table.read_schema, write=STRING)
         if not folders:
             return no_rows(self.spark, stored)
         root = self.warehouse.root
         reader = self.spark.read.schema(stored).option("basePath", root.path(table.name))
         return reader.parquet(*map(root.path, folders))
 
-    def _read_folders(
-        self, table: Table, folders: list[str], pick_keys: Callable | None = None
-    ) -> DataFrame:
-        rows = self._scan(table, folders)
-        if pick_keys and folders:
-            rows = pick_keys(rows)
-        if table.key:
-            writes = list(dict.fromkeys(f.split("/")[1].removeprefix("write=") for f in folders))
-            if len(writes) > 1:
-                age = F.array_position(F.lit(writes), F.col("write"))
-                newest_first = Window.partitionBy(*table.key).orderBy(age.desc(), "_deleted")
-                rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-            rows = rows.where(~F.col("_deleted"))
-        return rows.selectExpr(*table.read_schema.names)
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        return self._scan(table, folders).selectExpr(*table.read_schema.names)
 
 
 class Change(Snapshot):
@@ -147,7 +145,7 @@ class Change(Snapshot):
     def __init__(self, base: Snapshot):
         super().__init__(base.warehouse, base.version, base.folders, base.progress)
         self.base = base
-        self._claims: list[tuple[Table, Collection[date] | None]] = []
+        self._claims: list[tuple[Table, Collection[str] | None]] = []
 
     def append(self, table: Table, rows: DataFrame, *, balanced: bool = False) -> DataFrame:
         """Add rows and return them as read back. Appends never conflict with each other.
@@ -167,50 +165,53 @@ class Change(Snapshot):
         balanced: bool = False,
     ) -> None:
         """Put ``rows`` in place of the whole table, or of ``days``, also those without new rows."""
-        if days is not None:
-            if not days:
-                return
+        if days is not None and not days:
+            return
+        if days and not table.daily:
             old = self._read_folders(table, self.folders_of(table, days))
             kept = old.where(~is_one_of(table.day, days)).drop("month_key")
             rows = kept.unionByName(conformed(rows, table.schema))
-        self._claims.append((table, days))
-        self._swap(self.folders_of(table, days), self._write(table, rows, balanced))
+        self._replace_partitions(table, rows, table.partitions_of(days), balanced)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or replace rows by key, and delete those whose ``_deleted`` column is true.
+    def upsert(self, table: Table, rows: DataFrame, deleting: Column | None = None) -> set[str]:
+        """Put rows in place of those with their keys; a ``deleting`` row only takes its key away.
 
-        Only these rows are written; readers take the newest row of each key.
+        The partitions that these keys fall in are written anew, and their names returned.
         """
-        self.compact(table, MAX_UPSERT_FOLDERS)
-        self._claims.append((table, None))
-        self.folders.extend(self._write(table, rows))
-
-    def delete(self, table: Table, condition: Column) -> bool:
-        """Delete rows from a partitioned table that is only appended to; tells if there were any.
+        with staged(rows) as changes:
+            paths = changes.select(table.partition_path()).distinct()
+            touched = {path for (path,) in paths.collect()}
+            if touched:
+                old = self._read_folders(table, self._folders_in(table, touched))
+                kept = old.join(changes, list(table.key), "left_anti")
+                new = changes if deleting is None else changes.where(~deleting)
+                merged = conformed(kept, table.schema).union(conformed(new, table.schema))
+                self._replace_partitions(table, merged, touched)
+        return touched
+
+    def delete(self, table: Table, condition: Column) -> DataFrame | None:
+        """Delete rows from a partitioned table that is only appended to, and return them if any.
 
         Only the folders that hold such rows are written anew, and appends may go on beside it.
         """
-        column = table.partition_column
-        folder = F.format_string(f"{table.name}/write=%s/{column}=%s", "write", column)
+        folder = F.format_string(f"{table.name}/write=%s/%s", "write", table.partition_path())
         found = self._scan(table, self.folders_of(table)).where(condition).select(folder)
         folders = [row[0] for row in found.distinct().collect()]
-        if folders:
-            kept = self._read_folders(table, folders).where(~condition.eqNullSafe(True))
-            self._swap(folders, self._write(table, kept, balanced=True))
-        return bool(folders)
+        if not folders:
+            return None
+        old = self._read_folders(table, folders)
+        self._swap(folders, self._write(table, old.where(~condition.eqNullSafe(True)), True))
+        return old.where(condition)
 
     def compact(self, table: Table, max_folders: int = 1) -> None:
-        """Merge the upserts or small appends of each partition that has over ``max_folders``."""
+        """Merge the small appends of each partition that has over ``max_folders`` of them."""
         partitions: dict[str, list[str]] = {}
         for folder in self.folders_of(table):
-            if table.key or self.warehouse.root.size(folder) < LARGE_FOLDER_BYTES:
-                partitions.setdefault("".join(folder.split("/")[2:]), []).append(folder)
-        crowded = {f for part in partitions.values() if len(part) > max_folders for f in part}
+            if self.warehouse.root.size(folder) < LARGE_FOLDER_BYTES:
+                partitions.setdefault(_partition(folder), []).append(folder)
+        crowded = [f for part in partitions.values() if len(part) > max_folders for f in part]
         if crowded:
-            folders = [folder for folder in self.folders_of(table) if folder in crowded]
-            if table.key:
-                self._claims.append((table, None))
-            self._swap(folders, self._write(table, self._read_folders(table, folders)))
+            self._swap(crowded, self._write(table, self._read_folders(table, crowded)))
 
     def commit(self) -> Snapshot:
         """Make all writes visible at once, or raise ``ConflictError`` and change nothing."""
@@ -233,32 +234,33 @@ class Change(Snapshot):
         if (
             not retired <= set(latest.folders)
             or any(latest.progress.get(job) != base.progress.get(job) for job in advanced)
-            or any(latest.folders_of(*claim) != base.folders_of(*claim) for claim in self._claims)
+            or any(latest._folders_in(*claim) != base._folders_in(*claim) for claim in self._claims)
         ):
             raise ConflictError(f"snapshot {latest.version} has changed the same rows")
         folders = [folder for folder in latest.folders if folder not in retired]
         folders += [folder for folder in self.folders if folder not in known]
         return Snapshot(self.warehouse, latest.version + 1, folders, latest.progress | advanced)
 
+    def _replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: set[str] | None, balanced: bool = False
+    ) -> None:
+        self._claims.append((table, partitions))
+        self._swap(self._folders_in(table, partitions), self._write(table, rows, balanced))
+
     def _swap(self, old: list[str], new: list[str]) -> None:
         self.folders.extend(new)
         for folder in old:
             self.folders.remove(folder)
 
     def _write(self, table: Table, rows: DataFrame, balanced: bool = False) -> list[str]:
-        if table.key:
-            rows = conformed(rows, struct(table.schema, _deleted=BooleanType()))
-            rows = rows.fillna(False, ["_deleted"])
-        else:
-            rows = conformed(rows, table.schema)
-        clusters = [column for column in (table.partition, table.day) if column]
+        partitioning = table.partitioning()
+        rows = conformed(rows, table.schema).withColumns(partitioning)
         if not balanced:
-            rows = clustered(rows, clusters)
-        if table.day:
-            rows = rows.withColumn("month_key", month_key(table.day))
-            clusters.insert(0, "month_key")
-        if clusters or table.order:
-            rows = rows.sortWithinPartitions(*clusters, *table.order)
+            # Where each value has a folder, dealing it out would only multiply small files.
+            ways = 1 if table.daily or table.buckets else 16
+            rows = clustered(rows, [table.day] if table.day else list(partitioning), ways)
+        if order := list(dict.fromkeys(filter(None, [*partitioning, table.day, *table.order]))):
+            rows = rows.sortWithinPartitions(*order)
 
         root = self.warehouse.root
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"
@@ -266,10 +268,8 @@ class Change(Snapshot):
         if table.searched:
             writer.option(f"parquet.bloom.filter.enabled#{table.searched}", "true")
             writer.option("parquet.bloom.filter.adaptive.enabled", "true")
-        writer.parquet(root.path(folder), partitionBy=table.partition_column)
-        if not table.partition_column:
-            return [folder]
-        return [f"{folder}/{name}" for name in root.names(f"{folder}/{table.partition_column}=*")]
+        writer.parquet(root.path(folder), partitionBy=list(partitioning) or None)
+        return root.matching("/".join([folder, *(f"{name}=*" for name in partitioning)]))
 
 
 class Warehouse:
@@ -314,12 +314,16 @@ class Warehouse:
     def transact_once(self, job: str, batch: int, work: Callable[[Change], object]) -> bool:
         """Like ``transact``, unless this batch of the job was committed before; tells if it ran.
 
-        A job's batch numbers must rise. The number is committed together with the rows, so a
-        batch that is repeated after a crash is neither lost nor applied twice.
+        This is for streams, whose batch numbers rise. The number is committed together with the
+        rows, so a batch that is repeated after a crash is neither lost nor applied twice. A number
+        below the last one is a ``ValueError``: nothing tells whether its rows were seen.
         """
 
         def unless_done(change: Change) -> bool:
-            if change.progress.get(job, -1) >= batch:
+            last = change.progress.get(job, -1)
+            if batch < last:
+                raise ValueError(f"batch {batch} of {job} comes after its batch {last}")
+            if batch == last:
                 return False
             work(change)
             change.progress[job] = batch
@@ -337,3 +341,7 @@ class Warehouse:
 
 def _snapshot_folder(version: int) -> str:
     return f"_snapshots/{version:012d}"
+
+
+def _partition(folder: str) -> str:
+    return "/".join(folder.split("/")[2:])

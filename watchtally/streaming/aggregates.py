@@ -1,30 +1,18 @@
 """Streams that keep daily figures, charts and cohorts current."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchtally.frames import cached
-from watchtally.functions.events import is_view, with_event_day
+from watchtally.functions.events import is_view
 from watchtally.functions.times import distinct_days, time_literal, utc_day, utc_now
-from watchtally.jobs import recompute
+from watchtally.jobs import ingest
+from watchtally.jobs.running_totals import refresh_aggregates
 from watchtally.operators import daily, retention
 from watchtally.operators.messages import decode_messages, readable, with_store_columns
-from watchtally.operators.skew import narrowed
-from watchtally.session import concurrently
-from watchtally.sources.tables import (
-    COHORT_MEMBERS,
-    DAY_METRICS,
-    EVENTS,
-    LIVE_DAY_METRICS,
-    RETENTION,
-    TOP_MOVIES,
-    TRENDING_TITLES,
-    USER_RETURNS,
-)
+from watchtally.sources.tables import EVENTS, LIVE_DAY_METRICS, TRENDING_TITLES, USER_RETURNS
 from watchtally.sources.warehouse import Change, Warehouse
 from watchtally.streaming.runner import is_new_group, start_job, with_batch_time
 
@@ -116,42 +104,34 @@ def start_user_returns(
 def start_recompute(
     events: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Store events, and recompute and publish just the dates and cohorts that they touch.
+    """Store events, and update and publish just the dates and cohorts that they touch.
 
-    Cohorts come from a table of members, so the history of events is not read again. All events
-    of the warehouse must come through this job for that table to be complete.
+    The figures cover the whole store, also what other jobs have imported, loaded or purged.
     """
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        run_time = utc_now()
+    def store(change: Change, batch: DataFrame) -> None:
         if "stored_at" not in batch.columns:
-            batch = batch.withColumn("stored_at", time_literal(run_time))
-
-        def refresh_days() -> set:
-            days = distinct_days(batch, "event_day")
-            change.append(EVENTS, with_store_columns(batch))
-            stored = change.read(EVENTS, days)
-            fresh = {
-                DAY_METRICS: recompute.stamped(daily.day_metrics(stored), run_time),
-                TOP_MOVIES: recompute.stamped(daily.top_movies(stored), run_time),
-            }
-            recompute.replace_aggregates(change, fresh, days)
-            return days
-
-        def refresh_cohorts() -> set:
-            of_batch = partial(narrowed, wanted=batch, keys=["user_id"])
-            members = change.read(COHORT_MEMBERS, pick_keys=of_batch)
-            with cached(retention.cohort_member_changes(members, batch)) as changes:
-                cohorts = distinct_days(changes, "cohort_date")
-                change.upsert(COHORT_MEMBERS, changes)
-            member_days = change.read(COHORT_MEMBERS, cohorts).select(
-                "cohort_date", F.explode("return_days").alias("days_since")
-            )
-            fresh = recompute.stamped(retention.count_returns(member_days), run_time)
-            change.replace(RETENTION, fresh, cohorts)
-            return cohorts
-
-        days, cohorts = concurrently(change.spark, refresh_days, refresh_cohorts)
-        recompute.publish_aggregates(change, days | cohorts)
-
-    return start_job("recompute", with_event_day(events), warehouse, apply, interval)
+            batch = batch.withColumn("stored_at", time_literal(utc_now()))
+        change.append(EVENTS, with_store_columns(batch))
+
+    return start_job(
+        "recompute", events, warehouse, store, interval, cache=False, then=refresh_aggregates
+    )
+
+
+def start_take_over(
+    messages: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Go on where the store's loader stopped, keeping the aggregates current from then on.
+
+    Messages before the loader's committed offsets are skipped, and unreadable ones become dead
+    letters. The offsets stay as they are; the stream's position is in its checkpoint.
+    """
+
+    def store(change: Change, decoded: DataFrame) -> None:
+        ingest.store_messages(change, decoded, utc_now())
+
+    backlog = messages.where(ingest.is_unread(ingest.committed_offsets(warehouse.snapshot())))
+    return start_job(
+        "take_over", decode_messages(backlog), warehouse, store, interval, then=refresh_aggregates
+    )

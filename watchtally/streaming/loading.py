@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchtally.functions.events import with_event_day
+from watchtally.functions.identifiers import Partitioner
 from watchtally.functions.times import distinct_days, utc_now
 from watchtally.jobs.ingest import store_messages
 from watchtally.jobs.intake import route_requests
@@ -18,14 +19,17 @@ from watchtally.streaming.runner import is_new_group, start_job, with_batch_time
 
 
 def start_intake(
-    requests: DataFrame, warehouse: Warehouse, interval: str | None = None
+    requests: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    partitioner: Partitioner = Partitioner(),
 ) -> StreamingQuery:
     """Route requests to the topic or the refused table, and count each day's outcomes."""
 
     def apply(change: Change, judged: DataFrame) -> None:
         concurrently(
             change.spark,
-            lambda: route_requests(change, judged),
+            lambda: route_requests(change, judged, partitioner),
             lambda: _add_outcomes(change, judged),
         )
 

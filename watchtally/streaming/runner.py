@@ -29,10 +29,12 @@ def start_job(
     interval: str | None = None,
     *,
     cache: bool = True,
+    then: Callable[[Warehouse], object] | None = None,
 ) -> StreamingQuery:
     """Call ``apply`` with each batch, or with the groups it updated if the stream aggregates.
 
-    Turn ``cache`` off if ``apply`` reads the batch only once.
+    Turn ``cache`` off if ``apply`` reads the batch only once; the source bounds a batch's size.
+    ``then`` is a job to run after each commit, which must know by itself what is left to do.
 
     The batch number is committed with the writes, so a batch that Spark repeats after a crash
     changes nothing. The checkpoint lies in the warehouse, as neither is of use without the other.
@@ -50,6 +52,8 @@ def start_job(
             if not warehouse.transact_once(name, number, lambda change: apply(change, batch)):
                 # Spark saves the state of a batch only while its output is being consumed.
                 batch.write.format("noop").mode("append").save()
+        if then:
+            then(warehouse)
 
     spark = stream.sparkSession
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -29,7 +29,7 @@ def start_resume_positions(
     """
 
     def apply(change: Change, latest: DataFrame) -> None:
-        change.upsert(RESUME_POSITIONS, latest.withColumn("_deleted", is_finish()))
+        change.upsert(RESUME_POSITIONS, latest, deleting=is_finish())
 
     positions = playback.latest_positions(events)
     return start_job("resume_positions", positions, warehouse, apply, interval, cache=False)
@@ -50,6 +50,7 @@ def start_view_pairs(
     def apply(change: Change, batch: DataFrame) -> None:
         new = change.append(PLAYBACK_MARKS, with_event_day(playback.start_finish_marks(batch)))
         nearby = change.read(PLAYBACK_MARKS, days_around(distinct_days(new, "event_day"), 1, 1))
+        nearby = narrowed(nearby, new, PLAYBACK)
         keys = [*PLAYBACK, SLOT]
         affected = lookup(slotted(nearby), slotted(new).select(keys).distinct(), keys, "left_semi")
         # A mark has at most one copy per batch, so copies can wait for the shuffle of the pairing.
@@ -68,7 +69,7 @@ def start_visits(
         pieces = traffic.visit_pieces(batch)
         # A visit of up to a day that is within the gap of an event began on one of these days.
         days = days_around(distinct_days(batch, utc_day("timestamp_ms")), 2, 1) | {LONG_VISITS_DAY}
-        known = change.read(VISITS, days, lambda visits: narrowed(visits, batch, ["user_id"]))
+        known = narrowed(change.read(VISITS, days), batch, ["user_id"])
 
         is_new = F.col("filed_day").isNull()
         touched = traffic.join_visits(
@@ -81,10 +82,11 @@ def start_visits(
         filed_day = F.when(is_long, day_literal(LONG_VISITS_DAY)).otherwise(utc_day("start_ms"))
         keys = F.array_append("replaced", _row_key(filed_day, False))
         rows = touched.select("user_id", "end_ms", *traffic.VISIT_COUNTS, F.inline(keys))
-        change.upsert(VISITS, rows)
+        change.upsert(VISITS, rows, deleting=F.col("is_replaced"))
 
     return start_job("visits", events, warehouse, apply, interval)
 
 
-def _row_key(filed_day: Column, deleted: bool) -> Column:
-    return F.struct("start_ms", filed_day.alias("filed_day"), F.lit(deleted).alias("_deleted"))
+def _row_key(filed_day: Column, is_replaced: bool) -> Column:
+    flag = F.lit(is_replaced).alias("is_replaced")
+    return F.struct("start_ms", filed_day.alias("filed_day"), flag)
