@@ -8,6 +8,8 @@
    leader. This settles a heap of near copies in linear time, however large it is.
 4. The texts that did not reach their leader are compared with all other blocks of their group,
    unless they have too many shingles of their own to be similar to anything in it.
+5. Tiles leave classes of linked texts. Only the few texts that are in several classes tie these
+   together, so the search for components runs on a graph much smaller than that of all links.
 
 Nothing is capped: whatever has enough matches is checked on full sets or is already connected.
 """
@@ -18,20 +20,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.llm.arrays import as_lists, offsets_of
+from watchtally.llm.arrays import Ragged, as_lists, as_structs, offsets_of
+from watchtally.llm.components import merged_classes
 from watchtally.llm.minhash import Scheme
-from watchtally.llm.rows import join_keys
+from watchtally.llm.rows import join_hashes, join_keys
 from watchtally.llm.tasks import computed
 from watchtally.llm.tiles import Tile
-from watchtally.operators.graphs import component_labels
-from watchtally.operators.skew import lookup
 from watchtally.sources.scratch import materialised
 
 BLOCK_BYTES = 1 << 19
 
 # What a text takes up in a block besides its own bytes.
 _TEXT_OVERHEAD = 1 << 10
-_TILE_RESULT = "leader binary, text_id binary, root binary, n_shingles long, blocks long"
+_MEMBER = ["leader", "text_id", "text", "root"]
+_TILE_RESULT = (
+    "leader long, text_id binary, text string, root binary, n_shingles long, "
+    "shingles array<struct<shingle long, holders long>>"
+)
 
 
 def text_id(text: Column | str = "text") -> Column:
@@ -48,7 +53,8 @@ def signed(rows: DataFrame, scheme: Scheme) -> DataFrame:
         return [pa.array(sets.sizes), as_lists(offsets, scheme.signatures(sets).ravel())]
 
     outputs = "n_shingles long, signature array<long>"
-    return materialised(computed(rows.select("*", text_id()), ["text"], sign, outputs), "signatures")
+    signatures = computed(rows.select("*", text_id()), ["text"], sign, outputs)
+    return materialised(signatures, "signatures")
 
 
 def with_components(
@@ -59,22 +65,18 @@ def with_components(
     ``texts`` must hold every ``text`` that was signed; only those that collide are used.
     """
     groups = materialised(_groups(_prefixes(signatures, scheme)), "groups")
-    members = join_keys(texts.select(text_id(), "text"), groups, "text_id", "inner").distinct()
-    weight = F.octet_length("text").cast("long") + _TEXT_OVERHEAD
-    members = materialised(members.withColumn("weight", weight), "members")
+    texts = texts.select(text_id(), "text").withColumn("short_id", F.xxhash64("text_id"))
+    members = join_keys(texts, groups, "short_id", "inner").drop("short_id").distinct()
+    placed = _link_within_blocks(materialised(members, "members"), scheme, block_bytes)
+    placed = materialised(placed, "links")
+    divided = placed.where(F.col("text").isNotNull())
+    if not divided.where(_is_stray()).isEmpty():
+        placed = placed.union(_link_across_blocks(_viable(divided, scheme), scheme, block_bytes))
 
-    placed = materialised(_link_within_blocks(members, scheme, block_bytes), "links")
-    unsettled = placed.where("blocks > 1 AND root != leader").select("leader")
-    if not unsettled.isEmpty():
-        open_members = lookup(placed, unsettled.distinct(), ["leader"]).distinct()
-        open_members = open_members.join(members, ["leader", "text_id"])
-        viable = materialised(_viable(materialised(open_members, "members"), scheme), "members")
-        across = _link_across_blocks(viable, scheme, block_bytes)
-        placed = placed.unionByName(across)
-
-    labels = component_labels(placed.select("text_id", "root")).toDF("text_id", "component")
-    labelled = lookup(signatures.drop("signature"), labels, ["text_id"], "left")
-    return labelled.withColumn("component", F.coalesce("component", "text_id"))
+    labels = merged_classes(placed.select("text_id", "root"))
+    labelled = signatures.drop("signature").join(labels, "text_id", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "text_id"))
+    return materialised(labelled, "labels")
 
 
 def _prefixes(signatures: DataFrame, scheme: Scheme) -> DataFrame:
@@ -82,14 +84,13 @@ def _prefixes(signatures: DataFrame, scheme: Scheme) -> DataFrame:
 
     Values that only one text has come first by rarity and lead nowhere. What is left of the prefix
     is all shared values but the ``min_matches - 1`` commonest, which for most texts is none.
+    Postings carry a ``short_id``, which only routes texts; links are between whole ids.
     """
-    texts = signatures.where("n_shingles > 0").withColumn("short_id", F.xxhash64("text_id"))
-    distinct = texts.select("short_id", "signature").distinct()
+    distinct = signatures.select(F.xxhash64("text_id").alias("short_id"), "signature").distinct()
     postings = distinct.select("short_id", F.explode("signature").alias("value"))
     shared = postings.groupBy("value").count().where("count > 1")
-    # Without the rebalance the counts' partitioning would keep a common value from being split.
     ranked = (
-        postings.join(shared.hint("rebalance").hint("shuffle_hash"), "value")
+        join_hashes(postings, shared, "value")
         .groupBy("short_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "value"))).alias("by_rarity"),
@@ -99,24 +100,28 @@ def _prefixes(signatures: DataFrame, scheme: Scheme) -> DataFrame:
         .where("length > 0")
         .select("short_id", "typicality", F.slice("by_rarity.value", 1, "length").alias("prefix"))
     )
-    named = ranked.join(texts.select("short_id", "text_id").distinct(), "short_id")
-    return materialised(named.drop("short_id"), "prefixes")
+    return materialised(ranked, "prefixes")
 
 
 def _groups(prefixes: DataFrame) -> DataFrame:
-    """The ``leader`` and the ``text_id`` of each member of a group."""
-    postings = prefixes.select("text_id", "typicality", F.explode("prefix").alias("value"))
+    """The short ids of each group's ``leader`` and of each of its members."""
+    postings = prefixes.select("short_id", "typicality", F.explode("prefix").alias("value"))
     lists = postings.groupBy("value").agg(
-        F.max(F.struct("typicality", "text_id"))["text_id"].alias("leader"),
+        F.max(F.struct("typicality", "short_id"))["short_id"].alias("leader"),
         F.count("*").alias("size"),
     )
     leaders = lists.where("size > 1").select("value", "leader")
-    return lookup(postings, leaders, ["value"]).select("leader", "text_id").distinct()
+    return join_hashes(postings, leaders, "value").select("leader", "short_id").distinct()
+
+
+def _is_stray() -> Column:
+    return F.xxhash64("root") != F.col("leader")
 
 
-def _blocks_for(weight: Column, block_bytes: int) -> Column:
-    """How many blocks texts of these weights need; one long text is never more than a block."""
-    return F.ceil(F.sum(F.least(weight, F.lit(block_bytes))) / block_bytes)
+def _blocks_for(included: Column, block_bytes: int) -> Column:
+    """How many blocks the included texts need; one long text is never more than a block."""
+    weight = F.least(F.octet_length("text").cast("long") + _TEXT_OVERHEAD, F.lit(block_bytes))
+    return F.ceil(F.sum(F.when(included, weight)) / block_bytes)
 
 
 def _own_block(blocks: str) -> Column:
@@ -128,49 +133,45 @@ def _every_block(blocks: str) -> Column:
 
 
 def _link_within_blocks(members: DataFrame, scheme: Scheme, block_bytes: int) -> DataFrame:
-    sizes = members.groupBy("leader").agg(_blocks_for(F.col("weight"), block_bytes).alias("blocks"))
-    is_leader = F.col("text_id") == F.col("leader")
+    """Link each block with its leader. Groups of several blocks pass their texts on, once each."""
+    sizes = members.groupBy("leader").agg(_blocks_for(F.lit(True), block_bytes).alias("blocks"))
+    sized = join_keys(members, materialised(sizes.where("blocks > 1"), "blocks"), "leader", "left")
+    is_leader = F.xxhash64("text_id") == F.col("leader")
     blocks = F.when(is_leader, _every_block("blocks")).otherwise(F.array(_own_block("blocks")))
-    tiles = lookup(members, sizes, ["leader"]).withColumns(
-        {"root": F.col("text_id"), "is_probe": F.lit(True), "tile": F.explode(blocks)}
-    )
-    return _link_tiles(tiles, scheme)
+    tiles = sized.fillna(1, ["blocks"]).withColumn("tile", F.explode(blocks))
+    passes_on = (F.col("blocks") > 1) & (~is_leader | (F.col("tile") == 0))
+    roles = {"root": F.col("text_id"), "is_probe": F.lit(True), "passes_on": passes_on}
+    return _link_tiles(tiles.withColumns(roles), scheme)
 
 
 def _viable(members: DataFrame, scheme: Scheme) -> DataFrame:
     """The members that share enough shingles with their group to be similar to one of it."""
-    spread = members.select("leader", "text_id", "text").repartition("text_id")
-    sets = computed(
-        spread, ["text"], lambda texts: [as_lists(*scheme.sets(texts)[::-1])], "shingles array<long>"
-    )
-    member = F.xxhash64("leader", "text_id")
+    members = members.withColumn("member", F.xxhash64("leader", "text_id"))
     unshared = (
-        sets.select("leader", member.alias("member"), F.explode("shingles").alias("shingle"))
+        members.select("leader", "member", F.inline("shingles"))
         .groupBy(F.xxhash64("leader", "shingle"))
-        .agg(F.count("*").alias("holders"), F.min("member").alias("member"))
+        .agg(F.sum("holders").alias("holders"), F.min("member").alias("member"))
         .where("holders = 1")
         .groupBy("member")
         .count()
     )
+    counted = materialised(members.drop("shingles").join(unshared, "member", "left"), "members")
     size, shared = F.col("n_shingles"), F.col("n_shingles") - F.coalesce("count", F.lit(0))
-    counted = members.drop("text").withColumn("member", member).join(unshared, "member", "left")
-    counted = materialised(counted, "overlaps")
     # The smaller text of a similar pair would be similar to one of its own size with that overlap.
-    smallest = F.min(F.when(scheme.is_enough(shared, size, size), size)).alias("smallest")
-    bounded = lookup(counted, counted.groupBy("leader").agg(smallest), ["leader"])
-    viable = bounded.where(scheme.is_enough(shared, size, F.col("smallest")))
-    return members.join(viable, ["leader", "text_id"], "left_semi")
+    smaller = counted.where(scheme.is_enough(shared, size, size))
+    smallest = materialised(smaller.groupBy("leader").agg(F.min(size).alias("smallest")), "sizes")
+    bounded = join_keys(counted, smallest, "leader", "inner")
+    return bounded.where(scheme.is_enough(shared, size, F.col("smallest"))).select(_MEMBER)
 
 
 def _link_across_blocks(members: DataFrame, scheme: Scheme, block_bytes: int) -> DataFrame:
     """Put each block of a group's strays beside each block of all its members."""
-    is_stray = F.col("root") != F.col("leader")
     sizes = members.groupBy("leader").agg(
-        _blocks_for(F.col("weight"), block_bytes).alias("columns"),
-        _blocks_for(F.col("weight") * is_stray.cast("int"), block_bytes).alias("rows"),
+        _blocks_for(F.lit(True), block_bytes).alias("columns"),
+        _blocks_for(_is_stray(), block_bytes).alias("rows"),
     )
-    sized = lookup(members, sizes.where("rows > 0"), ["leader"])
-    strays = sized.where(is_stray).withColumns(
+    sized = join_keys(members, materialised(sizes.where("rows > 0"), "blocks"), "leader", "inner")
+    strays = sized.where(_is_stray()).withColumns(
         {"row": _own_block("rows"), "column": F.explode(_every_block("columns"))}
     )
     targets = sized.withColumns(
@@ -179,21 +180,38 @@ def _link_across_blocks(members: DataFrame, scheme: Scheme, block_bytes: int) ->
     tiles = strays.withColumn("is_probe", F.lit(True)).unionByName(
         targets.withColumn("is_probe", F.lit(False))
     )
-    return _link_tiles(tiles.withColumn("tile", F.expr("row * columns + column")), scheme)
+    place = {"tile": F.expr("row * columns + column"), "passes_on": F.lit(False)}
+    return _link_tiles(tiles.withColumns(place), scheme)
 
 
 def _link_tiles(tiles: DataFrame, scheme: Scheme) -> DataFrame:
     """Each text's new ``root``: the leader if its tile connects them, else one of its class."""
 
     def link(rows: pa.Table) -> pa.Table:
-        sets = scheme.sets(rows["text"].combine_chunks())
-        roots = pc.unique(pa.chunked_array([*rows["leader"][:1].chunks, *rows["root"].chunks]))
-        classes = pc.index_in(rows["root"], roots).to_numpy()
-        leader_first = np.argsort(classes)
-        probes = leader_first[rows["is_probe"].to_numpy()[leader_first]]
-        merged = roots.take(Tile(sets, scheme).merge_classes(classes, probes))
-        columns = [rows["leader"], rows["text_id"], merged, sets.sizes, rows["blocks"]]
-        return pa.table(columns, names=["leader", "text_id", "root", "n_shingles", "blocks"])
-
-    needed = tiles.select("leader", "tile", "text_id", "text", "root", "is_probe", "blocks")
+        rows = rows.sort_by([("is_stray", "ascending"), ("root", "ascending")]).combine_chunks()
+        sets, passes_on = scheme.sets(rows["text"].chunk(0)), rows["passes_on"].to_numpy()
+        classes = rows["root"].chunk(0).dictionary_encode()
+        probes = np.flatnonzero(rows["is_probe"])
+        merged = Tile(sets, scheme).merge_classes(classes.indices.to_numpy(), probes)
+        return pa.table(
+            {
+                "leader": rows["leader"],
+                "text_id": rows["text_id"],
+                "text": pc.if_else(rows["passes_on"], rows["text"], None),
+                "root": classes.dictionary.take(merged),
+                "n_shingles": sets.sizes,
+                "shingles": _shingle_counts(sets, passes_on),
+            }
+        )
+
+    needed = tiles.select(*_MEMBER, "tile", "is_probe", "passes_on", _is_stray().alias("is_stray"))
     return needed.groupBy("leader", "tile").applyInArrow(link, _TILE_RESULT)
+
+
+def _shingle_counts(sets: Ragged, counted: np.ndarray) -> pa.ListArray:
+    """Each shingle of the counted sets with its number of holders, listed under the first."""
+    values = sets.values[np.repeat(counted, sets.sizes)]
+    shingles, firsts, holders = np.unique(values, return_index=True, return_counts=True)
+    order = np.argsort(firsts)
+    offsets = np.searchsorted(firsts[order], offsets_of(sets.sizes * counted))
+    return as_lists(offsets, as_structs(shingle=shingles[order], holders=holders[order]))

@@ -29,6 +29,16 @@ def join_keys(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:
     return rows.join(F.broadcast(keys) if is_small else keys, on, how)
 
 
+def join_hashes(postings: DataFrame, aggregates: DataFrame, on: str) -> DataFrame:
+    """Join many narrow rows to aggregates of them that were grouped by the hash ``on``.
+
+    Adaptive execution splits a common hash over many tasks only if both sides have a shuffle of
+    their own. Joining on the complement gives the aggregates one, and adds nothing to the rows.
+    """
+    other = aggregates.withColumnRenamed(on, "_grouped").hint("shuffle_hash")
+    return postings.join(other, F.bitwise_not(on) == F.bitwise_not("_grouped")).drop("_grouped")
+
+
 def is_held_out(identifier: str) -> Column:
     """Whether a row is in the fifth of all rows that is set aside for evaluation."""
     return F.coalesce(F.crc32(F.col(identifier).cast("string")) % 5 == 0, F.lit(False))

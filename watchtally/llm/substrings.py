@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from watchtally.llm import collisions
 from watchtally.llm.arrays import as_lists, as_structs, offsets_of, ranges
 from watchtally.llm.minhash import Scheme
-from watchtally.llm.rows import join_keys, row_key
+from watchtally.llm.rows import join_hashes, join_keys, row_key
 from watchtally.llm.tasks import computed
 from watchtally.llm.words import Words
 from watchtally.operators.skew import lookup
@@ -78,14 +78,17 @@ def _seniority() -> Column:
     return F.coalesce("row_key.doc_id", F.lit(np.iinfo(np.int64).max)).alias("seniority")
 
 
-def _later_paragraphs(rows: DataFrame, min_words: int, scheme: Scheme, block_bytes: int) -> DataFrame:
+def _later_paragraphs(
+    rows: DataFrame, min_words: int, scheme: Scheme, block_bytes: int
+) -> DataFrame:
     """The ``row_key`` and ``line`` of every paragraph that is not the first of its component."""
     lines = rows.select("row_key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     paragraphs = lines.where(F.col("text").rlike(rf"^(?:\s*+\S++){{{min_words}}}"))
     signatures = collisions.signed(paragraphs, scheme)
     clustered = collisions.with_components(signatures, lines, scheme, block_bytes)
     place = F.struct(_seniority(), "row_key.text_hash", "line")
-    firsts = clustered.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    components = clustered.groupBy("component")
+    firsts = components.agg(F.min(place).alias("first"), F.count("*").alias("n"))
     repeated = lookup(clustered, firsts.where("n > 1"), ["component"])
     return repeated.where(place != F.col("first")).select("row_key", "line")
 
@@ -113,8 +116,7 @@ def _colliding_runs(rows: DataFrame, min_words: int) -> DataFrame:
     posted = posted.withColumn("minhash", F.col("stretch.minhash"))
     is_shared = F.min(_seniority()) != F.max(_seniority())
     shared = posted.groupBy("minhash").agg(is_shared.alias("is_shared")).where("is_shared")
-    shared = shared.select("minhash").hint("rebalance").hint("shuffle_hash")
-    return posted.join(shared, "minhash").select("row_key", "stretch")
+    return join_hashes(posted, shared, "minhash").select("row_key", "stretch")
 
 
 def _later_runs(touched: DataFrame, min_words: int) -> DataFrame:
@@ -134,7 +136,7 @@ def _later_runs(touched: DataFrame, min_words: int) -> DataFrame:
     runs = computed(touched, ["text", "lines", "stretches"], hashed_runs, schema)
     runs = materialised(runs, "runs").select("row_key", _seniority(), F.inline("runs"))
     firsts = runs.groupBy("hash").agg(F.min("seniority").alias("first"), F.count("*").alias("n"))
-    later = lookup(runs, firsts.where("n > 1"), ["hash"]).where("seniority > first")
+    later = join_hashes(runs, firsts.where("n > 1"), "hash").where("seniority > first")
     return later.groupBy("row_key").agg(F.collect_set("start").alias("runs"))
 
 
@@ -154,7 +156,8 @@ def _in_lines(words: Words, lines: pa.ListArray) -> np.ndarray:
     texts = np.arange(len(words.counts))
     first_lines = np.searchsorted(breaks, text_starts[:-1]) + texts
     word_lines = np.searchsorted(breaks, words.starts) + np.repeat(texts, words.counts)
-    return np.isin(word_lines, first_lines[lines.value_parent_indices()] + lines.flatten().to_numpy())
+    listed = first_lines[lines.value_parent_indices()] + lines.flatten().to_numpy()
+    return np.isin(word_lines, listed)
 
 
 def _without_words(texts: pa.Array, words: Words, removed: np.ndarray) -> list[pa.Array]:
