@@ -1,5 +1,6 @@
 """Best-fit packing against placing one piece at a time."""
 
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -60,6 +61,7 @@ def test_sequences_hold_every_token_once_and_without_gaps(spark, sample_document
     assert in_any_order(row[:5] for row in layout) == in_any_order(expected)
     assert sorted(sequences) == list(range(len(sequences)))
     for row in layout:
+        assert row.ids_crc32 == zlib.crc32(row.ids)
         assert sequences[row.sequence_id].ids[4 * row.offset :].startswith(row.ids)
     sizes = sorted(row.n_tokens for row in sequences.values())
     assert sizes == one_at_a_time([row.length for row in layout], 256)

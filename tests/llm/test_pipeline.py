@@ -1,5 +1,6 @@
 """The five stages on a corpus in which each has something to do."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -51,8 +52,9 @@ def test_each_stage_takes_out_what_it_should_and_no_more(outputs):
 
 
 def test_the_last_stage_packs_every_token_that_is_left(outputs, token_ids):
-    tokens = sum(len(token_ids(row.text)) + 1 for row in outputs[4].collect())
-    assert sum(row.length for row in outputs[5].collect()) == tokens
+    tokens = [token for row in outputs[4].collect() for token in (*token_ids(row.text), 0)]
+    packed = np.frombuffer(b"".join(row.ids for row in outputs[5].collect()), "<u2")
+    assert sorted(packed.tolist()) == sorted(tokens)
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

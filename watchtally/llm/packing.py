@@ -6,6 +6,7 @@ on the sequence length alone. Spark then numbers the pieces of each length, and
 gives its place. No room is lost at partition boundaries.
 """
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -94,13 +95,18 @@ def best_fit_decreasing(counts: Mapping[int, int], capacity: int) -> Iterator[Pl
 
 
 def cut_pieces(
-    docs: DataFrame, vocabulary: str, end_id: int, capacity: int = SEQUENCE_TOKENS
+    docs: DataFrame,
+    vocabulary: str,
+    end_id: int,
+    capacity: int = SEQUENCE_TOKENS,
+    id_bytes: int = 4,
 ) -> DataFrame:
     """Tokenize whole texts, end each with ``end_id``, and cut those that exceed a sequence.
 
     All pieces of a document but the first are full. Each has its ``doc_id``, its number ``piece``,
-    its ``start`` in the document, its ``length``, and its ``ids`` as little-endian unsigned 32-bit
-    integers. Every row is a document, even if repeated or without id; a null text is empty.
+    its ``start`` in the document, its ``length``, its ``ids`` as little-endian unsigned integers
+    of ``id_bytes`` each, and ``ids_crc32``, the checksum of their 32-bit form. Every row is a
+    document, even if repeated or without id; a null text is empty.
     """
 
     def cut(texts: pa.Array) -> list[pa.Array]:
@@ -109,13 +115,19 @@ def cut_pieces(
         numbers = ranges(np.zeros_like(counts), counts)
         starts = np.maximum(numbers * capacity - np.repeat(-ids.sizes % capacity, counts), 0)
         bounds = np.append(np.repeat(ids.offsets[:-1], counts) + starts, ids.offsets[-1])
-        cuts = Ragged(ids.values, bounds)
+        narrow = ids.values.astype(f"<u{id_bytes}")
+        if (narrow != ids.values).any():
+            raise ValueError(f"the token id {ids.values.max()} does not fit {id_bytes} bytes")
         pieces = as_structs(
-            piece=numbers.astype(np.int32), start=starts, length=cuts.sizes, ids=cuts.as_binary()
+            piece=numbers.astype(np.int32),
+            start=starts,
+            length=np.diff(bounds),
+            ids=Ragged(narrow, bounds).as_binary(),
+            ids_crc32=np.fromiter(map(zlib.crc32, Ragged(ids.values, bounds).rows()), np.int64),
         )
         return [as_lists(offsets_of(counts), pieces)]
 
-    schema = "pieces array<struct<piece int, start long, length long, ids binary>>"
+    schema = "pieces array<struct<piece int, start long, length long, ids binary, ids_crc32 long>>"
     rows = computed(docs.select("doc_id", "text"), ["text"], cut, schema, tokens.SLICE_BYTES)
     return rows.select("doc_id", F.inline("pieces"))
 

@@ -56,7 +56,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_folder(spark, "tokens")
     docs = read_table(spark, data_dir, "documents")
     token_store.write_store(docs, store, tokens.vocabulary_file(), STORE_END_ID)
-    return _with_checksum(token_store.read_store(spark, store))
+    return token_store.read_store(spark, store).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +75,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence, offset and checksum of every piece of every document."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
-
-
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where the pieces of some documents go, with checksums in place of their token ids."""
+    docs = read_table(spark, data_dir, "documents")
     pieces = packing.cut_pieces(docs, tokens.vocabulary_file(), PACKING_END_ID)
-    return packing.place_pieces(_with_checksum(pieces))
+    return packing.place_pieces(pieces.drop("ids"))
 
 
 def boilerplate_removed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +94,3 @@ def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
     return near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents"))
-
-
-def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
