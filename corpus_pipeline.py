@@ -8,8 +8,8 @@ Null and empty texts fail the first stage; the operators' docstrings cover other
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtally.llm import boilerplate, decontamination, near_duplicates, quality
-from watchtally.llm.queries import packing_layout, read_table
+from watchtally.llm import boilerplate, decontamination, near_duplicates, packing, quality, tokens
+from watchtally.llm.queries import PACKING_END_ID, read_table
 from watchtally.sources.scratch import materialised
 
 
@@ -36,8 +36,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_layout(docs)
+    """Each piece's 16-bit token ids and its place in a sequence; see ``packing.assemble``."""
+    pieces = packing.cut_pieces(docs, tokens.vocabulary_file(), PACKING_END_ID, id_bytes=2)
+    return packing.place_pieces(pieces)
 
 
 STAGES = [
