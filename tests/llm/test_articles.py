@@ -33,7 +33,7 @@ NEWS_PAGE = f"""<!DOCTYPE html><HTML><head><title>Site</title><style>p>a{{}}</st
 
 def own_text(source: str) -> str:
     page = Page(source)
-    return "" if page.best() is None else page.text([page.best()])
+    return "" if page.best() is None else page.text(page.best())
 
 
 @pytest.mark.parametrize(
@@ -45,9 +45,11 @@ def own_text(source: str) -> str:
         ("</div></p><div><p>stray</span> ends<script>never closed", "stray ends"),
         (f"<nav><a>Home</a></nav><div class=comments><div><p>{LONG}</div></div>", ""),
         (f"<div><a>{LONG}</a></div><table><tr><td><p>A cell.<td><a>Link</a></table>", "A cell."),
+        (f"<div><div><p>{LONG}</div><div><p>{prose('unmarked', 60)}</div></div>", LONG),
+        (f"<div><section><p>{LONG}</section><section><p>{LONG[:40]}.", f"{LONG}\n{LONG[:40]}."),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=["news", "plain", "cut-off", "broken", "no-article", "table", "deep"],
+    ids=["news", "plain", "cut-off", "broken", "no-article", "table", "unmarked", "parts", "deep"],
 )
 def test_a_page_finds_its_own_article(source, text):
     assert own_text(source) == text
@@ -58,14 +60,14 @@ def test_a_page_finds_its_own_article(source, text):
 def test_any_markup_gives_trimmed_blocks_that_its_path_finds_again(parts):
     page = Page("".join(parts))
     if (best := page.best()) is not None:
-        assert best in page.find(page.path(best))
-        lines = page.text([best]).split("\n")
+        assert page.best(page.path(best)) == best
+        lines = page.text(best).split("\n")
         assert all(line and line == " ".join(line.split()) for line in lines)
 
 
 def test_the_host_overrules_pages_whose_article_is_short(spark):
     def page(number: int, words: int) -> str:
-        story = f"<div class='x{number} c'><p>{prose(number, words)}</p></div>"
+        story = f"<div class='x-{number} c'><p>{prose(number, words)}</p></div>"
         return f"<body>{story}<div class=k><p>{prose('small print', 25)}</p></div>"
 
     rows = [(n, f"https://WWW.news.example:8080/{n}", page(n, 300)) for n in range(3)]
@@ -73,7 +75,7 @@ def test_the_host_overrules_pages_whose_article_is_short(spark):
     rows += [(4, "http://news.example/other", "<main>Another template.</main>")]
     rows += [(5, "http://alone.example/", page(5, 2))]
     pages = table(spark, rows, PAGES)
-    assert in_any_order(winning_paths(pages)) == [("news.example", ["body div.c.x"])]
+    assert in_any_order(winning_paths(pages)) == [("news.example", ["body div.c.x-"])]
     texts = dict(extract_articles(pages).select("page_id", "text").collect())
     assert (texts[0], texts[3], texts[4]) == (prose(0, 300), prose(3, 4), "Another template.")
     assert texts[5] == prose("small print", 25)

@@ -33,7 +33,7 @@ def winning_paths(
         for page in map(Page, sources.to_pylist()):
             best = page.best()
             paths.append(None if best is None else page.path(best))
-            digests.append(None if best is None else xxh3_128_digest(page.text([best]).encode()))
+            digests.append(None if best is None else xxh3_128_digest(page.text(best).encode()))
         return [pa.array(paths, pa.string()), pa.array(digests, pa.binary())]
 
     hosted = pages.select(_host(), "html").where("host != ''")
@@ -70,11 +70,10 @@ def extract_articles(pages: DataFrame, winners: DataFrame | None = None) -> Data
 
 
 def _extract(page: Page, paths: list[str] | None) -> tuple[str, str | None]:
-    for path in paths or ():
-        if text := page.text(page.find(path)):
-            return text, path
-    best = page.best()
-    return ("", None) if best is None else (page.text([best]), page.path(best))
+    for path in [*(paths or ()), None]:
+        if (best := page.best(path)) is not None:
+            return page.text(best), page.path(best)
+    return "", None
 
 
 def _host() -> Column:

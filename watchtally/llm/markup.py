@@ -3,7 +3,7 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
@@ -31,8 +31,10 @@ STATE_WORDS = {"category", "has", "is", "no", "tag", "with"}
 
 # The furniture inside which not even a declared article is the page's own.
 _NEVER_WRAPPERS = FOREIGN_WORDS | {"aside", "footer", "hidden"}
-# A container must hold clearly more text than its child to be preferred to it.
-_PARENT_SHARE = 0.85
+# What a parent gets of a child's mass. It wins only with clearly more text than any one child,
+# unless the children are declared to be parts of one text.
+_CHILD_SHARE = 0.65
+_PART_SHARE = 0.99
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
@@ -41,6 +43,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{2,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 
@@ -102,38 +105,34 @@ class Page:
         while self._open:
             self._pop()
 
-    def best(self) -> int | None:
-        """The number of the container with the highest score, unless none has any prose."""
-        scores = [container.mass * container.bonus for container in self.containers]
-        return scores.index(max(scores)) if max(scores) > 0 else None
+    def best(self, path: str | None = None) -> int | None:
+        """The container with the highest score, of all or of those on a path, if any has prose."""
+        numbers = range(len(self.containers)) if path is None else self._find(path)
+        scores = {n: self.containers[n].mass * self.containers[n].bonus for n in numbers}
+        return max((n for n in scores if scores[n] > 0), key=scores.get, default=None)
 
     def path(self, number: int) -> str:
-        """The tags and classes of the containers down to this one, without their digits."""
+        """The tags, classes and ids of the containers down to this one, without serial numbers."""
         steps = []
         while number > 0:
             steps.append(self.containers[number].step)
             number = self.containers[number].parent
         return " ".join(reversed(steps))
 
-    def find(self, path: str) -> list[int]:
-        """The numbers of the containers with this path that are no furniture, in page order."""
+    def text(self, number: int) -> str:
+        """The blocks of a container, one per line, without the furniture inside it."""
+        container = self.containers[number]
+        blocks = self.blocks[container.first : container.end]
+        return "\n".join(text for text, depth in blocks if depth == container.furniture_depth)
+
+    def _find(self, path: str) -> Iterable[int]:
         steps = path.split()
         depths = {0: 0}
         for number, container in enumerate(self.containers):
             depth = depths.get(container.parent, len(steps))
             if depth < len(steps) and container.step == steps[depth]:
                 depths[number] = depth + 1
-        found = (number for number, depth in depths.items() if depth == len(steps))
-        return [number for number in found if self.containers[number].bonus]
-
-    def text(self, numbers: Sequence[int]) -> str:
-        """The blocks of some containers, one per line, without the furniture inside them."""
-        return "\n".join(
-            text
-            for container in (self.containers[number] for number in numbers)
-            for text, furniture_depth in self.blocks[container.first : container.end]
-            if furniture_depth == container.furniture_depth
-        )
+        return (number for number, depth in depths.items() if depth == len(steps))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
@@ -176,7 +175,8 @@ class Page:
             container.end = len(self.blocks)
             parent = self.containers[container.parent]
             if self._open and parent.furniture_depth == container.furniture_depth:
-                parent.mass += _PARENT_SHARE * container.mass
+                is_part = element.tag == "section" or self._open[-1].in_article
+                parent.mass += (_PART_SHARE if is_part else _CHILD_SHARE) * container.mass
         return element.tag
 
     def _end_block(self) -> None:
@@ -226,5 +226,6 @@ def _traits(tag: str, attributes: str) -> Traits:
         bonus = 1.3
     else:
         bonus = 1.15 if words & ARTICLE_WORDS and tag != "body" else 1.0
-    classes = sorted({re.sub(r"\d+", "", name) for name in values.get("class", "").lower().split()})
-    return Traits(tag if tag == "body" else ".".join([tag, *classes]), frozenset(furniture), bonus)
+    labels = f"{values.get('class', '')} #{values.get('id', '')}".lower().split()
+    labels = sorted({_SERIAL_NUMBER.sub("", label) for label in labels} - {"#"})
+    return Traits(tag if tag == "body" else ".".join([tag, *labels]), frozenset(furniture), bonus)
