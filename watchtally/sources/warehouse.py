@@ -256,9 +256,7 @@ class Change(Snapshot):
         partitioning = table.partitioning()
         rows = conformed(rows, table.schema).withColumns(partitioning)
         if not balanced:
-            # Where each value has a folder, dealing it out would only multiply small files.
-            ways = 1 if table.daily or table.buckets else 16
-            rows = clustered(rows, [table.day] if table.day else list(partitioning), ways)
+            rows = clustered(rows, [table.day] if table.day else list(partitioning))
         if order := list(dict.fromkeys(filter(None, [*partitioning, table.day, *table.order]))):
             rows = rows.sortWithinPartitions(*order)
 
