@@ -40,7 +40,7 @@ def own_text(source: str) -> str:
     "source, text",
     [
         (NEWS_PAGE, "Fish & chips\nOne bold and linked line.\n1 < 2 — <p>\nNext\nFirst\nSecond"),
-        ("just  text", "just text"),
+        (f"just  text &#{'9' * 5_000};", "just text \ufffd"),
         ("<article><p>cut off in a <a href='", "cut off in a"),
         ("</div></p><div><p>stray</span> ends<script>never closed", "stray ends"),
         (f"<nav><a>Home</a></nav><div class=comments><div><p>{LONG}</div></div>", ""),

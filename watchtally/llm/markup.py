@@ -44,6 +44,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{2,}")
+# Far beyond Unicode, and possibly beyond the digits that Python converts to a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 
@@ -93,7 +95,7 @@ class Page:
         self._pending_linked = 0
         for text, closing, tag, attributes in _tokens(source):
             if text:
-                self._pending.append(html.unescape(text))
+                self._pending.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
                 self._pending_linked += len(text) * self._open[-1].in_link
             if tag in BLOCKS:
                 self._end_block()
