@@ -134,8 +134,9 @@ def _by_tile(ordinary: DataFrame, heavy: DataFrame, blocks: int, rate: Callable)
         .withColumn("across", F.explode("blocks"))
         .select(*tile(own, across), *sides, "title", "audience", "user_id")
     )
-    upright = F.when(own <= block("other"), _pair(False)).otherwise(_pair(True))
-    pairs = ordinary.select(*tile(own, block("other")), F.inline(F.array(upright)), "shared_users")
+    theirs = block("other")
+    upright = F.array(F.when(own <= theirs, _pair(False)), F.when(own >= theirs, _pair(True)))
+    pairs = ordinary.select(*tile(own, theirs), F.inline(F.array_compact(upright)), "shared_users")
     tiles = pairs.groupBy("row", "column").cogroup(views.groupBy("row", "column"))
     return tiles.applyInArrow(lambda left, right: rate(left, right), _RATED_PAIR)
 
