@@ -1,6 +1,7 @@
 """The command line, from posted requests to exports."""
 
 import json
+import zlib
 
 import pyarrow.parquet as pq
 import pytest
@@ -67,6 +68,15 @@ def test_an_unpublished_date_fails_the_command(run, tmp_path):
     assert json.loads(*run("yesterday"))["records"] == 0
 
 
+def test_a_topic_is_repartitioned_loaded_and_purged_of_its_test_events(run, tmp_path):
+    posted = event("a", "LIKED", "2025-01-15", event_id="test_event_1")
+    write_parquet(tmp_path / "old.parquet", [message(0, 7, posted)], schemas.TOPIC_MESSAGE)
+    run("repartition", tmp_path / "old.parquet", "--partitions", 10, "--key-hash", "crc32")
+    assert json.loads(*run("load"))["partition_id"] == zlib.crc32(b"a") % 10
+    deletion, recompute = map(json.loads, run("purge", "--republish"))
+    assert (deletion["deleted"], recompute["metric_date"], recompute["dau"]) == (1, "2025-01-15", 0)
+
+
 def test_a_stream_of_messages_feeds_a_job_on_events(run, tmp_path):
     (tmp_path / "topic").mkdir()
     messages = [message(0, 0, event("viewer", "VIEW_PAUSED", 5)), message(0, 1, None)]

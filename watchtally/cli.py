@@ -324,6 +324,10 @@ def _requests(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return warehouse.spark.read.schema(schemas.REQUEST).parquet(args.requests)
 
 
+def _partitioner(args: argparse.Namespace) -> Partitioner:
+    return Partitioner(args.partitions, args.key_hash)
+
+
 def _output(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.out:
         rows.write.parquet(args.out)
