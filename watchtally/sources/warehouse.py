@@ -207,9 +207,11 @@ class Change(Snapshot):
         """Merge the small appends of each partition that has over ``max_folders`` of them."""
         partitions: dict[str, list[str]] = {}
         for folder in self.folders_of(table):
-            if self.warehouse.root.size(folder) < LARGE_FOLDER_BYTES:
-                partitions.setdefault(_partition(folder), []).append(folder)
-        crowded = [f for part in partitions.values() if len(part) > max_folders for f in part]
+            partitions.setdefault(_partition(folder), []).append(folder)
+        crowded = []
+        for folders in (folders for folders in partitions.values() if len(folders) > max_folders):
+            small = [f for f in folders if self.warehouse.root.size(f) < LARGE_FOLDER_BYTES]
+            crowded += small if len(small) > max_folders else []
         if crowded:
             self._swap(crowded, self._write(table, self._read_folders(table, crowded)))
 
