@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
-from tests.support import assert_same_table, run_sql, write_parquet
+from tests.support import assert_same_table, lose_executor, run_sql, write_parquet
 from watchtally.plans import sql
 from watchtally.plans.catalog import QUERIES
 from watchtally.sources.inputs import INPUT_SCHEMAS
@@ -26,14 +26,6 @@ FRAGILE = [
 ]
 
 
-def lose_executor(spark) -> None:
-    """Discard what only the executor of a local session has: shuffle outputs and cached rows."""
-    environment = spark.sparkContext._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd in list(spark.sparkContext._jsc.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(rdd, False)
-
-
 def start_all(pool, spark, names: list[str], data_dir: str) -> dict:
     def run(name: str):
         session = spark.newSession()
