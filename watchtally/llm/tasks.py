@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code over the texts of a DataFrame, in bounded memory."""
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -20,22 +21,24 @@ from watchtally.sources.scratch import scratch_folder
 SLICE_BYTES = 1 << 19
 
 _SHIPPED_TO = weakref.WeakSet()
+_SHIPPING = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this library, also those that join later, without installing it."""
     context = spark.sparkContext
     package = Path(watchtally.__file__).parent
-    if context in _SHIPPED_TO or not package.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as zipped:
-        for source in package.rglob("*.py"):
-            zipped.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.write_bytes("watchtally-tasks.zip", archive.getvalue())
-    context.addPyFile(folder.path("watchtally-tasks.zip"))
-    _SHIPPED_TO.add(context)
+    with _SHIPPING:
+        if context in _SHIPPED_TO or not package.is_dir():
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as zipped:
+            for source in package.rglob("*.py"):
+                zipped.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+        folder = Folder(spark, scratch_folder(spark, "library"))
+        folder.write_bytes("watchtally-tasks.zip", archive.getvalue())
+        context.addPyFile(folder.path("watchtally-tasks.zip"))
+        _SHIPPED_TO.add(context)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
