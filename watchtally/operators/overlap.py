@@ -28,6 +28,7 @@ ORDINARY_TITLES = 64
 # Roughly the most titles along a side of a tile, and the most heavy views that a tile gets.
 TILE_TITLES = 2_000
 TILE_VIEWS = 4_000_000
+MIN_BLOCKS = 4
 
 _ADDED_AT_ONCE = 1 << 21
 _PAIR = ["title", "audience", "other", "other_audience"]
@@ -79,7 +80,7 @@ def similar_titles(
 
     touched, heavy_views = titles.agg(F.sum(F.col("title") % 2), F.sum("heavy_views")).first()
     if touched:
-        blocks = max(ceil(touched / TILE_TITLES), ceil(2 * heavy_views / TILE_VIEWS))
+        blocks = max(MIN_BLOCKS, ceil(touched / TILE_TITLES), ceil(2 * heavy_views / TILE_VIEWS))
         rate = partial(_best_in_tile, limit=limit, min_shared=min_shared, measure=measure)
         tiled = _by_tile(ordinary.where(is_open), views.where("is_heavy"), blocks, rate)
         pairs = pairs.union(tiled)
