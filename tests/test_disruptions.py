@@ -1,14 +1,15 @@
 """Results stay the same when executors are lost, and when events arrive in no order at all."""
 
-import random
 from concurrent.futures import ThreadPoolExecutor, wait
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, lose_executor, run_sql, write_parquet
+from tests.support import assert_same_table, lose_executor, run_sql
 from watchtally.plans import sql
 from watchtally.plans.catalog import QUERIES
-from watchtally.sources.inputs import INPUT_SCHEMAS
+from watchtally.streaming.replay import replay
 
 STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 
@@ -46,16 +47,13 @@ def despite_losses(spark, awkward_dir) -> dict:
 
 
 @pytest.fixture(scope="module")
-def despite_disorder(spark, awkward_tables, tmp_path_factory) -> dict:
-    folder = tmp_path_factory.mktemp("shuffled")
-    for name in ("raw_events", "event_requests", "topic_messages"):
-        shuffled = random.Random(2).sample(awkward_tables[name], len(awkward_tables[name]))
-        table = folder / f"{name}.parquet"
-        table.mkdir()
-        for part in range(4):
-            write_parquet(table / f"{part}.parquet", shuffled[part::4], INPUT_SCHEMAS[name])
-    with ThreadPoolExecutor(5) as pool:
-        return start_all(pool, spark, STREAMS, str(folder))
+def despite_disorder(spark, awkward_dir) -> dict:
+    def in_hash_order(spark, path, schema, arrival, job) -> None:
+        replay(spark, path, schema, F.lit(0), job)
+
+    with mock.patch("watchtally.plans.streams.replay", in_hash_order):
+        with ThreadPoolExecutor(5) as pool:
+            return start_all(pool, spark, STREAMS, awkward_dir)
 
 
 @pytest.mark.parametrize("name", FRAGILE)
