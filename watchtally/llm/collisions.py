@@ -147,8 +147,10 @@ def _link_within_blocks(members: DataFrame, scheme: Scheme, block_bytes: int) ->
 def _viable(members: DataFrame, scheme: Scheme) -> DataFrame:
     """The members that share enough shingles with their group to be similar to one of it."""
     members = members.withColumn("member", F.xxhash64("leader", "text_id"))
+    # The few tiles of large groups lie in few files, so their members are dealt out first.
     unshared = (
-        members.select("leader", "member", F.inline("shingles"))
+        members.repartition("member")
+        .select("leader", "member", F.inline("shingles"))
         .groupBy(F.xxhash64("leader", "shingle"))
         .agg(F.sum("holders").alias("holders"), F.min("member").alias("member"))
         .where("holders = 1")
