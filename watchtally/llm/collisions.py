@@ -2,8 +2,9 @@
 
 1. Every distinct text is posted under each value of its signature. Values are ordered by how many
    texts have them, and each text keeps the prefix in which any match of its must show.
-2. Each posting list names its most typical text as leader, and lists with one leader form a group.
-   Any two texts that are worth comparing are then in one group, and no pair has become a row.
+2. Each posting list follows the most typical text that it, or its own most typical text, has met.
+   Lists with one such leader form a group. Any two texts that are worth comparing are then in one
+   group, and no pair has become a row.
 3. A group is cut into blocks of bounded size, and each is linked in memory together with the
    leader. This settles a heap of near copies in linear time, however large it is.
 4. The texts that did not reach their leader are compared with all other blocks of their group,
@@ -106,12 +107,16 @@ def _prefixes(signatures: DataFrame, scheme: Scheme) -> DataFrame:
 def _groups(prefixes: DataFrame) -> DataFrame:
     """The short ids of each group's ``leader`` and of each of its members."""
     postings = prefixes.select("short_id", "typicality", F.explode("prefix").alias("value"))
-    lists = postings.groupBy("value").agg(
-        F.max(F.struct("typicality", "short_id"))["short_id"].alias("leader"),
-        F.count("*").alias("size"),
+    heads = postings.groupBy("value").agg(
+        F.max(F.struct("typicality", "short_id")).alias("head"), F.count("*").alias("size")
     )
-    leaders = lists.where("size > 1").select("value", "leader")
-    return join_hashes(postings, leaders, "value").select("leader", "short_id").distinct()
+    met = join_hashes(postings, heads.where("size > 1"), "value").select("short_id", "head")
+    met = materialised(met.distinct(), "heads")
+    # Without this step a heap of near copies would be linked once for each of its many heads.
+    leaders = met.groupBy("short_id").agg(F.max("head")["short_id"]).toDF("head", "leader")
+    led = join_hashes(met.withColumn("head", F.col("head.short_id")), leaders, "head")
+    with_leader = F.explode(F.array("short_id", "leader")).alias("short_id")
+    return led.select("leader", with_leader).distinct()
 
 
 def _is_stray() -> Column:
