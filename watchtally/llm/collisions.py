@@ -33,6 +33,8 @@ BLOCK_BYTES = 1 << 19
 
 # What a text takes up in a block besides its own bytes.
 _TEXT_OVERHEAD = 1 << 10
+# Most groups are a pair or little more, so about this many of their texts share a tile.
+_SMALL_TILE = 64
 _MEMBER = ["leader", "text_id", "text", "root"]
 _TILE_RESULT = (
     "leader long, text_id binary, text string, root binary, n_shingles long, "
@@ -143,10 +145,12 @@ def _link_within_blocks(members: DataFrame, scheme: Scheme, block_bytes: int) ->
     sized = join_keys(members, materialised(sizes.where("blocks > 1"), "blocks"), "leader", "left")
     is_leader = F.xxhash64("text_id") == F.col("leader")
     blocks = F.when(is_leader, _every_block("blocks")).otherwise(F.array(_own_block("blocks")))
-    tiles = sized.fillna(1, ["blocks"]).withColumn("tile", F.explode(blocks))
-    passes_on = (F.col("blocks") > 1) & (~is_leader | (F.col("tile") == 0))
+    tiles = sized.fillna(1, ["blocks"]).withColumn("block", F.explode(blocks))
+    passes_on = (F.col("blocks") > 1) & (~is_leader | (F.col("block") == 0))
     roles = {"root": F.col("text_id"), "is_probe": F.lit(True), "passes_on": passes_on}
-    return _link_tiles(tiles.withColumns(roles), scheme)
+    shared_tile = F.pmod("leader", F.lit(members.count() // _SMALL_TILE + 1))
+    tile = F.when(F.col("blocks") > 1, F.xxhash64("leader", "block")).otherwise(shared_tile)
+    return _link_tiles(tiles.withColumns({**roles, "tile": tile}), scheme)
 
 
 def _viable(members: DataFrame, scheme: Scheme) -> DataFrame:
@@ -187,7 +191,7 @@ def _link_across_blocks(members: DataFrame, scheme: Scheme, block_bytes: int) ->
     tiles = strays.withColumn("is_probe", F.lit(True)).unionByName(
         targets.withColumn("is_probe", F.lit(False))
     )
-    place = {"tile": F.expr("row * columns + column"), "passes_on": F.lit(False)}
+    place = {"tile": F.xxhash64("leader", "row", "column"), "passes_on": F.lit(False)}
     return _link_tiles(tiles.withColumns(place), scheme)
 
 
@@ -212,7 +216,7 @@ def _link_tiles(tiles: DataFrame, scheme: Scheme) -> DataFrame:
         )
 
     needed = tiles.select(*_MEMBER, "tile", "is_probe", "passes_on", _is_stray().alias("is_stray"))
-    return needed.groupBy("leader", "tile").applyInArrow(link, _TILE_RESULT)
+    return needed.groupBy("tile").applyInArrow(link, _TILE_RESULT)
 
 
 def _shingle_counts(sets: Ragged, counted: np.ndarray) -> pa.ListArray:
