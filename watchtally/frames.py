@@ -34,12 +34,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def clustered(rows: DataFrame, columns: Sequence[str], ways: int = 16) -> DataFrame:
     """Shuffle rows into tasks of even size that each write few values of ``columns``.
 
-    A value, such as a day, is dealt out in up to ``ways`` shares, by the task that it comes from.
+    A value, such as a day, is dealt out in up to ``ways`` shares, two for each task that has it.
     Adaptive execution then packs small shares together and splits large ones further.
     """
     if not columns:
         return rows.hint("rebalance")
-    way = F.spark_partition_id() % ways
+    way = (2 * F.spark_partition_id() + F.pmod(F.xxhash64(*rows.columns), F.lit(2))) % ways
     return rows.withColumn("_way", way).hint("rebalance", *columns, "_way").drop("_way")
 
 
