@@ -11,7 +11,7 @@ from tests.support import EPOCH, day_of, ms
 from watchtally.frames import small_frame
 from watchtally.functions import times
 from watchtally.functions.arithmetic import floor_div, ratio
-from watchtally.functions.identifiers import partition_of, stable_uuid
+from watchtally.functions.identifiers import Partitioner, stable_uuid
 from watchtally.functions.json_fields import with_json_fields
 from watchtally.schemas import INT, LONG, STRING, struct
 
@@ -96,7 +96,8 @@ def test_division_floors_and_survives_zero(spark):
 
 def test_ids_and_partitions_depend_on_their_input_alone(spark):
     keys = ["", "a", "A", "é", "\U0001f600"]
-    found = evaluate(spark, STRING, keys * 2, stable_uuid("value"), partition_of("value", 3))
+    partition = Partitioner(3, "crc32").partition_of("value")
+    found = evaluate(spark, STRING, keys * 2, stable_uuid("value"), partition)
     assert found[:5] == found[5:] and len(set(found)) == 5
     for key, (text, partition) in zip(keys, found):
         assert uuid.UUID(text).version == 4 and str(uuid.UUID(text)) == text
