@@ -1,6 +1,20 @@
-WITH days AS {readback_day},
-cohorts AS (SELECT * FROM {readback_retention} WHERE days_since IN (1, 7)),
-figures(metric_date, metric_name, figure) AS (
+-- Unlike a read-back, which picks one whole row, each metric takes its own greatest value.
+WITH days AS (
+    SELECT metric_date, max(COLUMNS(* EXCLUDE (metric_date)))
+    FROM (
+        SELECT * FROM stored_day_metrics
+        QUALIFY computed_at = max(computed_at) OVER (PARTITION BY metric_date)
+    )
+    GROUP BY metric_date
+), cohorts AS (
+    SELECT cohort_date, days_since, max(returning_users) AS returning_users, max(retention) AS retention
+    FROM (
+        SELECT * FROM stored_retention
+        QUALIFY computed_at = max(computed_at) OVER (PARTITION BY cohort_date)
+    )
+    WHERE days_since IN (1, 7)
+    GROUP BY cohort_date, days_since
+), figures(metric_date, metric_name, figure) AS (
     SELECT metric_date, 'DAU', CAST(dau AS DOUBLE) FROM days
     UNION ALL SELECT metric_date, 'avg_view_time', avg_view_time FROM days
     UNION ALL SELECT metric_date, 'view_started', view_started FROM days
