@@ -28,13 +28,14 @@ def expected_removals(rows: list[tuple]) -> dict[tuple, set[int]]:
         if number > min(component):
             removed[paragraphs[number][0]].update(paragraphs[number][1])
 
-    owners = {}
+    owners, keepers = {}, {}
     for row in ordered:
         words, gone = words_of(row[1]), set(removed[row])
         for run in (range(at, at + 50) for at in range(len(words) - 49)):
-            if gone.isdisjoint(run):
-                if owners.setdefault(hash(tuple(words[run.start : run.stop])), row[0]) != row[0]:
-                    removed[row].update(run)
+            passage = hash(tuple(words[run.start : run.stop]))
+            stays = gone.isdisjoint(run) and keepers.setdefault(passage, row[0]) == row[0]
+            if owners.setdefault(passage, row[0]) != row[0] and not stays:
+                removed[row].update(run)
     return removed
 
 
@@ -62,6 +63,20 @@ def test_odd_rows_and_a_common_passage_match_brute_force(spark):
     assert_as_brute_force(spark, rows + odd_rows(), block_bytes=12_000)
 
 
+def test_an_exact_copy_with_short_and_long_lines_loses_all_its_words(spark):
+    text = "\n".join(prose(n, words) for n, words in enumerate([33, 54, 7, 60, 37]))
+    found = remove_repeats(documents(spark, [(n, text) for n in (1, 2, 3)]))
+    assert in_any_order(found.drop("removed_spans")) == [(1, text, 0), (2, "", 191), (3, "", 191)]
+
+
+def test_a_passage_that_went_with_its_paragraphs_stays_where_it_is_first_intact(spark):
+    paragraph, addition = prose("paragraph", 600), prose("addition", 50)
+    rows = [(1, paragraph), *((n, f"{paragraph} {addition}") for n in (2, 3))]
+    rows += [(n, f"{prose(n, 80)} {addition}") for n in (4, 5)]
+    counts = remove_repeats(documents(spark, rows)).select("doc_id", "n_removed_words")
+    assert dict(counts.collect()) == {1: 0, 2: 650, 3: 650, 4: 0, 5: 50}
+
+
 def test_the_text_around_a_cut_stays_as_it_was(spark):
     passage, shorter, own = prose("passage", 50), prose("shorter", 49), prose("own", 80)
     rows = [

@@ -5,9 +5,11 @@ are confirmed by their exact Jaccard index and clustered into components; see ``
 All paragraphs of a component but the first go.
 
 A passage quoted in the middle of a paragraph is invisible to that. So every run of ``min_words``
-remaining words also counts as a sliding paragraph, whose one band is the MinHash of its shingles.
+words also counts as a sliding paragraph, whose one band is the MinHash of its shingles.
 Neighbouring runs mostly share that value, which makes about one posting per sixteen words. Runs
-that collide are compared whole, and go if a document with a smaller id has the same words.
+that collide are compared whole, and go if a document with a smaller id has the same words, also
+where they reach into a removed paragraph. If removed paragraphs cut into a run in all earlier
+documents, its first intact occurrence stays.
 
 Words are runs of anything but ASCII white space, with A to Z in lower case. Null ids come last.
 """
@@ -120,7 +122,10 @@ def _colliding_runs(rows: DataFrame, min_words: int) -> DataFrame:
 
 
 def _later_runs(touched: DataFrame, min_words: int) -> DataFrame:
-    """For each ``row_key``, where its ``runs`` begin that an earlier document has too."""
+    """For each ``row_key``, where its ``runs`` begin that an earlier document has too.
+
+    The first occurrence that touches no removed paragraph is the one that stays.
+    """
 
     def hashed_runs(texts: pa.Array, lines: pa.Array, stretches: pa.Array) -> list[pa.Array]:
         words = Words(texts)
@@ -129,14 +134,20 @@ def _later_runs(touched: DataFrame, min_words: int) -> DataFrame:
         at = words.firsts[owners] + starts
         gone_before = offsets_of(_in_lines(words, lines))
         whole = gone_before[at + min_words] == gone_before[at]
-        runs = as_structs(hash=words.run_hashes(at[whole], min_words), start=starts[whole])
-        return [as_lists(np.searchsorted(owners[whole], np.arange(len(texts) + 1)), runs)]
+        runs = as_structs(hash=words.run_hashes(at, min_words), start=starts, whole=whole)
+        return [as_lists(np.searchsorted(owners, np.arange(len(texts) + 1)), runs)]
 
-    schema = "runs array<struct<hash long, start long>>"
+    schema = "runs array<struct<hash long, start long, whole boolean>>"
     runs = computed(touched, ["text", "lines", "stretches"], hashed_runs, schema)
     runs = materialised(runs, "runs").select("row_key", _seniority(), F.inline("runs"))
-    firsts = runs.groupBy("hash").agg(F.min("seniority").alias("first"), F.count("*").alias("n"))
-    later = join_hashes(runs, firsts.where("n > 1"), "hash").where("seniority > first")
+    firsts = runs.groupBy("hash").agg(
+        F.min("seniority").alias("first"),
+        F.min(F.when(F.col("whole"), F.col("seniority"))).alias("first_whole"),
+        F.count("*").alias("n"),
+    )
+    later = join_hashes(runs, firsts.where("n > 1"), "hash").where(
+        "seniority > first AND NOT (whole AND seniority = first_whole)"
+    )
     return later.groupBy("row_key").agg(F.collect_set("start").alias("runs"))
 
 
