@@ -13,15 +13,19 @@ COLUMNS = "doc_id long, text string, source string"
 
 
 def expected_rows(rows: list[tuple], min_sites: int) -> list[tuple]:
-    sites = defaultdict(set)
-    for _, text, site in rows:
+    sites, copies, first_sites = defaultdict(set), defaultdict(list), {}
+    for doc_id, text, site in sorted(set(rows), key=lambda r: (r[0] is None, r[0], r[2] or "")):
+        copies[text].append(doc_id)
         for line in (text or "").split("\n"):
             if site is not None and line.strip(string.whitespace):
-                sites[line.strip(string.whitespace)].add(site)
+                sites[line.strip(string.whitespace)].add(first_sites.setdefault(text, site))
     expected = []
     for doc_id, text, _ in rows:
         lines = [] if text is None else text.split("\n")
         kept = [line for line in lines if len(sites[line.strip(string.whitespace)]) < min_sites]
+        is_original = len(copies[text]) > 1 and doc_id == copies[text][0]
+        if is_original and not "".join(kept).strip(string.whitespace):
+            kept = lines
         expected.append((doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)))
     return in_any_order(expected)
 
@@ -54,5 +58,20 @@ def test_the_filter_drops_only_documents_that_were_all_boilerplate(spark):
     assert in_any_order(cleaned) == in_any_order(with_clashes(expected))
 
 
+def test_copies_on_many_sites_keep_their_body_and_lose_a_real_notice(spark):
+    rows = [(n, "title\nbody\nnotice", f"site{n}") for n in range(12)]
+    rows += [(100 + n, f"own {n}\nnotice", f"site{n}") for n in range(12)]
+    expected = [(n, "title\nbody", 3, 1) for n in range(12)]
+    expected += [(100 + n, f"own {n}", 2, 1) for n in range(12)]
+    assert in_any_order(remove_boilerplate(table(spark, rows, COLUMNS))) == in_any_order(expected)
+
+
+def test_the_first_copy_stays_when_near_copies_spread_all_its_lines(spark):
+    rows = [(n, "title\n\nbody", f"site{n}") for n in (None, 5, 3, 4)]
+    rows += [(100 + n, f"title\nbody\nown {n}", f"site{n}") for n in range(12)]
+    cleaned = without_boilerplate(table(spark, rows, COLUMNS)).where("text NOT LIKE 'own%'")
+    assert in_any_order(cleaned) == [(3, "title\n\nbody", "site3")]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_boilerplate(table(spark, [], COLUMNS)).isEmpty()

@@ -57,5 +57,13 @@ def test_the_last_stage_packs_every_token_that_is_left(outputs, token_ids):
     assert sorted(packed.tolist()) == sorted(tokens)
 
 
+def test_a_clean_text_copied_to_twelve_sources_is_packed_once(spark, tmp_path, token_ids):
+    text = f"{prose('opening', 60)}\n{prose('ending', 60)}"
+    folder = write_corpus(spark, tmp_path, [(n, text) for n in range(12)], [], [])
+    pieces = corpus_pipeline.run(spark, folder).collect()
+    packed = [(piece.doc_id, np.frombuffer(piece.ids, "<u2").tolist()) for piece in pieces]
+    assert packed == [(0, [*token_ids(text), 0])]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).isEmpty()

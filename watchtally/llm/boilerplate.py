@@ -4,6 +4,10 @@ A line's spread is its number of distinct sites, so no single site can make a li
 however often it repeats it. HyperLogLog sketches estimate every line's spread in bounded space.
 Only lines whose estimate is too near the threshold to decide are counted exactly.
 
+Being copied does not make a document boilerplate: exact copies of a text count for one site, that
+of the smallest id. If other texts spread all its lines nonetheless, as near copies do, the copy
+with the smallest id stays as it is. Null ids come last.
+
 Lines end at ``\\n`` and are compared by a 64-bit hash, without their outer ASCII white space.
 Blank lines always stay. A null site is no site, but its documents are cleaned like all others.
 """
@@ -11,7 +15,7 @@ Blank lines always stay. A null site is no site, but its documents are cleaned l
 import math
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.llm.rows import keyed, row_key
@@ -71,26 +75,52 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH
     return likely.where(is_certain).unionByName(confirmed).select("line_hash")
 
 
+def _site_hash(site: str) -> Column:
+    return F.when(F.col(site).isNotNull(), F.xxhash64(site))
+
+
 def _hashed_lines(docs: DataFrame, site: str) -> DataFrame:
-    site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site))
     content = F.btrim("line", F.lit(string.whitespace))
     return (
-        docs.select(row_key(), site_hash.alias("site"), "text")
+        docs.select(row_key(), _site_hash(site).alias("site"), "text")
         .select("row_key", "site", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(F.col("line").rlike(r"\S"))
         .select("row_key", "site", "number", F.xxhash64(content).alias("line_hash"))
     )
 
 
+def _originals(docs: DataFrame, site: str) -> DataFrame:
+    """For each text that has exact copies, its first ``row_key`` and its ``first_site``, hashed."""
+    rows = docs.select(row_key(), F.col(site).alias("site"))
+    place = F.struct(F.col("row_key.doc_id").isNull().alias("lacks_id"), "row_key", "site")
+    texts = rows.groupBy("row_key.text_hash").agg(
+        F.min(place).alias("first"),
+        F.max(place).alias("last"),
+        F.min(F.when(F.col("site").isNotNull(), place))["site"].alias("site"),
+    )
+    return texts.where("first != last").select(
+        "text_hash", "first.row_key", _site_hash("site").alias("first_site")
+    )
+
+
 def _cleaned(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> DataFrame:
     hashed = materialised(_hashed_lines(docs, site), "lines")
-    widespread = materialised(widespread_lines(hashed, min_sites, sketch_bits), "boilerplate")
+    originals = materialised(_originals(docs, site), "originals")
+    placed = hashed.select("row_key.text_hash", "line_hash", "site").distinct()
+    counted = lookup(placed, originals, ["text_hash"], "left").select(
+        "line_hash", F.coalesce("first_site", "site").alias("site")
+    )
+    widespread = materialised(widespread_lines(counted, min_sites, sketch_bits), "boilerplate")
     removals = (
         lookup(hashed, widespread, ["line_hash"])
         .groupBy("row_key")
         .agg(F.collect_set("number").alias("removed"))
     )
+    marks = originals.select("row_key", F.lit(True).alias("is_original"))
+    removals = lookup(removals, marks, ["row_key"], "left")
     lines = F.col("lines")
+    loses_all = F.size("removed") == F.size(F.filter(lines, lambda line: line.rlike(r"\S")))
+    is_spared = F.col("is_original").eqNullSafe(True) & loses_all
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
     rest = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
     outcome = F.struct(
@@ -102,5 +132,6 @@ def _cleaned(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> Da
     return (
         lookup(keyed(docs), removals, ["row_key"], "left")
         .withColumn("lines", F.split("document.text", "\n"))
+        .withColumn("removed", F.when(~is_spared, F.col("removed")))
         .select("document", F.inline(F.array(outcome)))
     )
