@@ -81,6 +81,26 @@ def test_the_host_overrules_pages_whose_article_is_short(spark):
     assert texts[5] == prose("small print", 25)
 
 
+def test_an_article_split_around_an_advert_is_joined_in_page_order(spark):
+    def parts(number: int) -> list[str]:
+        return [prose((number, words), words) for words in (20, 300, 30)]
+
+    def page(number: int) -> str:
+        first, second, third = (f"<div class=text><p>{part}</p></div>" for part in parts(number))
+        advert = f"<div class=advert><p>{LONG}</p></div>"
+        unseen = f"<div class=text hidden><p>{LONG}</p></div><div class=text></div>"
+        return f"<body>{first}{advert}{second}{unseen}{third}<div class=k><p>Small print</p></div>"
+
+    rows = [(n, f"https://news.example/{n}", page(n)) for n in range(3)] + [(3, None, page(3))]
+    found = extract_articles(table(spark, rows, PAGES)).drop("url")
+    assert in_any_order(found) == [(n, "\n".join(parts(n)), "body div.text") for n in range(4)]
+
+
+def test_unmarked_neighbours_are_no_parts_of_an_article():
+    page = Page(f"<div><div><p>{LONG}</div><div><p>{prose('unmarked', 60)}</div></div>")
+    assert page.parts(page.best()) == [page.best()]
+
+
 def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
     expected = []
     for row in read_rows(sample_dir, "pages"):

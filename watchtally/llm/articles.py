@@ -53,7 +53,8 @@ def extract_articles(pages: DataFrame, winners: DataFrame | None = None) -> Data
 
     A page takes the first of its host's ``winners`` that it has with some text; by default these
     are voted on by the same pages. Without one, or without a host, it takes its own best
-    container. Character references are decoded, white space in a block becomes one space, and
+    container. An article split over several containers on that path is joined; see ``Page.parts``.
+    Character references are decoded, white space in a block becomes one space, and
     blocks are joined by line breaks. Null and empty pages and those without an article give an
     empty text and a null path. Pages are read whole, and repeated rows get the same result.
     """
@@ -72,7 +73,7 @@ def extract_articles(pages: DataFrame, winners: DataFrame | None = None) -> Data
 def _extract(page: Page, paths: list[str] | None) -> tuple[str, str | None]:
     for path in [*(paths or ()), None]:
         if (best := page.best(path)) is not None:
-            return page.text(best), page.path(best)
+            return "\n".join(filter(None, map(page.text, page.parts(best)))), page.path(best)
     return "", None
 
 

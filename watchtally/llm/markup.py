@@ -121,6 +121,17 @@ class Page:
             number = self.containers[number].parent
         return " ".join(reversed(steps))
 
+    def parts(self, number: int) -> list[int]:
+        """This container and the others on its path that are no furniture, in page order.
+
+        Only a class, an id or being a section marks containers as parts of one text. Without any
+        of these, a container stands alone, as its neighbours may be any column of the layout.
+        """
+        step = self.containers[number].step
+        if "." not in step and step != "section":
+            return [number]
+        return [n for n in self._find(self.path(number)) if self.containers[n].bonus]
+
     def text(self, number: int) -> str:
         """The blocks of a container, one per line, without the furniture inside it."""
         container = self.containers[number]
