@@ -149,6 +149,21 @@ def test_results_are_the_same_beyond_the_broadcast_limit(spark, awkward_dir, mon
     assert_same_table(QUERIES[query](spark, awkward_dir).toArrow(), expected)
 
 
+def test_rows_are_still_narrowed_by_more_keys_than_the_broadcast_limit(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 200)
+    events = spark.range(50_000).selectExpr("id", "string(nullif(id, 0)) AS event_id")
+    kept = skew.narrowed(events, events.where("id % 25 = 0"), ["event_id"])
+    ids = [row.id for row in kept.collect()]
+    assert kept.columns == events.columns
+    assert sorted(n for n in ids if n % 25 == 0) == list(range(0, 50_000, 25))
+    assert len(ids) < 2_050
+
+
+def test_no_row_is_a_candidate_if_no_key_is_wanted(spark):
+    marked = skew.with_candidates(spark.range(2), spark.range(0), ["id"])
+    assert rows(marked) == [(0, False), (1, False)]
+
+
 @pytest.mark.parametrize(
     "query", ["playback_sequence_audit", "played_time_by_day", "session_summaries"]
 )

@@ -16,6 +16,12 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 _PROBED_SHARE = 0.01
 
+# A block of the Bloom filter has this many 64-bit words, and a key sets one bit in each of them.
+_BLOCK_WORDS = 8
+# At these loads a block lets about 0.002% and 85% of all other keys pass.
+_KEYS_PER_BLOCK = 16
+_MAX_KEYS_PER_BLOCK = 256
+
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, each of which one task can sort, and of hot keys, if any.
@@ -41,13 +47,27 @@ def with_candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     """Add ``is_candidate``, which is only false for rows whose key is surely not in ``wanted``.
 
     This lets an exact join or aggregation further on start from fewer rows, and shuffles none
-    itself. ``wanted`` is counted first; if it is too large to broadcast, all rows are candidates.
+    itself. The keys are broadcast as a Bloom filter of about five bytes for each row of ``wanted``.
+    Once that has reached the size limit of broadcasts, it gradually lets more other rows pass.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
+    count = wanted.count()
+    blocks = min(count // _KEYS_PER_BLOCK + 1, MAX_BROADCAST_KEYS // 2)
+    if count >= blocks * _MAX_KEYS_PER_BLOCK:
         return rows.withColumn("is_candidate", F.lit(True))
-    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct()
-    marked = rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left")
-    return marked.select(*rows.columns, F.col("_wanted").isNotNull().alias("is_candidate"))
+    key, block = F.xxhash64(*keys).alias("_key"), F.pmod(F.xxhash64("_key"), F.lit(blocks))
+    bits = {
+        f"_word{n}": f"shiftleft(1L, int(shiftright(_key, {6 * n}) & 63))"
+        for n in range(_BLOCK_WORDS)
+    }
+    bloom = (
+        wanted.select(key)
+        .groupBy(block.alias("_block"))
+        .agg(*[F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()])
+    )
+    marked = rows.select("*", key).join(F.broadcast(bloom), block == F.col("_block"), "left")
+    all_set = F.expr(" AND ".join(f"({word} & {bit}) != 0" for word, bit in bits.items()))
+    is_candidate = F.col("_block").isNotNull() & all_set
+    return marked.select(*rows.columns, is_candidate.alias("is_candidate"))
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
