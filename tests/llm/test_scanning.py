@@ -1,5 +1,7 @@
 """The array code that finds words and tokens, against plain Python and the plain tokenizer."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import shingles_of, words_of
+from tests.llm.corpus import prose, shingles_of, words_of
 from watchtally.llm import tokens
-from watchtally.llm.tasks import slices
+from watchtally.llm.tasks import computed, slices
 from watchtally.llm.words import NON_ALPHANUMERIC, WHITE_SPACE, Words
 
 PIECES = [*" \n\t\r.,'!<|>aZs7éßЖ中  \u0085\x00\x1c\U0001f600", "  ", "'ll", "longerword"]
@@ -68,6 +70,34 @@ def test_any_tokenizer_works_also_while_words_are_forgotten(sample_documents, mo
         assert encoder.encode(pa.array([text])).values.tolist() == expected
 
 
+def test_a_remembered_word_takes_little_more_room_than_its_letters_and_ids():
+    encoder, text = tokens.Encoder(tokens.vocabulary_file()), prose("many words", 30_000)
+    texts, distinct = pa.array([text]), len(set(text.split()))
+    encoder.encode(pa.array(["warm up"]))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 60 * distinct
+
+
+@pytest.mark.parametrize("own_limit, most", [(None, 5_000_000), ("1m", 1_500_000)])
+def test_long_texts_reach_python_in_small_batches(spark, own_limit, most):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_limit)
+    docs = session.range(2_000, numPartitions=1).selectExpr("rpad(id, 10000, 'x') AS text")
+
+    def batch_bytes(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array([texts.get_total_buffer_size()] * len(texts))]
+
+    sizes = [size for (size,) in computed(docs, ["text"], batch_bytes, "size long").collect()]
+    assert len(sizes) == 2_000 and max(sizes) < most
+
+
 def test_slices_are_bounded_and_keep_rows_whole():
     texts = [None, "x" * 1_000, *["y" * 30] * 20, ""]
     batch = pa.record_batch({"text": texts})

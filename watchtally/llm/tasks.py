@@ -19,6 +19,10 @@ from watchtally.sources.scratch import scratch_folder
 
 # The arrays made from this much text stay within a core's cache.
 SLICE_BYTES = 1 << 19
+# A batch on its way to Python is held several times over, all of it outside the executor's heap.
+BATCH_BYTES = 1 << 22
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SHIPPED_TO = weakref.WeakSet()
 _SHIPPING = threading.Lock()
@@ -41,6 +45,15 @@ def ship_library(spark: SparkSession) -> None:
         _SHIPPED_TO.add(context)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python about ``BATCH_BYTES`` at a time, unless it has its own limit.
+
+    Spark reads the setting when a query runs, so it stays for the rest of the session.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows, in slices with about ``size`` bytes of ``column``; a row is never split."""
     for batch in batches:
@@ -63,6 +76,7 @@ def computed(
     The first input is a text, in which it finds nulls replaced by empty strings.
     """
     ship_library(rows.sparkSession)
+    bound_batches(rows.sparkSession)
     carried = [name for name in rows.columns if name not in inputs]
     schema = StructType([*(rows.schema[name] for name in carried), *StructType.fromDDL(outputs)])
     names = schema.names
@@ -72,5 +86,7 @@ def computed(
             texts, *others = (batch[name] for name in inputs)
             results = compute(texts.fill_null(""), *others)
             yield pa.record_batch([*(batch[name] for name in carried), *results], names=names)
+        # The worker outlives its task, and would keep the freed memory while it is idle.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(compute_slices, schema)

@@ -63,7 +63,9 @@ class Encoder:
         splitter = tokenizer.pre_tokenizer
         self._tokenizer, self._model = tokenizer, tokenizer.model
         self._specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._remembered: dict[str, bytes] = {}
+        # In Arrow arrays the remembered words take a fraction of the room of Python objects.
+        self._words = pa.array([], pa.large_string())
+        self._word_ids = pa.array([], pa.large_binary())
         self._may_cut = (
             tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
@@ -77,8 +79,7 @@ class Encoder:
         cuts = self._cuts(texts, raw)
         buffers = pa.py_buffer(cuts), pa.py_buffer(raw.values)
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        encoded = self._encode_parts(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = Ragged.of_bytes(pa.array(encoded, pa.large_binary()).take(parts.indices))
+        ids = Ragged.of_bytes(self._encode_parts(parts.dictionary).take(parts.indices))
         return Ragged(ids.values.view("<u4"), ids.offsets[np.searchsorted(cuts, raw.offsets)] // 4)
 
     def _cuts(self, texts: pa.Array, raw: Ragged) -> np.ndarray:
@@ -97,13 +98,24 @@ class Encoder:
         is_cut[raw.offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        """The ids of each of these distinct parts, as bytes."""
+        places = pc.index_in(self._words, parts)
+        recalled, old = self._word_ids.filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(parts)), old)
+        words = parts.take(new)
+        ids = pa.array(map(self._encode_part, words.to_pylist()), pa.large_binary())
+        self._remember(words, ids)
+        return pa.concat_arrays([recalled, ids]).take(np.argsort(np.concatenate([old, new])))
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
         # The words that were met last are the rarest, so they are the first to be forgotten.
-        if len(self._remembered) > _MAX_REMEMBERED:
-            for _ in range(len(self._remembered) - _MAX_REMEMBERED * 3 // 4):
-                self._remembered.popitem()
-        recall = self._remembered.get
-        return [recall(part) or self._encode_part(part) for part in parts]
+        kept = _MAX_REMEMBERED * 3 // 4 if len(self._words) > _MAX_REMEMBERED else len(self._words)
+        is_short = pc.less_equal(pc.utf8_length(words), _MAX_REMEMBERED_LENGTH)
+        self._words, self._word_ids = (
+            pa.concat_arrays([self._words[:kept], words.filter(is_short)]),
+            pa.concat_arrays([self._word_ids[:kept], ids.filter(is_short)]),
+        )
 
     def _encode_part(self, part: str) -> bytes:
         letters = part.removeprefix(" ")
@@ -112,10 +124,7 @@ class Encoder:
             ids = [token.id for token in self._model.tokenize(spelled)]
         else:
             ids = self._tokenizer.encode(part, add_special_tokens=False).ids
-        encoded = array("I", ids).tobytes()
-        if len(part) <= _MAX_REMEMBERED_LENGTH:
-            self._remembered[part] = encoded
-        return encoded
+        return array("I", ids).tobytes()
 
 
 @functools.lru_cache(maxsize=1)
