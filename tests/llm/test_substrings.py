@@ -1,6 +1,7 @@
 """Removing repeated paragraphs and passages, against brute force."""
 
 import math
+import random
 
 from tests.llm.corpus import (
     documents,
@@ -11,6 +12,7 @@ from tests.llm.corpus import (
     prose,
     words_of,
 )
+from tests.support import task_metrics
 from watchtally.llm.substrings import remove_repeats
 
 
@@ -77,6 +79,29 @@ def test_a_passage_that_went_with_its_paragraphs_stays_where_it_is_first_intact(
     assert dict(counts.collect()) == {1: 0, 2: 650, 3: 650, 4: 0, 5: 50}
 
 
+def test_overlapping_excerpts_with_other_line_breaks_match_brute_force(spark):
+    rng, source, rows = random.Random(0), prose("source", 900).split(), []
+    for doc_id in range(80):
+        start = rng.randrange(0, 700, 35)
+        words = source[start : start + rng.choice([55, 120, 130, 200])]
+        text = "".join(word + rng.choices(" \n", [70, 1])[0] for word in words)
+        rows.append((doc_id, edited(text, doc_id, doc_id % 2)))
+    assert_as_brute_force(spark, rows)
+
+
+def test_copied_passages_are_not_shuffled_word_by_word(spark, event_log_dir):
+    rows = [(n, f"{prose(n, 2_000)} {prose(f'passage {n // 2}', 3_000)}") for n in range(20)]
+    spark.sparkContext.setLocalProperty("copied.passages", "removal")
+    try:
+        counts = remove_repeats(documents(spark, rows)).select("doc_id", "n_removed_words")
+        assert dict(counts.collect()) == {n: 3_000 * (n % 2) for n in range(20)}
+    finally:
+        spark.sparkContext.setLocalProperty("copied.passages", None)
+    tasks = task_metrics(spark, event_log_dir, "copied.passages")["removal"]
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert shuffled < 20 * 3_000 / 2
+
+
 def test_the_text_around_a_cut_stays_as_it_was(spark):
     passage, shorter, own = prose("passage", 50), prose("shorter", 49), prose("own", 80)
     rows = [

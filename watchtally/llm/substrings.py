@@ -9,7 +9,8 @@ words also counts as a sliding paragraph, whose one band is the MinHash of its s
 Neighbouring runs mostly share that value, which makes about one posting per sixteen words. Runs
 that collide are compared whole, and go if a document with a smaller id has the same words, also
 where they reach into a removed paragraph. If removed paragraphs cut into a run in all earlier
-documents, its first intact occurrence stays.
+documents, its first intact occurrence stays. Neighbouring runs are first compared together, so
+that only those near an edit or an end of a repeated passage are shuffled one by one.
 
 Words are runs of anything but ASCII white space, with A to Z in lower case. Null ids come last.
 """
@@ -25,7 +26,7 @@ from watchtally.llm.minhash import Scheme
 from watchtally.llm.rows import join_hashes, join_keys, row_key
 from watchtally.llm.tasks import computed
 from watchtally.llm.words import Words
-from watchtally.operators.skew import lookup
+from watchtally.operators.skew import lookup, narrowed
 from watchtally.sources.scratch import materialised
 
 MIN_WORDS = 50
@@ -60,7 +61,8 @@ def remove_repeats(
     def cut(texts: pa.Array, lines: pa.Array, runs: pa.Array) -> list[pa.Array]:
         words = Words(texts)
         removed = _in_lines(words, lines)
-        starts = words.firsts[runs.value_parent_indices()] + runs.flatten().to_numpy()
+        first, sizes = (field.to_numpy() for field in runs.flatten().flatten())
+        starts = ranges(words.firsts[runs.value_parent_indices()] + first, sizes)
         begun = np.cumsum(np.bincount(starts, minlength=len(removed)))
         removed |= begun > np.pad(begun, (min_words, 0))[: len(removed)]
         return _without_words(texts, words, removed)
@@ -116,39 +118,84 @@ def _colliding_runs(rows: DataFrame, min_words: int) -> DataFrame:
     posted = materialised(computed(rows, ["text"], stretches, schema), "stretches")
     posted = posted.select("row_key", F.explode("stretches").alias("stretch"))
     posted = posted.withColumn("minhash", F.col("stretch.minhash"))
+    shared = _shared_minhashes(posted)
+    colliding = join_hashes(narrowed(posted, shared, ["minhash"]), shared, "minhash")
+    return colliding.select("row_key", "stretch")
+
+
+def _shared_minhashes(stretches: DataFrame) -> DataFrame:
+    """Each ``minhash`` that the stretches of several documents have."""
     is_shared = F.min(_seniority()) != F.max(_seniority())
-    shared = posted.groupBy("minhash").agg(is_shared.alias("is_shared")).where("is_shared")
-    return join_hashes(posted, shared, "minhash").select("row_key", "stretch")
+    shared = stretches.groupBy("minhash").agg(is_shared.alias("is_shared")).where("is_shared")
+    return materialised(shared.select("minhash"), "minhashes")
 
 
 def _later_runs(touched: DataFrame, min_words: int) -> DataFrame:
-    """For each ``row_key``, where its ``runs`` begin that an earlier document has too.
+    """For each ``row_key``, its ``runs`` that an earlier document has too, as starts and sizes.
+
+    The first occurrence that touches no removed paragraph is the one that stays. A stretch that
+    copies an earlier one cannot hold that occurrence if the earlier one is intact or none of its
+    own runs is, so it goes as a whole. Equal runs have equal MinHashes, which leaves only those
+    MinHashes to be compared run by run that the other stretches still share.
+    """
+    stretches = _hashed_stretches(touched, min_words)
+    passages = materialised(stretches.drop("runs"), "passages")
+    passages = join_hashes(passages, _firsts(passages, F.col("n_whole") == F.col("size")), "hash")
+    is_copy = "(seniority > first AND (n_whole = 0 OR seniority > first_whole)) IS TRUE AS is_copy"
+    passages = passages.selectExpr("row_key", "minhash", "start", "size", is_copy)
+    passages = materialised(passages, "passages")
+
+    contested = narrowed(stretches, _shared_minhashes(passages.where("NOT is_copy")), ["minhash"])
+    runs = materialised(contested.select("row_key", "runs"), "runs")
+    runs = runs.select("row_key", _seniority(), F.inline("runs"))
+    later = join_hashes(runs, _firsts(runs, F.col("whole")).where("n > 1"), "hash").where(
+        "seniority > first AND NOT (whole AND seniority = first_whole)"
+    )
+    copies = passages.where("is_copy").select("row_key", "start", "size")
+    leaving = copies.unionByName(later.selectExpr("row_key", "start", "1L AS size"))
+    return leaving.groupBy("row_key").agg(F.collect_set(F.struct("start", "size")).alias("runs"))
+
+
+def _hashed_stretches(touched: DataFrame, min_words: int) -> DataFrame:
+    """A row per stretch with the ``hash`` of all its words, and one for each of its ``runs``.
 
-    The first occurrence that touches no removed paragraph is the one that stays.
+    A run is ``whole`` if it touches no removed paragraph.
     """
 
-    def hashed_runs(texts: pa.Array, lines: pa.Array, stretches: pa.Array) -> list[pa.Array]:
+    def hashed(texts: pa.Array, lines: pa.Array, stretches: pa.Array) -> list[pa.Array]:
         words = Words(texts)
-        _, first, sizes = (field.to_numpy() for field in stretches.flatten().flatten())
-        owners, starts = np.repeat(stretches.value_parent_indices(), sizes), ranges(first, sizes)
-        at = words.firsts[owners] + starts
+        minhashes, first, sizes = (field.to_numpy() for field in stretches.flatten().flatten())
+        owners, bounds = stretches.value_parent_indices().to_numpy(), offsets_of(sizes)
+        begins = words.firsts[owners] + first
+        at, starts = ranges(begins, sizes), ranges(first, sizes)
         gone_before = offsets_of(_in_lines(words, lines))
         whole = gone_before[at + min_words] == gone_before[at]
         runs = as_structs(hash=words.run_hashes(at, min_words), start=starts, whole=whole)
-        return [as_lists(np.searchsorted(owners, np.arange(len(texts) + 1)), runs)]
+        found = as_structs(
+            minhash=minhashes,
+            hash=words.run_hashes(begins, sizes + min_words - 1),
+            start=first,
+            size=sizes,
+            n_whole=np.diff(offsets_of(whole)[bounds]),
+            runs=as_lists(bounds, runs),
+        )
+        return [as_lists(np.searchsorted(owners, np.arange(len(texts) + 1)), found)]
+
+    schema = (
+        "hashed array<struct<minhash long, hash long, start long, size long, n_whole long, "
+        "runs array<struct<hash long, start long, whole boolean>>>>"
+    )
+    stretches = computed(touched, ["text", "lines", "stretches"], hashed, schema)
+    return stretches.select("row_key", _seniority(), F.inline("hashed"))
 
-    schema = "runs array<struct<hash long, start long, whole boolean>>"
-    runs = computed(touched, ["text", "lines", "stretches"], hashed_runs, schema)
-    runs = materialised(runs, "runs").select("row_key", _seniority(), F.inline("runs"))
-    firsts = runs.groupBy("hash").agg(
+
+def _firsts(occurrences: DataFrame, is_whole: Column) -> DataFrame:
+    """For each ``hash``, its count and the seniority of its first and first whole occurrence."""
+    return occurrences.groupBy("hash").agg(
         F.min("seniority").alias("first"),
-        F.min(F.when(F.col("whole"), F.col("seniority"))).alias("first_whole"),
+        F.min(F.when(is_whole, F.col("seniority"))).alias("first_whole"),
         F.count("*").alias("n"),
     )
-    later = join_hashes(runs, firsts.where("n > 1"), "hash").where(
-        "seniority > first AND NOT (whole AND seniority = first_whole)"
-    )
-    return later.groupBy("row_key").agg(F.collect_set("start").alias("runs"))
 
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
